@@ -143,9 +143,7 @@ def revenue_by_month(flights: DataFrame, bookings: DataFrame) -> DataFrame:
     ).drop("earlier")
 
 
-def revenue_by_airport(
-    flights: DataFrame, bookings: DataFrame, airport_source: DataFrame
-) -> DataFrame:
+def revenue_by_airport(flights: DataFrame, bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Outbound and inbound bookings and revenue of each airport, with its name if it is listed."""
     ends = booked_flights(flights, bookings).selectExpr(
         "stack(2, origin, 'outbound', dest, 'inbound') AS (airport_code, side)",
@@ -156,9 +154,9 @@ def revenue_by_airport(
     for side in ("outbound", "inbound"):
         totals[f"{side}_bookings"] = f"sum(IF(side = '{side}', total_bookings, 0))"
         totals[f"{side}_revenue"] = money(f"sum(IF(side = '{side}', revenue, 0))")
-    names = airport_source.selectExpr("code AS airport_code", "name AS airport_name")
-    airports = ends.groupBy("airport_code").agg(*named(**totals)).join(names, "airport_code", "left")
-    return airports.select("airport_code", "airport_name", *totals)
+    served = ends.groupBy("airport_code").agg(*named(**totals))
+    labelled = served.join(airports, "airport_code", "left")
+    return labelled.select("airport_code", "airport_name", *totals)
 
 
 def revenue_by_ticket_class(bookings: DataFrame, ticket_classes: DataFrame) -> DataFrame:

@@ -14,6 +14,14 @@ def money(amount: str) -> str:
     return f"CAST({amount} AS {MONEY})"
 
 
+def sum_in_cents(amount: str) -> str:
+    """Aggregate: the sum of a money column, kept in a bigint on the way.
+
+    For millions of groups that is half the shuffle, and much less work, than a wide decimal.
+    """
+    return f"CAST(sum(CAST({amount} * 100 AS bigint)) * 0.01 AS decimal(18,2))"
+
+
 def ratio(numerator: str, denominator: str, into: str = FIGURE) -> str:
     """The rounded quotient; null for a zero divisor or a result too large for ``into``."""
     quotient = (

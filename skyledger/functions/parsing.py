@@ -8,20 +8,20 @@ from collections.abc import Callable
 
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
 
-# The code points with the Unicode White_Space property.
-_ASCII_SPACES = (*range(0x09, 0x0E), 0x20)
-_OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
-
-_NUMBER = r"^[+-]?(?:\d++\.?\d*|\.\d+)\z"
-_WHOLE_NUMBER = r"^[+-]?(?:\d++\.?0*|\.0+)\z"
-_AT_LEAST_ONE = r"^[+-]?0*[1-9]\d*+\.?\d*\z"
+from skyledger.functions.expressions import first_match
+
+_FIRST_TO_LAST_VISIBLE = r"(?sU)\S(?:.*\S)?"
+
+_SIGN = r"^[+-]?(?=\.?\d)"
+_NUMBER = _SIGN + r"\d*(?:\.\d*)?\z"
+_WHOLE_NUMBER = _SIGN + r"\d*(?:\.0*)?\z"
+_AT_LEAST_ONE = r"^[+-]?0*[1-9]\d*(?:\.\d*)?\z"
 _EXACTLY_ONE = r"^\+?0*1(?:\.0*)?\z"
 
 _YEAR = r"(?!0000)\d{4}"
-_IGNORED_TIME = r"(?:(?:T|\s+)\d{1,2}:\d{2}.*)?\z"
+_IGNORED_TIME = r"(?:\z|(?:T|\s+)\d\d?:\d\d)"
 _ISO_DATE = rf"^{_YEAR}-\d\d-\d\d{_IGNORED_TIME}"
-_US_DATE = rf"^(\d\d?)/(\d\d?)/({_YEAR}){_IGNORED_TIME}"
+_US_DATE = rf"^\d\d?/\d\d?/{_YEAR}{_IGNORED_TIME}"
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -30,7 +30,7 @@ def _matches(text: str, pattern: str) -> str:
 
 def stripped(text: str) -> str:
     """The text without surrounding Unicode white space; null if nothing is left."""
-    return f"nullif(btrim({text}, '{WHITE_SPACE}'), '')"
+    return f"regexp_substr({text}, r'{_FIRST_TO_LAST_VISIBLE}')"
 
 
 def is_number(text: str) -> str:
@@ -50,10 +50,13 @@ def is_exactly_one(text: str) -> str:
 
 def to_date(text: str) -> str:
     """Read ``yyyy-MM-dd`` or ``M/d/yyyy``, ignoring a time that follows."""
-    year_first = (
-        f"CASE WHEN {_matches(text, _ISO_DATE)} THEN substring({text}, 1, 10) "
-        f"WHEN {_matches(text, _US_DATE)} THEN regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2') "
-        "END"
+    month_and_day = f"substring_index({text}, '/', 2)"
+    year = f"substring({text}, octet_length({month_and_day}) + 2, 4)"
+    year_first = first_match(
+        [
+            (_matches(text, _ISO_DATE), f"substring({text}, 1, 10)"),
+            (_matches(text, _US_DATE), f"concat({year}, '-', replace({month_and_day}, '/', '-'))"),
+        ]
     )
     return f"try_cast({year_first} AS date)"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from skyledger import schemas
-from skyledger.functions.arithmetic import ratio
+from skyledger.functions.arithmetic import ratio, sum_in_cents
 from skyledger.functions.costs import STANDARD_COSTS, CostModel
 from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import CALENDAR_FIELDS, DELAY_FLAGS, ROUTE_FIELD
@@ -15,7 +15,7 @@ def sales_per_flight(sales: DataFrame) -> DataFrame:
         *named(
             seat_capacity="max(seat_capacity)",
             passengers="sum(passengers)",
-            revenue="sum(ticket_revenue)",
+            revenue=sum_in_cents("ticket_revenue"),
         )
     )
 

@@ -6,13 +6,12 @@ from skyledger import schemas
 from skyledger.functions.expressions import derive, quoted
 from skyledger.operators import audits
 from skyledger.operators.archives import EXTRACT_HEADERS, archive_inventory
-from skyledger.operators.cleaning import clean_extracts
-from skyledger.operators.economics import flight_economics
 from skyledger.operators.fare_sales import ACCEPTED
-from skyledger.operators.flights import commercial_flights
+from skyledger.operators.flights import key_flights, preview_flights
 from skyledger.plans import exports
 from skyledger.plans import mart as jobs
 from skyledger.plans.mart import Mart
+from skyledger.queries.inputs import read_cleaned, read_commercial, read_economics, read_sales
 from skyledger.sources.csv_files import read_csv, read_csv_by_position
 from skyledger.sources.datasets import read_table, table_path
 from skyledger.sources.scratch import scratch_folder
@@ -53,6 +52,17 @@ def build_flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.flights.read()
 
 
+def flights_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that newly keyed flights must pass: rows, ids, calendar columns and routes."""
+    staging = _staged_mart(spark, data_dir).staging.read()
+    return audits.flights_build_checks(staging, key_flights(staging))
+
+
+def flights_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main columns of the first 25 flights, once all raw extracts are keyed."""
+    return preview_flights(key_flights(_staged_mart(spark, data_dir).staging.read()))
+
+
 def build_commercial_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commercial table: completed flights of the chosen carriers on their busiest routes."""
     mart = _new_mart(spark)
@@ -63,15 +73,14 @@ def build_commercial_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_fare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated sales per commercial flight and fare class, as read back from their CSV."""
     output = (scratch_folder(spark) / "fare_sales").path
-    exports.export_fare_sales(commercial_flights(read_table(spark, data_dir, "flights")), output)
+    exports.export_fare_sales(read_commercial(spark, data_dir), output)
     return read_csv_by_position(spark, output, schemas.FARE_SALES, multiline=False)
 
 
 def load_fare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered sales row, from the sales table or the quarantine, with its status."""
     mart = _new_mart(spark)
-    commercial, sales = _commercial_and_sales(spark, data_dir)
-    jobs.load_sales(mart, sales, commercial)
+    jobs.load_sales(mart, read_sales(spark, data_dir), read_commercial(spark, data_dir))
     accepted = derive(mart.sales.read(), status=quoted(ACCEPTED))
     return accepted.unionByName(mart.rejected_sales.read())
 
@@ -79,14 +88,14 @@ def load_fare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_flight_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economics table: revenue, cost, profit and unit revenues of each commercial flight."""
     mart = _new_mart(spark)
-    jobs.build_economics(mart, *_commercial_and_sales(spark, data_dir))
+    jobs.build_economics(mart, read_commercial(spark, data_dir), read_sales(spark, data_dir))
     return mart.economics.read()
 
 
 def publish_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and totals of the eight dashboard views, once they are published."""
     mart = _new_mart(spark)
-    mart.economics.replace(flight_economics(*_commercial_and_sales(spark, data_dir)))
+    mart.economics.replace(read_economics(spark, data_dir))
     jobs.publish_dashboard(mart, sales_path=table_path(data_dir, "flight_fare_sales"))
     return jobs.reconcile_dashboard(spark)
 
@@ -103,10 +112,5 @@ def _new_mart(spark: SparkSession) -> Mart:
 
 def _staged_mart(spark: SparkSession, data_dir: str) -> Mart:
     mart = _new_mart(spark)
-    mart.staging.replace(clean_extracts(read_table(spark, data_dir, "flight_extracts")))
+    mart.staging.replace(read_cleaned(spark, data_dir))
     return mart
-
-
-def _commercial_and_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    commercial = commercial_flights(read_table(spark, data_dir, "flights"))
-    return commercial, read_table(spark, data_dir, "flight_fare_sales")

@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import profitability
 from skyledger.operators import flights
-from skyledger.operators.economics import flight_economics
+from skyledger.queries.inputs import read_economics, read_sales
 from skyledger.sources.datasets import read_table
 
 
-def read_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The economics records, left unwritten so that each report computes only what it shows."""
-    commercial = flights.commercial_flights(read_table(spark, data_dir, "flights"))
-    return flight_economics(commercial, read_table(spark, data_dir, "flight_fare_sales"))
-
-
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes with most completed flights, which make up the commercial subset."""
     return flights.top_routes(read_table(spark, data_dir, "flights"))
@@ -76,7 +70,7 @@ def distance_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_class_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passenger and revenue mix of the fare classes."""
-    return profitability.fare_class_performance(read_table(spark, data_dir, "flight_fare_sales"))
+    return profitability.fare_class_performance(read_sales(spark, data_dir))
 
 
 def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import audits, rules
-from skyledger.operators.cleaning import clean_extracts, cleaning_losses
+from skyledger.operators.cleaning import cleaning_losses
 from skyledger.operators.constraints import audit_constraints
 from skyledger.operators.dimensions import DEFAULT_COUNTRY
 from skyledger.operators.flights import commercial_flights, preview_staging
-from skyledger.queries.mart_reports import read_economics
+from skyledger.queries.inputs import read_cleaned, read_commercial, read_economics, read_sales
 from skyledger.sources.datasets import read_table
 
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 cleaned records by date, carrier and flight number."""
-    return preview_staging(clean_extracts(read_table(spark, data_dir, "flight_extracts")))
+    return preview_staging(read_cleaned(spark, data_dir))
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +29,12 @@ def flights_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commercial_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scope of the commercial subset, in all and per month."""
-    return audits.commercial_coverage(commercial_flights(read_table(spark, data_dir, "flights")))
+    return audits.commercial_coverage(read_commercial(spark, data_dir))
 
 
 def fare_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the sales import, impossible capacities and rows without a commercial flight."""
-    commercial = commercial_flights(read_table(spark, data_dir, "flights"))
-    return audits.fare_sales_checks(read_table(spark, data_dir, "flight_fare_sales"), commercial)
+    return audits.fare_sales_checks(read_sales(spark, data_dir), read_commercial(spark, data_dir))
 
 
 def fare_sales_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import customers, fleet, punctuality, revenue
 from skyledger.analytics.views import View, publish_views
+from skyledger.operators.dimensions import with_aircraft
 from skyledger.sources.datasets import read_table, read_tables, table_path
 
 
@@ -34,8 +35,9 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbound and inbound ticket revenue of each airport."""
-    tables = read_tables(spark, data_dir, "ops_flights", "bookings", "airport_source")
-    return revenue.revenue_by_airport(*tables)
+    *facts, listed = read_tables(spark, data_dir, "ops_flights", "bookings", "airport_source")
+    airports = listed.selectExpr("code AS airport_code", "name AS airport_name")
+    return revenue.revenue_by_airport(*facts, airports)
 
 
 def revenue_by_ticket_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,12 @@ def loyalty_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.loyalty_spending(*read_tables(spark, data_dir, "customers", "bookings"))
 
 
+def flight_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats that each flight offers for booking: its aircraft's, or 150 if these are unknown."""
+    flights = with_aircraft(*read_tables(spark, data_dir, "ops_flights", "aircraft"))
+    return flights.select("flight_id", "flight_date", "distance", "cancelled", "seats")
+
+
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air hours and active days of every aircraft."""
     return fleet.aircraft_utilization(read_table(spark, data_dir, "ops_flights"))

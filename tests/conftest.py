@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,18 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_data_dir"])
+def any_data_dir(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -1,24 +1,21 @@
 """Helpers for building small tables and comparing results."""
 
-import inspect
 import io
 import math
-import pkgutil
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
-from importlib import import_module
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType
-import pyarrow as pa
 
-from skyledger import queries
 from skyledger.queries.equivalents import equivalent_sql
 from skyledger.sources.datasets import INPUT_SCHEMAS, table_path
 
@@ -27,17 +24,6 @@ class Stopped(Exception):
     """Stands for whatever ends a job half way."""
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__):
-        module = import_module(f"{queries.__name__}.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-            if is_query and not name.startswith(("_", "read_")):
-                found[name] = function
-    return found
-
-
 def arrow_table(schema: StructType, rows: list[dict], **defaults) -> pa.Table:
     """Rows as a table; missing columns are null, and dates and decimals may be written plainly."""
 
@@ -59,6 +45,19 @@ def table(spark: SparkSession, schema: StructType, rows: list[dict], **defaults)
     return spark.createDataFrame(arrow_table(schema, rows, **defaults), schema)
 
 
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table, read without Spark."""
+    return pyarrow.parquet.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def zipped(members: dict[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", method) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return content.getvalue()
+
+
 def in_any_order(rows) -> list[tuple]:
     def order(row):
         return [repr(value) for value in row if not isinstance(value, float)]
@@ -81,7 +80,7 @@ def assert_matches_sql(frame: DataFrame, query: str, data_dir: str) -> None:
     actual_rows = rows_of(frame)
     assert len(actual_rows) == len(expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows):
-        assert actual == tuple(
+        assert actual == wanted or actual == tuple(
             pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
             for value in wanted
         )

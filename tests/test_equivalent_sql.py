@@ -2,12 +2,30 @@
 
 import pytest
 
+from skyledger.queries.catalog import QUERIES
 from skyledger.queries.equivalents import has_equivalent_sql
-from tests.support import all_queries, assert_matches_sql
+from tests.support import assert_matches_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if has_equivalent_sql(name)}
+# These return rows even when there is nothing to report on.
+SUMMARIES = [
+    "cleaning_loss_report",
+    "commercial_coverage",
+    "economics_audit",
+    "executive_kpis",
+    "fare_sales_audit",
+    "flights_table_audit",
+    "load_flights_staging",
+    "mart_constraint_audit",
+    "publish_dashboard_views",
+    "tier_distribution",
+]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("name", list(filter(has_equivalent_sql, QUERIES)))
+def test_query_matches_its_sql(spark, any_data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, any_data_dir), name, any_data_dir)
+
+
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_summary_of_empty_tables(spark, empty_data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_data_dir), name, empty_data_dir)
