@@ -19,17 +19,18 @@ def earliest_arrivals_from_hub(flights: DataFrame, connection_minutes: int = 45)
     improved are extended, and as every leg takes time, the length of a day ends the search.
     """
     legs = materialize(_timetable(flights))
-    busiest = legs.groupBy("origin").agg(*named(flights="sum(flights)"))
-    hub = next((row.origin for row in busiest.orderBy(F.desc("flights"), "origin").take(1)), None)
+    hub = _busiest_origin(legs)
     onward = legs.where(F.col("dest") != hub)
     reached = _best_per_stop(_arrivals(onward.where(F.col("origin") == hub), 1))
     for leg_count in count(2):
         frontier = reached.where("improved").selectExpr(
             "flight_date", "airport_code AS origin", f"arrives + {connection_minutes} AS ready"
         )
-        if frontier.isEmpty():
+        first_ready = frontier.agg(F.min("ready")).first()[0]
+        if first_ready is None:
             break
-        caught = onward.join(frontier, ["flight_date", "origin"]).where("departs >= ready")
+        still_to_leave = onward.where(F.col("departs") >= first_ready)
+        caught = still_to_leave.join(frontier, ["flight_date", "origin"]).where("departs >= ready")
         known = reached.withColumn("improved", F.lit(False))
         reached = materialize(_best_per_stop(known.unionByName(_arrivals(caught, leg_count))))
     return reached.select(
@@ -57,6 +58,12 @@ def _timetable(flights: DataFrame) -> DataFrame:
     )
 
 
+def _busiest_origin(legs: DataFrame) -> str | None:
+    origins = legs.groupBy("origin").agg(*named(flights="sum(flights)"))
+    busiest = origins.orderBy(F.desc("flights"), "origin").first()
+    return busiest.origin if busiest else None
+
+
 def _arrivals(legs: DataFrame, leg_count: int) -> DataFrame:
     return legs.selectExpr(
         "flight_date",

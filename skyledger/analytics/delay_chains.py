@@ -1,9 +1,10 @@
 """Delays that carry over from one leg of an aircraft's day to the next.
 
 A chain is a root flight with the unbroken run of flights that inherit its delay. Every flight
-starts as a chain of its own, and neighbouring chains merge where the delay is handed on. They do so
-first within small stretches of a day and then across stretches. That way many tasks share a tail
-and day with a huge number of rows, such as a placeholder tail or a flight loaded over and over.
+starts as a chain of its own, and neighbouring chains merge where the delay is handed on.
+
+A placeholder tail, or a flight loaded over and over, can give one tail and day a huge number of
+rows. Chains then merge within small stretches of the day first, so that many tasks share the work.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import OPERATED, is_late
 
 _DAY = ["tail_number", "flight_date"]
-_ROOT_COLUMNS = ["crs_dep_time", "root_origin", "root_delay"]
+_ROOT_COLUMNS = ["root_flight_id", "crs_dep_time", "root_origin", "root_delay"]
 
 
 def knock_on_delay_chains(flights: DataFrame, stretch_ids: int = 65_536) -> DataFrame:
@@ -22,23 +23,25 @@ def knock_on_delay_chains(flights: DataFrame, stretch_ids: int = 65_536) -> Data
     consecutive ids, which bounds its size.
     """
     legs = flights.where(f"tail_number IS NOT NULL AND crs_dep_time IS NOT NULL AND {OPERATED}")
-    singles = legs.select(
+    chains = legs.select(
         *_DAY,
         "crs_dep_time",
         *named(
             root_flight_id="flight_id",
             root_origin="origin",
-            root_delay="dep_delay_minutes",
+            root_delay="coalesce(dep_delay_minutes, 0)",
             hands_on_at=f"IF({is_late('arr_delay_minutes')}, dest, NULL)",
             knock_on_flights="0L",
             knock_on_minutes="0",
             opens_part="true",
+            closes_part="true",
         ),
     )
-    stretch = f"struct(crs_dep_time, root_flight_id DIV {stretch_ids})"
+    if not legs.groupBy(*_DAY).count().where(f"count > {stretch_ids}").isEmpty():
+        stretch = f"struct(crs_dep_time, root_flight_id DIV {stretch_ids})"
+        chains = _merge_neighbours(chains, stretch)
     # Only the first and the last chain of a stretch can still merge; the others stay apart.
-    day = "IF(opens_part OR closes_part, NULL, root_flight_id)"
-    chains = _merge_neighbours(_merge_neighbours(singles, stretch), day)
+    chains = _merge_neighbours(chains, "IF(opens_part OR closes_part, NULL, root_flight_id)")
     return chains.where("knock_on_flights > 0").select(
         "root_flight_id", *_DAY, "root_origin", "knock_on_flights", "knock_on_minutes"
     )
@@ -54,13 +57,11 @@ def _merge_neighbours(chains: DataFrame, part: str) -> DataFrame:
         place=f"row_number() {in_order}",
         closes_part=f"lead(root_flight_id) {in_order} IS NULL",
     )
-    rooted = derive(
-        linked, root_flight_id=f"last(IF(inherits, NULL, root_flight_id), true) {in_order}"
-    )
-    minutes = "sum(knock_on_minutes + IF(inherits, root_delay, 0))"
-    return rooted.groupBy(*_DAY, "part", "root_flight_id").agg(
+    of_root = {name: f"last(IF(inherits, NULL, {name}), true) {in_order}" for name in _ROOT_COLUMNS}
+    minutes = "sum(knock_on_minutes + IF(inherits, own_delay, 0))"
+    rooted = derive(linked, own_delay="root_delay", **of_root)
+    return rooted.groupBy(*_DAY, "part", *_ROOT_COLUMNS).agg(
         *named(
-            **{column: f"min_by({column}, place)" for column in _ROOT_COLUMNS},
             hands_on_at="max_by(hands_on_at, place)",
             knock_on_flights="sum(knock_on_flights) + count_if(inherits)",
             knock_on_minutes=f"CAST({minutes} AS decimal(16,1))",

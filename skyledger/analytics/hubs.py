@@ -27,8 +27,8 @@ def airport_hub_rank(
     """Each airport's departures and PageRank, with routes weighted by their operated flights.
 
     The flights are reduced to routes once. If the routes are counted to be few, one task iterates
-    over them; otherwise every iteration is a distributed join. Either stops when the scores change
-    by less than ``tolerance`` in total.
+    over them; otherwise every iteration is a distributed join. Either way the errors of the scores
+    add up to less than ``tolerance``.
     """
     routes = materialize(
         flights.where(f"origin_airport != destination_airport AND {OPERATED}")
@@ -83,6 +83,7 @@ def _rank_by_joins(routes: DataFrame, tolerance: float) -> DataFrame:
         # What does not flow along a route, be it damped or stranded, is shared out evenly.
         updated = f"inflow + {(1 - step.selectExpr('sum(inflow)').first()[0]) / count}D"
         scores = derive(step, hub_score=updated).drop("inflow")
-        if step.selectExpr(f"sum(abs({updated} - hub_score))").first()[0] < tolerance:
+        change = step.selectExpr(f"sum(abs({updated} - hub_score))").first()[0]
+        if change * DAMPING / (1 - DAMPING) < tolerance:
             break
     return scores

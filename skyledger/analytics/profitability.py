@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.measures import CORE, measures
 from skyledger.analytics.views import View
-from skyledger.functions.arithmetic import money, percent
+from skyledger.functions.arithmetic import percent
 from skyledger.functions.expressions import first_match, named, quoted
+from skyledger.functions.flights import month_name
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ DISTANCE_BANDS = {
 }
 
 _ROUTE = _by("route", "origin_airport", "destination_airport")
-_MONTH_NAME = "date_format(make_date(2000, flight_month, 1), 'MMMM')"
+_MONTH_NAME = month_name("flight_month")
 _PER_FLIGHT = ("average_revenue_per_flight", "average_operating_cost", "average_profit_per_flight")
 
 EXECUTIVE = Summary({}, CORE)
@@ -162,32 +163,32 @@ def executive_kpis(economics: DataFrame) -> DataFrame:
 
 def carrier_performance(economics: DataFrame) -> DataFrame:
     """Volume, profit, yield and punctuality per carrier, the most profitable first."""
-    return _in_order(CARRIERS.of(economics), F.desc_nulls_first("total_profit"), "carrier_code")
+    return CARRIERS.of(economics).orderBy(F.desc_nulls_first("total_profit"), "carrier_code")
 
 
 def monthly_performance(economics: DataFrame) -> DataFrame:
     """Results per month of the year, from January."""
-    return _in_order(MONTHS.of(economics), "flight_month")
+    return MONTHS.of(economics).orderBy("flight_month")
 
 
 def weekday_performance(economics: DataFrame) -> DataFrame:
     """Results per day of the week, from Sunday."""
-    return _in_order(WEEKDAYS.of(economics), "day_of_week_number")
+    return WEEKDAYS.of(economics).orderBy("day_of_week_number")
 
 
 def delay_impact(economics: DataFrame) -> DataFrame:
     """Cost, profit and margin by severity of arrival delay, the mildest first."""
-    return _in_order(DELAYS.of(economics), "delay_order")
+    return DELAYS.of(economics).orderBy("delay_order")
 
 
 def distance_band_performance(economics: DataFrame) -> DataFrame:
     """Revenue, cost, profit and load factor by flight length, the shortest first."""
-    return _in_order(DISTANCES.of(economics), "distance_order")
+    return DISTANCES.of(economics).orderBy("distance_order")
 
 
 def fare_class_performance(sales: DataFrame) -> DataFrame:
     """Passenger and revenue mix of the fare classes, the highest revenue first."""
-    return _in_order(FARE_CLASSES.of(sales), F.desc_nulls_first("total_revenue"), "fare_class")
+    return FARE_CLASSES.of(sales).orderBy(F.desc_nulls_first("total_revenue"), "fare_class")
 
 
 def route_performance(economics: DataFrame) -> DataFrame:
@@ -248,25 +249,19 @@ def dashboard_slices(economics: DataFrame) -> DataFrame:
     slices, so that it multiplies those rather than the flights.
     """
     filters = ["carrier_code", "flight_month", "route"]
+    summed = ("passengers", "seat_capacity", "ticket_revenue", "estimated_profit")
     finest = economics.groupBy(*filters).agg(
         *named(
-            flights="count(*)",
-            passengers="sum(passengers)",
-            seats="sum(seat_capacity)",
-            revenue="sum(ticket_revenue)",
-            profit="sum(estimated_profit)",
-            late="count_if(is_arrival_delayed_15)",
+            **{column: f"sum({column})" for column in summed},
+            **measures(["total_flights", "late_arrivals"]),
         )
     )
+    totals = ["total_passengers", "total_revenue", "total_profit"]
     slices = finest.cube(*filters).agg(
         *named(
-            total_flights="sum(flights)",
-            total_passengers="sum(passengers)",
-            total_revenue=money("sum(revenue)"),
-            total_profit=money("sum(profit)"),
-            profit_margin_pct=percent("sum(profit)", "sum(revenue)"),
-            weighted_load_factor_pct=percent("sum(passengers)", "sum(seats)"),
-            arrival_delay_rate_pct=percent("sum(late)", "sum(flights)"),
+            total_flights="sum(total_flights)",
+            **measures([*totals, "profit_margin_pct", "weighted_load_factor_pct"]),
+            arrival_delay_rate_pct=percent("sum(late_arrivals)", "sum(total_flights)"),
         )
     )
     return slices.fillna({"carrier_code": "ALL", "flight_month": 0, "route": "ALL"})
@@ -278,7 +273,3 @@ def _busy_routes(economics: DataFrame, shown: Sequence[str], min_flights: int) -
 
 def _top(routes: DataFrame, order: Column, k: int) -> DataFrame:
     return routes.orderBy(order, "route", "origin_airport").limit(k)
-
-
-def _in_order(report: DataFrame, *order: Column | str) -> DataFrame:
-    return report.orderBy(*order)

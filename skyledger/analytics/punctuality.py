@@ -26,7 +26,7 @@ MONTHLY_OPS_SUMMARY = View(
                count_if(diverted) AS diversions,
                {unrounded_mean("arr_delay_minutes")} AS average_arrival_delay,
                {_LATE_RATE} AS late_rate
-        FROM {{flights}}
+        FROM {{ops_flights}}
         GROUP BY month_start
     )
     SELECT *,
@@ -39,7 +39,7 @@ MONTHLY_OPS_SUMMARY = View(
 
 def delay_trends(flights: DataFrame) -> DataFrame:
     """Flights, cancellations, diversions and lateness per month, beside the months around it."""
-    return MONTHLY_OPS_SUMMARY.over(flights=flights)
+    return MONTHLY_OPS_SUMMARY.over(ops_flights=flights)
 
 
 def monthly_airline_operations(flights: DataFrame) -> DataFrame:

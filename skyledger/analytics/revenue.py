@@ -29,7 +29,7 @@ REVENUE_BY_ROUTE = View(
            {money("sum(revenue)")} AS total_revenue,
            sum(bookings) AS total_bookings,
            rank() OVER (ORDER BY sum(revenue) DESC) AS revenue_rank
-    FROM {{flights}} JOIN sold USING (flight_id)
+    FROM {{ops_flights}} JOIN sold USING (flight_id)
     GROUP BY origin, dest
     """,
 )
@@ -72,7 +72,7 @@ def flight_ledger(costed: DataFrame) -> DataFrame:
 
 def revenue_by_route(flights: DataFrame, bookings: DataFrame) -> DataFrame:
     """Directed routes ranked by ticket revenue."""
-    return REVENUE_BY_ROUTE.over(flights=flights, bookings=bookings)
+    return REVENUE_BY_ROUTE.over(ops_flights=flights, bookings=bookings)
 
 
 def route_margins(costed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _MOST_TRACKED_ITEMS = 1_000_000
 _MERGE_GROUPS = 256
 
 
-def approx_delay_percentiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_delay_percentiles(flights: DataFrame, accuracy: int = 4000) -> DataFrame:
     """The median, 90th and 99th percentile arrival delay per route, within 1/accuracy in rank."""
     routes = (
         flights.where("origin_airport IS NOT NULL AND destination_airport IS NOT NULL")
@@ -33,15 +33,17 @@ def approx_delay_percentiles(flights: DataFrame, accuracy: int = 10_000) -> Data
     return derive(routes, **percentiles).drop("delays")
 
 
-def approx_route_customers(flights: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Bookings and estimated distinct customers per route, with a standard error under 1%."""
+def approx_route_customers(
+    flights: DataFrame, bookings: DataFrame, standard_error: float = 0.02
+) -> DataFrame:
+    """Bookings per route, and its distinct customers within a relative ``standard_error``."""
     return (
         bookings_with_flight(flights, bookings)
         .groupBy("origin", "dest")
         .agg(
             *named(
                 total_bookings="count(*)",
-                approx_customers="hll_sketch_estimate(hll_sketch_agg(customer_id, 14))",
+                approx_customers=f"approx_count_distinct(customer_id, {standard_error}D)",
             )
         )
     )

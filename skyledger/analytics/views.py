@@ -2,9 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.parallel import together
+
 
 @dataclass(frozen=True)
 class View:
@@ -19,10 +22,6 @@ class View:
         # Spark uncaches the very frames passed to a query, but not those beneath a projection.
         return spark.sql(self.sql, **{name: rows.selectExpr("*") for name, rows in tables.items()})
 
-    def read(self, spark: SparkSession, database: str | None = None) -> DataFrame:
-        """The rows of the published view."""
-        return spark.table(f"{_identifier(database)}.{self.name}" if database else self.name)
-
 
 def publish_views(
     spark: SparkSession,
@@ -37,15 +36,26 @@ def publish_views(
     """
     relations = {name: f"parquet.{_identifier(path)}" for name, path in paths.items()}
     kind = f"VIEW {_identifier(database)}." if database else "TEMPORARY VIEW "
-    for view in views:
-        spark.sql(f"CREATE OR REPLACE {kind}{view.name} AS {view.sql.format(**relations)}")
+    statements = [
+        f"CREATE OR REPLACE {kind}{view.name} AS {view.sql.format(**relations)}" for view in views
+    ]
+    together(spark, *(partial(spark.sql, statement) for statement in statements))
     return published_views(spark, database)
 
 
 def published_views(spark: SparkSession, database: str | None = None) -> list[str]:
     """The names of the dashboard views that can be queried, in order."""
     scope = f"IN {_identifier(database)}" if database else ""
-    return sorted({view.viewName for view in spark.sql(f"SHOW VIEWS {scope} LIKE 'vw_*'").collect()})
+    listed = spark.sql(f"SHOW VIEWS {scope} LIKE 'vw_*'").collect()
+    return sorted({view.viewName for view in listed})
+
+
+def read_views(
+    spark: SparkSession, views: Iterable[View], database: str | None = None
+) -> list[DataFrame]:
+    """The rows of published views, read by their names."""
+    prefix = f"{_identifier(database)}." if database else ""
+    return together(spark, *(partial(spark.table, prefix + view.name) for view in views))
 
 
 def _identifier(name: str) -> str:

@@ -12,6 +12,7 @@ from skyledger import schemas
 from skyledger.functions.draws import DEFAULT_SEED
 from skyledger.operators.archives import archive_inventory
 from skyledger.operators.flights import STANDARD_SCOPE, CommercialScope
+from skyledger.parallel import on_all_cores
 from skyledger.plans import booking_store, exports, flight_loads, mart, reports
 from skyledger.plans.mart import Mart
 from skyledger.plans.store import Store
@@ -40,7 +41,8 @@ def merge_archives(spark: SparkSession, args: Namespace) -> None:
 
 def clean_extracts(spark: SparkSession, args: Namespace) -> None:
     """Clean merged CSV into typed CSV."""
-    exports.export_cleaned_extracts(read_csv(spark, args.merged_csv), args.cleaned_csv)
+    extracts = on_all_cores(read_csv(spark, args.merged_csv))
+    exports.export_cleaned_extracts(extracts, args.cleaned_csv)
 
 
 def load_flights(spark: SparkSession, args: Namespace) -> None:
@@ -76,8 +78,7 @@ def load_operations(spark: SparkSession, args: Namespace) -> DataFrame:
     store = Store(spark, args.store)
     airports = None if args.skip_airports else spark.read.parquet(args.airports)
     files = None if args.skip_flights else read_monthly_folder(spark, args.monthly_files)
-    booking_store.load_operations(store, airports, files, args.skip_aircraft)
-    return booking_store.operations_summary(store)
+    return booking_store.load_operations(store, airports, files, args.skip_aircraft)
 
 
 def watch_monthly_files(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -22,6 +22,11 @@ def sum_in_cents(amount: str) -> str:
     return f"CAST(sum(CAST({amount} * 100 AS bigint)) * 0.01 AS decimal(18,2))"
 
 
+def repeatable_sum(value: str) -> str:
+    """Aggregate: the sum of doubles, taken in millionths so that their order does not matter."""
+    return f"(sum(CAST(rint(({value}) * 1e6) AS bigint)) / 1e6)"
+
+
 def ratio(numerator: str, denominator: str, into: str = FIGURE) -> str:
     """The rounded quotient; null for a zero divisor or a result too large for ``into``."""
     quotient = (

@@ -37,6 +37,23 @@ def month_of(date: str) -> str:
     return f"trunc({date}, 'month')"
 
 
+def month_name(month: str) -> str:
+    """The full English name of a month from 1 to 12."""
+    return _name_at(month, "MMMM", [f"2023-{number:02}-01" for number in range(1, 13)])
+
+
+def day_name(date: str) -> str:
+    """The full English name of the date's day of the week."""
+    sunday_to_saturday = [f"2023-01-{day:02}" for day in range(1, 8)]
+    return _name_at(f"dayofweek({date})", "EEEE", sunday_to_saturday)
+
+
+def _name_at(position: str, pattern: str, dates: list[str]) -> str:
+    """Formatting a date is slow, so each name is formatted once and then picked by position."""
+    names = ", ".join(f"date_format(DATE '{date}', '{pattern}')" for date in dates)
+    return f"try_element_at(array({names}), {position})"
+
+
 def in_adjacent_month(value: str, step: int) -> str:
     """Window over one row per ``month_start``: the value a month before (-1) or after (1)."""
     in_order = "OVER (ORDER BY month_start)"
@@ -56,5 +73,5 @@ CALENDAR_FIELDS = {
     "flight_year": "year(flight_date)",
     "flight_month": "month(flight_date)",
     "day_of_week_number": "dayofweek(flight_date) - 1",
-    "day_of_week_name": "date_format(flight_date, 'EEEE')",
+    "day_of_week_name": day_name("flight_date"),
 }

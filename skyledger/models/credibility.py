@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.arithmetic import repeatable_sum
 from skyledger.functions.expressions import derive, first_match, named, quoted
 from skyledger.operators.joins import join_on
 from skyledger.sources.scratch import materialize
 
-_STEPS = 1_000_000
+# Rates are kept this far from 0 and 1, where log odds are infinite.
 _MARGIN = 1e-4
 _UNINFORMED_RATE = 0.5
 
@@ -44,24 +45,20 @@ class FactorModel:
 def fit_factor_model(training: DataFrame, target: str, factors: Mapping[str, str]) -> FactorModel:
     """Learn the rate ``target`` from ``factors``, which map names to their level expressions."""
     levels = _level_sums(training, target, factors)
-    # The order in the window fixes the order in which the doubles are added.
-    total = (
-        "sum({}) OVER (PARTITION BY factor ORDER BY level"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    ).format
     pooled = derive(
         levels,
-        all_rows=total("n"),
-        level_count=total("1"),
-        baseline=f"{total('y')} / {total('n')}",
-        level_squares=total("y * y / n"),
-        row_squares=total("y_squared"),
-        concentration=f"{total('n * n')} / {total('n')}",
+        all_rows=_over_levels("n"),
+        level_count=_over_levels("1"),
+        baseline=f"{_over_levels('y')} / {_over_levels('n')}",
+        level_squares=_over_levels("y * y / n"),
+        row_squares=_over_levels("y_squared"),
+        concentration=f"{_over_levels('n * n')} / {_over_levels('n')}",
     )
-    within = "coalesce(try_divide(row_squares - level_squares, all_rows - level_count), 0)"
+    # The variance of rows within a level, and that of the levels' true rates beyond chance.
+    within = "greatest(try_divide(row_squares - level_squares, all_rows - level_count), 0)"
     excess = f"level_squares - all_rows * baseline * baseline - (level_count - 1) * {within}"
     between = f"greatest(try_divide({excess}, all_rows - concentration), 0)"
-    credibility = f"coalesce(try_divide(n * {between}, n * {between} + greatest({within}, 0)), 0)"
+    credibility = f"coalesce(try_divide(n * {between}, n * {between} + {within}), 0)"
     rates = materialize(
         pooled.selectExpr(
             "factor", "level", "baseline", f"baseline + {credibility} * (y / n - baseline) AS rate"
@@ -71,6 +68,12 @@ def fit_factor_model(training: DataFrame, target: str, factors: Mapping[str, str
     return FactorModel(factors, baseline, rates.drop("baseline"))
 
 
+def _over_levels(value: str) -> str:
+    """The sum over a factor's levels. Ordering them fixes the order in which doubles are added."""
+    every_row = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return f"sum({value}) OVER (PARTITION BY factor ORDER BY level {every_row})"
+
+
 def _log_odds(rate: str) -> str:
     inside = f"least(greatest({rate}, {_MARGIN}D), {1 - _MARGIN}D)"
     return f"ln({inside} / (1 - {inside}))"
@@ -84,7 +87,7 @@ def _level_sums(training: DataFrame, target: str, factors: Mapping[str, str]) ->
             factor=first_match((f"grouping({name}) = 0", quoted(name)) for name in factors),
             level=f"coalesce({', '.join(f'string({name})' for name in factors)})",
             n="double(count(*))",
-            y=f"sum(bigint(rint(y * {_STEPS}))) / {_STEPS}",
-            y_squared=f"sum(bigint(rint(y * y * {_STEPS}))) / {_STEPS}",
+            y=repeatable_sum("y"),
+            y_squared=repeatable_sum("y * y"),
         )
     )

@@ -1,10 +1,18 @@
 """How ticket prices depend on distance and on how far ahead they are booked."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 
 from skyledger.analytics.revenue import bookings_with_flight
 from skyledger.functions.expressions import derive, named
 
+_VARIABLES = {
+    "miles": "double(distance)",
+    "lead": "double(lead_days)",
+    "price": "double(ticket_price)",
+}
+
 # Below this share of a variance, what is left of it is floating-point error.
 _NEGLIGIBLE = 1e-12
 
@@ -18,29 +26,28 @@ def fare_distance_model(
     figures are null where miles and lead days do not vary independently.
     """
     priced = bookings_with_flight(flights.where("distance > 0"), bookings.where("ticket_price > 0"))
-    points = priced.selectExpr(
-        "class_id", "double(distance) AS m", "double(lead_days) AS d", "double(ticket_price) AS p"
-    )
-    moments = points.groupBy("class_id").agg(
-        *named(
-            training_rows="count(*)",
-            **{f"mean_{x}": f"avg({x})" for x in "mdp"},
-            **{x + y: f"covar_pop({x}, {y})" for x, y in ("mm", "dd", "pp", "md", "mp", "dp")},
-        )
+    means = {f"mean_{x}": f"avg({x})" for x in _VARIABLES}
+    covariances = {
+        f"{x}_{y}": f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(_VARIABLES, 2)
+    }
+    moments = (
+        priced.select("class_id", *named(**_VARIABLES))
+        .groupBy("class_id")
+        .agg(*named(training_rows="count(*)", **means, **covariances))
     )
-    determinant = "(mm * dd - md * md)"
-    regular = f"IF({determinant} > {_NEGLIGIBLE}D * mm * dd, {determinant}, NULL)"
+    determinant = "(miles_miles * lead_lead - miles_lead * miles_lead)"
+    divisor = f"IF({determinant} > {_NEGLIGIBLE}D * miles_miles * lead_lead, {determinant}, NULL)"
     slopes = derive(
-        moments.join(ticket_classes, "class_id", "left_semi"),
-        price_per_mile=f"(mp * dd - dp * md) / {regular}",
-        price_per_lead_day=f"(dp * mm - mp * md) / {regular}",
+        moments.join(ticket_classes.select("class_id"), "class_id"),
+        price_per_mile=f"(miles_price * lead_lead - lead_price * miles_lead) / {divisor}",
+        price_per_lead_day=f"(lead_price * miles_miles - miles_price * miles_lead) / {divisor}",
     )
-    unexplained = "(pp - price_per_mile * mp - price_per_lead_day * dp)"
+    unexplained = "(price_price - price_per_mile * miles_price - price_per_lead_day * lead_price)"
     return slopes.selectExpr(
         "class_id",
         "training_rows",
-        "mean_p - price_per_mile * mean_m - price_per_lead_day * mean_d AS base_fare",
+        "mean_price - price_per_mile * mean_miles - price_per_lead_day * mean_lead AS base_fare",
         "price_per_mile",
         "price_per_lead_day",
-        f"sqrt(IF({unexplained} <= {_NEGLIGIBLE}D * pp, 0, {unexplained})) AS rmse",
+        f"sqrt(IF({unexplained} <= {_NEGLIGIBLE}D * price_price, 0, {unexplained})) AS rmse",
     )

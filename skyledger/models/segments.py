@@ -1,17 +1,20 @@
 """Customer segments by recency, frequency and spend, found with k-means.
 
 The search starts from equal-sized groups by spend instead of random centres. So every run gives
-the same segments, and they fit at least as well as those groups do.
+the same segments, and they fit at least as well as those groups do. Each iteration is one aggregate
+over the customers, of which only the segment means are fetched.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.customers import customer_lifetime_value
-from skyledger.functions.expressions import derive, named
+from skyledger.functions.arithmetic import repeatable_sum
+from skyledger.functions.expressions import derive, first_match, named
 from skyledger.operators.numbering import number_rows
 
-Centre = tuple[float, ...]
+# A point in feature space for each segment.
+Centres = dict[int, tuple[float, ...]]
 
 # Spend comes first, so that centres sort by it.
 _FEATURES = {
@@ -19,11 +22,14 @@ _FEATURES = {
     "frequency": "log1p(total_bookings)",
     "recency": "log1p(recency_days)",
 }
+_MEANS = {name: f"{repeatable_sum(name)} / count(*)" for name in _FEATURES}
 _PROFILE = ["customer_id", "loyalty_tier", "recency_days", "total_bookings", "total_spend"]
 
-_STEPS = 10_000_000
 _MAX_ITERATIONS = 100
 
+# A squared distance up to this is only the rounding of a mean.
+_SAME_POINT = 1e-12
+
 
 def customer_segments(
     customers: DataFrame, bookings: DataFrame, segments: int = 4, settled_share: float = 0.98
@@ -32,40 +38,40 @@ def customer_segments(
 
     The search stops once ``settled_share`` of the customers are nearest to their segment's mean.
     """
-    latest = bookings.selectExpr("max(booking_date)").scalar()
-    buyers = (
-        customer_lifetime_value(customers, bookings)
-        .where("last_booking_date IS NOT NULL")
-        .withColumn("recency_days", F.datediff(latest, "last_booking_date"))
-    )
-    ranked = number_rows(buyers.select(*_PROFILE), ["total_spend", "customer_id"], "spend_rank")
+    buyers = _buyer_profiles(customers, bookings)
+    ranked = number_rows(buyers, ["total_spend", "customer_id"], "spend_rank")
     points, size = _standardized(derive(ranked, **_FEATURES))
 
-    assignment = f"int((spend_rank - 1) * {segments} DIV {max(size, 1)})"
-    means = _segment_means(points, assignment, assignment)[0]
+    segment = f"int((spend_rank - 1) * {segments} DIV {max(size, 1)})"
+    means, _ = _reassign(points, segment, previous=segment)
     for _ in range(_MAX_ITERATIONS if size else 0):
-        centres = _topped_up(points, list(means.values()), segments)
-        nearest = _nearest(centres)
-        next_means, moved = _segment_means(points, nearest, _position_in(assignment, list(means)))
-        if len(centres) == len(means) and moved <= (1 - settled_share) * size:
+        centres = _topped_up(points, means, segments)
+        nearest = f"{_closest(centres)}.segment"
+        next_means, moved = _reassign(points, nearest, previous=segment)
+        if centres == means and moved <= (1 - settled_share) * size:
             break
-        assignment, means = nearest, next_means
+        segment, means = nearest, next_means
 
-    by_spend = sorted(means, key=means.get)
-    return points.selectExpr(*_PROFILE, f"int({_position_in(assignment, by_spend)}) + 1 AS segment")
+    by_spend = enumerate(sorted(means, key=means.get), start=1)
+    number = first_match((f"segment = {label}", position) for position, label in by_spend)
+    return derive(points, segment=segment).selectExpr(*_PROFILE, f"int({number}) AS segment")
 
 
-def _exact_mean(value: str) -> str:
-    """A mean that is summed in whole steps, and so does not depend on the order of the rows."""
-    return f"sum(bigint(rint(({value}) * {_STEPS}))) / count(*) / {_STEPS}"
+def _buyer_profiles(customers: DataFrame, bookings: DataFrame) -> DataFrame:
+    latest = bookings.selectExpr("max(booking_date)").scalar()
+    return (
+        customer_lifetime_value(customers, bookings)
+        .where("last_booking_date IS NOT NULL")
+        .withColumn("recency_days", F.datediff(latest, "last_booking_date"))
+        .select(*_PROFILE)
+    )
 
 
 def _standardized(points: DataFrame) -> tuple[DataFrame, int]:
     """The points with each feature scaled to mean 0 and deviation 1, and their number."""
-    spreads = {
-        name: f"struct({_exact_mean(name)}, float(stddev_pop({name})))" for name in _FEATURES
-    }
-    found = points.agg(*named(size="count(*)", **spreads)).first()
+    # Single precision drops the last digits of a deviation, which vary with the order of the rows.
+    moments = {name: f"struct({mean}, float(stddev_pop({name})))" for name, mean in _MEANS.items()}
+    found = points.agg(*named(size="count(*)", **moments)).first()
     scaled = {}
     for name in _FEATURES:
         mean, deviation = found[name]
@@ -73,46 +79,32 @@ def _standardized(points: DataFrame) -> tuple[DataFrame, int]:
     return derive(points, **scaled), found.size
 
 
-def _segment_means(
-    points: DataFrame, assignment: str, previous: str
-) -> tuple[dict[int, Centre], int]:
-    """The mean of each segment that has members, and how many points changed their segment."""
-    means = {name: _exact_mean(name) for name in _FEATURES}
+def _reassign(points: DataFrame, segment: str, previous: str) -> tuple[Centres, int]:
+    """The mean of each segment that has members, and how many points left their previous one."""
     rows = (
-        derive(points, segment=assignment, previous=previous)
+        derive(points, segment=segment, previous=previous)
         .groupBy("segment")
-        .agg(*named(**means, moved="count_if(segment != previous)"))
+        .agg(*named(**_MEANS, moved="count_if(segment != previous)"))
         .collect()
     )
-    centres = {row.segment: tuple(row[name] for name in _FEATURES) for row in sorted(rows)}
-    return centres, sum(row.moved for row in rows)
+    means = {row.segment: tuple(row[name] for name in _FEATURES) for row in rows}
+    return means, sum(row.moved for row in rows)
 
 
-def _topped_up(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
-    """Replace centres that lost all members by the points farthest from the remaining ones."""
-    while len(centres) < wanted:
-        gaps = derive(points, gap=f"array_min({_distances(centres)})")
-        apart = gaps.where(f"gap > {len(_FEATURES) / _STEPS**2}D")
-        farthest = apart.orderBy(F.desc("gap"), *_FEATURES).select(*_FEATURES).first()
-        if farthest is None:
-            break
-        centres = [*centres, tuple(farthest)]
+def _topped_up(points: DataFrame, means: Centres, segments: int) -> Centres:
+    """Restart each segment without members at the point farthest from the other centres."""
+    centres = dict(means)
+    for empty in sorted(set(range(segments)) - means.keys()):
+        apart = derive(points, gap=f"{_closest(centres)}.gap").where(f"gap > {_SAME_POINT}D")
+        if farthest := apart.orderBy(F.desc("gap"), *_FEATURES).select(*_FEATURES).first():
+            centres[empty] = tuple(farthest)
     return centres
 
 
-def _distances(centres: list[Centre]) -> str:
-    """An array of the squared distances to the centres."""
-    squares = (
-        " + ".join(f"({name} - {at}D) * ({name} - {at}D)" for name, at in zip(_FEATURES, centre))
-        for centre in centres
-    )
-    return f"array({', '.join(squares)})"
-
-
-def _nearest(centres: list[Centre]) -> str:
-    distances = _distances(centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
-
-
-def _position_in(segment: str, segments: list[int]) -> str:
-    return f"(array_position(CAST(array({', '.join(map(str, segments))}) AS array<int>), {segment}) - 1)"
+def _closest(centres: Centres) -> str:
+    """The squared ``gap`` to the closest centre, and that centre's ``segment``."""
+    candidates = []
+    for segment, centre in centres.items():
+        gap = " + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(_FEATURES, centre))
+        candidates.append(f"struct({gap} AS gap, {segment} AS segment)")
+    return f"array_min(array({', '.join(candidates)}))"

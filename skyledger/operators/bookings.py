@@ -12,6 +12,7 @@ from skyledger.functions.expressions import derive, first_match, named
 from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import TICKET_CLASSES, with_aircraft
 from skyledger.operators.numbering import number_rows, total_before
+from skyledger.parallel import together
 
 
 @dataclass(frozen=True)
@@ -56,15 +57,12 @@ def generate_bookings(
     customer for every seat, a seat draws a tier and then a position among its members, which an
     even equi-join turns into a customer. Fails if no customer is in a known tier.
     """
-    members = customers.where(F.col("loyalty_tier").isin(*TIER_HABITS))
-    order = ["loyalty_tier", "customer_id"]
-    roster = number_rows(members.select(*order), order, "position")
-    tier_sizes = dict(sorted(roster.groupBy("loyalty_tier").count().collect()))
-    if not tier_sizes:
-        raise ValueError(f"no customer to book for: none is in a tier of {list(TIER_HABITS)}")
-
+    (roster, tier_sizes), seats = together(
+        flights.sparkSession,
+        lambda: _roster(customers),
+        lambda: _sold_seats(with_aircraft(flights.where(OPERATED), aircraft), seed),
+    )
     draws = Draws(seed, "flight_id, seat")
-    seats = _sold_seats(with_aircraft(flights.where(OPERATED), aircraft), seed)
     lead_days = f"1 + floor({LONGEST_LEAD_DAYS} * {draws.beta('lead', *LEAD_SHAPE)})"
     booked = derive(
         _with_buyer(seats, draws, tier_sizes),
@@ -75,6 +73,17 @@ def generate_bookings(
     return booked.join(roster, "position").select(*schemas.BOOKINGS.names)
 
 
+def _roster(customers: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The customers who can book, numbered tier after tier, and the tiers' sizes in that order."""
+    members = customers.where(F.col("loyalty_tier").isin(*TIER_HABITS))
+    order = ["loyalty_tier", "customer_id"]
+    roster = number_rows(members.select(*order), order, "position")
+    tier_sizes = dict(sorted(roster.groupBy("loyalty_tier").count().collect()))
+    if not tier_sizes:
+        raise ValueError(f"no customer to book for: none is in a tier of {list(TIER_HABITS)}")
+    return roster, tier_sizes
+
+
 def _sold_seats(flights: DataFrame, seed: int) -> DataFrame:
     """One row per ``seat`` sold, counted from 0, with the seats ``sold_before`` on other flights.
 

@@ -4,12 +4,12 @@ Parquet enforces none of them, so the jobs count violations instead. As in SQL,
 a ``not_null`` rule.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import named, one_of, quoted
+from skyledger.functions.expressions import derive, named, one_of, quoted
 from skyledger.operators.joins import stacked
 
 
@@ -61,42 +61,60 @@ def audit_constraints(
 ) -> DataFrame:
     """One row per rule: ``table_name``, ``rule``, ``column_name`` and its count of ``violations``.
 
-    ``tables`` holds the constrained tables and the parents of their foreign keys.
+    ``tables`` holds the constrained tables and the parents of their foreign keys. Each pass over a
+    table yields only what is wrong with it, and a single aggregate counts all of that.
     """
-    findings = []
-    for name, rules in constraints.items():
-        rows = tables[name]
-        if rules.primary_key:
-            findings.append(_repeated_keys(name, rows, rules.primary_key))
-        if rules.checks:
-            findings.append(_broken_checks(name, rows, rules.checks))
-        findings += [_orphans(name, rows, key, tables[key.parent]) for key in rules.foreign_keys]
-    return stacked(findings)
+    findings = [
+        derive(found, table_name=quoted(name))
+        for name, rules in constraints.items()
+        for found in _findings(tables[name], rules, tables)
+    ]
+    return (
+        stacked(findings)
+        .groupBy("table_name", "label.rule", "label.column_name")
+        .agg(*named(violations="sum(violations)"))
+    )
+
 
+def _findings(
+    rows: DataFrame, rules: Constraints, parents: Mapping[str, DataFrame]
+) -> Iterator[DataFrame]:
+    """Frames of a rule's ``label`` and its ``violations``; the last has a 0 for every rule."""
+    checks = {_label(check.rule, check.column): check.broken_when for check in rules.checks}
+    labels = list(checks)
+    if checks:
+        yield _broken_checks(rows, checks)
+    if rules.primary_key:
+        label = _label("primary_key", ",".join(rules.primary_key))
+        labels.append(label)
+        yield _repeated_keys(rows, rules.primary_key, label)
+    for key in rules.foreign_keys:
+        label = _label("foreign_key", key.column)
+        labels.append(label)
+        yield _orphans(rows, key, parents[key.parent], label)
+    every_label = f"explode(array({', '.join(labels)}))"
+    yield rows.sparkSession.sql(f"SELECT {every_label} AS label, 0L AS violations")
 
-def _repeated_keys(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    copies = rows.dropna(subset=list(key)).groupBy(*key).count()
-    return _findings(table, copies, [("primary_key", ",".join(key), "sum(count - 1)")])
 
+def _label(rule: str, column: str) -> str:
+    return f"struct({quoted(rule)} AS rule, {quoted(column)} AS column_name)"
 
-def _broken_checks(table: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    counts = [(check.rule, check.column, f"count_if({check.broken_when})") for check in checks]
-    return _findings(table, rows, counts)
 
+def _repeated_keys(rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
+    repeated = rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+    return repeated.selectExpr(f"{label} AS label", "count - 1 AS violations")
 
-def _orphans(table: str, rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
+
+def _orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame, label: str) -> DataFrame:
     # Counting first lets only distinct values reach the join, however hot one of them is.
     values = rows.where(f"{key.column} IS NOT NULL").groupBy(key.column).count()
     known = parent.selectExpr(f"{key.parent_column} AS {key.column}")
     unknown = values.join(known, key.column, "left_anti")
-    return _findings(table, unknown, [("foreign_key", key.column, "sum(count)")])
+    return unknown.selectExpr(f"{label} AS label", "count AS violations")
 
 
-def _findings(table: str, rows: DataFrame, counts: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """One row for each (rule, column, aggregate), all from a single pass over ``rows``."""
-    findings = ", ".join(
-        f"struct({quoted(table)} AS table_name, {quoted(rule)} AS rule, "
-        f"{quoted(column)} AS column_name, coalesce({count}, 0) AS violations)"
-        for rule, column, count in counts
-    )
-    return rows.agg(*named(findings=f"array({findings})")).selectExpr("inline(findings)")
+def _broken_checks(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    breaks_any = " OR ".join(f"({broken})" for broken in checks.values())
+    which = ", ".join(f"IF({broken}, {label}, NULL)" for label, broken in checks.items())
+    labels = rows.where(breaks_any).selectExpr(f"explode(array({which})) AS label")
+    return labels.where("label IS NOT NULL").selectExpr("label", "1L AS violations")

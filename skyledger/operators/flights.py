@@ -43,9 +43,15 @@ def key_flights(staging: DataFrame) -> DataFrame:
 
 
 def preview_staging(staging: DataFrame, count: int = 25) -> DataFrame:
-    """The first cleaned records by date, carrier and flight number."""
+    """The first cleaned records by date, carrier and flight number.
+
+    The dates alone show where these records end, so other columns are read only up to there.
+    """
+    day = F.coalesce("flight_date", F.lit(date.max))
+    last_day = staging.select(day.alias("day")).orderBy("day").limit(count).agg(F.max("day"))
     order = _then_other_columns("flight_date", "carrier_code", "flight_number")
-    return first_rows(staging, ascending(*order), count, "row_position")
+    candidates = staging.where(day <= last_day.scalar())
+    return first_rows(candidates, ascending(*order), count, "row_position")
 
 
 def preview_flights(flights: DataFrame, count: int = 25) -> DataFrame:

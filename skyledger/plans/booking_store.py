@@ -79,11 +79,12 @@ def load_operations(
     monthly_files: DataFrame | None,
     skip_aircraft: bool = False,
     seed: int = DEFAULT_SEED,
-) -> None:
+) -> DataFrame:
     """Set up the store and load airports, then flights, then the fleet derived from them.
 
     An input that is None is skipped. Each load adds only what is missing, so a stopped run is
-    resumed by running it again.
+    resumed by running it again. Returns the ``operations_summary``, which checks the flights'
+    airports against those loaded.
     """
     store.create()
     if airport_source is not None:
@@ -92,6 +93,7 @@ def load_operations(
         load_monthly_files(store, monthly_files)
     if not skip_aircraft:
         load_aircraft(store, store.flights.read(), seed)
+    return operations_summary(store)
 
 
 def operations_summary(store: Store) -> DataFrame:
@@ -100,22 +102,25 @@ def operations_summary(store: Store) -> DataFrame:
     routes = store.flights.read().groupBy("origin", "dest").count()
     for end in ("origin", "dest"):
         routes = flag_known(routes, airports.selectExpr(f"airport_code AS {end}"), f"{end}_known")
-    unknown_airport = "IF(origin_known AND dest_known, 0, count)"
-    contributions = [
-        ("airports", airports, {"row_count": "1"}),
-        ("flights", routes, {"row_count": "count", "unknown_airport_rows": unknown_airport}),
-        ("flights", store.quarantined_records.read(), {"quarantined_rows": "1"}),
-        ("flights", store.files.read(), {"rejected_files": "int(is_rejected)"}),
-        ("aircraft", store.aircraft.read(), {"row_count": "1"}),
+
+    def about(table: str, rows: DataFrame, **counts: str) -> DataFrame:
+        return rows.agg(*named(table_name=quoted(table), **counts))
+
+    figures = [
+        about("airports", airports, row_count="count(*)"),
+        about("aircraft", store.aircraft.read(), row_count="count(*)"),
+        about("flights", store.quarantined_records.read(), quarantined_rows="count(*)"),
+        about("flights", store.files.read(), rejected_files="count_if(is_rejected)"),
+        about(
+            "flights",
+            routes,
+            row_count="sum(count)",
+            unknown_airport_rows="sum(IF(origin_known AND dest_known, 0, count))",
+        ),
     ]
-    sums = stacked(
-        [
-            rows.agg(*named(table_name=quoted(table), **{k: f"sum({v})" for k, v in adds.items()}))
-            for table, rows, adds in contributions
-        ]
-    )
-    counts = ("row_count", "quarantined_rows", "rejected_files", "unknown_airport_rows")
-    return sums.groupBy("table_name").agg(*named(**{c: f"coalesce(sum({c}), 0)" for c in counts}))
+    parts = stacked(figures)
+    totals = {count: f"coalesce(sum({count}), 0)" for count in parts.columns[1:]}
+    return parts.groupBy("table_name").agg(*named(**totals))
 
 
 def audit_store(store: Store) -> DataFrame:
@@ -126,8 +131,7 @@ def audit_store(store: Store) -> DataFrame:
 
 def publish_dashboard(store: Store, database: str | None = None) -> list[str]:
     """Publish the views of route revenue, monthly operations and customer lifetime value."""
-    tables = {"flights": store.flights, "bookings": store.bookings, "customers": store.customers}
-    paths = {name: table.folder.path for name, table in tables.items()}
+    paths = {name: table.folder.path for name, table in store.main_tables.items()}
     return views.publish_views(store.spark, DASHBOARD_VIEWS, paths, database)
 
 
@@ -147,7 +151,9 @@ def rebuild_booking_store(
     """
     stages = {
         "reset": store.reset,
-        "operations": lambda: load_operations(store, airport_source, monthly_files, seed=seed),
+        "airports": lambda: load_airports(store, airport_source),
+        "flights": lambda: load_monthly_files(store, monthly_files),
+        "aircraft": lambda: load_aircraft(store, store.flights.read(), seed),
         "customers": lambda: load_customers(store, people, seed),
         "bookings": lambda: book_flights(
             store, store.flights.read(), store.aircraft.read(), store.customers.read(), seed
@@ -162,7 +168,7 @@ def rebuild_booking_store(
 def store_summary(store: Store, database: str | None = None) -> DataFrame:
     """One row with the size of each table, and revenue as stored and as the views report it."""
     flights, bookings = store.flights.read(), store.bookings.read()
-    by_route, by_month, by_customer = (view.read(store.spark, database) for view in DASHBOARD_VIEWS)
+    by_route, by_month, by_customer = views.read_views(store.spark, DASHBOARD_VIEWS, database)
     parents = {
         "flight_id": flights.where(OPERATED),
         "customer_id": store.customers.read(),

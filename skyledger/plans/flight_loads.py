@@ -1,4 +1,4 @@
-"""Three ways for flights to enter the store: monthly files, a staged append, a corrected delivery."""
+"""How flights enter the store: in monthly files, through staging, or as a corrected delivery."""
 
 import logging
 from dataclasses import dataclass
@@ -11,11 +11,12 @@ from skyledger.functions.expressions import derive, quoted
 from skyledger.operators import conforming
 from skyledger.operators.joins import stacked
 from skyledger.operators.numbering import assign_new_ids, with_copy_number
+from skyledger.parallel import together
 from skyledger.plans.store import Store
 from skyledger.sources.csv_files import read_csv_by_position
 from skyledger.sources.locations import unique_name
 from skyledger.sources.scratch import materialize, materialized
-from skyledger.sources.tables import LOAD
+from skyledger.sources.tables import LOAD, AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -36,20 +37,26 @@ def load_monthly_files(store: Store, files: DataFrame, load: str | None = None)
     list comes last. So wherever a load stops, running it again completes it.
     """
     load = load or unique_name("files")
-    by_file = ["file_name"]
     store.flights.recover()
-    with materialized(conforming.monthly_records(store.files.absent(files, by_file))) as records:
-        accepted = store.flights.absent(records.where(conforming.IS_COMPLETE), by_file)
-        highest = store.flights.highest("flight_id")
-        loaded = store.flights.append(
-            assign_new_ids(accepted, ["file_name", "line_number"], "flight_id", highest), load
-        )
-        quarantined = store.quarantined_records.append_absent(
-            records.where("delivered IS NOT NULL"), by_file, load
-        )
+
+    def not_yet_in(table: AppendTable, rows: DataFrame) -> DataFrame:
+        # Only a load that never reached the list can hold rows of a file that is not listed.
+        return table.absent(rows, ["file_name"], set(table.loads()) - set(store.files.loads()))
+
+    def add_flights() -> int:
+        flights = not_yet_in(store.flights, records.where(conforming.IS_COMPLETE))
+        return store.flights.append(_keyed(store, flights, "file_name", "line_number"), load)
+
+    def add_to_quarantine() -> int:
+        faulty = not_yet_in(store.quarantined_records, records.where("delivered IS NOT NULL"))
+        return store.quarantined_records.append(faulty, load)
+
+    unseen = store.files.absent(files, ["file_name"])
+    with materialized(conforming.monthly_records(unseen)) as records:
+        loaded, quarantined = together(store.spark, add_flights, add_to_quarantine)
         seen = store.files.append(conforming.file_outcomes(records), load)
     log.info("%d new files: %d flights loaded, %d records quarantined", seen, loaded, quarantined)
-    return FileLoadReport(loaded, quarantined, store.files.read_load(load))
+    return FileLoadReport(loaded, quarantined, store.files.read(load=[load]))
 
 
 def stage_csv(store: Store, path: str) -> int:
@@ -64,13 +71,7 @@ def import_staged_flights(store: Store) -> int:
     before staging is cleared adds nothing twice.
     """
     store.flights.recover()
-    imported = 0
-    for load in store.staging.loads():
-        staged = conforming.conform_staged(store.staging.read_load(load))
-        store.quarantined_staging.append(conforming.incomplete_flights(staged), load)
-        complete = with_copy_number(staged.where(conforming.IS_COMPLETE), "copy")
-        keyed = assign_new_ids(complete, ["copy"], "flight_id", store.flights.highest("flight_id"))
-        imported += store.flights.append(derive(keyed, file_name="string(NULL)"), load)
+    imported = sum(_import_load(store, load) for load in store.staging.loads())
     store.staging.clear()
     log.info("imported %d staged flights", imported)
     return imported
@@ -85,15 +86,38 @@ def merge_delivery(store: Store, staged: DataFrame) -> DataFrame:
     flights, quarantine = store.flights, store.quarantined_staging
     flights.recover()
     with materialized(conforming.judge_delivery(conforming.conform_staged(staged))) as judged:
-        quarantine.append_absent(judged.where("reason IS NOT NULL"), quarantine.schema.names)
+        refused = judged.where("reason IS NOT NULL")
         delivered = judged.where("reason IS NULL").drop("reason")
-        stored = flights.scan(flights.months_of(delivered))
+        quarantined, months, highest_id = together(
+            store.spark,
+            lambda: quarantine.append_absent(refused, quarantine.schema.names),
+            lambda: flights.months_of(delivered),
+            lambda: flights.highest("flight_id"),
+        )
+        stored = flights.scan(month=months)
         updated = conforming.corrected_flights(stored, delivered)
-        inserted = conforming.new_flights(stored, delivered, flights.highest("flight_id"))
+        inserted = conforming.new_flights(stored, delivered, highest_id)
         inserted = inserted.withColumn(LOAD, F.lit(unique_name("delivery")))
         actions = {"updated": updated, "inserted": inserted}
         changes = materialize(
             stacked([derive(rows, action=quoted(action)) for action, rows in actions.items()])
         )
     flights.upsert(changes, ["flight_id"])
+    log.info("merged a delivery into %d months; %d rows quarantined", len(months), quarantined)
     return changes.select("flight_id", "action")
+
+
+def _import_load(store: Store, load: str) -> int:
+    staged = conforming.conform_staged(store.staging.read(load=[load]))
+    complete = with_copy_number(staged.where(conforming.IS_COMPLETE), "copy")
+    flights = derive(complete, file_name="string(NULL)")
+    imported, _ = together(
+        store.spark,
+        lambda: store.flights.append(_keyed(store, flights, "copy"), load),
+        lambda: store.quarantined_staging.append(conforming.incomplete_flights(staged), load),
+    )
+    return imported
+
+
+def _keyed(store: Store, flights: DataFrame, *identity: str) -> DataFrame:
+    return assign_new_ids(flights, identity, "flight_id", above=store.flights.highest("flight_id"))

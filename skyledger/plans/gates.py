@@ -23,11 +23,11 @@ def verify(table: str, checks: DataFrame, *conditions: str) -> Row:
 def verify_constraints(findings: DataFrame, fatal: str = "true") -> None:
     """Log the rules that a constraint audit found broken; fail for those that are ``fatal``."""
     broken = findings.selectExpr("*", f"{fatal} AS is_fatal").where("violations > 0").collect()
-    messages = {
-        f"{rule.violations} rows of {rule.table_name} break {rule.rule} on {rule.column_name}": rule
-        for rule in broken
-    }
-    for message in messages:
+    failed = []
+    for table, rule, column, violations, is_fatal in broken:
+        message = f"{table}: {rule} on {column} is broken by {violations} row(s)"
         log.warning(message)
-    if failed := [message for message, rule in messages.items() if rule.is_fatal]:
+        if is_fatal:
+            failed.append(message)
+    if failed:
         raise DataQualityError("; ".join(failed))

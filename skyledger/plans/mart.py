@@ -28,6 +28,7 @@ from skyledger.operators.flights import (
     key_flights,
 )
 from skyledger.operators.joins import side_by_side, stacked
+from skyledger.parallel import together
 from skyledger.plans.gates import verify, verify_constraints
 from skyledger.plans.runs import run_stages
 from skyledger.sources.locations import Location
@@ -110,8 +111,11 @@ def build_commercial(
     mart.commercial.replace(commercial_flights(flights, scope))
     written = {"commercial_flights": mart.commercial.read()}
     unique_ids = {"commercial_flights": Constraints(primary_key=["flight_id"])}
-    verify_constraints(audit_constraints(written, unique_ids))
-    coverage = sorted(audits.commercial_coverage(written["commercial_flights"]).collect())
+    coverage, _ = together(
+        mart.spark,
+        lambda: sorted(audits.commercial_coverage(written["commercial_flights"]).collect()),
+        lambda: verify_constraints(audit_constraints(written, unique_ids)),
+    )
     for month in coverage:
         log.info("commercial_flights: %s", month.asDict())
     return coverage
@@ -154,11 +158,11 @@ def publish_dashboard(
     return published
 
 
-def reconcile_dashboard(spark: SparkSession) -> DataFrame:
+def reconcile_dashboard(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Rows and totals of each dashboard view, read by its name. The totals should agree."""
     totals = []
-    for view in profitability.DASHBOARD_VIEWS:
-        rows = spark.table(view.name)
+    dashboard = profitability.DASHBOARD_VIEWS
+    for view, rows in zip(dashboard, views.read_views(spark, dashboard, database)):
         profit = "sum(total_profit)" if "total_profit" in rows.columns else "NULL"
         figures = named(
             view_name=quoted(view.name),

@@ -63,3 +63,4 @@ class Store:
         self.flights.recover()
         for table in (*self.main_tables.values(), self.files, self.quarantined_records):
             table.clear()
+        self.create()

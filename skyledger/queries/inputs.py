@@ -1,18 +1,18 @@
-"""Derived inputs that several queries share.
+"""Inputs that several queries share.
 
 They are left unwritten, so that each query computes only the columns it needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.cleaning import clean_extracts
 from skyledger.operators.economics import flight_economics
 from skyledger.operators.flights import commercial_flights
+from skyledger.parallel import on_all_cores
 from skyledger.sources.datasets import read_table
 
 
-def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_extracts(read_table(spark, data_dir, "flight_extracts"))
+def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "flight_extracts"))
 
 
 def read_commercial(spark: SparkSession, data_dir: str) -> DataFrame:

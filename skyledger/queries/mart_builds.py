@@ -6,12 +6,13 @@ from skyledger import schemas
 from skyledger.functions.expressions import derive, quoted
 from skyledger.operators import audits
 from skyledger.operators.archives import EXTRACT_HEADERS, archive_inventory
+from skyledger.operators.cleaning import clean_extracts
 from skyledger.operators.fare_sales import ACCEPTED
 from skyledger.operators.flights import key_flights, preview_flights
 from skyledger.plans import exports
 from skyledger.plans import mart as jobs
 from skyledger.plans.mart import Mart
-from skyledger.queries.inputs import read_cleaned, read_commercial, read_economics, read_sales
+from skyledger.queries.inputs import read_commercial, read_economics, read_extracts, read_sales
 from skyledger.sources.csv_files import read_csv, read_csv_by_position
 from skyledger.sources.datasets import read_table, table_path
 from skyledger.sources.scratch import scratch_folder
@@ -34,7 +35,7 @@ def merge_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_flight_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, standardised flight records, as read back from the cleaned CSV."""
     output = (scratch_folder(spark) / "cleaned").path
-    exports.export_cleaned_extracts(read_table(spark, data_dir, "flight_extracts"), output)
+    exports.export_cleaned_extracts(read_extracts(spark, data_dir), output)
     return read_csv_by_position(spark, output, schemas.CLEANED_FLIGHTS)
 
 
@@ -112,5 +113,5 @@ def _new_mart(spark: SparkSession) -> Mart:
 
 def _staged_mart(spark: SparkSession, data_dir: str) -> Mart:
     mart = _new_mart(spark)
-    mart.staging.replace(read_cleaned(spark, data_dir))
+    mart.staging.replace(clean_extracts(read_extracts(spark, data_dir)))
     return mart

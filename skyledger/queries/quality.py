@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import audits, rules
-from skyledger.operators.cleaning import cleaning_losses
+from skyledger.operators.cleaning import clean_extracts, cleaning_losses
 from skyledger.operators.constraints import audit_constraints
 from skyledger.operators.dimensions import DEFAULT_COUNTRY
 from skyledger.operators.flights import commercial_flights, preview_staging
-from skyledger.queries.inputs import read_cleaned, read_commercial, read_economics, read_sales
+from skyledger.queries.inputs import read_commercial, read_economics, read_extracts, read_sales
 from skyledger.sources.datasets import read_table
 
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 cleaned records by date, carrier and flight number."""
-    return preview_staging(read_cleaned(spark, data_dir))
+    return preview_staging(clean_extracts(read_table(spark, data_dir, "flight_extracts")))
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract column, the values that are blank and those that cleaning cannot read."""
-    return cleaning_losses(read_table(spark, data_dir, "flight_extracts"))
+    return cleaning_losses(read_extracts(spark, data_dir))
 
 
 def flights_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:

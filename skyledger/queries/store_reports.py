@@ -15,7 +15,8 @@ def flight_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes ranked by ticket revenue, published as ``vw_revenue_by_route``."""
-    return _published(spark, data_dir, revenue.REVENUE_BY_ROUTE)
+    _publish(spark, data_dir, revenue.REVENUE_BY_ROUTE)
+    return revenue.revenue_by_route(*read_tables(spark, data_dir, "ops_flights", "bookings"))
 
 
 def route_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, spend and active period of every customer, published as ``vw_customer_ltv``."""
-    return _published(spark, data_dir, customers.CUSTOMER_LIFETIME_VALUE)
+    _publish(spark, data_dir, customers.CUSTOMER_LIFETIME_VALUE)
+    return customers.customer_lifetime_value(*read_tables(spark, data_dir, "customers", "bookings"))
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,8 @@ def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly operations beside the neighbouring months, published as ``vw_monthly_ops_summary``."""
-    return _published(spark, data_dir, punctuality.MONTHLY_OPS_SUMMARY)
+    _publish(spark, data_dir, punctuality.MONTHLY_OPS_SUMMARY)
+    return punctuality.delay_trends(read_table(spark, data_dir, "ops_flights"))
 
 
 def cancellation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,6 @@ def _costed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.costed_flights(*tables)
 
 
-def _published(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
-    tables = {"flights": "ops_flights", "bookings": "bookings", "customers": "customers"}
-    publish_views(spark, [view], {role: table_path(data_dir, name) for role, name in tables.items()})
-    return view.read(spark)
+def _publish(spark: SparkSession, data_dir: str, view: View) -> None:
+    tables = ("ops_flights", "bookings", "customers")
+    publish_views(spark, [view], {name: table_path(data_dir, name) for name in tables})

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.sources.locations import Location
 from skyledger.sources.tables import counted
 
+_EARLIER_OUTPUT = "{part-*.csv,_temporary}"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 # Spark reads both an empty field and its null marker as null, and the default marker is empty
@@ -17,7 +19,13 @@ _UNUSED_NULL_MARKER = chr(0xFFFF)
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace the folder of CSV parts at ``path`` and return the number of rows written."""
+    """Write a folder of CSV parts and return the number of rows written.
+
+    Earlier output at ``path`` is replaced. Anything else there is left alone, and the call fails.
+    """
+    folder = Location(rows.sparkSession, path)
+    if not (folder / _EARLIER_OUTPUT).has_match() and folder.names():
+        raise FileExistsError(f"{path} holds something other than earlier CSV output")
     rows, count = counted(rows)
     rows.write.mode("overwrite").options(
         **_DIALECT, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

@@ -46,6 +46,18 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has_match(self) -> bool:
+        """Whether anything matches this path as a glob pattern."""
+        return len(self._files.globStatus(self._path) or ()) > 0
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, content: bytes = b"") -> None:
         """Create a small file, along with the folders above it."""
         stream = self._files.create(self._path)

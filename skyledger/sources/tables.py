@@ -4,7 +4,9 @@ The folders are plain Parquet that any tool can read. A table has one writer at
 Spark's own output committer and stream checkpoints, relies on the file system to rename atomically.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
 from datetime import date
 from io import BytesIO
 
@@ -17,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from skyledger import schemas
 from skyledger.functions.expressions import named
 from skyledger.functions.flights import month_of
-from skyledger.operators.joins import without_keys
+from skyledger.operators.joins import join_on, without_keys
 from skyledger.sources.locations import Location, unique_name
 from skyledger.sources.scratch import materialized
 
@@ -31,6 +33,14 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return rows.observe(observation, *named(rows="count(*)")), lambda: observation.get["rows"]
 
 
+def _partition_pattern(column: str, values: Iterable | None) -> str:
+    """A glob for the partition folders of some values of a column, or of all."""
+    if values is None:
+        return f"{column}=*"
+    names = ("__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values)
+    return column + "={" + ",".join(names) + "}"
+
+
 class Table:
     """A table that is replaced as a whole or, if it is stored by month, month by month.
 
@@ -69,16 +79,21 @@ class Table:
             pyarrow.parquet.write_metadata(to_arrow_schema(self.schema), footer)
             schema_file.write(footer.getvalue())
 
-    def scan(self, months: Sequence[date] | None = None) -> DataFrame:
-        """The rows with their partition columns, optionally of some months only."""
-        if not self.folder.exists():
+    def scan(self, **wanted: Iterable) -> DataFrame:
+        """The rows with their partition columns; if given, only the ``wanted`` values of these.
+
+        Other partitions are not even listed, so the cost does not grow with the table.
+        """
+        patterns = (_partition_pattern(name, wanted.get(name)) for name in self._partitions)
+        files = self.folder / "/".join(patterns) if wanted else self.folder
+        if not files.has_match():
             return self._no_rows()
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.folder.path)
-        return rows if months is None else rows.where(F.col(MONTH).isin(list(months)))
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
+        return reader.parquet(files.path)
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
-        """The rows under the declared schema. A table that was never written is empty."""
-        return self.scan(months).drop(*self._partitions)
+    def read(self, **wanted: Iterable) -> DataFrame:
+        """Like ``scan``, under the declared schema. A table that was never written is empty."""
+        return self.scan(**wanted).drop(*self._partitions)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows dated from ``first`` to ``last``; files of other months are not opened."""
@@ -90,12 +105,6 @@ class Table:
         months = rows.selectExpr(month_of(self.monthly_by)).distinct()
         return [month for (month,) in months.collect()]
 
-    def highest(self, column: str) -> int:
-        """The highest value of an id column; 0 if the table is empty."""
-        if not self.folder.exists():
-            return 0
-        return self.scan().agg(F.max(column)).first()[0] or 0
-
     def replace(self, rows: DataFrame, in_date_order: bool = False) -> int:
         """Make ``rows`` the table's content and return their number.
 
@@ -115,10 +124,11 @@ class Table:
         """Let ``rows`` take the place of stored rows with the same keys, and add the others.
 
         Only the months of ``rows`` are rewritten, so a key must always fall in the same month.
+        In a table of loads, each row names its ``load``: that of the row it replaces, or a new one.
         """
 
         def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.join(changed, list(keys), "left_anti").unionByName(changed)
+            return join_on(stored, changed, keys, "left_anti").unionByName(changed)
 
         self._rewrite_months(rows, merge, unique_name("upsert"))
 
@@ -154,7 +164,7 @@ class Table:
         staged = self._changes / "staged" / change
         if self.folder.exists():
             with materialized(rows) as changed:
-                stored = self.scan(self.months_of(changed)).drop(MONTH)
+                stored = self.scan(month=self.months_of(changed)).drop(MONTH)
                 merged = merge(stored, changed.select(*stored.columns))
                 self._write(self._arranged(merged), staged)
         else:
@@ -212,9 +222,20 @@ class AppendTable(Table):
         prefix = f"{LOAD}="
         return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one load brought."""
-        return self.scan().where(F.col(LOAD) == load).drop(*self._partitions)
+    def highest(self, column: str) -> int:
+        """The highest value of an id column, and at least 0.
+
+        A load's ids never change, so the answer is noted and only newer loads are read next time.
+        """
+        note = self.folder / f"_highest_{column}.json"
+        highest, seen = 0, []
+        if note.exists():
+            with suppress(json.JSONDecodeError):
+                highest, seen = json.loads(note.read())
+        if newer := sorted(set(self.loads()) - set(seen)):
+            highest = max(highest, self.scan(load=newer).agg(F.max(column)).first()[0] or 0)
+            note.write(json.dumps([highest, seen + newer]).encode())
+        return highest
 
     def replace(self, rows: DataFrame, in_date_order: bool = False) -> int:
         return super().replace(rows.withColumn(LOAD, F.lit(unique_name(LOAD))), in_date_order)
@@ -231,10 +252,14 @@ class AppendTable(Table):
                 staged.move_to(target)
         return written
 
-    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose keys the table does not hold yet."""
-        return without_keys(rows, self.read(), keys) if self.loads() else rows
+    def absent(
+        self, rows: DataFrame, keys: Sequence[str], loads: Collection[str] | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` whose keys the table, or the given ``loads`` of it, do not hold."""
+        if not (self.loads() if loads is None else loads):
+            return rows
+        return without_keys(rows, self.read() if loads is None else self.read(load=loads), keys)
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str], load: str | None = None) -> int:
+    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose keys are new. Stored rows win, so a repeat changes nothing."""
-        return self.append(self.absent(rows, keys), load)
+        return self.append(self.absent(rows, keys))

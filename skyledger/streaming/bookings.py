@@ -91,9 +91,9 @@ class FlightFill:
     def _write(self, bookings: DataFrame, batch: str) -> None:
         sold = bookings.groupBy("flight_id", "booking_date").agg(*named(sold="count(*)"))
         self.daily_sales.append(sold.join(self.flights, "flight_id"), batch)
-        history = touched = self.daily_sales.read_load(batch)
+        history = touched = self.daily_sales.read(load=[batch])
         if self.daily_sales.loads() != [batch]:
-            months = self.daily_sales.read(self.daily_sales.months_of(touched))
+            months = self.daily_sales.read(month=self.daily_sales.months_of(touched))
             history = months.join(touched.select("flight_id").distinct(), "flight_id", "left_semi")
         self.result.upsert(flight_fill(history, self.nearly_full), ["flight_id"])
 

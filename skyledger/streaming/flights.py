@@ -52,7 +52,7 @@ class MonthlyFlights:
 
     def _write(self, files: DataFrame, batch: str) -> None:
         load_monthly_files(self.store, files, batch)
-        added = monthly_airline_operations(self.store.flights.read_load(batch))
+        added = monthly_airline_operations(self.store.flights.read(load=[batch]))
         self.result.accumulate(added, ["month_start", "reporting_airline"], batch)
 
 
@@ -113,5 +113,5 @@ class DistinctStagedFlights:
             self.result.append(distinct, batch)
             return
         with materialized(distinct) as arrived:
-            seen = self.result.read(self.result.months_of(arrived))
+            seen = self.result.read(month=self.result.months_of(arrived))
             self.result.append(without_keys(arrived, seen, arrived.columns), batch)

@@ -1,5 +1,8 @@
 """Every query whose result SQL can state returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from skyledger.queries.catalog import QUERIES
@@ -20,12 +23,30 @@ SUMMARIES = [
     "tier_distribution",
 ]
 
+CASES = [
+    *product(filter(has_equivalent_sql, QUERIES), ["data_dir", "odd_data_dir"]),
+    *product(SUMMARIES, ["empty_data_dir"]),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, started a few at a time, since one alone leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", list(filter(has_equivalent_sql, QUERIES)))
-def test_query_matches_its_sql(spark, any_data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_data_dir), name, any_data_dir)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    outcomes = {}
+    # One data folder after the other, because views over different folders share their names.
+    for tables in dict.fromkeys(case["tables"] for case in selected):
+        data_dir = request.getfixturevalue(tables)
+        with ThreadPoolExecutor(4) as threads:
+            for name in (case["name"] for case in selected if case["tables"] == tables):
+                outcomes[name, tables] = threads.submit(compare, name, data_dir)
+    return outcomes
 
 
-@pytest.mark.parametrize("name", SUMMARIES)
-def test_summary_of_empty_tables(spark, empty_data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data_dir), name, empty_data_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

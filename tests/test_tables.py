@@ -51,7 +51,7 @@ def test_a_load_is_stored_whole_and_once(growing, totals):
     assert rows_of(growing.read()) == []
 
     assert [growing.append(rows, "first"), growing.append(rows, "first")] == [2, 0]
-    assert rows_of(growing.read()) == rows_of(growing.read_load("first")) == rows_of(rows)
+    assert rows_of(growing.read()) == rows_of(growing.read(load=["first"])) == rows_of(rows)
 
 
 def test_stored_keys_win_over_appended_ones(growing, totals):
@@ -60,6 +60,22 @@ def test_stored_keys_win_over_appended_ones(growing, totals):
     assert rows_of(growing.read(), "total") == [(1,), (2,), (9,)]
 
 
+def test_the_highest_id_is_found_without_reading_old_loads_again(growing, totals, tmp_path):
+    assert growing.highest("total") == 0
+    growing.append(totals((JAN_1, 7)), "old")
+    assert growing.highest("total") == 7
+    for part in tmp_path.glob("totals/load=old/*/*.parquet"):
+        # Corrupted on purpose: opening this load again would fail.
+        part.write_bytes(b"not parquet")
+
+    growing.append(totals((JAN_1, 3)))
+    assert growing.highest("total") == 7
+    growing.append(totals((FEB_1, 9)))
+    assert growing.highest("total") == 9
+    growing.clear()
+    assert growing.highest("total") == 0
+
+
 def test_upsert_leaves_other_months_alone(monthly, totals, tmp_path):
     monthly.upsert(totals((JAN_1, 1), (JAN_2, 2), (FEB_1, 3)), ["day"])
     february = set(tmp_path.glob("totals/month=2024-02-01/*"))
@@ -70,6 +86,12 @@ def test_upsert_leaves_other_months_alone(monthly, totals, tmp_path):
     assert set(tmp_path.glob("totals/month=2024-02-01/*")) == february
 
 
+def test_rows_without_a_date_are_merged_like_any_month(monthly, totals):
+    monthly.accumulate(totals((None, 1)), ["day"], "first")
+    monthly.accumulate(totals((None, 2)), ["day"], "second")
+    assert rows_of(monthly.read()) == [(None, 3)]
+
+
 @pytest.mark.parametrize(
     ("owner", "function", "call"),
     [(Location, "write", 1), (Table, "_write", 2), (Location, "move_to", 1)],
@@ -104,6 +126,14 @@ def test_csv_gives_back_any_text(spark, tmp_path):
     assert rows_of(read_csv_by_position(spark, str(tmp_path / "out"), columns)) == rows_of(written)
 
 
+def test_csv_replaces_nothing_but_earlier_output(totals, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(totals(), str(path))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
 def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
