@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.measures import CORE, measures
 from skyledger.analytics.views import View
-from skyledger.functions.arithmetic import percent
+from skyledger.functions.arithmetic import fraction, percent
+from skyledger.functions.costs import STANDARD_COSTS, CostModel
 from skyledger.functions.expressions import first_match, named, quoted
 from skyledger.functions.flights import month_name
 
@@ -242,6 +243,29 @@ def route_revenue_efficiency(
     return _top(_busy_routes(economics, shown, min_flights), F.desc_nulls_first("route_rasm"), k)
 
 
+def route_break_even(economics: DataFrame, costs: CostModel = STANDARD_COSTS) -> DataFrame:
+    """The load factor at which each route would cover its costs, at its present yield.
+
+    It is null if a passenger pays no more than they cost. Flights without a cost are left out.
+    ``costs`` must be the model that the economics were built with.
+    """
+    passenger_cost = f"{costs.per_passenger} * sum(passengers)"
+    fixed_cost = f"sum(estimated_operating_cost) - {passenger_cost}"
+    contribution = f"greatest(sum(ticket_revenue) - {passenger_cost}, 0)"
+    needed = f"{fraction(fixed_cost, contribution)} * sum(passengers)"
+    return (
+        economics.where("estimated_operating_cost IS NOT NULL")
+        .groupBy(*_ROUTE)
+        .agg(
+            *named(
+                **measures(["total_flights", "total_profit"]),
+                load_factor=fraction("sum(passengers)", "sum(seat_capacity)"),
+                break_even_load_factor=fraction(needed, "sum(seat_capacity)"),
+            )
+        )
+    )
+
+
 def dashboard_slices(economics: DataFrame) -> DataFrame:
     """The dashboard figures for every combination of the carrier, month and route filters.
 

@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.expressions import identifier
 from skyledger.parallel import together
+from skyledger.sources.locations import Location
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,11 @@ def publish_views(
     The views belong to the session, or are stored in ``database`` for other clients. They are kept
     as text and list their files anew for each query, so they follow tables that are rebuilt.
     """
-    relations = {name: f"parquet.{_identifier(path)}" for name, path in paths.items()}
-    kind = f"VIEW {_identifier(database)}." if database else "TEMPORARY VIEW "
+    relations = {
+        name: f"parquet.{identifier(Location(spark, path).qualified())}"
+        for name, path in paths.items()
+    }
+    kind = f"VIEW {identifier(database)}." if database else "TEMPORARY VIEW "
     statements = [
         f"CREATE OR REPLACE {kind}{view.name} AS {view.sql.format(**relations)}" for view in views
     ]
@@ -45,7 +50,7 @@ def publish_views(
 
 def published_views(spark: SparkSession, database: str | None = None) -> list[str]:
     """The names of the dashboard views that can be queried, in order."""
-    scope = f"IN {_identifier(database)}" if database else ""
+    scope = f"IN {identifier(database)}" if database else ""
     listed = spark.sql(f"SHOW VIEWS {scope} LIKE 'vw_*'").collect()
     return sorted({view.viewName for view in listed})
 
@@ -54,9 +59,5 @@ def read_views(
     spark: SparkSession, views: Iterable[View], database: str | None = None
 ) -> list[DataFrame]:
     """The rows of published views, read by their names."""
-    prefix = f"{_identifier(database)}." if database else ""
+    prefix = f"{identifier(database)}." if database else ""
     return together(spark, *(partial(spark.table, prefix + view.name) for view in views))
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

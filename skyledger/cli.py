@@ -88,12 +88,14 @@ def watch_monthly_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result.read()
 
 
+def stage_flights(spark: SparkSession, args: Namespace) -> None:
+    """Add CSV with the 19 staging columns, in their order, to a store's staging table."""
+    flight_loads.stage_csv(Store(spark, args.store), args.csv)
+
+
 def import_staged(spark: SparkSession, args: Namespace) -> None:
-    """Append a store's staged flights, after staging more from CSV if given."""
-    store = Store(spark, args.store)
-    if args.csv:
-        flight_loads.stage_csv(store, args.csv)
-    flight_loads.import_staged_flights(store)
+    """Append a store's staged flights to its flight table, and clear staging."""
+    flight_loads.import_staged_flights(Store(spark, args.store))
 
 
 def merge_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     add(watch_monthly_files, "monthly_files", "store").add_argument(
         "--every", help='keep looking this often, such as "5 minutes"; by default catch up and end'
     )
-    add(import_staged, "store").add_argument("--csv")
+    add(stage_flights, "csv", "store")
+    add(import_staged, "store")
     add(merge_delivery, "csv", "store")
     add(rebuild_store, "airports", "monthly_files", "people", "store", options=[rebuild])
     report_names = [*reports.MART_REPORTS, *reports.STORE_REPORTS]

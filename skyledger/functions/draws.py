@@ -56,7 +56,8 @@ class Draws:
         """One of the SQL values in ``weights``, with a probability proportional to its weight."""
         *values, last = weights
         total = sum(weights.values())
-        bounds = (f"{self.unit(purpose)} < {upto / total}D" for upto in accumulate(weights.values()))
+        unit = self.unit(purpose)
+        bounds = (f"{unit} < {upto / total}D" for upto in accumulate(weights.values()))
         return first_match(zip(bounds, values), otherwise=last)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` or ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    return [F.expr(f"{text} AS {identifier(name)}") for name, text in expressions.items()]
 
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
@@ -21,6 +21,11 @@ def ascending(*columns: str) -> list[Column]:
     return [F.expr(column).asc_nulls_last() for column in columns]
 
 
+def identifier(name: str) -> str:
+    """``name`` as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.arithmetic import repeatable_sum
 from skyledger.functions.expressions import derive, first_match, named, quoted
-from skyledger.operators.joins import join_on
 from skyledger.sources.scratch import materialize
 
 # Rates are kept this far from 0 and 1, where log odds are infinite.
@@ -30,16 +29,18 @@ class FactorModel:
     rates: DataFrame
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the rate ``name``. The factors add up in log odds; an unseen level adds nothing."""
+        """Add the rate ``name``. Factors add up in log odds; a null or unseen level adds 0."""
         baseline = _log_odds(f"{self.baseline}D")
-        scored = derive(rows, log_odds=baseline)
-        for factor, level in self.factors.items():
-            effects = self.rates.where(f"factor = {quoted(factor)}").selectExpr(
-                "level", f"{_log_odds('rate')} - {baseline} AS effect"
+        levels = {f"{factor}_level": f"string({level})" for factor, level in self.factors.items()}
+        effects = [f"{factor}_effect" for factor in self.factors]
+        scored = derive(rows, **levels)
+        for factor, level, effect in zip(self.factors, levels, effects):
+            learnt = self.rates.where(f"factor = {quoted(factor)}").selectExpr(
+                f"level AS {level}", f"{_log_odds('rate')} - {baseline} AS {effect}"
             )
-            known = join_on(derive(scored, level=f"string({level})"), effects, ["level"], "left")
-            scored = derive(known, log_odds="log_odds + coalesce(effect, 0)").drop("effect")
-        return derive(scored, **{name: "1 / (1 + exp(-log_odds))"}).drop("level", "log_odds")
+            scored = scored.join(learnt, level, "left")
+        log_odds = " + ".join([baseline, *(f"coalesce({effect}, 0)" for effect in effects)])
+        return derive(scored, **{name: f"1 / (1 + exp(-({log_odds})))"}).drop(*levels, *effects)
 
 
 def fit_factor_model(training: DataFrame, target: str, factors: Mapping[str, str]) -> FactorModel:

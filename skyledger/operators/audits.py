@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.arithmetic import mean, money, percent, ratio
@@ -202,6 +201,45 @@ def duplicate_flights(flights: DataFrame) -> DataFrame:
                 versions="count(*)",
             )
         )
-        .where(F.col("copies") > 1)
+        .where("copies > 1")
         .select("first_flight_id", "last_flight_id", *FLIGHT_KEY, "copies", "versions")
     )
+
+
+def booking_consistency(bookings: DataFrame, flights: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per kind of implausible booking that occurs: how many there are, and the revenue at stake.
+
+    Reports count these bookings like any other, and no constraint forbids them.
+    """
+    findings = {
+        "cancelled_flight": "cancelled",
+        "booked_after_flight": "booking_date > flight_date",
+        "booked_before_signup": "booking_date < signup_date",
+        "no_positive_price": "ticket_price <= 0",
+    }
+    found = ", ".join(f"IF({test}, {quoted(name)}, NULL)" for name, test in findings.items())
+    return (
+        bookings.join(flights, "flight_id", "left")
+        .join(customers, "customer_id", "left")
+        .where(" OR ".join(findings.values()))
+        .selectExpr(f"explode(array({found})) AS finding", "ticket_price")
+        .where("finding IS NOT NULL")
+        .groupBy("finding")
+        .agg(*named(total_bookings="count(*)", total_revenue=money("sum(ticket_price)")))
+    )
+
+
+def duplicate_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings that differ only in their id, with the revenue that the further copies add."""
+    details = [name for name in schemas.BOOKINGS.names if name != "booking_id"]
+    return (
+        bookings.groupBy(*details)
+        .agg(*named(first_booking_id="min(booking_id)", copies="count(*)"))
+        .where("copies > 1")
+        .selectExpr(
+            "first_booking_id",
+            *details,
+            "copies",
+            f"{money('(copies - 1) * ticket_price')} AS surplus_revenue",
+        )
+    )

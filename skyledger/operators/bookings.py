@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.draws import DEFAULT_SEED, Draws, in_cents
-from skyledger.functions.expressions import derive, first_match, named
+from skyledger.functions.expressions import derive, first_match
 from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import TICKET_CLASSES, with_aircraft
 from skyledger.operators.numbering import number_rows, total_before

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.functions import parsing
-from skyledger.functions.expressions import named
+from skyledger.functions.expressions import identifier, named
 from skyledger.functions.flights import DELAY_FLAGS, ROUTE_FIELD, hour_of
 
 _DERIVED = {**ROUTE_FIELD, "departure_hour": hour_of("scheduled_departure_time"), **DELAY_FLAGS}
@@ -17,11 +17,7 @@ def clean_extracts(extracts: DataFrame) -> DataFrame:
     in any case, and other columns follow unchanged. Works on streams as well.
     """
     taken = {*schemas.EXTRACTS.names, *schemas.CLEANED_FLIGHTS.names}
-    others = [
-        "`" + name.replace("`", "``") + "`"
-        for name in extracts.columns
-        if name.lower() not in taken
-    ]
+    others = [identifier(name) for name in extracts.columns if name.lower() not in taken]
     typed = [
         f"{parsing.to_type(text, kind)} AS {name}" for text, name, kind in schemas.EXTRACT_COLUMNS
     ]

@@ -42,15 +42,19 @@ HAULS = (
 
 def airport_dimension(source: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """One row per airport code of a country, from a worldwide list."""
-    airports = source.where(F.col("country") == country).select(
-        *named(
-            airport_code="code",
-            details="struct(name AS airport_name, city, subd AS state, "
-            "try_cast(lat AS decimal(9,6)) AS latitude, try_cast(lon AS decimal(9,6)) AS longitude)",
-        )
+    details = named(
+        airport_name="name",
+        city="city",
+        state="subd",
+        latitude="try_cast(lat AS decimal(9,6))",
+        longitude="try_cast(lon AS decimal(9,6))",
+    )
+    return (
+        source.where(F.col("country") == country)
+        .groupBy(*named(airport_code="code"))
+        .agg(F.max(F.struct(*details)).alias("details"))
+        .select("airport_code", "details.*")
     )
-    one_each = airports.groupBy("airport_code").agg(*named(details="max(details)"))
-    return one_each.select("airport_code", "details.*")
 
 
 def estimate_fleet(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

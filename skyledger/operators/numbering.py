@@ -20,7 +20,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: the row's position from 1, ascending by ``order`` with nulls last.
 
     The rows are sorted in ranges and stored, and each range is shifted by the size of those before
-    it. Rows that tie on ``order`` share a range, so it should end in a column that tells them apart.
+    it. Rows that tie on ``order`` share a range, so its last column should tell them apart.
     """
     runs = _sorted_runs(rows, order)
     return derive(runs, **{name: f"{_run_start(runs, '1')} + {_INDEX_IN_RUN} + 1"}).drop("_slot")

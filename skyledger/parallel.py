@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 def together(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions at the same time and return their results, in order.
 
-    Their Spark jobs stay in the caller's job group. If one fails, the others still end first.
+    They stay in the caller's job group and scratch scope. If one fails, the others still end first.
     """
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 

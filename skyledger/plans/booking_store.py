@@ -21,6 +21,7 @@ from skyledger.plans.gates import verify_constraints
 from skyledger.plans.runs import run_stages
 from skyledger.plans.store import Store
 from skyledger.sources.csv_files import read_csv_by_position
+from skyledger.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,7 @@ def load_customers(store: Store, people: DataFrame, seed: int = DEFAULT_SEED) ->
     return tiers
 
 
+@scratch_scope()
 def book_flights(
     store: Store,
     flights: DataFrame,

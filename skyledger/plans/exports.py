@@ -14,6 +14,7 @@ from skyledger.operators.cleaning import clean_extracts
 from skyledger.operators.dimensions import DEFAULT_DOMAIN, TIER_SHARES, enrich_customers
 from skyledger.operators.fare_sales import FARE_CLASS_NAMES, generate_fare_sales
 from skyledger.sources.csv_files import write_csv
+from skyledger.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,7 @@ class SalesReport:
     classes: dict[str, ClassTotals]
 
 
+@scratch_scope()
 def export_merged_archives(archives: DataFrame, output: str, skipped_output: str) -> MergeReport:
     """Write all columns of all archives to ``output``, and list the archives left out."""
     merged = merge_archives(archives)
@@ -47,7 +49,7 @@ def export_merged_archives(archives: DataFrame, output: str, skipped_output: str
         columns=len(merged.records.columns),
         skipped_archives=write_csv(merged.skipped, skipped_output),
     )
-    log.info("merged into %s: %s; skipped archives are listed in %s", output, report, skipped_output)
+    log.info("merged into %s: %s; see %s for skipped archives", output, report, skipped_output)
     return report
 
 

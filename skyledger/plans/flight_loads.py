@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.expressions import derive, quoted
+from skyledger.functions.expressions import derive
 from skyledger.operators import conforming
 from skyledger.operators.joins import stacked
 from skyledger.operators.numbering import assign_new_ids, with_copy_number
@@ -15,7 +15,7 @@ from skyledger.parallel import together
 from skyledger.plans.store import Store
 from skyledger.sources.csv_files import read_csv_by_position
 from skyledger.sources.locations import unique_name
-from skyledger.sources.scratch import materialize, materialized
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import LOAD, AppendTable
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,7 @@ class FileLoadReport:
     files: DataFrame
 
 
+@scratch_scope()
 def load_monthly_files(store: Store, files: DataFrame, load: str | None = None) -> FileLoadReport:
     """Append the flights of those files that the store has not seen, and quarantine the faulty.
 
@@ -38,23 +39,21 @@ def load_monthly_files(store: Store, files: DataFrame, load: str | None = None)
     """
     load = load or unique_name("files")
     store.flights.recover()
+    records = materialize(conforming.monthly_records(store.files.absent(files, ["file_name"])))
 
-    def not_yet_in(table: AppendTable, rows: DataFrame) -> DataFrame:
+    def missing_from(table: AppendTable, condition: str) -> DataFrame:
         # Only a load that never reached the list can hold rows of a file that is not listed.
-        return table.absent(rows, ["file_name"], set(table.loads()) - set(store.files.loads()))
+        stopped = set(table.loads()) - set(store.files.loads())
+        return table.absent(records.where(condition), ["file_name"], stopped)
 
-    def add_flights() -> int:
-        flights = not_yet_in(store.flights, records.where(conforming.IS_COMPLETE))
-        return store.flights.append(_keyed(store, flights, "file_name", "line_number"), load)
-
-    def add_to_quarantine() -> int:
-        faulty = not_yet_in(store.quarantined_records, records.where("delivered IS NOT NULL"))
-        return store.quarantined_records.append(faulty, load)
-
-    unseen = store.files.absent(files, ["file_name"])
-    with materialized(conforming.monthly_records(unseen)) as records:
-        loaded, quarantined = together(store.spark, add_flights, add_to_quarantine)
-        seen = store.files.append(conforming.file_outcomes(records), load)
+    flights = missing_from(store.flights, conforming.IS_COMPLETE)
+    faulty = missing_from(store.quarantined_records, "delivered IS NOT NULL")
+    loaded, quarantined = together(
+        store.spark,
+        lambda: store.flights.append(_keyed(store, flights, "file_name", "line_number"), load),
+        lambda: store.quarantined_records.append(faulty, load),
+    )
+    seen = store.files.append(conforming.file_outcomes(records), load)
     log.info("%d new files: %d flights loaded, %d records quarantined", seen, loaded, quarantined)
     return FileLoadReport(loaded, quarantined, store.files.read(load=[load]))
 
@@ -85,23 +84,20 @@ def merge_delivery(store: Store, staged: DataFrame) -> DataFrame:
     """
     flights, quarantine = store.flights, store.quarantined_staging
     flights.recover()
-    with materialized(conforming.judge_delivery(conforming.conform_staged(staged))) as judged:
-        refused = judged.where("reason IS NOT NULL")
-        delivered = judged.where("reason IS NULL").drop("reason")
-        quarantined, months, highest_id = together(
-            store.spark,
-            lambda: quarantine.append_absent(refused, quarantine.schema.names),
-            lambda: flights.months_of(delivered),
-            lambda: flights.highest("flight_id"),
-        )
-        stored = flights.scan(month=months)
-        updated = conforming.corrected_flights(stored, delivered)
-        inserted = conforming.new_flights(stored, delivered, highest_id)
-        inserted = inserted.withColumn(LOAD, F.lit(unique_name("delivery")))
-        actions = {"updated": updated, "inserted": inserted}
-        changes = materialize(
-            stacked([derive(rows, action=quoted(action)) for action, rows in actions.items()])
-        )
+    judged = materialize(conforming.judge_delivery(conforming.conform_staged(staged)))
+    refused = judged.where("reason IS NOT NULL")
+    delivered = judged.where("reason IS NULL").drop("reason")
+    quarantined, months, highest_id = together(
+        store.spark,
+        lambda: quarantine.append_absent(refused, quarantine.schema.names),
+        lambda: flights.months_of(delivered),
+        lambda: flights.highest("flight_id"),
+    )
+    stored = flights.scan(month=months)
+    updated = derive(conforming.corrected_flights(stored, delivered), action="'updated'")
+    inserted = derive(conforming.new_flights(stored, delivered, highest_id), action="'inserted'")
+    new_load = F.lit(unique_name("delivery"))
+    changes = materialize(stacked([updated, inserted.withColumn(LOAD, new_load)]))
     flights.upsert(changes, ["flight_id"])
     log.info("merged a delivery into %d months; %d rows quarantined", len(months), quarantined)
     return changes.select("flight_id", "action")

@@ -32,6 +32,7 @@ from skyledger.parallel import together
 from skyledger.plans.gates import verify, verify_constraints
 from skyledger.plans.runs import run_stages
 from skyledger.sources.locations import Location
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -82,14 +83,16 @@ def load_staging(mart: Mart, cleaned: DataFrame) -> Row:
     )
 
 
+@scratch_scope()
 def load_archives(mart: Mart, archives: DataFrame) -> Row:
     """Merge and clean archives straight into staging, and record those that cannot be merged."""
     merged = merge_archives(archives, further_columns=False)
     if skipped := mart.skipped_archives.replace(merged.skipped):
-        log.warning("%d archives could not be merged: see %s", skipped, mart.skipped_archives.folder)
+        log.warning("%d archives were skipped: see %s", skipped, mart.skipped_archives.folder)
     return load_staging(mart, clean_extracts(merged.records))
 
 
+@scratch_scope()
 def build_flights(mart: Mart) -> Row:
     """Replace the keyed flights table with the staged records; return its checks."""
     staging = mart.staging.read()

@@ -15,6 +15,7 @@ MART_REPORTS = {
         (profitability.unreliable_revenue_routes, "economics"),
         (profitability.route_revenue_efficiency, "economics"),
         (profitability.route_performance, "economics"),
+        (profitability.route_break_even, "economics"),
         (profitability.carrier_performance, "economics"),
         (profitability.monthly_performance, "economics"),
         (profitability.weekday_performance, "economics"),

@@ -60,7 +60,6 @@ class Store:
 
     def reset(self) -> None:
         """Empty everything that is loaded from files, so that they can be loaded afresh."""
-        self.flights.recover()
         for table in (*self.main_tables.values(), self.files, self.quarantined_records):
             table.clear()
         self.create()

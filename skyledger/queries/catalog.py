@@ -16,7 +16,16 @@ from skyledger.queries import (
     streams,
 )
 
-_AREAS = (mart_builds, mart_reports, quality, store_loads, store_reports, network, estimates, streams)
+_AREAS = (
+    mart_builds,
+    mart_reports,
+    quality,
+    store_loads,
+    store_reports,
+    network,
+    estimates,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -43,6 +43,11 @@ def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profitability.route_performance(read_economics(spark, data_dir))
 
 
+def route_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each commercial route flies, and how full it must fly to cover its costs."""
+    return profitability.route_break_even(read_economics(spark, data_dir))
+
+
 def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers compared on volume, profit, yield and punctuality."""
     return profitability.carrier_performance(read_economics(spark, data_dir))

@@ -9,7 +9,7 @@ from skyledger.operators.constraints import audit_constraints
 from skyledger.operators.dimensions import DEFAULT_COUNTRY
 from skyledger.operators.flights import commercial_flights, preview_staging
 from skyledger.queries.inputs import read_commercial, read_economics, read_extracts, read_sales
-from skyledger.sources.datasets import read_table
+from skyledger.sources.datasets import read_table, read_tables
 
 
 def staging_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,17 @@ def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_flights(read_table(spark, data_dir, "ops_flights"))
 
 
+def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that are stored under several ids, and by how much they overstate revenue."""
+    return audits.duplicate_bookings(read_table(spark, data_dir, "bookings"))
+
+
+def booking_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that contradict their flight or customer, and the revenue that rests on them."""
+    tables = read_tables(spark, data_dir, "bookings", "ops_flights", "customers")
+    return audits.booking_consistency(*tables)
+
+
 def mart_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each rule declared for flights and fare sales."""
     tables = {name: read_table(spark, data_dir, name) for name in rules.MART}

@@ -21,7 +21,7 @@ WITH findings(table_name, finding) AS (
         ('not_null', 'ticket_revenue', count(*) - count(ticket_revenue)),
         ('max_length', 'fare_class', count(*) FILTER (length(fare_class) > 30)),
         ('foreign_key', 'flight_id',
-         count(flight_id) FILTER (flight_id NOT IN (SELECT flight_id FROM build_commercial_flights))),
+         count(*) FILTER (flight_id NOT IN (SELECT flight_id FROM build_commercial_flights))),
         ('allowed_values', 'fare_class',
          count(*) FILTER (fare_class NOT IN ('Economy', 'Premium Economy', 'Business'))),
         ('nonnegative', 'seat_capacity', count(*) FILTER (seat_capacity < 0)),

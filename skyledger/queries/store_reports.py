@@ -74,7 +74,7 @@ def loyalty_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seats that each flight offers for booking: its aircraft's, or 150 if these are unknown."""
+    """The seats that each flight offers for booking: its aircraft's, or 150 if unknown."""
     flights = with_aircraft(*read_tables(spark, data_dir, "ops_flights", "aircraft"))
     return flights.select("flight_id", "flight_date", "distance", "cancelled", "seats")
 
@@ -115,7 +115,7 @@ def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly operations beside the neighbouring months, published as ``vw_monthly_ops_summary``."""
+    """Monthly operations beside the adjacent months, published as ``vw_monthly_ops_summary``."""
     _publish(spark, data_dir, punctuality.MONTHLY_OPS_SUMMARY)
     return punctuality.delay_trends(read_table(spark, data_dir, "ops_flights"))
 

@@ -10,6 +10,8 @@ SETTINGS = {
     # Joins on hot keys and writes of hot months rely on adaptive execution to be split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 

@@ -37,6 +37,10 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same to every client."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -51,7 +55,9 @@ class Location:
         return len(self._files.globStatus(self._path) or ()) > 0
 
     def read(self) -> bytes:
-        """The content of a small file."""
+        """The content of a small file; nothing if the file is missing."""
+        if not self.exists():
+            return b""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes())

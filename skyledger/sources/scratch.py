@@ -1,8 +1,12 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Every result gets a new subfolder, and only these subfolders are ever removed.
+"""
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,9 @@ from skyledger.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PREFIX = "skyledger"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``.
@@ -25,22 +32,25 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder that lasts as long as the application."""
-    return shared_folder(spark).new_folder("skyledger")
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage. The copy lasts as long as the application."""
-    return _copy(frame, scratch_folder(frame.sparkSession) / "rows")
+    """A new folder that lasts until the enclosing ``scratch_scope``, or the application, ends."""
+    if scope := _scope.get():
+        return scope.enter_context(shared_folder(spark).temporary_folder(_PREFIX))
+    return shared_folder(spark).new_folder(_PREFIX)
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the copy is removed when the block ends."""
-    with shared_folder(frame.sparkSession).temporary_folder("skyledger") as folder:
-        yield _copy(frame, folder)
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken inside a block, or a decorated job, as soon as it ends."""
+    with ExitStack() as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-def _copy(frame: DataFrame, folder: Location) -> DataFrame:
-    frame.write.parquet(folder.path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch folder, which cuts its lineage."""
+    path = (scratch_folder(frame.sparkSession) / "rows").path
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -6,7 +6,6 @@ Spark's own output committer and stream checkpoints, relies on the file system t
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import suppress
 from datetime import date
 from io import BytesIO
 
@@ -21,7 +20,7 @@ from skyledger.functions.expressions import named
 from skyledger.functions.flights import month_of
 from skyledger.operators.joins import join_on, without_keys
 from skyledger.sources.locations import Location, unique_name
-from skyledger.sources.scratch import materialized
+from skyledger.sources.scratch import materialize, scratch_scope
 
 MONTH = "month"
 LOAD = "load"
@@ -73,10 +72,10 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is missing. Its schema file lets it be read while empty."""
+        footer = BytesIO()
+        pyarrow.parquet.write_metadata(to_arrow_schema(self.schema), footer)
         schema_file = self.folder / "_common_metadata"
-        if not schema_file.exists():
-            footer = BytesIO()
-            pyarrow.parquet.write_metadata(to_arrow_schema(self.schema), footer)
+        if schema_file.read() != footer.getvalue():
             schema_file.write(footer.getvalue())
 
     def scan(self, **wanted: Iterable) -> DataFrame:
@@ -110,6 +109,7 @@ class Table:
 
         Rows that come ``in_date_order`` are not shuffled again to bring each month together.
         """
+        self.recover()
         written = self._write(self._arranged(rows, in_date_order), self.folder)
         self.create()
         return written
@@ -117,7 +117,7 @@ class Table:
     def clear(self) -> None:
         """Leave the table in place without any rows."""
         if self.folder.exists():
-            self._write(self._no_rows(), self.folder)
+            self.replace(self._no_rows())
         self.create()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -150,6 +150,7 @@ class Table:
         for change in (self._changes / "ready").names():
             self._apply(change)
 
+    @scratch_scope()
     def _rewrite_months(
         self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], change: str
     ) -> None:
@@ -163,12 +164,10 @@ class Table:
             return
         staged = self._changes / "staged" / change
         if self.folder.exists():
-            with materialized(rows) as changed:
-                stored = self.scan(month=self.months_of(changed)).drop(MONTH)
-                merged = merge(stored, changed.select(*stored.columns))
-                self._write(self._arranged(merged), staged)
-        else:
-            self._write(self._arranged(rows), staged)
+            changed = materialize(rows)
+            stored = self.scan(month=self.months_of(changed)).drop(MONTH)
+            rows = merge(stored, changed.select(*stored.columns))
+        self._write(self._arranged(rows), staged)
         (self._changes / "ready" / change).write()
         self._apply(change)
         staged.discard()
@@ -228,10 +227,10 @@ class AppendTable(Table):
         A load's ids never change, so the answer is noted and only newer loads are read next time.
         """
         note = self.folder / f"_highest_{column}.json"
-        highest, seen = 0, []
-        if note.exists():
-            with suppress(json.JSONDecodeError):
-                highest, seen = json.loads(note.read())
+        try:
+            highest, seen = json.loads(note.read())
+        except json.JSONDecodeError:
+            highest, seen = 0, []
         if newer := sorted(set(self.loads()) - set(seen)):
             highest = max(highest, self.scan(load=newer).agg(F.max(column)).first()[0] or 0)
             note.write(json.dumps([highest, seen + newer]).encode())

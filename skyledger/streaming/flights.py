@@ -17,7 +17,7 @@ from skyledger.plans.flight_loads import load_monthly_files
 from skyledger.plans.store import Store
 from skyledger.schemas import BIGINT, DATE, STRING, schema
 from skyledger.sources.locations import Location
-from skyledger.sources.scratch import materialized
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import AppendTable, Table
 from skyledger.streaming.batches import for_each_batch
 
@@ -41,7 +41,10 @@ _CARRIER_DAYS = schema(
 
 
 class MonthlyFlights:
-    """Loads arriving files into a store, and keeps each airline's monthly figures in ``result``."""
+    """Loads arriving files into a store, and keeps each airline's monthly figures in ``result``.
+
+    The figures cover the files that came through this stream, not those loaded in other ways.
+    """
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.store = Store(spark, path)
@@ -106,12 +109,12 @@ class DistinctStagedFlights:
         flights = conforming.conform_staged(staged)
         return [for_each_batch(flights, self._write, self.root, "distinct_flights", every)]
 
+    @scratch_scope()
     def _write(self, flights: DataFrame, batch: str) -> None:
         self.quarantine.append(conforming.incomplete_flights(flights), batch)
         distinct = flights.where(conforming.IS_COMPLETE).distinct()
-        if not self.result.loads():
-            self.result.append(distinct, batch)
-            return
-        with materialized(distinct) as arrived:
+        if self.result.loads():
+            arrived = materialize(distinct)
             seen = self.result.read(month=self.result.months_of(arrived))
-            self.result.append(without_keys(arrived, seen, arrived.columns), batch)
+            distinct = without_keys(arrived, seen, arrived.columns)
+        self.result.append(distinct, batch)

@@ -35,7 +35,8 @@ def parsed_files(data_dir):
 
 
 def accepted_flights(data_dir):
-    return [row for rows in parsed_files(data_dir) for row in rows or [] if by_hand.is_complete(row)]
+    records = [record for file in parsed_files(data_dir) for record in file or []]
+    return list(filter(by_hand.is_complete, records))
 
 
 def test_an_airport_listed_twice_is_loaded_once(spark):

@@ -72,6 +72,7 @@ def test_draws_have_their_moments_and_are_independent(spark, draw, expected, var
 
 def test_draws_follow_the_seed_and_not_the_partitioning(spark):
     def drawn(seed, partitions):
-        return rows_of(spark.range(0, 50, 1, partitions).selectExpr("id", Draws(seed, "id").unit("a")))
+        rows = spark.range(0, 50, 1, partitions)
+        return rows_of(rows.selectExpr("id", Draws(seed, "id").unit("a")))
 
     assert drawn(42, 1) == drawn(42, 7) != drawn(43, 7)

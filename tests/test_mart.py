@@ -1,7 +1,9 @@
 from datetime import date
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from skyledger import schemas
 from skyledger.analytics import profitability
@@ -142,6 +144,17 @@ def test_build_checks_find_planted_faults(spark):
     assert audits.staging_checks(staging).first().inconsistent_arrival_delay_flags == 1
 
 
+def test_flights_are_stored_by_month_and_sorted_by_carrier_and_route(spark, small_data_dir):
+    files = mart_builds.build_flights_table(spark, small_data_dir).inputFiles()
+    parts = [file for file in files if file.endswith(".parquet")]
+    assert len(parts) >= 12
+    for part in parts:
+        stored = ParquetFile(urlparse(part).path).read().to_pylist()
+        keys = [(row["carrier_code"] or "", row["route"] or "") for row in stored]
+        assert keys == sorted(keys)
+        assert len({(row["flight_year"], row["flight_month"]) for row in stored}) == 1
+
+
 def test_views_equal_the_reports_and_follow_a_rebuilt_table(spark, tmp_path, worked_example):
     mart = Mart(spark, tmp_path)
     mart.sales.replace(worked_example[1])

@@ -6,9 +6,9 @@ from tests.support import Stopped
 
 def test_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
-    context.setLocalProperty("team", "finance")
+    context.setLocalProperty("team", "sales")
     try:
-        assert together(spark, lambda: 1, lambda: context.getLocalProperty("team")) == [1, "finance"]
+        assert together(spark, lambda: 1, lambda: context.getLocalProperty("team")) == [1, "sales"]
     finally:
         context.setLocalProperty("team", None)
 

@@ -1,7 +1,9 @@
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
+from skyledger.parallel import together
 from skyledger.schemas import BIGINT, DATE, INT, STRING, schema
 from skyledger.sources import scratch
 from skyledger.sources.csv_files import read_csv, read_csv_by_position, write_csv
@@ -143,10 +145,18 @@ def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path), TOTALS)
 
 
-def test_scratch_copies_lie_in_the_shared_folder_and_are_removed(spark, totals):
+def test_scratch_copies_lie_in_the_shared_folder_until_their_scope_ends(spark, totals):
     shared = scratch.shared_folder(spark)
-    with scratch.materialized(totals((JAN_1, 1))) as copy:
-        part = Location(spark, copy.inputFiles()[0])
-        assert shared.path.removeprefix("file:") in part.path
-        assert rows_of(copy) == [(JAN_1, 1)]
-    assert shared.exists() and not part.exists()
+    lasting = scratch.materialize(totals((JAN_1, 1)))
+    with scratch.scratch_scope():
+        (scoped,) = together(spark, lambda: scratch.materialize(lasting))
+        part = Location(spark, scoped.inputFiles()[0])
+        assert part.qualified().startswith(shared.qualified())
+    assert not part.exists()
+    assert rows_of(lasting) == [(JAN_1, 1)]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
