@@ -24,6 +24,7 @@ from skyledger.sources.deliveries import (
     read_monthly_folder,
     stream_monthly_folder,
 )
+from skyledger.sources.locations import Location
 from skyledger.streaming.batches import wait_for
 from skyledger.streaming.flights import MonthlyFlights
 
@@ -119,6 +120,8 @@ def rebuild_store(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report over a mart or a store that has been built."""
+    if not Location(spark, args.folder).exists():
+        raise FileNotFoundError(f"no mart or store in {args.folder}")
     if args.name in reports.MART_REPORTS:
         return reports.mart_report(Mart(spark, args.folder), args.name)
     return reports.store_report(Store(spark, args.folder), args.name)

@@ -69,19 +69,19 @@ def stream_monthly_folder(
 def archive_members(archives: DataFrame, sample_rows: int) -> DataFrame:
     """One row per CSV member with its header and first records, or one saying there is none."""
     describe = partial(unpacking.archive_members, sample_rows)
-    return _expand(archives.select("archive_name", "content"), describe, _MEMBERS, 1024)
+    return _expand(archives.select("archive_name", "content"), describe, _MEMBERS)
 
 
 def archive_blocks(archives: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The first ``.csv`` member of each archive, cut into blocks that carry its header."""
     cut = partial(unpacking.archive_blocks, block_chars)
-    return _expand(archives.select("archive_name", "content"), cut, _BLOCKS, 256)
+    return _expand(archives.select("archive_name", "content"), cut, _BLOCKS)
 
 
 def file_blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Each CSV file, cut into blocks that carry its header."""
     cut = partial(unpacking.text_blocks, block_chars)
-    return _expand(files.selectExpr("file_name", "CAST(content AS binary)"), cut, _BLOCKS, 256)
+    return _expand(files.selectExpr("file_name", "CAST(content AS binary)"), cut, _BLOCKS)
 
 
 def block_records(blocks: DataFrame, headers: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -94,15 +94,15 @@ def block_records(blocks: DataFrame, headers: Sequence[str], names: Sequence[str
     records = schema(
         source=STRING, status=STRING, line_number=BIGINT, **dict.fromkeys(names, STRING)
     )
-    spread = blocks.select(*_BLOCKS.names).hint("rebalance")
-    return _expand(spread, partial(unpacking.block_records, list(headers)), records, 4096)
+    parse = partial(unpacking.parse_blocks, list(headers), to_arrow_schema(records))
+    return blocks.select(*_BLOCKS.names).hint("rebalance").mapInArrow(parse, records)
 
 
 def _expand(
-    rows: DataFrame, expand: Callable[..., Iterable[tuple]], result: StructType, batch_rows: int
+    files: DataFrame, expand: Callable[[str, bytes], Iterable[tuple]], result: StructType
 ) -> DataFrame:
-    task = partial(unpacking.expand_rows, expand, to_arrow_schema(result), batch_rows)
-    return rows.mapInArrow(task, result)
+    task = partial(unpacking.expand_files, expand, to_arrow_schema(result))
+    return files.mapInArrow(task, result)
 
 
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

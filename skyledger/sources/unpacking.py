@@ -13,13 +13,18 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TextIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 OK = "ok"
 BAD_ZIP = "bad_zip"
 NO_CSV = "no_csv"
 UNREADABLE = "unreadable"
 
+_BLOCKS_PER_BATCH = 64
+_FIELDS = pa.list_(pa.string())
+
 # What the standard library raises for damaged, encrypted, unsupported or non-UTF-8 content.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -35,20 +40,22 @@ _DAMAGE = (
 _QUOTES_CLOSED = re.compile(r'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
 
 
-def expand_rows(
-    expand: Callable[..., Iterable[tuple]],
+def expand_files(
+    expand: Callable[[str, bytes], Iterable[tuple]],
     schema: pa.Schema,
-    batch_rows: int,
-    batches: Iterable[pa.RecordBatch],
+    files: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Stream the rows that ``expand`` makes of each file's name and content."""
+    for rows in _in_chunks(row for file in _rows(files) for row in expand(*file)):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def parse_blocks(
+    columns: Sequence[str], schema: pa.Schema, blocks: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Stream the rows that ``expand`` makes of each input row, ``batch_rows`` at a time."""
-    rows = itertools.chain.from_iterable(
-        expand(*(value.as_py() for value in row))
-        for batch in batches
-        for row in zip(*batch.columns)
-    )
-    while chunk := list(itertools.islice(rows, batch_rows)):
-        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
+    """Stream the ``block_records`` of all blocks."""
+    for chunk in _in_chunks(_rows(blocks)):
+        yield pa.record_batch(block_records(columns, chunk), schema=schema)
 
 
 def archive_members(sample_rows: int, name: str, content: bytes) -> Iterator[tuple]:
@@ -95,26 +102,52 @@ def text_blocks(block_chars: int, name: str, content: bytes) -> Iterable[tuple]:
     return _blocks(block_chars, name, text)
 
 
-def block_records(
-    columns: Sequence[str],
-    name: str,
-    status: str,
-    header: list[str] | None,
-    lines_before: int | None,
-    text: str | None,
-) -> Iterator[tuple]:
-    """Each record's line number and ``columns``; a single row of nulls if there is no record."""
-    reader = _csv_reader(io.StringIO(text or "", newline=""))
-    width = len(header or ())
-    positions = [header.index(column) if width and column in header else -1 for column in columns]
-    found = False
-    for fields in filter(None, reader):
-        found = True
-        # The padding stands in for the end of a short record and for columns the file lacks.
-        fields += [""] * max(width - len(fields), 1)
-        yield name, status, lines_before + reader.line_num, *[fields[i] or None for i in positions]
-    if not found:
-        yield name, status, None, *[None] * len(columns)
+def block_records(columns: Sequence[str], blocks: Sequence[Sequence]) -> list[pa.Array]:
+    """Name, status, line number and ``columns`` of the blocks' records; empty fields are null."""
+    names, statuses, headers, lines_before, texts = zip(*blocks)
+    lines, split = zip(*map(_split_records, texts, lines_before))
+    block = np.repeat(np.arange(len(blocks)), [len(numbers) for numbers in lines])
+    records = pa.concat_arrays(split)
+    bounds = records.offsets.to_numpy()
+    fields = pc.if_else(pc.equal(records.values, ""), None, records.values)
+
+    def column(name: str) -> pa.Array:
+        at = np.array([h.index(name) if h and name in h else -1 for h in headers])[block]
+        return fields.take(pa.array(bounds[:-1] + at, mask=(at < 0) | (at >= np.diff(bounds))))
+
+    return [
+        pa.array(names).take(block),
+        pa.array(statuses).take(block),
+        pa.array(itertools.chain.from_iterable(lines), pa.int64()),
+        *map(column, columns),
+    ]
+
+
+def _split_records(text: str | None, lines_before: int | None) -> tuple[list, pa.ListArray]:
+    """The line that each record ends on, and its fields; one empty record if there is none."""
+    if not text or not text.strip("\r\n"):
+        return [None], pa.array([[]], _FIELDS)
+    if '"' in text:
+        reader = _csv_reader(io.StringIO(text, newline=""))
+        records = {lines_before + reader.line_num: record for record in reader if record}
+        return list(records), pa.array(list(records.values()), _FIELDS)
+    # Without quotes every comma and line break separates, and Arrow splits much faster.
+    lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+    filled = {number: line for number, line in enumerate(lines, lines_before + 1) if line}
+    return list(filled), pc.split_pattern(pa.array(list(filled.values()), pa.string()), ",")
+
+
+def _in_chunks(rows: Iterator) -> Iterator[list]:
+    while chunk := list(itertools.islice(rows, _BLOCKS_PER_BATCH)):
+        yield chunk
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def _line_breaks(text: str) -> int:
+    return text.count("\n") + text.count("\r") - text.count("\r\n")
 
 
 def _blocks(block_chars: int, name: str, text: TextIO) -> Iterator[tuple]:
@@ -130,7 +163,7 @@ def _blocks(block_chars: int, name: str, text: TextIO) -> Iterator[tuple]:
         yield name, OK, header, lines_before, block
         if len(block) < block_chars:
             return
-        lines_before += block.count("\n") + block.count("\r") - block.count("\r\n")
+        lines_before += _line_breaks(block)
 
 
 def _read_whole_records(text: TextIO, chars: int) -> str:

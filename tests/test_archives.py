@@ -3,7 +3,7 @@ import io
 import zipfile
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger import schemas
@@ -102,17 +102,15 @@ def test_folder_of_archives(spark, tmp_path):
     ]
 
 
+@settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.text('ab,"\r\n é', max_size=60), st.integers(1, 20))
 def test_cutting_into_blocks_changes_no_record(body, block_chars):
     text = "x,y,z\n" + body
     reader = csv.reader(io.StringIO(text, newline=""))
     whole = [(reader.line_num, *[f or None for f in [*row, "", ""][:3]]) for row in reader if row]
 
-    records = [
-        record[2:]
-        for block in unpacking.text_blocks(block_chars, "file", text.encode())
-        for record in unpacking.block_records("xyz", *block)
-    ]
+    blocks = list(unpacking.text_blocks(block_chars, "file", text.encode()))
+    records = zip(*(column.to_pylist() for column in unpacking.block_records("xyz", blocks)[2:]))
 
     assert [record for record in records if record[0]] == whole[1:]
 
