@@ -48,7 +48,11 @@ def knock_on_delay_chains(flights: DataFrame, stretch_ids: int = 65_536) -> Data
 
 
 def _merge_neighbours(chains: DataFrame, part: str) -> DataFrame:
-    """Within each ``part`` of a day, join every chain that inherits to the one before it."""
+    """Within each ``part`` of a day, join every chain that inherits to the one before it.
+
+    A chain ``hands_on_at`` the airport where its last flight arrives late, if it does. It can only
+    inherit if it ``opens_part``: otherwise it has been compared with its predecessor already.
+    """
     in_order = f"OVER (PARTITION BY {', '.join(_DAY)}, part ORDER BY crs_dep_time, root_flight_id)"
     takes_over = f"{is_late('root_delay')} AND root_origin = lag(hands_on_at) {in_order}"
     linked = derive(

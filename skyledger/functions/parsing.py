@@ -10,7 +10,10 @@ from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, Inte
 
 from skyledger.functions.expressions import first_match
 
-_FIRST_TO_LAST_VISIBLE = r"(?sU)\S(?:.*\S)?"
+# The characters with the Unicode White_Space property.
+_ASCII_SPACES = "\t\n\v\f\r "
+_OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_ALL_SPACES = _ASCII_SPACES + "".join(map(chr, _OTHER_SPACES))
 
 _SIGN = r"^[+-]?(?=\.?\d)"
 _NUMBER = _SIGN + r"\d*(?:\.\d*)?\z"
@@ -30,7 +33,9 @@ def _matches(text: str, pattern: str) -> str:
 
 def stripped(text: str) -> str:
     """The text without surrounding Unicode white space; null if nothing is left."""
-    return f"regexp_substr({text}, r'{_FIRST_TO_LAST_VISIBLE}')"
+    # Trimming takes time for every character looked for, and almost all text is ASCII.
+    spaces = f"IF(length({text}) = octet_length({text}), '{_ASCII_SPACES}', '{_ALL_SPACES}')"
+    return f"nullif(btrim({text}, {spaces}), '')"
 
 
 def is_number(text: str) -> str:

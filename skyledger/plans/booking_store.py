@@ -13,7 +13,12 @@ from skyledger.functions.flights import OPERATED
 from skyledger.operators import rules
 from skyledger.operators.bookings import generate_bookings
 from skyledger.operators.constraints import audit_constraints
-from skyledger.operators.dimensions import DEFAULT_COUNTRY, airport_dimension, estimate_fleet
+from skyledger.operators.dimensions import (
+    DEFAULT_COUNTRY,
+    DEFAULT_DOMAIN,
+    airport_dimension,
+    estimate_fleet,
+)
 from skyledger.operators.joins import flag_known, side_by_side, stacked
 from skyledger.plans.exports import export_customers
 from skyledger.plans.flight_loads import load_monthly_files
@@ -51,10 +56,12 @@ def load_aircraft(store: Store, flights: DataFrame, seed: int = DEFAULT_SEED) ->
     return added
 
 
-def load_customers(store: Store, people: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, int]:
+def load_customers(
+    store: Store, people: DataFrame, seed: int = DEFAULT_SEED, domain: str = DEFAULT_DOMAIN
+) -> dict[str, int]:
     """Export the customer file, make it the customer table and return the customers per tier."""
     customer_file = (store.root / "exports" / "customers").path
-    tiers = export_customers(people, customer_file, seed)
+    tiers = export_customers(people, customer_file, seed, domain)
     store.customers.replace(read_csv_by_position(store.spark, customer_file, schemas.CUSTOMERS))
     return tiers
 

@@ -24,7 +24,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
     Earlier output at ``path`` is replaced. Anything else there is left alone, and the call fails.
     """
     folder = Location(rows.sparkSession, path)
-    if not (folder / _EARLIER_OUTPUT).has_match() and folder.names():
+    if not any(folder.glob(_EARLIER_OUTPUT)) and folder.names():
         raise FileExistsError(f"{path} holds something other than earlier CSV output")
     rows, count = counted(rows)
     rows.write.mode("overwrite").options(

@@ -29,6 +29,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -50,9 +54,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def has_match(self) -> bool:
-        """Whether anything matches this path as a glob pattern."""
-        return len(self._files.globStatus(self._path) or ()) > 0
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths in this folder that match a pattern."""
+        matches = self._files.globStatus((self / pattern)._path) or ()
+        return (match.getPath().toString() for match in matches)
 
     def read(self) -> bytes:
         """The content of a small file; nothing if the file is missing."""
@@ -78,10 +83,6 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def discard(self) -> None:
-        """Remove a working folder that this run wrote itself."""
-        self._files.delete(self._path, True)
-
     def new_folder(self, prefix: str) -> Location:
         """Create a subfolder under a fresh name, which is removed when the application ends."""
         folder = self / unique_name(prefix)
@@ -90,10 +91,13 @@ class Location:
         return folder
 
     @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+    def temporary_folder(self, prefix: str, keep_on_error: bool = False) -> Iterator[Location]:
         """Lend a fresh subfolder name; whatever was written there goes when the block ends."""
         folder = self / unique_name(prefix)
+        keep = keep_on_error
         try:
             yield folder
+            keep = False
         finally:
-            folder.discard()
+            if not keep:
+                self._files.delete(folder._path, True)

@@ -83,12 +83,15 @@ class Table:
 
         Other partitions are not even listed, so the cost does not grow with the table.
         """
-        patterns = (_partition_pattern(name, wanted.get(name)) for name in self._partitions)
-        files = self.folder / "/".join(patterns) if wanted else self.folder
-        if not files.has_match():
+        if wanted:
+            levels = (_partition_pattern(name, wanted.get(name)) for name in self._partitions)
+            folders = list(self.folder.glob("/".join(levels)))
+        else:
+            folders = [self.folder.path] if self.folder.exists() else []
+        if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(files.path)
+        return reader.parquet(*folders)
 
     def read(self, **wanted: Iterable) -> DataFrame:
         """Like ``scan``, under the declared schema. A table that was never written is empty."""
@@ -147,8 +150,8 @@ class Table:
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped. Jobs call this before they read to write."""
-        for change in (self._changes / "ready").names():
-            self._apply(change)
+        for name in (self._changes / "ready").names():
+            self._apply(self._changes / "staged" / name)
 
     @scratch_scope()
     def _rewrite_months(
@@ -162,24 +165,24 @@ class Table:
         self.recover()
         if (self._changes / "done" / change).exists():
             return
-        staged = self._changes / "staged" / change
         if self.folder.exists():
             changed = materialize(rows)
             stored = self.scan(month=self.months_of(changed)).drop(MONTH)
             rows = merge(stored, changed.select(*stored.columns))
-        self._write(self._arranged(rows), staged)
-        (self._changes / "ready" / change).write()
-        self._apply(change)
-        staged.discard()
+        with (self._changes / "staged").temporary_folder(change, keep_on_error=True) as staged:
+            self._write(self._arranged(rows), staged)
+            (self._changes / "ready" / staged.name).write()
+            self._apply(staged)
 
-    def _apply(self, change: str) -> None:
-        staged = self._changes / "staged" / change
+    def _apply(self, staged: Location) -> None:
+        """Put staged months in place, and note the change that their folder is named after."""
         if not self.folder.exists():
             staged.move_to(self.folder)
         elif staged.exists():
             months = self.spark.read.schema(self._stored_schema).parquet(staged.path)
             self._write(months, self.folder, overwrite="dynamic")
-        (self._changes / "ready" / change).move_to(self._changes / "done" / change)
+        change = staged.name.rpartition("-")[0]
+        (self._changes / "ready" / staged.name).move_to(self._changes / "done" / change)
 
     def _no_rows(self) -> DataFrame:
         columns = schemas.types_of(self._stored_schema).items()
