@@ -11,6 +11,7 @@ from skyledger.functions.expressions import derive
 from skyledger.functions.flights import COMPLETED, ROUTE_FIELD, hour_of, is_late
 from skyledger.models.credibility import fit_factor_model
 from skyledger.operators.economics import sales_per_flight
+from skyledger.sources.scratch import materialize
 
 FORECAST_START = date(2024, 10, 1)
 
@@ -41,9 +42,12 @@ def load_factor_forecast(
         "seat_capacity > 0 AND passengers BETWEEN 0 AND seat_capacity"
     )
     routed = flights.where("origin_airport IS NOT NULL AND destination_airport IS NOT NULL")
-    labelled = derive(
-        routed.join(plausible, "flight_id"), load_factor=fraction("passengers", "seat_capacity")
+    labelled = routed.join(plausible, "flight_id").selectExpr(
+        *("flight_id", "flight_date", "carrier_code", "origin_airport", "destination_airport"),
+        f"{fraction('passengers', 'seat_capacity')} AS load_factor",
     )
+    # Learning and scoring both need the sales of each flight; these are summed only once.
+    labelled = materialize(labelled)
     return _forecast(labelled, "load_factor", DEMAND_FACTORS, start, "predicted_load_factor")
 
 

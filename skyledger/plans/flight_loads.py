@@ -99,7 +99,7 @@ def merge_delivery(store: Store, staged: DataFrame) -> DataFrame:
     new_load = F.lit(unique_name("delivery"))
     changes = materialize(stacked([updated, inserted.withColumn(LOAD, new_load)]))
     flights.upsert(changes, ["flight_id"])
-    log.info("merged a delivery into %d months; %d rows quarantined", len(months), quarantined)
+    log.info("merged a delivery of %d months; %d rows quarantined", len(months), quarantined)
     return changes.select("flight_id", "action")
 
 

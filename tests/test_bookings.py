@@ -10,7 +10,15 @@ from skyledger.plans.store import Store
 from skyledger.queries import store_loads
 from skyledger.sources.datasets import read_tables
 from skyledger.sources.locations import Location
-from tests.support import assert_near, assert_share, rows_of, stopping_at, stored_rows, table
+from tests.support import (
+    assert_near,
+    assert_share,
+    rows_of,
+    settings,
+    stopping_at,
+    stored_rows,
+    table,
+)
 
 # Per tier: members in the test, booking weight, and shares of the classes 1, 2 and 3.
 TIERS = {
@@ -85,6 +93,13 @@ def test_a_huge_flight_is_shared_by_several_tasks(spark, fleet, members):
     assert len(tasks) > 10_000 and tasks.task.nunique() > 1
 
 
+def test_too_many_customers_to_broadcast_give_the_same_bookings(spark, fleet, members, monkeypatch):
+    broadcast = rows_of(generate_bookings(flights(spark, 3), fleet, members))
+    monkeypatch.setattr("skyledger.operators.bookings.MAX_BROADCAST_CUSTOMERS", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(generate_bookings(flights(spark, 3), fleet, members)) == broadcast
+
+
 def test_without_a_customer_to_draw_nothing_is_booked(spark, fleet, members):
     with pytest.raises(ValueError, match="no customer"):
         generate_bookings(flights(spark, 1), fleet, members.where("loyalty_tier = 'Staff'"))

@@ -8,6 +8,7 @@ import pytest
 from skyledger.functions.arithmetic import mean, percent, ratio
 from skyledger.functions.costs import STANDARD_COSTS
 from skyledger.functions.draws import Draws
+from skyledger.functions.expressions import named, quoted
 from tests.support import assert_near, rows_of
 
 DRAWS = Draws(42, "id")
@@ -44,6 +45,11 @@ def test_mean_does_not_round_twice(spark):
     assert rows_of(rows.selectExpr(mean("x"))) == [(Decimal("0.00"),)]
 
 
+def test_any_text_can_be_a_literal_or_a_column_name(spark):
+    text = "it's `a` \\ b.c"
+    assert spark.range(1).select(*named(**{text: quoted(text)})).first().asDict() == {text: text}
+
+
 def test_delay_penalty_steps(spark):
     steps = {None: 0, 14: 0, 15: 1500, 59: 1500, 60: 4500, 119: 4500, 120: 9000, 180: 15000}
     delays = spark.createDataFrame([(delay,) for delay in steps], "delay int")
