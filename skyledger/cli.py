@@ -54,6 +54,11 @@ def load_flights(spark: SparkSession, args: Namespace) -> None:
     mart.build_commercial(target, target.flights.read(), _scope(args))
 
 
+def estimate_sales(spark: SparkSession, args: Namespace) -> None:
+    """Write estimated fare sales for a mart's commercial flights as CSV."""
+    exports.export_fare_sales(Mart(spark, args.mart).commercial.read(), args.sales_csv, args.seed)
+
+
 def load_sales(spark: SparkSession, args: Namespace) -> None:
     """Load fare sales from CSV into a mart that has flights, and build its economics."""
     target = Mart(spark, args.mart)
@@ -105,6 +110,22 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     return flight_loads.merge_delivery(Store(spark, args.store), delivery).groupBy("action").count()
 
 
+def load_customers(spark: SparkSession, args: Namespace) -> None:
+    """Make a list of people, with estimated signup dates and tiers, a store's customers."""
+    people = spark.read.parquet(args.people)
+    booking_store.load_customers(Store(spark, args.store), people, args.seed)
+
+
+def book_flights(spark: SparkSession, args: Namespace) -> None:
+    """Add estimated bookings for those of a store's flights that have none."""
+    store = Store(spark, args.store)
+    flights = store.flights.read()
+    if args.limit is not None:
+        flights = flights.orderBy("flight_id").limit(args.limit)
+    fleet, members = store.aircraft.read(), store.customers.read()
+    booking_store.book_flights(store, flights, fleet, members, args.seed)
+
+
 def rebuild_store(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a whole booking store from airports, monthly files and a list of people."""
     return booking_store.rebuild_booking_store(
@@ -118,6 +139,14 @@ def rebuild_store(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def publish_views(spark: SparkSession, args: Namespace) -> None:
+    """Store the dashboard views of a mart, a store or both in a catalog database."""
+    if args.mart:
+        mart.publish_dashboard(Mart(spark, args.mart), args.database)
+    if args.store:
+        booking_store.publish_dashboard(Store(spark, args.store), args.database)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report over a mart or a store that has been built."""
     if not Location(spark, args.folder).exists():
@@ -167,8 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--end", type=date.fromisoformat, default=STANDARD_SCOPE.end)
     scope.add_argument("--routes", type=int, default=STANDARD_SCOPE.routes)
 
-    rebuild = argparse.ArgumentParser(add_help=False)
-    rebuild.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    seed = argparse.ArgumentParser(add_help=False)
+    seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    rebuild = argparse.ArgumentParser(add_help=False, parents=[seed])
     rebuild.add_argument("--database", help="store the dashboard views in this catalog database")
     rebuild.add_argument("--resume", action=argparse.BooleanOptionalAction, default=True)
 
@@ -176,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     add(merge_archives, "archives", "merged_csv", "skipped_csv")
     add(clean_extracts, "merged_csv", "cleaned_csv")
     add(load_flights, "cleaned_csv", "mart", options=[scope])
+    add(estimate_sales, "mart", "sales_csv", options=[seed])
     add(load_sales, "sales_csv", "mart")
     add(rebuild_mart, "archives", "mart", options=[scope, rebuild])
     operations = add(load_operations, "airports", "monthly_files", "store")
@@ -187,7 +219,14 @@ def _parser() -> argparse.ArgumentParser:
     add(stage_flights, "csv", "store")
     add(import_staged, "store")
     add(merge_delivery, "csv", "store")
+    add(load_customers, "people", "store", options=[seed])
+    add(book_flights, "store", options=[seed]).add_argument(
+        "--limit", type=int, help="for a trial, book only so many flights with the lowest ids"
+    )
     add(rebuild_store, "airports", "monthly_files", "people", "store", options=[rebuild])
+    publishing = add(publish_views, "database")
+    publishing.add_argument("--mart")
+    publishing.add_argument("--store")
     report_names = [*reports.MART_REPORTS, *reports.STORE_REPORTS]
     add(report, "folder").add_argument("name", choices=report_names)
     add(query, "data_dir").add_argument("name", choices=QUERIES)

@@ -3,8 +3,8 @@
 import pytest
 
 from skyledger.cli import main
+from skyledger.operators.dimensions import DEFAULT_SEATS
 from skyledger.plans import reports
-from skyledger.plans.exports import export_fare_sales
 from skyledger.plans.mart import Mart
 from skyledger.plans.store import Store
 from skyledger.sources.datasets import table_path
@@ -25,18 +25,17 @@ def test_step_by_step_gives_the_same_mart_as_a_rebuild(spark, small_data_dir, tm
     run("merge-archives", zips, merged, tmp_path / "skipped")
     run("clean-extracts", merged, cleaned)
     run("load-flights", cleaned, tmp_path / "steps", *scope)
-    steps = Mart(spark, tmp_path / "steps")
-    export_fare_sales(steps.commercial.read(), str(sales))
+    run("estimate-sales", tmp_path / "steps", sales)
     run("load-sales", sales, tmp_path / "steps")
     run("rebuild-mart", zips, tmp_path / "whole", *scope)
     run("--save", tmp_path / "report", "report", tmp_path / "whole", "route_performance")
 
     assert spark.read.parquet(str(tmp_path / "report")).count() == 5
-    whole = Mart(spark, tmp_path / "whole")
+    steps, whole = Mart(spark, tmp_path / "steps"), Mart(spark, tmp_path / "whole")
     assert rows_of(steps.economics.read()) == rows_of(whole.economics.read())
 
 
-def test_a_store_takes_files_then_a_correction(spark, small_data_dir, tmp_path, capsys):
+def test_a_store_is_built_step_by_step(spark, small_data_dir, tmp_path, capsys):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "jan.csv").write_text(
         "FlightDate,Reporting_Airline,Origin,Dest,Cancelled,Diverted\n1/7/2024,AA,A,B,0,0\n"
@@ -46,9 +45,12 @@ def test_a_store_takes_files_then_a_correction(spark, small_data_dir, tmp_path,
 
     run("load-operations", airports, tmp_path / "raw", tmp_path / "store", "--skip-airports")
     run("merge-delivery", tmp_path / "fix.csv", tmp_path / "store")
+    run("load-customers", table_path(small_data_dir, "customers"), tmp_path / "store")
+    run("book-flights", tmp_path / "store", "--limit", 1)
     run("report", tmp_path / "store", "delay_by_airline")
 
     assert "|AA|1|NULL|90.0|1.0|" in capsys.readouterr().out.replace(" ", "")
+    assert 0 < Store(spark, tmp_path / "store").bookings.read().count() <= DEFAULT_SEATS
 
 
 def test_every_report_fits_the_stored_tables(spark, tmp_path):
