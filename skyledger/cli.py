@@ -3,7 +3,7 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -227,7 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add(publish_views, "database")
     publishing.add_argument("--mart")
     publishing.add_argument("--store")
-    report_names = [*reports.MART_REPORTS, *reports.STORE_REPORTS]
-    add(report, "folder").add_argument("name", choices=report_names)
-    add(query, "data_dir").add_argument("name", choices=QUERIES)
+    all_reports = reports.MART_REPORTS | reports.STORE_REPORTS
+    _choose_from(add(report, "folder"), {name: run for name, (run, _) in all_reports.items()})
+    _choose_from(add(query, "data_dir"), QUERIES)
     return parser
+
+
+def _choose_from(parser: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    """Add the argument ``name``, and explain each choice by the first line of its docstring."""
+    parser.add_argument("name", choices=functions, metavar="name")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name}: {function.__doc__.splitlines()[0]}" for name, function in functions.items()
+    )

@@ -6,6 +6,11 @@ LATE_MINUTES = 15
 OPERATED = "cancelled IS NOT TRUE"
 COMPLETED = "NOT cancelled AND NOT diverted"
 
+_DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
+
 
 def is_late(delay: str) -> str:
     """Whether the delay is at least 15 minutes; an unknown delay counts as on time."""
@@ -39,19 +44,17 @@ def month_of(date: str) -> str:
 
 def month_name(month: str) -> str:
     """The full English name of a month from 1 to 12."""
-    return _name_at(month, "MMMM", [f"2023-{number:02}-01" for number in range(1, 13)])
+    return _name_at(month, _MONTH_NAMES)
 
 
 def day_name(date: str) -> str:
     """The full English name of the date's day of the week."""
-    sunday_to_saturday = [f"2023-01-{day:02}" for day in range(1, 8)]
-    return _name_at(f"dayofweek({date})", "EEEE", sunday_to_saturday)
+    return _name_at(f"dayofweek({date})", _DAY_NAMES)
 
 
-def _name_at(position: str, pattern: str, dates: list[str]) -> str:
-    """Formatting a date is slow, so each name is formatted once and then picked by position."""
-    names = ", ".join(f"date_format(DATE '{date}', '{pattern}')" for date in dates)
-    return f"try_element_at(array({names}), {position})"
+def _name_at(position: str, names: str) -> str:
+    """Picking a name is several times faster than formatting a date."""
+    return f"try_element_at(split('{names}', ' '), {position})"
 
 
 def in_adjacent_month(value: str, step: int) -> str:

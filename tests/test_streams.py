@@ -88,6 +88,8 @@ def test_monthly_flights_pick_up_files_while_running(spark, tmp_path):
             "FlightDate,Reporting_Airline,Origin,Dest,Cancelled,Diverted\n1/7/2024,AA,A,B,1,0\n"
         )
         arriving.rename(tmp_path / "inbox" / "jan.csv")
+        # The first wait may end with a trigger that looked just before the file arrived.
+        query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
