@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, GroupedData
 from skyledger.functions.arithmetic import MONEY, fraction, money, ratio
 from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import OPERATED
+from skyledger.operators.dimensions import with_aircraft
 
 
 def aircraft_utilization(flights: DataFrame) -> DataFrame:
@@ -22,9 +23,9 @@ def flights_per_aircraft(flights: DataFrame) -> DataFrame:
     )
 
 
-def cost_per_seat(costed: DataFrame) -> DataFrame:
+def cost_per_seat(costed: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Operating cost per seat offered by every tail, over its costed flights of known distance."""
-    return _operated_by_tail(costed.where("distance IS NOT NULL")).agg(
+    return _operated_by_tail(with_aircraft(costed.where("distance IS NOT NULL"), aircraft)).agg(
         *named(
             total_flights="count(*)",
             total_seats="sum(seats)",
@@ -34,10 +35,10 @@ def cost_per_seat(costed: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_model_profit(costed: DataFrame) -> DataFrame:
+def aircraft_model_profit(costed: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Aircraft models ranked by profit. Aircraft of unknown model go by their number of seats."""
     models = (
-        costed.where("distance IS NOT NULL")
+        with_aircraft(costed.where("distance IS NOT NULL"), aircraft)
         .groupBy(*named(model_label="coalesce(model, concat(seats, ' seats'))"))
         .agg(
             *named(

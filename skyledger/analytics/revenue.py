@@ -49,17 +49,17 @@ def booked_flights(flights: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def costed_flights(
-    flights: DataFrame, bookings: DataFrame, aircraft: DataFrame, costs: CostModel = STANDARD_COSTS
+    flights: DataFrame, bookings: DataFrame, costs: CostModel = STANDARD_COSTS
 ) -> DataFrame:
-    """The operated flights that have bookings, with their aircraft, cost and profit."""
-    flown = with_aircraft(booked_flights(flights.where(OPERATED), bookings), aircraft)
+    """The operated flights that have bookings, with their cost and profit."""
+    flown = booked_flights(flights.where(OPERATED), bookings)
     cost = costs.operating_cost("distance", "total_bookings", "arr_delay_minutes")
     return derive(flown, operating_cost=money(cost), profit=money(f"revenue - {cost}"))
 
 
-def flight_ledger(costed: DataFrame) -> DataFrame:
+def flight_ledger(costed: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Seats, load factor, revenue, cost and profit of each of the ``costed_flights``."""
-    return costed.selectExpr(
+    return with_aircraft(costed, aircraft).selectExpr(
         *("flight_id", "flight_date", "reporting_airline", "tail_number", "origin", "dest"),
         "seats",
         "total_bookings",
@@ -93,10 +93,12 @@ def route_margins(costed: DataFrame) -> DataFrame:
     return derive(routes, margin_rank=f"IF(profit_margin IS NULL, NULL, {rank})")
 
 
-def capacity_candidates(costed: DataFrame, min_load: float = 0.85) -> DataFrame:
+def capacity_candidates(
+    costed: DataFrame, aircraft: DataFrame, min_load: float = 0.85
+) -> DataFrame:
     """Profitable routes that fill at least ``min_load`` of their seats."""
     routes = (
-        costed.where("distance IS NOT NULL")
+        with_aircraft(costed.where("distance IS NOT NULL"), aircraft)
         .groupBy("origin", "dest")
         .agg(
             *named(

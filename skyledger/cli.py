@@ -51,7 +51,8 @@ def load_flights(spark: SparkSession, args: Namespace) -> None:
     target = Mart(spark, args.mart)
     mart.load_staging(target, read_csv(spark, args.cleaned_csv, schemas.CLEANED_FLIGHTS))
     mart.build_flights(target)
-    mart.build_commercial(target, target.flights.read(), _scope(args))
+    scope = _scope(args)
+    mart.build_commercial(target, target.flights.read_between(scope.start, scope.end), scope)
 
 
 def estimate_sales(spark: SparkSession, args: Namespace) -> None:

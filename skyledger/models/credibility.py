@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.arithmetic import repeatable_sum
 from skyledger.functions.expressions import derive, first_match, named, quoted
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.sources.scratch import materialize
 
 # Rates are kept this far from 0 and 1, where log odds are infinite.
@@ -65,8 +66,9 @@ def fit_factor_model(training: DataFrame, target: str, factors: Mapping[str, str
             "factor", "level", "baseline", f"baseline + {credibility} * (y / n - baseline) AS rate"
         )
     )
-    baseline = rates.selectExpr(f"coalesce(max(baseline), {_UNINFORMED_RATE}D)").first()[0]
-    return FactorModel(factors, baseline, rates.drop("baseline"))
+    size, baseline = rates.selectExpr("count(*)", "max(baseline)").first()
+    learnt = broadcast_if_small(rates.drop("baseline"), at_most=size)
+    return FactorModel(factors, _UNINFORMED_RATE if baseline is None else baseline, learnt)
 
 
 def _over_levels(value: str) -> str:

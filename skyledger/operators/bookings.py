@@ -11,6 +11,7 @@ from skyledger.functions.draws import DEFAULT_SEED, Draws, in_cents
 from skyledger.functions.expressions import derive, first_match
 from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import TICKET_CLASSES, with_aircraft
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.numbering import number_rows, total_before
 from skyledger.parallel import together
 
@@ -39,9 +40,6 @@ PRICE_PER_MILE = 0.13
 PRICE_SPREAD = (0.85, 1.15)
 LOWEST_PRICE = 35
 
-# Sending up to this many ids to every executor (some 100 MB) saves shuffling all bookings.
-MAX_BROADCAST_CUSTOMERS = 2_500_000
-
 # No row grows into more bookings than this, whatever capacity the fleet table claims.
 _SEATS_PER_BLOCK = 1024
 _BOOKINGS_PER_TASK = 4_000_000
@@ -73,8 +71,7 @@ def generate_bookings(
         ticket_price=_ticket_price(draws),
         booking_date=f"date_sub(flight_date, CAST({lead_days} AS int))",
     )
-    if sum(tier_sizes.values()) <= MAX_BROADCAST_CUSTOMERS:
-        roster = F.broadcast(roster)
+    roster = broadcast_if_small(roster, at_most=sum(tier_sizes.values()))
     return booked.join(roster, "position").select(*schemas.BOOKINGS.names)
 
 

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.expressions import ascending, derive, named
 from skyledger.functions.flights import CALENDAR_FIELDS, COMPLETED
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.numbering import first_rows, number_rows, with_copy_number
 
 AIRPORT_PAIR = ["origin_airport", "destination_airport"]
 
-# Up to this many routes are sent to every executor; a longer list is joined by a shuffle.
-MAX_BROADCAST_ROUTES = 100_000
-
 
 @dataclass(frozen=True)
 class CommercialScope:
@@ -86,9 +84,7 @@ def commercial_flights(flights: DataFrame, scope: CommercialScope = STANDARD_SCO
 
     The few routes go to the flights, so a route with a third of all flights is never shuffled.
     """
-    routes = top_routes(flights, scope).select(*AIRPORT_PAIR)
-    if scope.routes <= MAX_BROADCAST_ROUTES:
-        routes = F.broadcast(routes)
+    routes = broadcast_if_small(top_routes(flights, scope).select(*AIRPORT_PAIR), scope.routes)
     on_top_routes = completed_flights(flights, scope).join(routes, AIRPORT_PAIR, "left_semi")
     return on_top_routes.select(*flights.columns)
 

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import derive, named
 
+# So many rows of a few ids or codes take some 100 MB on each executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Hint to broadcast narrow ``rows`` if the number they are known not to exceed is small."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns.

@@ -13,6 +13,7 @@ from skyledger.operators.archives import merge_archives
 from skyledger.operators.cleaning import clean_extracts
 from skyledger.operators.dimensions import DEFAULT_DOMAIN, TIER_SHARES, enrich_customers
 from skyledger.operators.fare_sales import FARE_CLASS_NAMES, generate_fare_sales
+from skyledger.parallel import together
 from skyledger.sources.csv_files import write_csv
 from skyledger.sources.scratch import scratch_scope
 
@@ -44,11 +45,12 @@ class SalesReport:
 def export_merged_archives(archives: DataFrame, output: str, skipped_output: str) -> MergeReport:
     """Write all columns of all archives to ``output``, and list the archives left out."""
     merged = merge_archives(archives)
-    report = MergeReport(
-        rows=write_csv(merged.records, output),
-        columns=len(merged.records.columns),
-        skipped_archives=write_csv(merged.skipped, skipped_output),
+    rows, skipped = together(
+        archives.sparkSession,
+        lambda: write_csv(merged.records, output),
+        lambda: write_csv(merged.skipped, skipped_output),
     )
+    report = MergeReport(rows, len(merged.records.columns), skipped)
     log.info("merged into %s: %s; see %s for skipped archives", output, report, skipped_output)
     return report
 

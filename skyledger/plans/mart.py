@@ -87,9 +87,14 @@ def load_staging(mart: Mart, cleaned: DataFrame) -> Row:
 def load_archives(mart: Mart, archives: DataFrame) -> Row:
     """Merge and clean archives straight into staging, and record those that cannot be merged."""
     merged = merge_archives(archives, further_columns=False)
-    if skipped := mart.skipped_archives.replace(merged.skipped):
+    checks, skipped = together(
+        mart.spark,
+        lambda: load_staging(mart, clean_extracts(merged.records)),
+        lambda: mart.skipped_archives.replace(merged.skipped),
+    )
+    if skipped:
         log.warning("%d archives were skipped: see %s", skipped, mart.skipped_archives.folder)
-    return load_staging(mart, clean_extracts(merged.records))
+    return checks
 
 
 @scratch_scope()
@@ -202,7 +207,9 @@ def rebuild_mart(
     stages = {
         "staging": lambda: load_archives(mart, archives),
         "flights": lambda: build_flights(mart),
-        "commercial": lambda: build_commercial(mart, mart.flights.read(), scope),
+        "commercial": lambda: build_commercial(
+            mart, mart.flights.read_between(scope.start, scope.end), scope
+        ),
         "sales": estimate_sales,
         "economics": lambda: build_economics(
             mart, mart.commercial.read(), mart.sales.read(), costs

@@ -29,14 +29,14 @@ MART_REPORTS = {
 STORE_REPORTS = {
     report.__name__: (report, inputs)
     for report, *inputs in (
-        (revenue.flight_ledger, "costed"),
+        (revenue.flight_ledger, "costed", "aircraft"),
         (revenue.revenue_by_route, "ops_flights", "bookings"),
         (revenue.route_margins, "costed"),
         (revenue.route_ticket_prices, "ops_flights", "bookings"),
         (revenue.revenue_by_month, "ops_flights", "bookings"),
         (revenue.revenue_by_airport, "ops_flights", "bookings", "airports"),
         (revenue.revenue_by_ticket_class, "bookings", "ticket_classes"),
-        (revenue.capacity_candidates, "costed"),
+        (revenue.capacity_candidates, "costed", "aircraft"),
         (revenue.booking_curve, "ops_flights", "bookings"),
         (punctuality.delay_by_airport, "ops_flights"),
         (punctuality.delay_by_airline, "ops_flights"),
@@ -47,8 +47,8 @@ STORE_REPORTS = {
         (punctuality.improvement_priorities, "ops_flights"),
         (fleet.aircraft_utilization, "ops_flights"),
         (fleet.flights_per_aircraft, "ops_flights"),
-        (fleet.aircraft_model_profit, "costed"),
-        (fleet.cost_per_seat, "costed"),
+        (fleet.aircraft_model_profit, "costed", "aircraft"),
+        (fleet.cost_per_seat, "costed", "aircraft"),
         (customers.customer_lifetime_value, "customers", "bookings"),
         (customers.repeat_customers, "bookings"),
         (customers.loyalty_spending, "customers", "bookings"),
@@ -68,7 +68,7 @@ def store_report(store: Store, name: str) -> DataFrame:
 
     def read(table: str) -> DataFrame:
         if table == "costed":
-            return revenue.costed_flights(read("ops_flights"), read("bookings"), read("aircraft"))
+            return revenue.costed_flights(read("ops_flights"), read("bookings"))
         return store.main_tables[table].read()
 
     report, inputs = STORE_REPORTS[name]

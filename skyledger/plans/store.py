@@ -53,8 +53,9 @@ class Store:
         }
 
     def create(self) -> None:
-        """Create the main tables that are missing, and set the three ticket classes."""
-        self.ticket_classes.replace(ticket_class_dimension(self.spark))
+        """Create the main tables that are missing, with the three ticket classes."""
+        if self.ticket_classes.read().isEmpty():
+            self.ticket_classes.replace(ticket_class_dimension(self.spark))
         for table in self.main_tables.values():
             table.create()
 

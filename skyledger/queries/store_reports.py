@@ -10,7 +10,8 @@ from skyledger.sources.datasets import read_table, read_tables, table_path
 
 def flight_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, load factor, cost and profit of each operated flight with bookings."""
-    return revenue.flight_ledger(_costed_flights(spark, data_dir))
+    aircraft = read_table(spark, data_dir, "aircraft")
+    return revenue.flight_ledger(_costed_flights(spark, data_dir), aircraft)
 
 
 def revenue_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def revenue_by_ticket_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profitable routes that fly nearly full."""
-    return revenue.capacity_candidates(_costed_flights(spark, data_dir))
+    aircraft = read_table(spark, data_dir, "aircraft")
+    return revenue.capacity_candidates(_costed_flights(spark, data_dir), aircraft)
 
 
 def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +93,14 @@ def flights_per_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_model_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft models ranked by the profit of their booked flights."""
-    return fleet.aircraft_model_profit(_costed_flights(spark, data_dir))
+    aircraft = read_table(spark, data_dir, "aircraft")
+    return fleet.aircraft_model_profit(_costed_flights(spark, data_dir), aircraft)
 
 
 def cost_per_seat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating cost per seat offered by every aircraft with booked flights."""
-    return fleet.cost_per_seat(_costed_flights(spark, data_dir))
+    aircraft = read_table(spark, data_dir, "aircraft")
+    return fleet.cost_per_seat(_costed_flights(spark, data_dir), aircraft)
 
 
 def delay_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +140,7 @@ def improvement_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _costed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = read_tables(spark, data_dir, "ops_flights", "bookings", "aircraft")
-    return revenue.costed_flights(*tables)
+    return revenue.costed_flights(*read_tables(spark, data_dir, "ops_flights", "bookings"))
 
 
 def _publish(spark: SparkSession, data_dir: str, view: View) -> None:

@@ -15,6 +15,7 @@ from skyledger.functions.arithmetic import money
 from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import with_aircraft
+from skyledger.parallel import together
 from skyledger.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
 from skyledger.sources.locations import Location
 from skyledger.sources.tables import AppendTable, Table
@@ -53,7 +54,7 @@ class RouteRevenue:
         return [for_each_batch(bookings, self._write, self.root, "route_weeks", every)]
 
     def _write(self, bookings: DataFrame, batch: str) -> None:
-        self.quarantine.append(bookings.join(self.routes, "flight_id", "left_anti"), batch)
+        unmatched = bookings.join(self.routes, "flight_id", "left_anti")
         keys = ["week_start", "origin", "dest"]
         monday = "date_sub(booking_date, weekday(booking_date))"
         added = (
@@ -63,7 +64,11 @@ class RouteRevenue:
             .groupBy(*keys)
             .agg(*named(total_bookings="sum(bookings)", total_revenue=money("sum(revenue)")))
         )
-        self.result.accumulate(added, keys, batch)
+        together(
+            bookings.sparkSession,
+            lambda: self.result.accumulate(added, keys, batch),
+            lambda: self.quarantine.append(unmatched, batch),
+        )
 
 
 class FlightFill:
@@ -79,7 +84,8 @@ class FlightFill:
         path: str | PathLike,
         nearly_full: float = 0.85,
     ):
-        self.flights = with_aircraft(flights.where(OPERATED), aircraft)
+        self.flights = flights.where(OPERATED)
+        self.aircraft = aircraft
         self.nearly_full = nearly_full
         self.root = Location(flights.sparkSession, path)
         self.daily_sales = AppendTable(self.root, "daily_sales", _DAILY_SALES, "flight_date")
@@ -90,7 +96,8 @@ class FlightFill:
 
     def _write(self, bookings: DataFrame, batch: str) -> None:
         sold = bookings.groupBy("flight_id", "booking_date").agg(*named(sold="count(*)"))
-        self.daily_sales.append(sold.join(self.flights, "flight_id"), batch)
+        seated = with_aircraft(sold.join(self.flights, "flight_id"), self.aircraft)
+        self.daily_sales.append(seated, batch)
         history = touched = self.daily_sales.read(load=[batch])
         if self.daily_sales.loads() != [batch]:
             months = self.daily_sales.read(month=self.daily_sales.months_of(touched))

@@ -95,7 +95,7 @@ def test_a_huge_flight_is_shared_by_several_tasks(spark, fleet, members):
 
 def test_too_many_customers_to_broadcast_give_the_same_bookings(spark, fleet, members, monkeypatch):
     broadcast = rows_of(generate_bookings(flights(spark, 3), fleet, members))
-    monkeypatch.setattr("skyledger.operators.bookings.MAX_BROADCAST_CUSTOMERS", 1)
+    monkeypatch.setattr("skyledger.operators.joins.MAX_BROADCAST_ROWS", 1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(generate_bookings(flights(spark, 3), fleet, members)) == broadcast
 
