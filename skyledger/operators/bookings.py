@@ -13,7 +13,7 @@ from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import TICKET_CLASSES, with_aircraft
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.numbering import number_rows, total_before
-from skyledger.parallel import together
+from skyledger.parallel import cores, together
 
 
 @dataclass(frozen=True)
@@ -100,9 +100,9 @@ def _sold_seats(flights: DataFrame, seed: int) -> DataFrame:
     ).where("sold > 0")
     placed = total_before(filled, ["flight_id"], "sold", "sold_before")
     bookings = placed.agg(F.sum("sold")).first()[0] or 0
-    cores = flights.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores(flights.sparkSession), bookings // _BOOKINGS_PER_TASK)
     blocks = derive(placed, block=f"explode(sequence(0, sold - 1, {_SEATS_PER_BLOCK}))")
-    spread = blocks.repartition(max(cores, bookings // _BOOKINGS_PER_TASK), "flight_id", "block")
+    spread = blocks.repartition(tasks, "flight_id", "block")
     block_end = f"least(block + {_SEATS_PER_BLOCK}, sold)"
     return derive(spread, seat=f"explode(sequence(block, {block_end} - 1))")
 

@@ -11,6 +11,7 @@ from skyledger.functions.expressions import ascending, derive, named
 from skyledger.functions.flights import CALENDAR_FIELDS, COMPLETED
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.numbering import first_rows, number_rows, with_copy_number
+from skyledger.parallel import cores
 
 AIRPORT_PAIR = ["origin_airport", "destination_airport"]
 
@@ -36,7 +37,9 @@ def key_flights(staging: DataFrame) -> DataFrame:
     order = _then_other_columns(
         "flight_date", "carrier_code", "flight_number", *AIRPORT_PAIR, "scheduled_departure_time"
     )
-    keyed = number_rows(with_copy_number(staging, "copy"), [*order, "copy"], "flight_id")
+    # Copies of a row compress so well that ranges sized by bytes would heap them on one task.
+    ranges = max(staging.rdd.getNumPartitions(), cores(staging.sparkSession))
+    keyed = number_rows(with_copy_number(staging, "copy"), [*order, "copy"], "flight_id", ranges)
     return derive(keyed, **CALENDAR_FIELDS).selectExpr(*schemas.KEYED_FLIGHTS.names)
 
 

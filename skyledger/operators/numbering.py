@@ -16,13 +16,16 @@ _INDEX_IN_RUN = f"(_slot & {2**33 - 1}L)"
 _ID_LANES = 65_536
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, ranges: int | None = None
+) -> DataFrame:
     """Add ``name``: the row's position from 1, ascending by ``order`` with nulls last.
 
     The rows are sorted in ranges and stored, and each range is shifted by the size of those before
     it. Rows that tie on ``order`` share a range, so its last column should tell them apart.
+    Unless their number is given, Spark sizes the ``ranges`` by their compressed bytes.
     """
-    runs = _sorted_runs(rows, order)
+    runs = _sorted_runs(rows, order, ranges)
     return derive(runs, **{name: f"{_run_start(runs, '1')} + {_INDEX_IN_RUN} + 1"}).drop("_slot")
 
 
@@ -43,7 +46,7 @@ def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str)
 
 
 def assign_new_ids(rows: DataFrame, identity: Sequence[str], name: str, above: int) -> DataFrame:
-    """Add ``name``: unique ids above ``above``, with few gaps and in no particular order.
+    """Add ``name``: unique ids above ``above``, with gaps and in no particular order.
 
     Rows are hashed into lanes by ``identity``, which must tell them apart, and the lanes' row
     numbers are interleaved. That takes one even shuffle, and the same rows get the same ids again.
@@ -61,10 +64,11 @@ def with_copy_number(stored: DataFrame, name: str) -> DataFrame:
     return stored.withColumn(name, F.monotonically_increasing_id())
 
 
-def _sorted_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_runs(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
     """Store the rows in sorted ranges. Range bounds are sampled, so they must be fixed first."""
     keys = ascending(*order)
-    runs = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    spread = rows.repartitionByRange(ranges, *keys) if ranges else rows.repartitionByRange(*keys)
+    runs = spread.sortWithinPartitions(*keys)
     return materialize(runs.withColumn("_slot", F.monotonically_increasing_id()))
 
 

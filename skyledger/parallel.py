@@ -21,7 +21,12 @@ def together(spark: SparkSession, *actions: Callable) -> list:
     return [action.result() for action in running]
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has too few splits for heavy work per row; leave others alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
