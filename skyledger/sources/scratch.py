@@ -4,9 +4,10 @@ Every result gets a new subfolder, and only these subfolders are ever removed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from skyledger.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PREFIX = "skyledger"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -49,8 +51,39 @@ def scratch_scope() -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def lean_scope(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` in which each step's shuffle files go as soon as its result is stored.
+
+    Otherwise they would stay until the JVM next collects its garbage.
+    """
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope():
+            yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch folder, which cuts its lineage."""
-    path = (scratch_folder(frame.sparkSession) / "rows").path
+    return _stored(frame, scratch_folder(frame.sparkSession))
+
+
+def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame compute its result at once and leave nothing else on disk."""
+
+    @wraps(job)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(frame.sparkSession)
+        with lean_scope(frame.sparkSession):
+            return _stored(job(frame, *arguments, **options), folder)
+
+    return run
+
+
+def _stored(frame: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
