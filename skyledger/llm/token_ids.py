@@ -40,6 +40,8 @@ class TokenEncoder:
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_offsets = offsets_of([len(text) for text in texts])
         cut = self._word_starts(data)
+        # White space that ends a text does not precede the next text's first word.
+        cut[text_offsets[1:] - 1] = False
         cut[text_offsets] = True
         word_offsets = np.flatnonzero(cut)
         numbers = self._numbers(as_blobs(data, word_offsets))
