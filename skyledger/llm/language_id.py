@@ -197,7 +197,8 @@ class _Phrases:
         even = np.full((languages, len(self.counts)), 1 / languages, np.float32)
         unrestricted = self._fit(even, settings.iterations)
         rank = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
-        cost = settings.penalty * np.log1p(self.counts)
+        # A single phrase, such as a name or a quotation, must not be enough to add a language.
+        cost = np.maximum(settings.penalty * np.log1p(self.counts), _MAX_EVIDENCE)
         best, best_value = unrestricted, -np.inf
         for size in range(1, min(languages, settings.max_languages) + 1):
             shares = self._fit(unrestricted * (rank < size), settings.iterations if size > 1 else 1)
