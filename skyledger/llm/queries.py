@@ -1,7 +1,6 @@
 """The corpus operators over the tables of a data folder, as functions of ``(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import named
 from skyledger.llm.decontamination import find_contamination
