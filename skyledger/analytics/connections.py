@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import named
 from skyledger.functions.flights import COMPLETED, clock_time, is_clock_time, minute_of_day
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, superseding
 
 _STOP = ["flight_date", "airport_code"]
 
@@ -22,23 +22,21 @@ def earliest_arrivals_from_hub(flights: DataFrame, connection_minutes: int = 45)
     hub = _busiest_origin(legs)
     onward = legs.where(F.col("dest") != hub)
     reached = _best_per_stop(_arrivals(onward.where(F.col("origin") == hub), 1))
-    for leg_count in count(2):
-        frontier = reached.where("improved").selectExpr(
-            "flight_date", "airport_code AS origin", f"arrives + {connection_minutes} AS ready"
-        )
-        first_ready = frontier.agg(F.min("ready")).first()[0]
-        if first_ready is None:
-            break
-        still_to_leave = onward.where(F.col("departs") >= first_ready)
-        caught = still_to_leave.join(frontier, ["flight_date", "origin"]).where("departs >= ready")
-        known = reached.withColumn("improved", F.lit(False))
-        reached = materialize(_best_per_stop(known.unionByName(_arrivals(caught, leg_count))))
-    return reached.select(
-        *_STOP,
-        F.lit(hub).cast("string").alias("hub"),
-        *named(earliest_arrival=clock_time("arrives")),
-        "fewest_legs",
-    )
+    with superseding() as store:
+        for leg_count in count(2):
+            frontier = reached.where("improved").selectExpr(
+                "flight_date", "airport_code AS origin", f"arrives + {connection_minutes} AS ready"
+            )
+            first_ready = frontier.agg(F.min("ready")).first()[0]
+            if first_ready is None:
+                break
+            to_leave = onward.where(F.col("departs") >= first_ready)
+            caught = to_leave.join(frontier, ["flight_date", "origin"]).where("departs >= ready")
+            known = reached.withColumn("improved", F.lit(False))
+            reached = store(_best_per_stop(known.unionByName(_arrivals(caught, leg_count))))
+        arrival = named(earliest_arrival=clock_time("arrives"))
+        start = F.lit(hub).cast("string").alias("hub")
+        return materialize(reached.select(*_STOP, start, *arrival, "fewest_legs"))
 
 
 def _timetable(flights: DataFrame) -> DataFrame:

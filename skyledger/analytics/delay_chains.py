@@ -4,7 +4,8 @@ A chain is a root flight with the unbroken run of flights that inherit its delay
 starts as a chain of its own, and neighbouring chains merge where the delay is handed on.
 
 A placeholder tail, or a flight loaded over and over, can give one tail and day a huge number of
-rows. Chains then merge within small stretches of the day first, so that many tasks share the work.
+rows. So all legs are sorted into stretches of equally many rows, wherever days begin and end.
+Chains merge within each stretch first, and then across the few cuts.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,31 @@ from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import OPERATED, is_late
 
 _DAY = ["tail_number", "flight_date"]
+_ORDER = [*_DAY, "crs_dep_time", "root_flight_id"]
 _ROOT_COLUMNS = ["root_flight_id", "crs_dep_time", "root_origin", "root_delay"]
 
 
-def knock_on_delay_chains(flights: DataFrame, stretch_ids: int = 65_536) -> DataFrame:
+def knock_on_delay_chains(flights: DataFrame, stretches: int | None = None) -> DataFrame:
     """One row per chain with at least one inheriting flight, and the minutes these left late.
 
-    A stretch holds the flights of one tail, day and departure time within ``stretch_ids``
-    consecutive ids, which bounds its size.
+    Unless their number is given, Spark sizes the ``stretches``.
     """
+    chains = _merge_neighbours(legs_in_stretches(flights, stretches), ["part"])
+    # Only the first and the last chain of a stretch can still merge; the others stay apart.
+    at_a_cut = "opens_part OR closes_part"
+    chains = derive(
+        chains.where(f"{at_a_cut} OR knock_on_flights > 0"),
+        part=f"IF({at_a_cut}, NULL, root_flight_id)",
+    )
+    return (
+        _merge_neighbours(chains, [*_DAY, "part"])
+        .where("knock_on_flights > 0")
+        .select("root_flight_id", *_DAY, "root_origin", "knock_on_flights", "knock_on_minutes")
+    )
+
+
+def legs_in_stretches(flights: DataFrame, stretches: int | None = None) -> DataFrame:
+    """Each operated leg as a chain of its own, with the number of its stretch as ``part``."""
     legs = flights.where(f"tail_number IS NOT NULL AND crs_dep_time IS NOT NULL AND {OPERATED}")
     chains = legs.select(
         *_DAY,
@@ -31,33 +48,29 @@ def knock_on_delay_chains(flights: DataFrame, stretch_ids: int = 65_536) -> Data
             root_origin="origin",
             root_delay="coalesce(dep_delay_minutes, 0)",
             hands_on_at=f"IF({is_late('arr_delay_minutes')}, dest, NULL)",
-            knock_on_flights="0L",
-            knock_on_minutes="0",
-            opens_part="true",
-            closes_part="true",
         ),
     )
-    if not legs.groupBy(*_DAY).count().where(f"count > {stretch_ids}").isEmpty():
-        stretch = f"struct(crs_dep_time, root_flight_id DIV {stretch_ids})"
-        chains = _merge_neighbours(chains, stretch)
-    # Only the first and the last chain of a stretch can still merge; the others stay apart.
-    chains = _merge_neighbours(chains, "IF(opens_part OR closes_part, NULL, root_flight_id)")
-    return chains.where("knock_on_flights > 0").select(
-        "root_flight_id", *_DAY, "root_origin", "knock_on_flights", "knock_on_minutes"
+    return derive(
+        chains.repartitionByRange(*([stretches] if stretches else []), *_ORDER),
+        part="spark_partition_id()",
+        knock_on_flights="0L",
+        knock_on_minutes="0",
+        opens_part="true",
     )
 
 
-def _merge_neighbours(chains: DataFrame, part: str) -> DataFrame:
-    """Within each ``part`` of a day, join every chain that inherits to the one before it.
+def _merge_neighbours(chains: DataFrame, within: list[str]) -> DataFrame:
+    """Among the chains that agree ``within``, join each one that inherits to the one before it.
 
     A chain ``hands_on_at`` the airport where its last flight arrives late, if it does. It can only
     inherit if it ``opens_part``: otherwise it has been compared with its predecessor already.
     """
-    in_order = f"OVER (PARTITION BY {', '.join(_DAY)}, part ORDER BY crs_dep_time, root_flight_id)"
+    in_order = f"OVER (PARTITION BY {', '.join(within)} ORDER BY {', '.join(_ORDER)})"
+    same_day = " AND ".join(f"{column} <=> lag({column}) {in_order}" for column in _DAY)
     takes_over = f"{is_late('root_delay')} AND root_origin = lag(hands_on_at) {in_order}"
     linked = derive(
-        derive(chains, part=part),
-        inherits=f"coalesce(opens_part AND {takes_over}, false)",
+        chains,
+        inherits=f"coalesce(opens_part AND {same_day} AND {takes_over}, false)",
         place=f"row_number() {in_order}",
         closes_part=f"lead(root_flight_id) {in_order} IS NULL",
     )

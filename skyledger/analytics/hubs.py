@@ -1,89 +1,81 @@
 """The weight of each airport in the route network, as a PageRank."""
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import OPERATED
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialized, superseding
 
 DAMPING = 0.85
 TOLERANCE = 1e-12
 
-# Several times the routes flown worldwide, and still only tens of megabytes.
-MAX_ROUTES_IN_ONE_TASK = 500_000
-
-_SCORES = "airport_code string, departures bigint, hub_score double"
+# More rounds in one job would save writes, but adaptive execution replans the job after each.
+_ROUNDS_PER_JOB = 8
+_MAX_JOBS = 100
 
 
-def airport_hub_rank(
-    flights: DataFrame,
-    tolerance: float = TOLERANCE,
-    max_routes_in_one_task: int = MAX_ROUTES_IN_ONE_TASK,
-) -> DataFrame:
+@materialized
+def airport_hub_rank(flights: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each airport's departures and PageRank, with routes weighted by their operated flights.
 
-    The flights are reduced to routes once. If the routes are counted to be few, one task iterates
-    over them; otherwise every iteration is a distributed join. Either way the errors of the scores
-    add up to less than ``tolerance``.
+    The flights are reduced once to each route's share of its origin. A round is then one join and
+    one sum. Each job runs several rounds and measures their change while it stores the scores. The
+    search ends when the errors of the scores add up to less than ``tolerance``.
     """
-    routes = materialize(
+    routes = materialize(_routes(flights))
+    airports = routes.where("origin = dest").selectExpr("origin AS airport_code", "departures")
+    if not (count := airports.count()):
+        return derive(airports, hub_score="0D")
+    shrinkage = DAMPING**_ROUNDS_PER_JOB
+    scores, stranded = derive(airports, hub_score=f"1D / {count}"), 0.0
+    with superseding() as store:
+        for _ in range(_MAX_JOBS):
+            # What does not flow along a route, be it damped or stranded, is shared out evenly.
+            flowed = _flow(scores, routes, (1 - DAMPING + DAMPING * stranded) / count)
+            totals = Observation()
+            figures = named(
+                mass="sum(hub_score)",
+                stranded="sum(IF(departures = 0, hub_score, 0))",
+                change="sum(abs(hub_score - before))",
+            )
+            stored = store(flowed.observe(totals, *figures))
+            mass, stranded, change = (totals.get[name] for name in ("mass", "stranded", "change"))
+            scores, stranded = derive(stored, hub_score=f"hub_score / {mass}D"), stranded / mass
+            if 2 * change / mass * shrinkage / (1 - shrinkage) < tolerance:
+                return materialize(scores.drop("before"))
+    raise ArithmeticError(f"hub scores cannot be computed to within {tolerance}")
+
+
+def _routes(flights: DataFrame) -> DataFrame:
+    """Each route's ``share`` of its origin's ``departures``.
+
+    Every airport also has a route to itself without flights, which keeps it in each round.
+    """
+    flown = (
         flights.where(f"origin_airport != destination_airport AND {OPERATED}")
-        .groupBy(*named(origin="origin_airport", dest="destination_airport"))
-        .agg(*named(flights="count(*)"))
-    )
-    if routes.count() <= max_routes_in_one_task:
-        return _rank_in_one_task(routes, tolerance)
-    return _rank_by_joins(routes, tolerance)
-
-
-def _iterations(tolerance: float) -> int:
-    """Each iteration shrinks the error by the damping factor at least."""
-    return math.ceil(math.log(tolerance / 2) / math.log(DAMPING))
-
-
-def _rank_in_one_task(routes: DataFrame, tolerance: float) -> DataFrame:
-    iterations = _iterations(tolerance)
-
-    def rank(edges: pd.DataFrame) -> pd.DataFrame:
-        edges = edges.sort_values(["origin", "dest"])
-        codes, ends = np.unique(edges[["origin", "dest"]].to_numpy().ravel(), return_inverse=True)
-        origin, dest, airports = ends[0::2], ends[1::2], len(codes)
-        departures = np.bincount(origin, edges["flights"], airports)
-        share = edges["flights"].to_numpy() / departures[origin]
-        score = np.full(airports, 1 / airports)
-        for _ in range(iterations):
-            inflow = DAMPING * np.bincount(dest, score[origin] * share, airports)
-            score = inflow + (1 - inflow.sum()) / airports
-        return pd.DataFrame(
-            {"airport_code": codes, "departures": departures.astype("int64"), "hub_score": score}
-        )
-
-    return routes.groupBy(*named(network="true")).applyInPandas(rank, _SCORES)
-
-
-def _rank_by_joins(routes: DataFrame, tolerance: float) -> DataFrame:
-    airports = materialize(
-        routes.selectExpr("stack(2, origin, flights, dest, 0L) AS (airport_code, flights)")
-        .groupBy("airport_code")
-        .agg(*named(departures="sum(flights)"))
+        .groupBy(*named(a="origin_airport", b="destination_airport"))
+        .count()
     )
-    count = airports.count()
-    scores = derive(airports, hub_score=f"1D / {count}")
-    for _ in range(_iterations(tolerance)):
-        inflows = (
-            routes.join(scores.withColumnRenamed("airport_code", "origin"), "origin")
+    rows = "stack(3, a, b, count, a, a, 0L, b, b, 0L) AS (origin, dest, flights)"
+    routes = flown.selectExpr(rows).distinct()
+    routes = derive(routes, departures="sum(flights) OVER (PARTITION BY origin)")
+    return derive(routes, share="flights / greatest(departures, 1)")
+
+
+def _flow(scores: DataFrame, routes: DataFrame, base: float) -> DataFrame:
+    """The scores some rounds later. A wrong ``base`` only scales what they converge to."""
+    scores = derive(scores, before="hub_score")
+    for _ in range(_ROUNDS_PER_JOB):
+        scores = (
+            scores.selectExpr("airport_code AS origin", "hub_score", "before")
+            .join(routes, "origin")
             .groupBy(*named(airport_code="dest"))
-            .agg(*named(inflow=f"{DAMPING}D * sum(hub_score * flights / departures)"))
+            .agg(
+                *named(
+                    departures="max(IF(origin = dest, departures, 0))",
+                    hub_score=f"{base}D + {DAMPING}D * sum(hub_score * share)",
+                    before="max(IF(origin = dest, before, 0))",
+                )
+            )
         )
-        step = materialize(scores.join(inflows, "airport_code", "left").fillna({"inflow": 0.0}))
-        # What does not flow along a route, be it damped or stranded, is shared out evenly.
-        updated = f"inflow + {(1 - step.selectExpr('sum(inflow)').first()[0]) / count}D"
-        scores = derive(step, hub_score=updated).drop("inflow")
-        change = step.selectExpr(f"sum(abs({updated} - hub_score))").first()[0]
-        if change * DAMPING / (1 - DAMPING) < tolerance:
-            break
     return scores

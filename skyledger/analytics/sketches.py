@@ -54,14 +54,12 @@ def approx_frequent_customers(bookings: DataFrame, min_share: float = 0.0005) ->
 
     One pass, without shuffling customers: tasks keep frequent-items sketches, which are merged in
     two steps. A sketch overcounts by at most half of ``min_share``, and never undercounts. A share
-    too small for any sketch is counted exactly.
+    too small for any sketch is an error; ``customer_lifetime_value`` has the exact counts.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (min_share / 2))
-    if tracked <= _MOST_TRACKED_ITEMS:
-        counts = _sketched_counts(bookings, tracked)
-    else:
-        counts = bookings.groupBy(*named(item="customer_id")).count()
-        counts = counts.withColumn("total", bookings.selectExpr("count(*)").scalar())
+    if tracked > _MOST_TRACKED_ITEMS:
+        raise ValueError(f"no sketch can track a share as small as {min_share}")
+    counts = _sketched_counts(bookings, tracked)
     frequent = counts.where(F.col("count") >= F.col("total") * Decimal(str(min_share)))
     return frequent.selectExpr("item AS customer_id", "count AS approx_bookings")
 

@@ -5,6 +5,8 @@ the same segments, and they fit at least as well as those groups do. Each iterat
 over the customers, of which only the segment means are fetched.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,18 +27,21 @@ _FEATURES = {
 _MEANS = {name: f"{repeatable_sum(name)} / count(*)" for name in _FEATURES}
 _PROFILE = ["customer_id", "loyalty_tier", "recency_days", "total_bookings", "total_spend"]
 
-_MAX_ITERATIONS = 100
-
 # A squared distance up to this is only the rounding of a mean.
 _SAME_POINT = 1e-12
 
 
 def customer_segments(
-    customers: DataFrame, bookings: DataFrame, segments: int = 4, settled_share: float = 0.98
+    customers: DataFrame,
+    bookings: DataFrame,
+    segments: int = 4,
+    settled_share: float = 0.98,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Each buying customer's profile and ``segment``, numbered from 1 by ascending mean spend.
 
     The search stops once ``settled_share`` of the customers are nearest to their segment's mean.
+    It fails rather than return segments that have not settled within ``max_iterations``.
     """
     buyers = _buyer_profiles(customers, bookings)
     ranked = number_rows(buyers, ["total_spend", "customer_id"], "spend_rank")
@@ -44,7 +49,9 @@ def customer_segments(
 
     segment = f"int((spend_rank - 1) * {segments} DIV {max(size, 1)})"
     means, _ = _reassign(points, segment, previous=segment)
-    for _ in range(_MAX_ITERATIONS if size else 0):
+    for iteration in count() if size else ():
+        if iteration == max_iterations:
+            raise ArithmeticError(f"the segments did not settle in {max_iterations} iterations")
         centres = _topped_up(points, means, segments)
         nearest = f"{_closest(centres)}.segment"
         next_means, moved = _reassign(points, nearest, previous=segment)

@@ -26,6 +26,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution joins small ones."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has too few splits for heavy work per row; leave others alone."""
     tasks = cores(scan.sparkSession)

@@ -11,6 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import overriding
 from skyledger.sources.locations import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,13 +58,8 @@ def lean_scope(spark: SparkSession) -> Iterator[None]:
 
     Otherwise they would stay until the JVM next collects its garbage.
     """
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with scratch_scope():
-            yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    with overriding(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}), scratch_scope():
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -83,6 +79,19 @@ def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def superseding() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lend a ``materialize`` for the states of an iteration, which keeps only the latest."""
+    with ExitStack() as latest:
+
+        def store(frame: DataFrame) -> DataFrame:
+            folder = shared_folder(frame.sparkSession).temporary_folder(_PREFIX)
+            with latest.pop_all():
+                return _stored(frame, latest.enter_context(folder))
+
+        yield store
+
+
 def _stored(frame: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").path
     frame.write.parquet(path)

@@ -180,3 +180,9 @@ def test_as_many_segments_as_the_customers_allow(spark, spends, segments):
         table(spark, schemas.BOOKINGS, bookings, booking_date="2024-01-07"),
     )
     assert [row.segment for row in sorted(found.collect())] == segments
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, small_data_dir):
+    tables = read_tables(spark, small_data_dir, "customers", "bookings")
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        customer_segments(*tables, max_iterations=1)

@@ -3,10 +3,12 @@ import pytest
 
 from skyledger import schemas
 from skyledger.analytics.connections import earliest_arrivals_from_hub
-from skyledger.analytics.delay_chains import knock_on_delay_chains
+from skyledger.analytics.delay_chains import knock_on_delay_chains, legs_in_stretches
 from skyledger.analytics.hubs import airport_hub_rank
 from skyledger.queries import network
 from skyledger.sources.datasets import read_table
+from skyledger.sources.scratch import shared_folder
+from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, rows_of, stored_rows, table
 
 
@@ -35,10 +37,16 @@ def test_hub_scores_solve_the_page_rank_equations(spark, any_data_dir):
     assert_solves_page_rank(network.airport_hub_rank(spark, any_data_dir), any_data_dir, 1e-11)
 
 
-def test_a_network_too_large_for_one_task_gets_the_same_scores(spark, odd_data_dir):
-    flights = read_table(spark, odd_data_dir, "flights")
-    ranked = airport_hub_rank(flights, tolerance=1e-4, max_routes_in_one_task=1)
-    assert_solves_page_rank(ranked, odd_data_dir, 1e-4)
+def test_hub_scores_of_a_cycle_with_dead_ends_leave_one_scratch_copy(spark, tmp_path):
+    trips = ["AB", "BA", "CA", "CD", "CD", "EF"]
+    rows = [{"origin_airport": origin, "destination_airport": dest} for origin, dest in trips]
+    folder = write_tables(tmp_path, {"flights": rows})
+    before = shared_folder(spark).names()
+
+    ranked = airport_hub_rank(read_table(spark, folder, "flights"), tolerance=1e-4)
+
+    assert_solves_page_rank(ranked, folder, 1e-4)
+    assert len(shared_folder(spark).names()) == len(before) + 1
 
 
 def test_without_flights_there_is_no_network(spark, empty_data_dir):
@@ -72,12 +80,25 @@ def test_earliest_arrival_and_fewest_legs_can_be_different_trips(spark):
     ]
 
 
-@pytest.mark.parametrize("stretch_ids", [1, 50, 400])
-def test_chains_do_not_depend_on_how_a_day_is_cut(spark, odd_data_dir, stretch_ids):
-    chains = knock_on_delay_chains(read_table(spark, odd_data_dir, "ops_flights"), stretch_ids)
+@pytest.mark.parametrize("stretches", [1, 7, 150])
+def test_chains_do_not_depend_on_how_a_day_is_cut(spark, odd_data_dir, stretches):
+    chains = knock_on_delay_chains(read_table(spark, odd_data_dir, "ops_flights"), stretches)
     assert_matches_sql(chains, "knock_on_delay_chains", odd_data_dir)
 
 
+def test_a_hot_day_with_sparse_ids_is_cut_evenly(spark):
+    copies = spark.range(40_000).selectExpr(
+        *("id * 100000 AS flight_id", "'N1' tail_number", "DATE '2024-01-07' flight_date"),
+        *("900 crs_dep_time", "'A' origin", "'A' dest", "false cancelled"),
+        *("20.0 dep_delay_minutes", "20.0 arr_delay_minutes"),
+    )
+    sizes = legs_in_stretches(copies, 8).groupBy("part").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 10_000
+    assert rows_of(knock_on_delay_chains(copies, 8), "root_flight_id", "knock_on_flights") == [
+        (0, 39_999)
+    ]
+
+
 def test_chains_run_through_and_inside_stretches(spark):
     on_time = {0, 25, 27, 28}
     rows = [{"flight_id": i, "dep_delay_minutes": 0 if i in on_time else 20} for i in range(50)]
@@ -86,7 +107,7 @@ def test_chains_run_through_and_inside_stretches(spark):
         spark, schemas.OPS_FLIGHTS, rows, crs_dep_time=900, arr_delay_minutes=15, **shuttle
     )
 
-    chains = knock_on_delay_chains(flights, stretch_ids=10)
+    chains = knock_on_delay_chains(flights, stretches=5)
 
     assert rows_of(chains, "root_flight_id", "knock_on_flights", "knock_on_minutes") == [
         (0, 24, 480),

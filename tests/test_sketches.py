@@ -56,7 +56,7 @@ def test_frequent_customers(spark, any_data_dir):
     assert_finds_frequent(found, counts, 0.0005)
 
 
-@pytest.mark.parametrize("share", [0.0005, 0.01, 0.000005])
+@pytest.mark.parametrize("share", [0.0005, 0.01, 0.000006])
 def test_frequent_customers_among_more_than_a_sketch_can_hold(spark, share):
     customer = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -id ELSE bigint(sqrt(id)) END"
     bookings = spark.range(0, 600_000, 1, 6).selectExpr(f"{customer} AS customer_id")
@@ -64,5 +64,10 @@ def test_frequent_customers_among_more_than_a_sketch_can_hold(spark, share):
     assert_finds_frequent(dict(approx_frequent_customers(bookings, share).collect()), counts, share)
 
 
+def test_a_share_too_small_for_a_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="no sketch"):
+        approx_frequent_customers(spark.range(1).toDF("customer_id"), 0.000005)
+
+
 def test_no_bookings_no_frequent_customers(spark, empty_data_dir):
     assert estimates.approx_frequent_customers(spark, empty_data_dir).isEmpty()
