@@ -42,4 +42,4 @@ def stream_flight_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = read_tables(spark, data_dir, "ops_flights", "aircraft")
     job = FlightFill(*lookups, scratch_folder(spark).path)
     wait_for(*job.start(stream_table(spark, data_dir, "bookings")))
-    return job.result.read().drop("flight_date")
+    return job.current().drop("flight_date")

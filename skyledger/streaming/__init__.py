@@ -1,6 +1,6 @@
 """Jobs that keep tables current as files and rows arrive.
 
-Flights and bookings can arrive months late and must still count, so no job sets a watermark. Sums
-and keys that therefore never expire are kept in the result tables, partitioned by month, rather
-than in executor memory. Every write is safe to repeat when a micro-batch is replayed.
+Flights and bookings can arrive months late and must still count, so no job sets a watermark. State
+that therefore never expires is kept in RocksDB or, for small sums, in the result tables, and not in
+executor memory. Every write is safe to repeat when a micro-batch is replayed.
 """

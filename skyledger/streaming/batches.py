@@ -5,8 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.session import overriding
 from skyledger.sources.locations import Location
 
+# State on disk, checkpointed as a log of changes, so that a batch costs no more as the state grows.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_POLL_SECONDS = 0.2
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -27,14 +38,16 @@ def for_each_batch(
         .foreachBatch(lambda rows, number: write(rows, f"{name}-{number}"))
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    with overriding(stream.sparkSession, _STATE_SETTINGS):
+        return writer.trigger(**trigger).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, the others are stopped too."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

@@ -3,11 +3,18 @@
 Each micro-batch is summed per flight before it is joined, so a rush on one flight is one row.
 """
 
+import sys
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from os import PathLike
 
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from skyledger import schemas
@@ -15,12 +22,16 @@ from skyledger.functions.arithmetic import money
 from skyledger.functions.expressions import derive, named
 from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import with_aircraft
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.parallel import together
 from skyledger.schemas import BIGINT, BOOLEAN, DATE, INT, STRING, schema
 from skyledger.sources.locations import Location
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import AppendTable, Table
 from skyledger.streaming.batches import for_each_batch
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ROUTE_WEEKS = schema(
     week_start=DATE,
     origin=STRING,
@@ -29,7 +40,7 @@ _ROUTE_WEEKS = schema(
     total_revenue=DecimalType(20, 2),
 )
 
-_DAILY_SALES = schema(flight_id=BIGINT, flight_date=DATE, seats=INT, booking_date=DATE, sold=BIGINT)
+_SALES_BY_DAY = "days array<int>, sold array<bigint>"
 
 _FLIGHT_FILL = schema(
     flight_id=BIGINT,
@@ -72,9 +83,10 @@ class RouteRevenue:
 
 
 class FlightFill:
-    """Keeps the seats sold on each operated flight in ``result``, and when it got nearly full.
+    """Keeps the seats sold on each operated flight, and when it got nearly full.
 
-    A late booking with an early date can move that day back, so the sales of each day are kept.
+    A late booking with an early date can move that day back, so streaming state holds each flight's
+    sales by day. A batch appends to ``result`` a new version of just the flights that it changed.
     """
 
     def __init__(
@@ -88,21 +100,57 @@ class FlightFill:
         self.aircraft = aircraft
         self.nearly_full = nearly_full
         self.root = Location(flights.sparkSession, path)
-        self.daily_sales = AppendTable(self.root, "daily_sales", _DAILY_SALES, "flight_date")
-        self.result = Table(self.root, "flight_fill", _FLIGHT_FILL, "flight_date")
+        self.result = AppendTable(self.root, "fill_versions", _FLIGHT_FILL, sort_by=["flight_id"])
 
     def start(self, bookings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return [for_each_batch(bookings, self._write, self.root, "flight_fill", every)]
-
-    def _write(self, bookings: DataFrame, batch: str) -> None:
-        sold = bookings.groupBy("flight_id", "booking_date").agg(*named(sold="count(*)"))
-        seated = with_aircraft(sold.join(self.flights, "flight_id"), self.aircraft)
-        self.daily_sales.append(seated, batch)
-        history = touched = self.daily_sales.read(load=[batch])
-        if self.daily_sales.loads() != [batch]:
-            months = self.daily_sales.read(month=self.daily_sales.months_of(touched))
-            history = months.join(touched.select("flight_id").distinct(), "flight_id", "left_semi")
-        self.result.upsert(flight_fill(history, self.nearly_full), ["flight_id"])
+        changed = (
+            bookings.selectExpr("flight_id", "unix_date(booking_date) AS day")
+            .mapInArrow(_count_by_day, "flight_id bigint, day int, count_all bigint")
+            .groupBy("flight_id")
+            .applyInPandasWithState(
+                _add_sales,
+                outputStructType=f"flight_id bigint, {_SALES_BY_DAY}",
+                stateStructType=_SALES_BY_DAY,
+                outputMode="update",
+                timeoutConf=GroupStateTimeout.NoTimeout,
+            )
+        )
+        return [for_each_batch(changed, self._write, self.root, "fill_versions", every)]
+
+    def current(self) -> DataFrame:
+        """The latest version of each flight, which is the one with most seats sold."""
+        latest = named(latest="max_by(struct(*), seats_sold)")
+        return self.result.read().groupBy("flight_id").agg(*latest).select("latest.*")
+
+    @scratch_scope()
+    def _write(self, changed: DataFrame, batch: str) -> None:
+        changed = materialize(changed)
+        ids = broadcast_if_small(changed.select("flight_id"), changed.count())
+        flights = with_aircraft(self.flights.join(ids, "flight_id", "left_semi"), self.aircraft)
+        daily_sales = changed.join(flights, "flight_id").selectExpr(
+            "flight_id", "flight_date", "seats", "inline(arrays_zip(days, sold))"
+        )
+        dated = derive(daily_sales, booking_date="date_from_unix_date(days)")
+        self.result.append(flight_fill(dated, self.nearly_full), batch)
+
+
+def _count_by_day(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partial count within each task, since no streaming aggregate may precede custom state."""
+    for batch in batches:
+        days = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from days.aggregate([([], "count_all")]).to_batches()
+
+
+def _add_sales(
+    flight: tuple, added: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    sales = Counter(dict(zip(*state.get)) if state.exists else {})
+    for rows in added:
+        for day, sold in zip(rows["day"].tolist(), rows["count_all"].tolist()):
+            sales[day] += sold
+    days, sold = list(sales), list(sales.values())
+    state.update((days, sold))
+    yield pd.DataFrame({"flight_id": flight, "days": [days], "sold": [sold]})
 
 
 def flight_fill(daily_sales: DataFrame, nearly_full: float) -> DataFrame:

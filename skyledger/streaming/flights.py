@@ -12,12 +12,10 @@ from skyledger.functions.arithmetic import mean
 from skyledger.functions.expressions import named
 from skyledger.operators import conforming
 from skyledger.operators.cleaning import clean_extracts
-from skyledger.operators.joins import without_keys
 from skyledger.plans.flight_loads import load_monthly_files
 from skyledger.plans.store import Store
 from skyledger.schemas import BIGINT, DATE, STRING, schema
 from skyledger.sources.locations import Location
-from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import AppendTable, Table
 from skyledger.streaming.batches import for_each_batch
 
@@ -98,7 +96,11 @@ class DailyCarrierDelays:
 
 
 class DistinctStagedFlights:
-    """Appends each distinct staged flight to ``result`` once, however late it is repeated."""
+    """Appends each distinct staged flight to ``result`` once, however late it is repeated.
+
+    Streaming state holds when each row first came. Unlike ``dropDuplicates``, that aggregate
+    reduces the copies of a row within each task before they are shuffled.
+    """
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.root = Location(spark, path)
@@ -107,14 +109,21 @@ class DistinctStagedFlights:
 
     def start(self, staged: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         flights = conforming.conform_staged(staged)
-        return [for_each_batch(flights, self._write, self.root, "distinct_flights", every)]
-
-    @scratch_scope()
-    def _write(self, flights: DataFrame, batch: str) -> None:
-        self.quarantine.append(conforming.incomplete_flights(flights), batch)
-        distinct = flights.where(conforming.IS_COMPLETE).distinct()
-        if self.result.loads():
-            arrived = materialize(distinct)
-            seen = self.result.read(month=self.result.months_of(arrived))
-            distinct = without_keys(arrived, seen, arrived.columns)
-        self.result.append(distinct, batch)
+        # In a stream this is the time of the micro-batch, and the same again if that is replayed.
+        timed = flights.where(conforming.IS_COMPLETE).selectExpr("*", "current_timestamp() AS came")
+        first_seen = (
+            timed.groupBy(*flights.columns)
+            .agg(*named(is_new="min(came) = max(came)"))
+            .where("is_new")
+        )
+        incomplete = conforming.incomplete_flights(flights)
+        return [
+            for_each_batch(first_seen, self._write, self.root, "first_seen", every),
+            for_each_batch(incomplete, self.quarantine.append, self.root, "incomplete", every),
+        ]
+
+    def _write(self, first_seen: DataFrame, batch: str) -> None:
+        if batch in self.result.loads():
+            # A replayed batch is stored already, but it must run for its state to be saved.
+            first_seen.write.format("noop").mode("append").save()
+        self.result.append(first_seen, batch)

@@ -6,19 +6,29 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
+from skyledger import schemas
 from skyledger.queries import streams
-from skyledger.sources.datasets import read_table, read_tables, stream_table, table_path
+from skyledger.sources.datasets import (
+    INPUT_SCHEMAS,
+    read_table,
+    read_tables,
+    stream_table,
+    table_path,
+)
 from skyledger.sources.deliveries import stream_monthly_folder
-from skyledger.streaming.batches import wait_for
+from skyledger.sources.locations import Location
+from skyledger.streaming.batches import for_each_batch, wait_for
 from skyledger.streaming.bookings import FlightFill, RouteRevenue
 from skyledger.streaming.flights import DailyCarrierDelays, DistinctStagedFlights, MonthlyFlights
 from tests import by_hand
 from tests.support import (
     Stopped,
+    arrow_table,
     assert_matches_sql,
     in_any_order,
     rows_of,
     stored_rows,
+    table,
 )
 
 
@@ -126,6 +136,61 @@ def test_route_revenue(spark, feed, odd_data_dir, tmp_path):
 
 def test_flight_fill(spark, feed, odd_data_dir, tmp_path):
     job = FlightFill(*read_tables(spark, odd_data_dir, "ops_flights", "aircraft"), tmp_path / "out")
-    feed(job, "bookings", "upsert")
+    feed(job, "bookings", "append")
+
+    assert_matches_sql(job.current().drop("flight_date"), "stream_flight_fill", odd_data_dir)
+
+
+def cost_per_batch(spark, job, folder: Path, name: str, batches: list[list[dict]]) -> list[tuple]:
+    """For each batch, the entries of the state that it touches and the rows that it writes."""
+    inbox = Path(table_path(str(folder), name))
+    inbox.mkdir()
+    for number, rows in enumerate(batches):
+        part = inbox / f"{number}.parquet"
+        pyarrow.parquet.write_table(arrow_table(INPUT_SCHEMAS[name], rows), part)
+    queries = job.start(stream_table(spark, str(folder), name, files_per_batch=1))
+    wait_for(*queries)
+    touched = [progress.stateOperators[0].numRowsUpdated for progress in queries[0].recentProgress]
+    written = [count for _, count in rows_of(job.result.scan().groupBy("load").count())]
+    return list(zip(touched, written, strict=True))
+
+
+def test_a_batch_of_bookings_costs_the_same_however_long_the_history(spark, tmp_path):
+    flights = [{"flight_id": number, "flight_date": "2024-01-31"} for number in range(61)]
+    lookups = table(spark, schemas.OPS_FLIGHTS, flights), table(spark, schemas.AIRCRAFT, [])
+    job = FlightFill(*lookups, tmp_path / "out")
+    batches = [
+        [
+            {"flight_id": flight, "booking_date": f"2024-01-{day + 1:02}"}
+            for flight in [*range(10 * day, 10 * day + 10), *[60] * 30]
+        ]
+        for day in range(6)
+    ]
+
+    assert cost_per_batch(spark, job, tmp_path, "bookings", batches) == [(11, 11)] * 6
+    (hot,) = job.current().where("is_oversold").collect()
+    assert (hot.flight_id, hot.seats_sold, hot.nearly_full_date.day) == (60, 180, 5)
+
+
+def test_a_batch_of_staged_flights_costs_the_same_however_long_the_history(spark, tmp_path):
+    job = DistinctStagedFlights(spark, tmp_path / "out")
+    flight = dict(flightdate="2024-01-07", reporting_airline="AA", origin="A", dest="B")
+    batches = [
+        [flight | {"tail_number": f"N{batch}-{n}"} for n in range(10)] + [flight] * 30
+        for batch in range(6)
+    ]
+
+    costs = cost_per_batch(spark, job, tmp_path, "staging_flights", batches)
+
+    assert costs == [(11, 11)] + [(11, 10)] * 5
+
+
+def test_a_failed_stream_stops_the_one_before_it(spark, odd_data_dir, tmp_path):
+    def fail(*_):
+        raise Stopped("stopped for the test")
 
-    assert_matches_sql(job.result.read().drop("flight_date"), "stream_flight_fill", odd_data_dir)
+    rows, root = stream_table(spark, odd_data_dir, "aircraft"), Location(spark, tmp_path)
+    endless = for_each_batch(rows, lambda *_: None, root, "endless", every="1 second")
+    with pytest.raises(Exception, match="stopped for the"):
+        wait_for(endless, for_each_batch(rows, fail, root, "failing", every="1 second"))
+    assert not endless.isActive
