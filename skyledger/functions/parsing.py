@@ -4,7 +4,8 @@ Casts are guarded by patterns, because on their own they also accept spellings s
 ``2024`` (as a date). The readers expect text that has been ``stripped``.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
 
@@ -23,14 +24,29 @@ _EXACTLY_ONE = r"^\+?0*1(?:\.0*)?\z"
 
 _YEAR = r"(?!0000)\d{4}"
 _IGNORED_TIME = r"(?:\z|(?:T|\s+)\d\d?:\d\d)"
-_ISO_DATE = rf"^{_YEAR}-\d\d-\d\d{_IGNORED_TIME}"
-_US_DATE = rf"^\d\d?/\d\d?/{_YEAR}{_IGNORED_TIME}"
+_DATE_FIELDS = {"yyyy": _YEAR, "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
+
+ISO_DATE, US_DATE = DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+
+_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 
 def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE r'{pattern}'"
 
 
+def csv_fields(record: str) -> str:
+    """The fields of one CSV record, as an array of any length.
+
+    ``from_csv`` needs a fixed number of columns, and treats each record with another as malformed.
+    """
+    as_written = f"regexp_extract_all(',' || {record}, r',((?:{_QUOTED})?+[^,]*+)', 1)"
+    inside, after = (f"regexp_extract(field, r'(?s)^{_QUOTED}(.*)', {group})" for group in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    with_quotes = f"transform({as_written}, field -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+
+
 def stripped(text: str) -> str:
     """The text without surrounding Unicode white space; null if nothing is left."""
     # Trimming takes time for every character looked for, and almost all text is ASCII.
@@ -53,17 +69,36 @@ def is_exactly_one(text: str) -> str:
     return f"coalesce({_matches(text, _EXACTLY_ONE)}, false)"
 
 
-def to_date(text: str) -> str:
-    """Read ``yyyy-MM-dd`` or ``M/d/yyyy``, ignoring a time that follows."""
+def to_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
+    """Read a date in the first of the ``formats`` that fits, ignoring a time that follows.
+
+    A format has ``yyyy``, ``MM`` or ``M``, and ``dd`` or ``d``, with any separators.
+    """
+    return f"try_cast({first_match(_year_first(text, format) for format in formats)} AS date)"
+
+
+def _year_first(text: str, format: str) -> tuple[str, str]:
+    """Whether the text has this format, and then its date as year-month-day."""
+    parts = re.split("(y+|M+|d+)", format)
+    fields = parts[1::2]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_DATE_FIELDS):
+        raise ValueError(f"cannot read dates written as {format}")
+    parts[::2] = map(re.escape, parts[::2])
+    parts[1::2] = (f"({_DATE_FIELDS[field]})" for field in fields)
+    pattern = "^" + "".join(parts)
+    # Cutting the usual formats apart is several times faster than rewriting them by pattern.
     month_and_day = f"substring_index({text}, '/', 2)"
     year = f"substring({text}, octet_length({month_and_day}) + 2, 4)"
-    year_first = first_match(
-        [
-            (_matches(text, _ISO_DATE), f"substring({text}, 1, 10)"),
-            (_matches(text, _US_DATE), f"concat({year}, '-', replace({month_and_day}, '/', '-'))"),
-        ]
-    )
-    return f"try_cast({year_first} AS date)"
+    rewritten = {
+        ISO_DATE: f"substring({text}, 1, 10)",
+        US_DATE: f"concat({year}, '-', replace({month_and_day}, '/', '-'))",
+    }.get(format, f"regexp_replace({text}, r'(?s){pattern}.*', '{_iso_order(fields)}')")
+    return _matches(text, pattern + _IGNORED_TIME), rewritten
+
+
+def _iso_order(fields: Sequence[str]) -> str:
+    letters = [field[0] for field in fields]
+    return "-".join(f"${letters.index(letter) + 1}" for letter in "yMd")
 
 
 def to_decimal(text: str, into: DecimalType) -> str:
@@ -77,7 +112,12 @@ def to_whole_number(text: str, into: IntegralType) -> str:
     return f"CASE WHEN {_matches(text, _WHOLE_NUMBER)} THEN {number} END"
 
 
-def to_type(text: str, into: DataType, to_flag: Callable[[str], str] = is_at_least_one) -> str:
+def to_type(
+    text: str,
+    into: DataType,
+    to_flag: Callable[[str], str] = is_at_least_one,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> str:
     """Read the text as ``into`` demands. ``to_flag`` says which numbers are true."""
     match into:
         case StringType():
@@ -85,7 +125,7 @@ def to_type(text: str, into: DataType, to_flag: Callable[[str], str] = is_at_lea
         case BooleanType():
             return to_flag(text)
         case DateType():
-            return to_date(text)
+            return to_date(text, date_formats)
         case DecimalType():
             return to_decimal(text, into)
         case IntegralType():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.expressions import derive, first_match, named, quoted
 from skyledger.sources import deliveries
 from skyledger.sources.scratch import materialize
 from skyledger.sources.unpacking import OK
@@ -18,10 +19,19 @@ MAX_COLUMNS = 20_000
 
 @dataclass(frozen=True)
 class MergedArchives:
-    """The ``records`` of all archives, and the archives ``skipped``, each with its status."""
+    """The ``records`` of all archives, and the ``outcomes``.
+
+    These give each archive's ``status``, its number of ``records``, and the ``replaced_chars`` that
+    stand for bytes which are not UTF-8.
+    """
 
     records: DataFrame
-    skipped: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def skipped(self) -> DataFrame:
+        """The archives that could not be merged, with the ``status`` that says why."""
+        return self.outcomes.where(F.col("status") != OK).select("archive_name", "status")
 
 
 def archive_inventory(archives: DataFrame, sample_rows: int = 5) -> DataFrame:
@@ -53,20 +63,60 @@ def merge_archives(archives: DataFrame, further_columns: bool = True) -> MergedA
     """Merge the first ``.csv`` member of every archive, matching columns by name.
 
     The records have ``archive_name`` and the extract columns under their upper-case headers, as
-    unchanged text. With ``further_columns``, any other named column of any file follows.
+    unchanged text. With ``further_columns``, any other named column of any file follows. An
+    archive that is damaged anywhere, or whose member ends inside a quote, gives no records.
     """
-    blocks = materialize(deliveries.archive_blocks(archives))
-    headers = EXTRACT_HEADERS + (_further_headers(blocks) if further_columns else [])
+    delivery = deliveries.unpack_archives(archives)
+    headers = EXTRACT_HEADERS + (_further_headers(delivery.files) if further_columns else [])
     fields = [f"field_{position}" for position in range(len(headers))]
-    records = deliveries.block_records(blocks, headers, fields).where("line_number IS NOT NULL")
+    records = delivery.records(headers, fields)
     return MergedArchives(
         records=records.select("source", *fields).toDF(*_told_apart(["archive_name", *headers])),
-        skipped=blocks.where(F.col("status") != OK).selectExpr("source AS archive_name", "status"),
+        outcomes=delivery.files.withColumnRenamed("source", "archive_name").drop("header"),
     )
 
 
-def _further_headers(blocks: DataFrame) -> list[str]:
-    names = blocks.selectExpr("explode(header) AS name").where("trim(name) != ''").distinct()
+def compare_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """For each later archive, how its records differ from those of the earlier one of its name.
+
+    Records are compared as uncleaned text, in any order, and repeats count. ``status`` is the first
+    that applies of ``no_records``, ``new``, ``repaired`` (the earlier one had no records),
+    ``unchanged`` and ``restated``. ``reason`` says why an archive has no records.
+    """
+    old = merge_archives(earlier.join(later, "archive_name", "left_semi"), further_columns=False)
+    new = merge_archives(later, further_columns=False)
+    before = old.outcomes.selectExpr("archive_name", "records AS earlier")
+    redelivered = new.records.join(before, "archive_name", "left_semi")
+    removed = (
+        derive(old.records, lost="1")
+        .unionByName(derive(redelivered, lost="-1"))
+        .groupBy(*new.records.columns)
+        .agg(*named(lost="sum(lost)"))
+        .groupBy("archive_name")
+        .agg(*named(removed="sum(greatest(lost, 0))"))
+    )
+    compared = derive(
+        new.outcomes.join(before, "archive_name", "left").join(removed, "archive_name", "left"),
+        delivered_records="records",
+        earlier_records="coalesce(earlier, 0)",
+        added_records="records - coalesce(earlier, 0) + coalesce(removed, 0)",
+        removed_records="coalesce(removed, 0)",
+        reason=f"IF(records > 0, NULL, IF(status = {quoted(OK)}, 'header_only', status))",
+    )
+    statuses = {
+        "no_records": "records = 0",
+        "new": "earlier IS NULL",
+        "repaired": "earlier = 0",
+        "unchanged": "added_records + removed_records = 0",
+    }
+    status = first_match(((test, quoted(name)) for name, test in statuses.items()), "'restated'")
+    counts = (f"{kind}_records" for kind in ("delivered", "earlier", "added", "removed"))
+    return compared.selectExpr("archive_name", f"{status} AS status", *counts, "reason")
+
+
+def _further_headers(files: DataFrame) -> list[str]:
+    names = files.where(F.col("status") == OK).selectExpr("explode(header) AS name")
+    names = names.where("trim(name) != ''").distinct()
     found = [name for (name,) in names.orderBy("name").limit(MAX_COLUMNS + 1).collect()]
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the archives name more than {MAX_COLUMNS} different columns")

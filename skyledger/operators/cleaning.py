@@ -1,16 +1,29 @@
 """Turning raw extract text into typed flight records."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.functions import parsing
-from skyledger.functions.expressions import identifier, named
+from skyledger.functions.expressions import identifier, named, one_of
 from skyledger.functions.flights import DELAY_FLAGS, ROUTE_FIELD, hour_of
 
 _DERIVED = {**ROUTE_FIELD, "departure_hour": hour_of("scheduled_departure_time"), **DELAY_FLAGS}
 
 
-def clean_extracts(extracts: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Spellings:
+    """How a supplier writes dates, and which fields, exactly as written, mean a missing value."""
+
+    null_tokens: tuple[str, ...] = ()
+    date_formats: tuple[str, ...] = parsing.DATE_FORMATS
+
+
+STANDARD_SPELLINGS = Spellings()
+
+
+def clean_extracts(extracts: DataFrame, spellings: Spellings = STANDARD_SPELLINGS) -> DataFrame:
     """Rename and type the 23 extract columns, and add route, departure hour and delay flags.
 
     No row is dropped: a blank or unreadable value becomes null, or false for a flag. Headers match
@@ -19,11 +32,12 @@ def clean_extracts(extracts: DataFrame) -> DataFrame:
     taken = {*schemas.EXTRACTS.names, *schemas.CLEANED_FLIGHTS.names}
     others = [identifier(name) for name in extracts.columns if name.lower() not in taken]
     typed = [
-        f"{parsing.to_type(text, kind)} AS {name}" for text, name, kind in schemas.EXTRACT_COLUMNS
+        f"{parsing.to_type(text, kind, date_formats=spellings.date_formats)} AS {name}"
+        for text, name, kind in schemas.EXTRACT_COLUMNS
     ]
     derived = [f"{expression} AS {name}" for name, expression in _DERIVED.items()]
     return (
-        extracts.selectExpr(*_stripped_columns(), *others)
+        extracts.selectExpr(*_stripped_columns(spellings.null_tokens), *others)
         .selectExpr(*typed, *others)
         .selectExpr(*schemas.FLIGHT_RECORD.names, *derived, *others)
     )
@@ -46,5 +60,9 @@ def cleaning_losses(extracts: DataFrame) -> DataFrame:
     return totals.selectExpr(f"inline(array({', '.join(reports)}))")
 
 
-def _stripped_columns() -> list[str]:
-    return [f"{parsing.stripped(name)} AS {name}" for name in schemas.EXTRACTS.names]
+def _stripped_columns(null_tokens: tuple[str, ...] = ()) -> list[str]:
+    def stripped(name: str) -> str:
+        text = parsing.stripped(name)
+        return f"IF({one_of(name, null_tokens)}, NULL, {text})" if null_tokens else text
+
+    return [f"{stripped(name)} AS {name}" for name in schemas.EXTRACTS.names]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import parsing
 from skyledger.functions.expressions import derive, first_match, named, quoted
-from skyledger.operators.joins import flag_repeated, join_on, without_keys
+from skyledger.operators.joins import flag_repeated, join_on, stacked, without_keys
 from skyledger.operators.numbering import assign_new_ids
 from skyledger.sources import deliveries
+from skyledger.sources.unpacking import OK
 
 # A flight is stored only with its date, airline and both airports.
 REQUIRED_COLUMNS = ["flight_date", "reporting_airline", "origin", "dest"]
@@ -24,19 +25,16 @@ def monthly_records(files: DataFrame) -> DataFrame:
     """Parse and type the records of monthly CSV files, whatever their headers' case and order.
 
     Besides the flight columns, a row has its ``file_name`` and ``line_number``, and an incomplete
-    record keeps its ``delivered`` text as JSON. A file that lacks a flag column ``is_rejected``
-    whole. Such a file, like one without records, is present as rows with a null ``line_number``.
+    record keeps its ``delivered`` text as JSON. A file that lacks a flag column, or ends inside a
+    quote, ``is_rejected`` whole. Every file also has one row with a null ``line_number``.
     """
-    lower_case = f"lower(coalesce({parsing.stripped('name')}, ''))"
-    blocks = derive(
-        deliveries.file_blocks(files), header=f"transform(header, name -> {lower_case})"
-    )
+    delivery = deliveries.unpack_files(files, f"lower(coalesce({parsing.stripped('name')}, ''))")
     has_flags = "array_contains(header, 'cancelled') AND array_contains(header, 'diverted')"
-    judged = derive(
-        blocks, status=f"IF({has_flags}, status, 'rejected')", text=f"IF({has_flags}, text, NULL)"
+    judged = delivery.files.selectExpr(
+        "source AS file_name", f"NOT (status = {quoted(OK)} AND {has_flags}) AS is_rejected"
     )
     records = derive(
-        deliveries.block_records(judged, _HEADERS, _HEADERS),
+        delivery.records(_HEADERS, _HEADERS, where=has_flags),
         delivered=f"struct({', '.join(_HEADERS)})",
         **{
             header: parsing.stripped(header)
@@ -46,7 +44,7 @@ def monthly_records(files: DataFrame) -> DataFrame:
     )
     typed = records.selectExpr(
         "source AS file_name",
-        "status = 'rejected' AS is_rejected",
+        "false AS is_rejected",
         "line_number",
         *(
             f"{parsing.to_type(header, kind, parsing.is_exactly_one)} AS {name}"
@@ -54,8 +52,8 @@ def monthly_records(files: DataFrame) -> DataFrame:
         ),
         "delivered",
     )
-    is_quarantined = f"line_number IS NOT NULL AND NOT ({IS_COMPLETE})"
-    return derive(typed, delivered=f"IF({is_quarantined}, to_json(delivered), NULL)")
+    typed = derive(typed, delivered=f"IF({IS_COMPLETE}, NULL, to_json(delivered))")
+    return stacked([typed, judged])
 
 
 def file_outcomes(records: DataFrame) -> DataFrame:

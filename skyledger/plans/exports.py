@@ -10,7 +10,7 @@ from skyledger.functions.arithmetic import mean
 from skyledger.functions.draws import DEFAULT_SEED
 from skyledger.functions.expressions import named, quoted
 from skyledger.operators.archives import merge_archives
-from skyledger.operators.cleaning import clean_extracts
+from skyledger.operators.cleaning import STANDARD_SPELLINGS, Spellings, clean_extracts
 from skyledger.operators.dimensions import DEFAULT_DOMAIN, TIER_SHARES, enrich_customers
 from skyledger.operators.fare_sales import FARE_CLASS_NAMES, generate_fare_sales
 from skyledger.parallel import together
@@ -25,6 +25,7 @@ class MergeReport:
     rows: int
     columns: int
     skipped_archives: int
+    replaced_chars: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,19 +46,22 @@ class SalesReport:
 def export_merged_archives(archives: DataFrame, output: str, skipped_output: str) -> MergeReport:
     """Write all columns of all archives to ``output``, and list the archives left out."""
     merged = merge_archives(archives)
-    rows, skipped = together(
+    rows, skipped, replaced = together(
         archives.sparkSession,
         lambda: write_csv(merged.records, output),
         lambda: write_csv(merged.skipped, skipped_output),
+        lambda: merged.outcomes.selectExpr("coalesce(sum(replaced_chars), 0)").first()[0],
     )
-    report = MergeReport(rows, len(merged.records.columns), skipped)
+    report = MergeReport(rows, len(merged.records.columns), skipped, replaced)
     log.info("merged into %s: %s; see %s for skipped archives", output, report, skipped_output)
     return report
 
 
-def export_cleaned_extracts(extracts: DataFrame, output: str) -> int:
+def export_cleaned_extracts(
+    extracts: DataFrame, output: str, spellings: Spellings = STANDARD_SPELLINGS
+) -> int:
     """Write the cleaned records and return their number."""
-    rows = write_csv(clean_extracts(extracts), output)
+    rows = write_csv(clean_extracts(extracts, spellings), output)
     log.info("wrote %d cleaned rows to %s", rows, output)
     return rows
 

@@ -1,9 +1,9 @@
 """Delivered files: ZIP archives and CSV files whose headers differ from one file to the next.
 
-Spark's CSV source neither opens ZIP files nor binds each file's columns by name, so files arrive
-as rows of name and content. A file cannot be split, and one may be far larger than the rest. The
-task that holds it therefore only cuts it into blocks of whole records; the blocks are then spread
-over the cluster, where they are parsed.
+Spark's CSV source neither opens ZIP files nor binds each file's columns by name. So a delivery is a
+table with a row per file, which holds either the file's ``content`` or the ``path`` to stream it
+from. Python only unzips and cuts the text into blocks of records. The blocks are stored, which lets
+the whole cluster share a large file, and their fields are parsed in the JVM.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -12,107 +12,200 @@ from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from skyledger.functions.expressions import derive, named, quoted
+from skyledger.functions.parsing import csv_fields
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.parallel import on_all_cores, shuffle_partitions
 from skyledger.schemas import BIGINT, INT, STRING, schema
 from skyledger.sources import unpacking
 from skyledger.sources.locations import Location
+from skyledger.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(unpacking)
 
-# Small enough that Spark's batches of a few thousand rows stay far below a task's memory.
-BLOCK_CHARS = 32_768
+# Small enough that Spark's batches of a few thousand blocks stay far below a task's memory.
+BLOCK_RECORDS = 128
+PART_BYTES = 64 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = "substring_index(path, '/', -1)"
+_IS_SOUND = f"status = {quoted(unpacking.OK)}"
 
 _MEMBERS = schema(
-    archive_name=STRING,
+    source=STRING,
     member_position=INT,
     member_name=STRING,
     status=STRING,
-    header=ArrayType(STRING),
-    sample=ArrayType(ArrayType(STRING)),
+    header=STRING,
+    sample=ArrayType(STRING),
 )
 
 _BLOCKS = schema(
-    source=STRING, status=STRING, header=ArrayType(STRING), lines_before=BIGINT, text=STRING
+    source=STRING,
+    part=BIGINT,
+    header=STRING,
+    block=ArrayType(schema(line=BIGINT, record=STRING)),
+    status=STRING,
+    lines=BIGINT,
+    records=BIGINT,
+    replaced_chars=BIGINT,
 )
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files of a folder as ``archive_name`` and ``content``. There must be some."""
+    """The ZIP files of a folder, by ``archive_name``. There must be some."""
     if not Location(spark, folder).exists():
         raise FileNotFoundError(f"archive folder not found: {folder}")
     files = _binary_files(spark, folder, "*.zip")
     if not files.inputFiles():
         raise FileNotFoundError(f"no ZIP files in {folder}")
-    return _named_contents(files).toDF("archive_name", "content")
+    return _with_empty_files(files).withColumnRenamed("name", "archive_name")
 
 
-def read_monthly_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder as ``file_name`` and ``content``. There may be none."""
-    return _named_contents(_binary_files(spark, folder, "*.csv")).toDF("file_name", "content")
+def read_monthly_folder(
+    spark: SparkSession, folder: str, multiline: bool = True, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The CSV files of a folder, by ``file_name``. There may be none.
+
+    Turn ``multiline`` off if no value holds a line break. Each task then reads ``part_bytes``.
+    """
+    files = _with_empty_files(_binary_files(spark, folder, "*.csv"))
+    return _as_monthly_files(files, None if multiline else part_bytes)
 
 
 def stream_monthly_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, files_per_batch: int = 10_000, multiline: bool = True
 ) -> DataFrame:
     """The CSV files of a folder as they arrive. Spark passes over files of zero bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(folder, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-    return files.selectExpr(f"{_FILE_NAME} AS file_name", "content")
+    return _as_monthly_files(_described(files), None if multiline else PART_BYTES)
 
 
 def archive_members(archives: DataFrame, sample_rows: int) -> DataFrame:
     """One row per CSV member with its header and first records, or one saying there is none."""
     describe = partial(unpacking.archive_members, sample_rows)
-    return _expand(archives.select("archive_name", "content"), describe, _MEMBERS)
-
-
-def archive_blocks(archives: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The first ``.csv`` member of each archive, cut into blocks that carry its header."""
-    cut = partial(unpacking.archive_blocks, block_chars)
-    return _expand(archives.select("archive_name", "content"), cut, _BLOCKS)
-
-
-def file_blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Each CSV file, cut into blocks that carry its header."""
-    cut = partial(unpacking.text_blocks, block_chars)
-    return _expand(files.selectExpr("file_name", "CAST(content AS binary)"), cut, _BLOCKS)
-
-
-def block_records(blocks: DataFrame, headers: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Parse blocks into ``source``, ``status``, ``line_number`` and the text columns ``names``.
-
-    Each of these holds the field under the matching entry of ``headers``; empty and absent fields
-    are null. A block without records gives a row with a null ``line_number``, so that no source
-    drops out of sight.
-    """
-    records = schema(
-        source=STRING, status=STRING, line_number=BIGINT, **dict.fromkeys(names, STRING)
-    )
-    parse = partial(unpacking.parse_blocks, list(headers), to_arrow_schema(records))
-    return blocks.select(*_BLOCKS.names).hint("rebalance").mapInArrow(parse, records)
+    return derive(
+        _expand(archives, "archive_name", describe, _MEMBERS),
+        header=csv_fields("header"),
+        sample=f"transform(sample, record -> {csv_fields('record')})",
+    ).withColumnRenamed("source", "archive_name")
+
+
+class Delivery:
+    """Files that have been read once. A file gives all its records, or none if it has a fault."""
+
+    def __init__(self, blocks: DataFrame, header_name: str = "name"):
+        """``header_name`` is an expression of a column's ``name``, by which it is looked up."""
+        seen = Observation()
+        self._blocks = materialize(blocks.observe(seen, *named(parts="count(status)")))
+        self._part_count = seen.get["parts"]
+        self._header = f"transform({csv_fields('header')}, name -> {header_name})"
+
+    @property
+    def files(self) -> DataFrame:
+        """Per ``source``: its ``status``, ``header``, ``records`` and ``replaced_chars``."""
+        files = self._parts.groupBy("source").agg(
+            *named(
+                status=f"coalesce(max(IF({_IS_SOUND}, NULL, status)), max(status))",
+                header="max(header)",
+                records="sum(records)",
+                replaced_chars="coalesce(sum(replaced_chars), 0)",
+            )
+        )
+        return derive(files, header=self._header, records=f"IF({_IS_SOUND}, records, 0)")
+
+    def records(
+        self, headers: Sequence[str], names: Sequence[str], where: str = "true"
+    ) -> DataFrame:
+        """``source``, ``line_number`` and the text columns ``names``.
+
+        Each of these holds the field under the matching entry of ``headers``; empty and absent
+        fields are null. ``where`` is a condition that a file's ``header`` must meet.
+        """
+        in_file = "OVER (PARTITION BY source ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+        parts = self._parts.selectExpr(
+            "source",
+            "part",
+            f"coalesce(sum(lines) {in_file.format('1 PRECEDING')}, 0) AS lines_before",
+            f"bool_and({_IS_SOUND}) {in_file.format('UNBOUNDED FOLLOWING')} AS is_sound",
+        ).where("is_sound")
+        wanted = f"array({', '.join(map(quoted, headers))})"
+        blocks = (
+            on_all_cores(self._blocks.where("status IS NULL"))
+            .join(broadcast_if_small(parts, self._part_count), ["source", "part"])
+            .withColumn("header", F.expr(self._header))
+            .where(where)
+        )
+        placed = derive(blocks, at=f"transform({wanted}, name -> array_position(header, name) - 1)")
+        records = placed.selectExpr("source", "lines_before", "at", "inline(block)")
+        fields = {name: f"nullif(get(fields, int(at[{i}])), '')" for i, name in enumerate(names)}
+        return derive(records, fields=csv_fields("record")).select(
+            "source", *named(line_number="lines_before + line", **fields)
+        )
+
+    @property
+    def _parts(self) -> DataFrame:
+        return self._blocks.where("status IS NOT NULL")
+
+
+def unpack_archives(archives: DataFrame) -> Delivery:
+    """Read the first ``.csv`` member of each archive."""
+    cut = partial(unpacking.archive_blocks, BLOCK_RECORDS)
+    return Delivery(_expand(archives, "archive_name", cut, _BLOCKS))
+
+
+def unpack_files(files: DataFrame, header_name: str = "name") -> Delivery:
+    """Read each CSV file."""
+    return Delivery(file_blocks(files), header_name)
+
+
+def file_blocks(files: DataFrame) -> DataFrame:
+    """The blocks of records of CSV files, and a summary with the ``status`` of each part read."""
+    return _expand(files, "file_name", partial(unpacking.text_blocks, BLOCK_RECORDS), _BLOCKS)
 
 
 def _expand(
-    files: DataFrame, expand: Callable[[str, bytes], Iterable[tuple]], result: StructType
+    files: DataFrame, name: str, expand: Callable[..., Iterable[dict]], result: StructType
 ) -> DataFrame:
-    task = partial(unpacking.expand_files, expand, to_arrow_schema(result))
-    return files.mapInArrow(task, result)
+    if "content" in files.columns:
+        work = files.selectExpr(f"{name} AS source", "binary(content) AS content")
+    else:
+        columns = [f"{name} AS source", "path"]
+        if "part_bytes" in files.columns:
+            last_part = "coalesce((length - 1) DIV part_bytes, 0)"
+            columns += ["part_bytes", f"explode(sequence(0, {last_part})) AS part"]
+        # These rows are tiny, so Spark would give all the files that they stand for to one task.
+        work = files.selectExpr(*columns).repartition(shuffle_partitions(files.sparkSession))
+    return work.mapInArrow(partial(unpacking.expand_files, expand, to_arrow_schema(result)), result)
 
 
 def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").schema(_BINARY_FILE).load(folder, pathGlobFilter=pattern)
 
 
-def _named_contents(files: DataFrame) -> DataFrame:
-    """Name and content of every file, including the empty ones that Spark lists but skips."""
+def _described(files: DataFrame) -> DataFrame:
+    """What the listing says of each file. Its content, which Spark caps at 2 GB, is not read."""
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS name",
+        "_metadata.file_path AS path",
+        "length",
+        "modificationTime AS modified",
+    )
+
+
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Every file, including the empty ones that Spark lists but skips; these have only a name."""
     names = [unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()]
     listed = files.sparkSession.createDataFrame(pd.DataFrame({"name": names}), "name string")
-    scanned = files.selectExpr(f"{_FILE_NAME} AS name", "content")
-    empty = listed.join(scanned, "name", "left_anti").selectExpr("name", "X'' AS content")
-    return scanned.unionByName(empty)
+    scanned = _described(files)
+    return scanned.unionByName(listed.join(scanned, "name", "left_anti"), allowMissingColumns=True)
+
+
+def _as_monthly_files(files: DataFrame, part_bytes: int | None) -> DataFrame:
+    sized = files.withColumn("part_bytes", F.lit(part_bytes).cast("long"))
+    return sized.withColumnRenamed("name", "file_name")

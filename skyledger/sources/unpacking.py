@@ -1,31 +1,31 @@
-"""What runs inside a task to open a ZIP file or a CSV text that arrived as one value.
+"""What runs inside a task to open a ZIP or CSV file and cut its text into records.
 
-This module is shipped to the executors by value, so it imports nothing from the package.
+Files are streamed, so their size does not matter. Fields are left to Spark. This module is shipped
+to the executors by value, so it imports nothing from the package.
 """
 
-import csv
 import io
 import itertools
 import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import TextIO
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.fs
 
 OK = "ok"
 BAD_ZIP = "bad_zip"
 NO_CSV = "no_csv"
 UNREADABLE = "unreadable"
+OPEN_QUOTE = "open_quote"
 
-_BLOCKS_PER_BATCH = 64
-_FIELDS = pa.list_(pa.string())
+_ROWS_PER_BATCH = 64
 
-# What the standard library raises for damaged, encrypted, unsupported or non-UTF-8 content.
+# What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -37,148 +37,129 @@ _DAMAGE = (
 )
 
 # Text in which every quoted field is closed. A quote only opens one at the start of a field.
-_QUOTES_CLOSED = re.compile(r'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
+_QUOTES_CLOSED = re.compile(r'(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+')
+
+
+class Records:
+    """The records of UTF-8 CSV, each with the number of the line it ends on.
+
+    Empty lines are skipped. Bytes that are not UTF-8 are replaced, and counted in ``replaced``.
+    """
+
+    def __init__(self, content: BinaryIO):
+        self._text = io.TextIOWrapper(content, "utf-8-sig", errors="replace", newline="")
+        self.lines = self.replaced = 0
+        self.unclosed: list[str] = []
+
+    def __iter__(self) -> Iterator[tuple[int, str]]:
+        for line in self._text:
+            self.lines += 1
+            self.replaced += line.count("\N{REPLACEMENT CHARACTER}")
+            if self.unclosed or '"' in line:
+                closed = _QUOTES_CLOSED.fullmatch('"' + line if self.unclosed else line)
+                self.unclosed.append(line)
+                if not closed:
+                    continue
+                line, self.unclosed = "".join(self.unclosed), []
+            if record := line.rstrip("\r\n"):
+                yield self.lines, record
+
+    def header(self) -> str | None:
+        """Take the first record."""
+        return next((record for _, record in self), None)
 
 
 def expand_files(
-    expand: Callable[[str, bytes], Iterable[tuple]],
-    schema: pa.Schema,
-    files: Iterable[pa.RecordBatch],
+    expand: Callable[..., Iterable[dict]], schema: pa.Schema, files: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Stream the rows that ``expand`` makes of each file's name and content."""
-    for rows in _in_chunks(row for file in _rows(files) for row in expand(*file)):
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+    """Stream the rows that ``expand`` makes of each file, given by its ``content`` or ``path``."""
 
+    def rows() -> Iterator[dict]:
+        for file in (row.as_py() for batch in files for row in batch.to_struct_array()):
+            source = file.pop("source")
+            with _open(file.pop("path", None), file.pop("content", None)) as content:
+                yield from ({"source": source} | row for row in expand(content, **file))
 
-def parse_blocks(
-    columns: Sequence[str], schema: pa.Schema, blocks: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Stream the ``block_records`` of all blocks."""
-    for chunk in _in_chunks(_rows(blocks)):
-        yield pa.record_batch(block_records(columns, chunk), schema=schema)
+    pending = rows()
+    while chunk := list(itertools.islice(pending, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def archive_members(sample_rows: int, name: str, content: bytes) -> Iterator[tuple]:
-    """Each CSV member's position, name, status, header and first records."""
+def archive_members(sample_rows: int, content: BinaryIO) -> Iterator[dict]:
+    """Each CSV member with its header and first records. The header alone decides its status."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(content)
     except _DAMAGE:
-        yield name, 0, None, BAD_ZIP, None, None
+        yield {"member_position": 0, "status": BAD_ZIP}
         return
     members = [member for member in archive.infolist() if member.filename.lower().endswith(".csv")]
     if not members:
-        yield name, 0, None, NO_CSV, None, None
+        yield {"member_position": 0, "status": NO_CSV}
     for position, member in enumerate(members, start=1):
-        try:
-            records = filter(None, _csv_reader(_open_member(archive, member)))
-            head = list(itertools.islice(records, sample_rows + 1))
-        except _DAMAGE:
-            head = []
-        if head:
-            yield name, position, member.filename, OK, head[0], head[1:]
-        else:
-            yield name, position, member.filename, UNREADABLE, None, None
+        head = []
+        with suppress(*_DAMAGE):
+            for _, record in itertools.islice(Records(archive.open(member)), sample_rows + 1):
+                head.append(record)
+        row = {"member_position": position, "member_name": member.filename, "status": UNREADABLE}
+        yield row | {"status": OK, "header": head[0], "sample": head[1:]} if head else row
 
 
-def archive_blocks(block_chars: int, name: str, content: bytes) -> Iterable[tuple]:
-    """The blocks of an archive's first ``.csv`` member, or one row saying why there are none."""
+def archive_blocks(block_records: int, content: BinaryIO) -> Iterator[dict]:
+    """The blocks of an archive's first ``.csv`` member, and then its summary."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(content)
         member = next((m for m in archive.infolist() if m.filename.endswith(".csv")), None)
         if member is None:
-            return [(name, NO_CSV, None, None, None)]
-        # Damage may show only at the checksum after the last byte, and must not leave half a file.
-        trial = _open_member(archive, member)
-        while trial.read(block_chars):
-            pass
+            yield {"part": 0, "status": NO_CSV}
+        else:
+            records = Records(archive.open(member))
+            yield from _blocks(block_records, records, records.header(), part=0)
     except _DAMAGE:
-        return [(name, BAD_ZIP, None, None, None)]
-    return _blocks(block_chars, name, _open_member(archive, member))
-
-
-def text_blocks(block_chars: int, name: str, content: bytes) -> Iterable[tuple]:
-    """The blocks of a CSV file. Bytes that are not UTF-8 are replaced, as in any Spark string."""
-    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline="")
-    return _blocks(block_chars, name, text)
-
-
-def block_records(columns: Sequence[str], blocks: Sequence[Sequence]) -> list[pa.Array]:
-    """Name, status, line number and ``columns`` of the blocks' records; empty fields are null."""
-    names, statuses, headers, lines_before, texts = zip(*blocks)
-    lines, split = zip(*map(_split_records, texts, lines_before))
-    block = np.repeat(np.arange(len(blocks)), [len(numbers) for numbers in lines])
-    records = pa.concat_arrays(split)
-    bounds = records.offsets.to_numpy()
-    fields = pc.if_else(pc.equal(records.values, ""), None, records.values)
-
-    def column(name: str) -> pa.Array:
-        at = np.array([h.index(name) if h and name in h else -1 for h in headers])[block]
-        return fields.take(pa.array(bounds[:-1] + at, mask=(at < 0) | (at >= np.diff(bounds))))
-
-    return [
-        pa.array(names).take(block),
-        pa.array(statuses).take(block),
-        pa.array(itertools.chain.from_iterable(lines), pa.int64()),
-        *map(column, columns),
-    ]
-
-
-def _split_records(text: str | None, lines_before: int | None) -> tuple[list, pa.ListArray]:
-    """The line that each record ends on, and its fields; one empty record if there is none."""
-    if not text or not text.strip("\r\n"):
-        return [None], pa.array([[]], _FIELDS)
-    if '"' in text:
-        reader = _csv_reader(io.StringIO(text, newline=""))
-        records = {lines_before + reader.line_num: record for record in reader if record}
-        return list(records), pa.array(list(records.values()), _FIELDS)
-    # Without quotes every comma and line break separates, and Arrow splits much faster.
-    lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
-    filled = {number: line for number, line in enumerate(lines, lines_before + 1) if line}
-    return list(filled), pc.split_pattern(pa.array(list(filled.values()), pa.string()), ",")
-
-
-def _in_chunks(rows: Iterator) -> Iterator[list]:
-    while chunk := list(itertools.islice(rows, _BLOCKS_PER_BATCH)):
-        yield chunk
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-
-
-def _line_breaks(text: str) -> int:
-    return text.count("\n") + text.count("\r") - text.count("\r\n")
-
-
-def _blocks(block_chars: int, name: str, text: TextIO) -> Iterator[tuple]:
-    """Cut the text after the header into runs of whole records, without parsing them."""
-    reader = _csv_reader(text)
-    header = next(filter(None, reader), None)
-    if header is None:
-        yield name, UNREADABLE, None, None, None
-        return
-    lines_before = reader.line_num
-    while True:
-        block = _read_whole_records(text, block_chars)
-        yield name, OK, header, lines_before, block
-        if len(block) < block_chars:
-            return
-        lines_before += _line_breaks(block)
-
-
-def _read_whole_records(text: TextIO, chars: int) -> str:
-    parts = [text.read(chars) + text.readline()]
-    closed = _QUOTES_CLOSED.fullmatch(parts[0])
-    while not closed and (line := text.readline()):
-        parts.append(line)
-        closed = _QUOTES_CLOSED.fullmatch('"' + line)
-    return "".join(parts)
-
-
-def _open_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> TextIO:
-    return io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="")
-
-
-def _csv_reader(text: TextIO):
-    csv.field_size_limit(2**31 - 1)
-    return csv.reader(text)
+        yield {"part": 0, "status": BAD_ZIP}
+
+
+def text_blocks(
+    block_records: int, content: BinaryIO, part: int = 0, part_bytes: int | None = None
+) -> Iterator[dict]:
+    """The blocks of a CSV file and then its summary; with ``part_bytes``, those of one part.
+
+    A part is a range of bytes, moved forward at both ends to just after a line feed.
+    """
+    if part_bytes is None:
+        records = Records(content)
+    else:
+        start = _next_line(content, part * part_bytes) if part else 0
+        size = _next_line(content, (part + 1) * part_bytes) - start
+        content.seek(start)
+        records = Records(io.BytesIO(content.read(size)))
+        content.seek(0)
+    header = (Records(content) if part else records).header()
+    return _blocks(block_records, records, header, part)
+
+
+def _blocks(block_records: int, records: Records, header: str | None, part: int) -> Iterator[dict]:
+    """Damage may show only after the last byte, so the ``status`` comes in a row of its own."""
+    count, pending = 0, iter(records)
+    while block := list(itertools.islice(pending, block_records)):
+        count += len(block)
+        yield {"part": part, "header": header, "block": block}
+    yield {
+        "part": part,
+        "header": header,
+        "status": OPEN_QUOTE if records.unclosed else UNREADABLE if header is None else OK,
+        "lines": records.lines,
+        "records": count,
+        "replaced_chars": records.replaced,
+    }
+
+
+def _next_line(content: BinaryIO, position: int) -> int:
+    start = content.seek(min(position, content.seek(0, io.SEEK_END)))
+    return start + len(content.readline())
+
+
+def _open(path: str | None, content: bytes | None) -> BinaryIO:
+    if path is None:
+        return io.BytesIO(content or b"")
+    files, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    return io.BufferedReader(files.open_input_file(name), 1 << 20)

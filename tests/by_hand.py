@@ -27,6 +27,22 @@ def members(content: bytes) -> dict[str, list[list[str]]] | None:
     return {name: csv_rows(archive.read(name).decode()) for name in archive.namelist()}
 
 
+def ends_inside_quote(text: str) -> bool:
+    return csv_rows(text + "\nlast")[-1] != ["last"]
+
+
+def archive_records(content: bytes, headers: list[str]) -> list[tuple]:
+    """The fields under ``headers`` in an archive's first CSV member; none if it has any fault."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        texts = (archive.read(name) for name in archive.namelist() if name.endswith(".csv"))
+        text = next(texts, b"").decode()
+    except zipfile.BadZipFile:
+        return []
+    header, *records = [[]] if ends_inside_quote(text) else csv_rows(text) or [[]]
+    return [tuple(dict(zip(header, row)).get(name) or None for name in headers) for row in records]
+
+
 def monthly_records(text: str) -> list[dict] | None:
     """The typed records of a monthly file; None if the file is rejected."""
     header, *records = csv_rows(text) or [[]]

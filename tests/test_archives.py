@@ -1,18 +1,17 @@
 import csv
 import io
+import random
 import zipfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from skyledger import schemas
 from skyledger.operators.archives import EXTRACT_HEADERS, archive_inventory, merge_archives
 from skyledger.plans.exports import MergeReport, export_merged_archives
 from skyledger.queries import mart_builds
-from skyledger.sources import unpacking
+from skyledger.sources import deliveries
 from skyledger.sources.csv_files import read_csv
-from skyledger.sources.deliveries import archive_blocks, read_archive_folder
+from skyledger.sources.deliveries import read_archive_folder
 from tests import by_hand
 from tests.support import in_any_order, rows_of, stored_rows, table, zipped
 
@@ -82,7 +81,28 @@ def test_damage_at_the_end_of_a_large_member_gives_no_rows(spark):
 
     assert rows_of(merged.records.groupBy("archive_name").count()) == [("intact", 50_001)]
     assert rows_of(merged.skipped) == [("damaged", "bad_zip")]
-    assert archive_blocks(delivered).where("source = 'intact'").count() > 5
+    assert merged.records.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+@pytest.mark.parametrize("sound_records", [2, 5000])
+def test_a_byte_that_is_not_utf8_is_replaced_and_reported(spark, sound_records):
+    # Corrupted on purpose: the last record has a Latin-1 letter.
+    delivered = archives(spark, a=zipped({"a.csv": b"ORIGIN\n" + b"A\n" * sound_records + b"\xe9"}))
+
+    merged = merge_archives(delivered)
+
+    assert rows_of(archive_inventory(delivered), "status", "header") == [("ok", ["ORIGIN"])]
+    assert rows_of(merged.outcomes) == [("a", "ok", sound_records + 1, 1)]
+    assert merged.records.where("ORIGIN = '\ufffd'").count() == 1
+
+
+def test_an_archive_above_two_gigabytes_is_streamed(spark, tmp_path):
+    # A ZIP file may start with anything; a hole of that size takes no room on disk.
+    with (tmp_path / "large.zip").open("wb") as archive:
+        archive.seek(2**31)
+        archive.write(zipped({"a.csv": "ORIGIN\nAAA\n"}))
+    merged = merge_archives(read_archive_folder(spark, str(tmp_path)))
+    assert rows_of(merged.records, "archive_name", "ORIGIN") == [("large.zip", "AAA")]
 
 
 def test_folder_of_archives(spark, tmp_path):
@@ -102,17 +122,25 @@ def test_folder_of_archives(spark, tmp_path):
     ]
 
 
-@settings(deadline=None, derandomize=True, max_examples=500)
-@given(st.text('ab,"\r\n é', max_size=60), st.integers(1, 20))
-def test_cutting_into_blocks_changes_no_record(body, block_chars):
-    text = "x,y,z\n" + body
-    reader = csv.reader(io.StringIO(text, newline=""))
-    whole = [(reader.line_num, *[f or None for f in [*row, "", ""][:3]]) for row in reader if row]
-
-    blocks = list(unpacking.text_blocks(block_chars, "file", text.encode()))
-    records = zip(*(column.to_pylist() for column in unpacking.block_records("xyz", blocks)[2:]))
-
-    assert [record for record in records if record[0]] == whole[1:]
+def test_any_text_is_parsed_like_pythons_csv_reader_or_reported(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "BLOCK_RECORDS", 3)
+    chance = random.Random(0)
+    texts = {
+        str(number): "x,y,z\n" + "".join(chance.choices('ab,""\r\n é', k=chance.randrange(60)))
+        for number in range(2000)
+    }
+    statuses, records = [], []
+    for name, text in texts.items():
+        statuses.append((name, "open_quote" if by_hand.ends_inside_quote(text) else "ok"))
+        reader = csv.reader(io.StringIO(text, newline=""))
+        rows = [(name, reader.line_num, *[*row, "", ""][:3]) for row in reader if row]
+        if statuses[-1][1] == "ok":
+            records += [[field or None for field in row] for row in rows[1:]]
+
+    delivery = deliveries.unpack_files(spark.createDataFrame(texts.items(), schemas.MONTHLY_FILES))
+
+    assert rows_of(delivery.files, "source", "status") == in_any_order(statuses)
+    assert rows_of(delivery.records("xyz", "xyz")) == in_any_order(records)
 
 
 def _by_name(data_dir):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from skyledger import schemas
-from skyledger.operators.cleaning import clean_extracts
+from skyledger.operators.cleaning import Spellings, clean_extracts
 from skyledger.plans.exports import export_cleaned_extracts
 from skyledger.plans.mart import Mart, load_staging
 from skyledger.sources.csv_files import read_csv
@@ -83,3 +83,18 @@ def test_merged_csv_is_cleaned_and_staged_with_unknown_columns_passed_on(spark,
 def test_missing_input_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv(spark, str(tmp_path / "missing.csv"))
+
+
+def test_null_tokens_and_date_formats_are_parameters(spark):
+    written = {"2024/01/07 8:30": "NA", "7.1.2024": "NA ", "2024-01-07": "na", "7x1x2024": ""}
+    rows = [{"fl_date": day, "tail_num": tail} for day, tail in written.items()]
+    extracts = table(spark, schemas.EXTRACTS, rows)
+
+    def cleaned(*spellings):
+        return clean_extracts(extracts, *spellings).select("flight_date", "tail_number").collect()
+
+    custom = Spellings(("NA", "NULL"), ("yyyy/MM/dd", "d.M.yyyy"))
+    assert cleaned() == [(None, "NA"), (None, "NA"), (SUNDAY, "na"), (None, None)]
+    assert cleaned(custom) == [(SUNDAY, None), (SUNDAY, "NA"), (None, "na"), (None, None)]
+    with pytest.raises(ValueError, match="cannot read dates"):
+        cleaned(Spellings(date_formats=("d MMM yy",)))
