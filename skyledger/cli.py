@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.functions.draws import DEFAULT_SEED
-from skyledger.operators.archives import archive_inventory
+from skyledger.functions.parsing import DATE_FORMATS
+from skyledger.operators import archives as archive_operators
+from skyledger.operators.cleaning import Spellings
 from skyledger.operators.flights import STANDARD_SCOPE, CommercialScope
 from skyledger.parallel import on_all_cores
-from skyledger.plans import booking_store, exports, flight_loads, mart, reports
+from skyledger.plans import (
+    booking_store,
+    exports,
+    flight_loads,
+    mart,
+    mart_refresh,
+    reports,
+    store_refresh,
+)
 from skyledger.plans.mart import Mart
 from skyledger.plans.store import Store
 from skyledger.queries.catalog import QUERIES
@@ -31,7 +41,7 @@ from skyledger.streaming.flights import MonthlyFlights
 
 def inspect_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the CSV members of a folder of ZIP files, and flag drifting headers."""
-    return archive_inventory(read_archive_folder(spark, args.archives))
+    return archive_operators.archive_inventory(read_archive_folder(spark, args.archives))
 
 
 def merge_archives(spark: SparkSession, args: Namespace) -> None:
@@ -40,16 +50,23 @@ def merge_archives(spark: SparkSession, args: Namespace) -> None:
     exports.export_merged_archives(archives, args.merged_csv, args.skipped_csv)
 
 
+def compare_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how the archives of a later folder differ from those of an earlier one."""
+    folders = (read_archive_folder(spark, folder) for folder in (args.earlier, args.later))
+    return archive_operators.compare_deliveries(*folders)
+
+
 def clean_extracts(spark: SparkSession, args: Namespace) -> None:
     """Clean merged CSV into typed CSV."""
-    extracts = on_all_cores(read_csv(spark, args.merged_csv))
-    exports.export_cleaned_extracts(extracts, args.cleaned_csv)
+    extracts = on_all_cores(read_csv(spark, args.merged_csv, multiline=args.multiline))
+    exports.export_cleaned_extracts(extracts, args.cleaned_csv, _spellings(args))
 
 
 def load_flights(spark: SparkSession, args: Namespace) -> None:
     """Build a mart's staging, flights and commercial tables from cleaned CSV."""
     target = Mart(spark, args.mart)
-    mart.load_staging(target, read_csv(spark, args.cleaned_csv, schemas.CLEANED_FLIGHTS))
+    cleaned = read_csv(spark, args.cleaned_csv, schemas.CLEANED_FLIGHTS, args.multiline)
+    mart.load_staging(target, cleaned)
     mart.build_flights(target)
     scope = _scope(args)
     mart.build_commercial(target, target.flights.read_between(scope.start, scope.end), scope)
@@ -64,7 +81,8 @@ def load_sales(spark: SparkSession, args: Namespace) -> None:
     """Load fare sales from CSV into a mart that has flights, and build its economics."""
     target = Mart(spark, args.mart)
     commercial = target.commercial.read()
-    mart.load_sales(target, read_csv(spark, args.sales_csv, schemas.FARE_SALES), commercial)
+    sales = read_csv(spark, args.sales_csv, schemas.FARE_SALES, args.multiline)
+    mart.load_sales(target, sales, commercial)
     mart.build_economics(target, commercial, target.sales.read())
 
 
@@ -77,6 +95,19 @@ def rebuild_mart(spark: SparkSession, args: Namespace) -> DataFrame:
         seed=args.seed,
         database=args.database,
         resume=args.resume,
+        spellings=_spellings(args),
+    )
+
+
+def refresh_mart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the new ZIP files of a folder to a mart, and say what became of each."""
+    return mart_refresh.refresh_mart(
+        Mart(spark, args.mart),
+        read_archive_folder(spark, args.archives),
+        _spellings(args),
+        _scope(args),
+        seed=args.seed,
+        database=args.database,
     )
 
 
@@ -84,20 +115,21 @@ def load_operations(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new airports, monthly files and aircraft to a store."""
     store = Store(spark, args.store)
     airports = None if args.skip_airports else spark.read.parquet(args.airports)
-    files = None if args.skip_flights else read_monthly_folder(spark, args.monthly_files)
+    files = None if args.skip_flights else _monthly_files(spark, args)
     return booking_store.load_operations(store, airports, files, args.skip_aircraft)
 
 
 def watch_monthly_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load monthly files into a store as they arrive."""
     job = MonthlyFlights(spark, args.store)
-    wait_for(*job.start(stream_monthly_folder(spark, args.monthly_files), args.every))
+    files = stream_monthly_folder(spark, args.monthly_files, multiline=args.multiline)
+    wait_for(*job.start(files, args.every))
     return job.result.read()
 
 
 def stage_flights(spark: SparkSession, args: Namespace) -> None:
     """Add CSV with the 19 staging columns, in their order, to a store's staging table."""
-    flight_loads.stage_csv(Store(spark, args.store), args.csv)
+    flight_loads.stage_csv(Store(spark, args.store), args.csv, args.multiline)
 
 
 def import_staged(spark: SparkSession, args: Namespace) -> None:
@@ -107,7 +139,7 @@ def import_staged(spark: SparkSession, args: Namespace) -> None:
 
 def merge_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a corrected delivery, as CSV in staging order, into a store's flights."""
-    delivery = read_csv_by_position(spark, args.csv, schemas.STAGED_FLIGHTS)
+    delivery = read_csv_by_position(spark, args.csv, schemas.STAGED_FLIGHTS, args.multiline)
     return flight_loads.merge_delivery(Store(spark, args.store), delivery).groupBy("action").count()
 
 
@@ -132,7 +164,7 @@ def rebuild_store(spark: SparkSession, args: Namespace) -> DataFrame:
     return booking_store.rebuild_booking_store(
         Store(spark, args.store),
         spark.read.parquet(args.airports),
-        read_monthly_folder(spark, args.monthly_files),
+        _monthly_files(spark, args),
         spark.read.parquet(args.people),
         seed=args.seed,
         database=args.database,
@@ -140,6 +172,12 @@ def rebuild_store(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def refresh_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the new monthly files of a folder to a booking store, and book their flights."""
+    store, files = Store(spark, args.store), _monthly_files(spark, args)
+    return store_refresh.refresh_booking_store(store, files, args.seed, args.database)
+
+
 def publish_views(spark: SparkSession, args: Namespace) -> None:
     """Store the dashboard views of a mart, a store or both in a catalog database."""
     if args.mart:
@@ -177,6 +215,14 @@ def _scope(args: Namespace) -> CommercialScope:
     return CommercialScope(tuple(args.carriers), args.start, args.end, args.routes)
 
 
+def _spellings(args: Namespace) -> Spellings:
+    return Spellings(tuple(args.null_tokens), tuple(args.date_formats))
+
+
+def _monthly_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_monthly_folder(spark, args.monthly_files, args.multiline)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger")
     parser.add_argument("--save", metavar="NEW_FOLDER", help="write the result there as Parquet")
@@ -200,31 +246,48 @@ def _parser() -> argparse.ArgumentParser:
     seed = argparse.ArgumentParser(add_help=False)
     seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    rebuild = argparse.ArgumentParser(add_help=False, parents=[seed])
-    rebuild.add_argument("--database", help="store the dashboard views in this catalog database")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether values may hold line breaks; if not, many tasks share a large file",
+    )
+
+    spellings = argparse.ArgumentParser(add_help=False)
+    spellings.add_argument("--null-tokens", nargs="+", default=(), help="such as NA NULL")
+    spellings.add_argument("--date-formats", nargs="+", default=DATE_FORMATS)
+
+    refresh = argparse.ArgumentParser(add_help=False, parents=[seed])
+    refresh.add_argument("--database", help="store the dashboard views in this catalog database")
+
+    rebuild = argparse.ArgumentParser(add_help=False, parents=[refresh])
     rebuild.add_argument("--resume", action=argparse.BooleanOptionalAction, default=True)
 
     add(inspect_archives, "archives")
     add(merge_archives, "archives", "merged_csv", "skipped_csv")
-    add(clean_extracts, "merged_csv", "cleaned_csv")
-    add(load_flights, "cleaned_csv", "mart", options=[scope])
+    add(compare_deliveries, "earlier", "later")
+    add(clean_extracts, "merged_csv", "cleaned_csv", options=[csv, spellings])
+    add(load_flights, "cleaned_csv", "mart", options=[csv, scope])
     add(estimate_sales, "mart", "sales_csv", options=[seed])
-    add(load_sales, "sales_csv", "mart")
-    add(rebuild_mart, "archives", "mart", options=[scope, rebuild])
-    operations = add(load_operations, "airports", "monthly_files", "store")
+    add(load_sales, "sales_csv", "mart", options=[csv])
+    add(rebuild_mart, "archives", "mart", options=[scope, spellings, rebuild])
+    add(refresh_mart, "archives", "mart", options=[scope, spellings, refresh])
+    operations = add(load_operations, "airports", "monthly_files", "store", options=[csv])
     for step in ("airports", "flights", "aircraft"):
         operations.add_argument(f"--skip-{step}", action="store_true")
-    add(watch_monthly_files, "monthly_files", "store").add_argument(
+    add(watch_monthly_files, "monthly_files", "store", options=[csv]).add_argument(
         "--every", help='keep looking this often, such as "5 minutes"; by default catch up and end'
     )
-    add(stage_flights, "csv", "store")
+    add(stage_flights, "csv", "store", options=[csv])
     add(import_staged, "store")
-    add(merge_delivery, "csv", "store")
+    add(merge_delivery, "csv", "store", options=[csv])
     add(load_customers, "people", "store", options=[seed])
     add(book_flights, "store", options=[seed]).add_argument(
         "--limit", type=int, help="for a trial, book only so many flights with the lowest ids"
     )
-    add(rebuild_store, "airports", "monthly_files", "people", "store", options=[rebuild])
+    add(rebuild_store, "airports", "monthly_files", "people", "store", options=[csv, rebuild])
+    add(refresh_store, "monthly_files", "store", options=[csv, refresh])
     publishing = add(publish_views, "database")
     publishing.add_argument("--mart")
     publishing.add_argument("--store")

@@ -10,11 +10,18 @@ from skyledger import schemas
 from skyledger.functions.expressions import ascending, derive, named
 from skyledger.functions.flights import CALENDAR_FIELDS, COMPLETED
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.operators.numbering import first_rows, number_rows, with_copy_number
-from skyledger.parallel import cores
+from skyledger.operators.numbering import first_rows, number_rows, ranges_for, with_copy_number
 
 AIRPORT_PAIR = ["origin_airport", "destination_airport"]
 
+_SCHEDULE = [
+    "flight_date",
+    "carrier_code",
+    "flight_number",
+    *AIRPORT_PAIR,
+    "scheduled_departure_time",
+]
+
 
 @dataclass(frozen=True)
 class CommercialScope:
@@ -29,37 +36,29 @@ class CommercialScope:
 STANDARD_SCOPE = CommercialScope()
 
 
-def key_flights(staging: DataFrame) -> DataFrame:
-    """Number the rows of the staging table from 1 in schedule order, and add calendar columns.
+def key_flights(staging: DataFrame, above: int = 0) -> DataFrame:
+    """Number the staging table from ``above`` + 1 in schedule order, and add calendar columns.
 
     All other columns settle ties, so the ids do not depend on how the input is ordered or split.
     """
-    order = _then_other_columns(
-        "flight_date", "carrier_code", "flight_number", *AIRPORT_PAIR, "scheduled_departure_time"
-    )
     # Copies of a row compress so well that ranges sized by bytes would heap them on one task.
-    ranges = max(staging.rdd.getNumPartitions(), cores(staging.sparkSession))
-    keyed = number_rows(with_copy_number(staging, "copy"), [*order, "copy"], "flight_id", ranges)
-    return derive(keyed, **CALENDAR_FIELDS).selectExpr(*schemas.KEYED_FLIGHTS.names)
+    order = [*_then_other_columns(*_SCHEDULE), "copy"]
+    keyed = number_rows(with_copy_number(staging, "copy"), order, "flight_id", ranges_for(staging))
+    shifted = derive(keyed, flight_id=f"flight_id + {above}", **CALENDAR_FIELDS)
+    return shifted.selectExpr(*schemas.KEYED_FLIGHTS.names)
 
 
 def preview_staging(staging: DataFrame, count: int = 25) -> DataFrame:
-    """The first cleaned records by date, carrier and flight number.
-
-    The dates alone show where these records end, so other columns are read only up to there.
-    """
-    day = F.coalesce("flight_date", F.lit(date.max))
-    last_day = staging.select(day.alias("day")).orderBy("day").limit(count).agg(F.max("day"))
-    order = _then_other_columns("flight_date", "carrier_code", "flight_number")
-    candidates = staging.where(day <= last_day.scalar())
-    return first_rows(candidates, ascending(*order), count, "row_position")
+    """The first cleaned records by date, carrier and flight number."""
+    return _first_records(staging, _SCHEDULE[:3], count, "row_position")
 
 
-def preview_flights(flights: DataFrame, count: int = 25) -> DataFrame:
-    """The main columns of the keyed flights with the lowest ids."""
+def preview_flights(staging: DataFrame, count: int = 25) -> DataFrame:
+    """The main columns of the flights that ``key_flights`` numbers first, without keying all."""
     identity = ["flight_id", "flight_date", "carrier_code", "flight_number", *AIRPORT_PAIR, "route"]
     outcome = ["departure_delay", "arrival_delay", "cancelled", "diverted"]
-    return flights.select(*identity, *outcome, *CALENDAR_FIELDS).orderBy("flight_id").limit(count)
+    first = _first_records(staging, _SCHEDULE, count, "flight_id").select(*identity, *outcome)
+    return derive(first, flight_id="bigint(flight_id)", **CALENDAR_FIELDS)
 
 
 def completed_flights(flights: DataFrame, scope: CommercialScope = STANDARD_SCOPE) -> DataFrame:
@@ -92,5 +91,13 @@ def commercial_flights(flights: DataFrame, scope: CommercialScope = STANDARD_SCO
     return on_top_routes.select(*flights.columns)
 
 
+def _first_records(staging: DataFrame, leading: list[str], count: int, name: str) -> DataFrame:
+    """The dates alone show where these records end, so other columns are read only up to there."""
+    day = F.coalesce("flight_date", F.lit(date.max))
+    last_day = staging.select(day.alias("day")).orderBy("day").limit(count).agg(F.max("day"))
+    candidates = staging.where(day <= last_day.scalar())
+    return first_rows(candidates, ascending(*_then_other_columns(*leading)), count, name)
+
+
 def _then_other_columns(*leading: str) -> list[str]:
     return [*leading, *(name for name in schemas.FLIGHT_RECORD.names if name not in leading)]

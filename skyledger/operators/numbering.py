@@ -1,20 +1,32 @@
 """Ids and running totals over a whole table, without passing it through one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import ascending, derive, named
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.parallel import cores, shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 # monotonically_increasing_id puts the partition above bit 33 and the row's index below it.
 _RUN = "CAST(shiftright(_slot, 33) AS int)"
 _INDEX_IN_RUN = f"(_slot & {2**33 - 1}L)"
+_HELPERS = ("_slot", "_run", "_start")
 
 _ID_LANES = 65_536
 
+_ROWS_PER_RANGE = 2_000_000
+# Spark samples about a million rows in all to place ranges, and each needs some fifty to be even.
+_MAX_RANGES = 20_000
+
+
+def ranges_for(rows: DataFrame) -> int:
+    """How many ranges to sort a stored table in, by its number of rows."""
+    wanted = max(rows.count() // _ROWS_PER_RANGE + 1, cores(rows.sparkSession))
+    return min(wanted, _MAX_RANGES)
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, ranges: int | None = None
@@ -25,8 +37,8 @@ def number_rows(
     it. Rows that tie on ``order`` share a range, so its last column should tell them apart.
     Unless their number is given, Spark sizes the ``ranges`` by their compressed bytes.
     """
-    runs = _sorted_runs(rows, order, ranges)
-    return derive(runs, **{name: f"{_run_start(runs, '1')} + {_INDEX_IN_RUN} + 1"}).drop("_slot")
+    runs = _with_run_start(_sorted_runs(rows, order, ranges), "1", ranges)
+    return derive(runs, **{name: f"_start + {_INDEX_IN_RUN} + 1"}).drop(*_HELPERS)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
@@ -40,9 +52,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name:
 
 def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add ``name``: the sum of the whole-number column ``amount`` over all earlier rows."""
-    runs = _sorted_runs(rows, order)
-    within_run = f"sum({amount}) OVER (PARTITION BY {_RUN} ORDER BY _slot) - {amount}"
-    return derive(runs, **{name: f"{_run_start(runs, amount)} + {within_run}"}).drop("_slot")
+    runs = _with_run_start(_sorted_runs(rows, order), amount)
+    within_run = f"sum({amount}) OVER (PARTITION BY _run ORDER BY _slot) - {amount}"
+    return derive(runs, **{name: f"_start + {within_run}"}).drop(*_HELPERS)
 
 
 def assign_new_ids(rows: DataFrame, identity: Sequence[str], name: str, above: int) -> DataFrame:
@@ -72,9 +84,10 @@ def _sorted_runs(rows: DataFrame, order: Sequence[str], ranges: int | None = Non
     return materialize(runs.withColumn("_slot", F.monotonically_increasing_id()))
 
 
-def _run_start(runs: DataFrame, amount: str) -> str:
-    """The total of ``amount`` in all earlier runs. One number per shuffle partition is fetched."""
-    totals = dict(runs.groupBy(*named(run=_RUN)).agg(*named(total=f"sum({amount})")).collect())
-    sizes = (totals.get(run) or 0 for run in range(max(totals, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=0))
-    return f"array({starts})[{_RUN}]"
+def _with_run_start(runs: DataFrame, amount: str, ranges: int | None = None) -> DataFrame:
+    """Add ``_start``, the total of ``amount`` in all earlier runs, from one row per run."""
+    runs = derive(runs, _run=_RUN)
+    totals = runs.groupBy("_run").agg(*named(total=f"coalesce(sum({amount}), 0)"))
+    starts = totals.selectExpr("_run", "sum(total) OVER (ORDER BY _run) - total AS _start")
+    at_most = ranges or shuffle_partitions(runs.sparkSession)
+    return runs.join(broadcast_if_small(starts, at_most), "_run")

@@ -23,7 +23,7 @@ from skyledger.operators.joins import flag_known, side_by_side, stacked
 from skyledger.plans.exports import export_customers
 from skyledger.plans.flight_loads import load_monthly_files
 from skyledger.plans.gates import verify_constraints
-from skyledger.plans.runs import run_stages
+from skyledger.plans.runs import fingerprint, run_stages
 from skyledger.plans.store import Store
 from skyledger.sources.csv_files import read_csv_by_position
 from skyledger.sources.scratch import scratch_scope
@@ -49,9 +49,11 @@ def load_airports(store: Store, source: DataFrame, country: str = DEFAULT_COUNTR
     return added
 
 
-def load_aircraft(store: Store, flights: DataFrame, seed: int = DEFAULT_SEED) -> int:
+def load_aircraft(
+    store: Store, flights: DataFrame, seed: int = DEFAULT_SEED, load: str | None = None
+) -> int:
     """Add an estimated aircraft for each tail in ``flights`` that the fleet lacks."""
-    added = store.aircraft.append_absent(estimate_fleet(flights, seed), ["tail_number"])
+    added = store.aircraft.append_absent(estimate_fleet(flights, seed), ["tail_number"], load)
     log.info("added %d aircraft", added)
     return added
 
@@ -73,11 +75,13 @@ def book_flights(
     aircraft: DataFrame,
     members: DataFrame,
     seed: int = DEFAULT_SEED,
+    load: str | None = None,
 ) -> int:
     """Append bookings for the flights that have none yet; return how many were written."""
     unbooked = store.bookings.absent(flights, ["flight_id"])
     first_id = store.bookings.highest("booking_id") + 1
-    written = store.bookings.append(generate_bookings(unbooked, aircraft, members, seed, first_id))
+    bookings = generate_bookings(unbooked, aircraft, members, seed, first_id)
+    written = store.bookings.append(bookings, load)
     log.info("wrote %d bookings", written)
     return written
 
@@ -119,7 +123,7 @@ def operations_summary(store: Store) -> DataFrame:
         about("airports", airports, row_count="count(*)"),
         about("aircraft", store.aircraft.read(), row_count="count(*)"),
         about("flights", store.quarantined_records.read(), quarantined_rows="count(*)"),
-        about("flights", store.files.read(), rejected_files="count_if(is_rejected)"),
+        about("flights", store.rejected_files(), rejected_files="count(*)"),
         about(
             "flights",
             routes,
@@ -155,8 +159,8 @@ def rebuild_booking_store(
 ) -> DataFrame:
     """Build all six tables afresh, audit them, publish the views and return the store's summary.
 
-    After a stop, calling this again continues with the first unfinished stage; after a finished
-    run, it empties the store and rebuilds it.
+    After a stop, calling this again continues with the first unfinished stage. After a finished
+    run, or with other inputs or another seed, it empties the store and rebuilds it.
     """
     stages = {
         "reset": store.reset,
@@ -169,7 +173,8 @@ def rebuild_booking_store(
         ),
         "audit": lambda: verify_constraints(audit_store(store), _FATAL_VIOLATION),
     }
-    run_stages(store.root, stages, settings=seed, resume=resume)
+    inputs = [fingerprint(rows) for rows in (airport_source, monthly_files, people)]
+    run_stages(store.root, stages, (inputs, seed), resume)
     publish_dashboard(store, database)
     return store_summary(store, database)
 

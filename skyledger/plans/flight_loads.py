@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.expressions import derive
 from skyledger.operators import conforming
-from skyledger.operators.joins import stacked
+from skyledger.operators.joins import stacked, without_keys
 from skyledger.operators.numbering import assign_new_ids, with_copy_number
 from skyledger.parallel import together
 from skyledger.plans.store import Store
 from skyledger.sources.csv_files import read_csv_by_position
 from skyledger.sources.locations import unique_name
-from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.scratch import materialize, materialized, scratch_scope
 from skyledger.sources.tables import LOAD, AppendTable
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FileLoadReport:
-    """The totals of one load, and ``files`` with the same figures for each of its files."""
+    """The totals of one load, and ``files``: those of each new file and each still rejected."""
 
     loaded_rows: int
     quarantined_rows: int
@@ -32,14 +32,17 @@ class FileLoadReport:
 
 @scratch_scope()
 def load_monthly_files(store: Store, files: DataFrame, load: str | None = None) -> FileLoadReport:
-    """Append the flights of those files that the store has not seen, and quarantine the faulty.
+    """Append the flights of files that have given no records yet, and quarantine the faulty.
 
+    A file that was rejected or had no records is tried again, as it may have been repaired since.
     The flights, the quarantine and the list of files each take a file whole and only once, and the
     list comes last. So wherever a load stops, running it again completes it.
     """
     load = load or unique_name("files")
     store.flights.recover()
-    records = materialize(conforming.monthly_records(store.files.absent(files, ["file_name"])))
+    if store.files.loads():
+        files = without_keys(files, store.loaded_files(), ["file_name"])
+    records = materialize(conforming.monthly_records(files))
 
     def missing_from(table: AppendTable, condition: str) -> DataFrame:
         # Only a load that never reached the list can hold rows of a file that is not listed.
@@ -53,14 +56,17 @@ def load_monthly_files(store: Store, files: DataFrame, load: str | None = None)
         lambda: store.flights.append(_keyed(store, flights, "file_name", "line_number"), load),
         lambda: store.quarantined_records.append(faulty, load),
     )
-    seen = store.files.append(conforming.file_outcomes(records), load)
+    outcomes = conforming.file_outcomes(records)
+    seen = store.files.append_absent(outcomes, outcomes.columns, load)
     log.info("%d new files: %d flights loaded, %d records quarantined", seen, loaded, quarantined)
-    return FileLoadReport(loaded, quarantined, store.files.read(load=[load]))
+    accepted = store.files.read(load=[load]).where("NOT is_rejected")
+    return FileLoadReport(loaded, quarantined, accepted.unionByName(store.rejected_files()))
 
 
-def stage_csv(store: Store, path: str) -> int:
+def stage_csv(store: Store, path: str, multiline: bool = True) -> int:
     """Add headered CSV, with its 19 columns in staging order, to the staging table."""
-    return store.staging.append(read_csv_by_position(store.spark, path, schemas.STAGED_FLIGHTS))
+    staged = read_csv_by_position(store.spark, path, schemas.STAGED_FLIGHTS, multiline)
+    return store.staging.append(staged)
 
 
 def import_staged_flights(store: Store) -> int:
@@ -82,6 +88,11 @@ def merge_delivery(store: Store, staged: DataFrame) -> DataFrame:
     Only the months of the delivery are read, and only those with a change are rewritten. Merging
     the same delivery again changes nothing. Returns ``flight_id`` and ``action`` of each change.
     """
+    return _merge_delivery(staged, store)
+
+
+@materialized
+def _merge_delivery(staged: DataFrame, store: Store) -> DataFrame:
     flights, quarantine = store.flights, store.quarantined_staging
     flights.recover()
     judged = materialize(conforming.judge_delivery(conforming.conform_staged(staged)))
@@ -116,4 +127,6 @@ def _import_load(store: Store, load: str) -> int:
 
 
 def _keyed(store: Store, flights: DataFrame, *identity: str) -> DataFrame:
-    return assign_new_ids(flights, identity, "flight_id", above=store.flights.highest("flight_id"))
+    """New ids also lie above those that bookings name, so no new flight inherits a stray one."""
+    highest = max(table.highest("flight_id") for table in (store.flights, store.bookings))
+    return assign_new_ids(flights, identity, "flight_id", above=highest)

@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row
 
+from skyledger.operators.constraints import Constraints, audit_constraints
+
 log = logging.getLogger(__name__)
 
 
@@ -20,6 +22,12 @@ def verify(table: str, checks: DataFrame, *conditions: str) -> Row:
     return found
 
 
+def verify_unique(**keys: DataFrame) -> None:
+    """Fail unless the columns of each frame, named after its table, are a primary key."""
+    rules = {table: Constraints(primary_key=rows.columns) for table, rows in keys.items()}
+    verify_constraints(audit_constraints(keys, rules))
+
+
 def verify_constraints(findings: DataFrame, fatal: str = "true") -> None:
     """Log the rules that a constraint audit found broken; fail for those that are ``fatal``."""
     broken = findings.selectExpr("*", f"{fatal} AS is_fatal").where("violations > 0").collect()

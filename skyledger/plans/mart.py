@@ -1,13 +1,14 @@
 """The mart: from downloaded archives to the economics of each flight and its dashboard views.
 
-Every table is derived from the ones before it and replaced whole, so each job can be repeated.
+Every table is derived from the ones before it and replaced whole, so each job can be repeated. A
+table is checked before it takes the place of the earlier one.
 """
 
 import logging
 from os import PathLike
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from skyledger import schemas
 from skyledger.analytics import profitability, views
@@ -17,11 +18,12 @@ from skyledger.functions.draws import DEFAULT_SEED
 from skyledger.functions.expressions import derive, named, quoted
 from skyledger.operators import audits, rules
 from skyledger.operators.archives import merge_archives
-from skyledger.operators.cleaning import clean_extracts
-from skyledger.operators.constraints import Constraints, audit_constraints
+from skyledger.operators.cleaning import STANDARD_SPELLINGS, Spellings, clean_extracts
+from skyledger.operators.constraints import audit_constraints
 from skyledger.operators.economics import flight_economics
 from skyledger.operators.fare_sales import ACCEPTED, generate_fare_sales, judge_fare_sales
 from skyledger.operators.flights import (
+    AIRPORT_PAIR,
     STANDARD_SCOPE,
     CommercialScope,
     commercial_flights,
@@ -30,17 +32,31 @@ from skyledger.operators.flights import (
 from skyledger.operators.joins import side_by_side, stacked
 from skyledger.parallel import together
 from skyledger.plans.gates import verify, verify_constraints
-from skyledger.plans.runs import run_stages
-from skyledger.sources.locations import Location
+from skyledger.plans.runs import fingerprint, run_stages
+from skyledger.sources.locations import Location, unique_name
 from skyledger.sources.scratch import scratch_scope
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Draft, Table
+from skyledger.sources.unpacking import OK
 
 log = logging.getLogger(__name__)
 
-_SKIPPED_ARCHIVES = schemas.schema(archive_name=schemas.STRING, status=schemas.STRING)
+_ARCHIVES = schemas.schema(
+    archive_name=schemas.STRING,
+    status=schemas.STRING,
+    records=schemas.BIGINT,
+    replaced_chars=schemas.BIGINT,
+)
 _JUDGED_SALES = schemas.schema(**schemas.types_of(schemas.FARE_SALES), status=schemas.STRING)
 
 
+class _SalesImport(Table):
+    """Accepted and rejected sales, as the two partitions of one write."""
+
+    @property
+    def _partitions(self) -> dict[str, DataType]:
+        return {"accepted": schemas.BOOLEAN}
+
+
 class Mart:
     """The tables of one mart, in the folder ``path``.
 
@@ -55,45 +71,48 @@ class Mart:
     ):
         self.spark = spark
         self.root = root = Location(spark, path)
-        self.skipped_archives = Table(root, "skipped_archives", _SKIPPED_ARCHIVES)
+        self.archives = Table(root, "archives", _ARCHIVES)
         self.staging = Table(root, "flights_staging", schemas.CLEANED_FLIGHTS)
-        self.flights = Table(
-            root,
-            "flights",
-            schemas.KEYED_FLIGHTS,
-            monthly_by="flight_date",
-            sort_by=["carrier_code", "route", "flight_date"],
-        )
-        self.commercial = Table(root, "commercial_flights", flight_schema)
-        # Accepted and rejected sales are the two partitions of one write.
-        self.sales_import = root / "fare_sales_import"
-        self.sales = Table(self.sales_import, "accepted=true", schemas.FARE_SALES)
-        self.rejected_sales = Table(self.sales_import, "accepted=false", _JUDGED_SALES)
-        self.economics = Table(root, "flight_economics", schemas.FLIGHT_ECONOMICS)
+        layout = "flight_date", ["carrier_code", "route", "flight_date"]
+        self.flights = Table(root, "flights", schemas.KEYED_FLIGHTS, *layout)
+        self.economics = Table(root, "flight_economics", schemas.FLIGHT_ECONOMICS, *layout)
+        by_route = ["carrier_code", *AIRPORT_PAIR, "flight_date"]
+        self.commercial = Table(root, "commercial_flights", flight_schema, "flight_date", by_route)
+        self.sales_import = _SalesImport(root, "fare_sales_import", _JUDGED_SALES)
+        self.sales = Table(self.sales_import.folder, "accepted=true", schemas.FARE_SALES)
+        self.rejected_sales = Table(self.sales_import.folder, "accepted=false", _JUDGED_SALES)
+        # What the latest refresh brought, and the marker that it has not reached all tables yet.
+        self.arrived_flights = Table(root / "_refresh", "flights", schemas.KEYED_FLIGHTS)
+        self.arrived_archives = Table(root / "_refresh", "archives", _ARCHIVES)
+        self.pending_refresh = root / "_refresh" / "pending"
+
+    def close_refresh(self) -> None:
+        """Note that no refresh is pending any more."""
+        if self.pending_refresh.exists():
+            self.pending_refresh.move_to(self.root / "_refresh" / "closed" / unique_name("refresh"))
 
 
 def load_staging(mart: Mart, cleaned: DataFrame) -> Row:
     """Replace the staging table with cleaned records; return its checks, taken as written."""
-    written = mart.staging.replace(cleaned)
-    return verify(
-        "flights_staging",
-        audits.staging_checks(mart.staging.read()),
-        f"total_rows = {written}",
-        *(f"{fault} = 0" for fault in audits.STAGING_FAULTS),
-    )
+    with mart.staging.replacing(cleaned) as draft:
+        return verify(
+            "flights_staging",
+            audits.staging_checks(draft.rows),
+            f"total_rows = {draft.written}",
+            *(f"{fault} = 0" for fault in audits.STAGING_FAULTS),
+        )
 
 
 @scratch_scope()
-def load_archives(mart: Mart, archives: DataFrame) -> Row:
-    """Merge and clean archives straight into staging, and record those that cannot be merged."""
+def load_archives(
+    mart: Mart, archives: DataFrame, spellings: Spellings = STANDARD_SPELLINGS
+) -> Row:
+    """Merge and clean archives straight into staging, and record what became of each."""
     merged = merge_archives(archives, further_columns=False)
-    checks, skipped = together(
-        mart.spark,
-        lambda: load_staging(mart, clean_extracts(merged.records)),
-        lambda: mart.skipped_archives.replace(merged.skipped),
-    )
-    if skipped:
-        log.warning("%d archives were skipped: see %s", skipped, mart.skipped_archives.folder)
+    checks = load_staging(mart, clean_extracts(merged.records, spellings))
+    mart.archives.replace(merged.outcomes)
+    if faulty := mart.archives.read().where(f"status != '{OK}' OR replaced_chars > 0").count():
+        log.warning("%d archives are faulty: see %s", faulty, mart.archives.folder)
     return checks
 
 
@@ -101,14 +120,23 @@ def load_archives(mart: Mart, archives: DataFrame) -> Row:
 def build_flights(mart: Mart) -> Row:
     """Replace the keyed flights table with the staged records; return its checks."""
     staging = mart.staging.read()
-    mart.flights.replace(key_flights(staging), in_date_order=True)
+    with mart.flights.replacing(key_flights(staging), in_date_order=True) as draft:
+        checks = verify_flights(staging, draft.rows)
+        # The ids of a stopped refresh would not fit the new numbering.
+        mart.close_refresh()
+    return checks
+
+
+def verify_flights(staging: DataFrame, flights: DataFrame, *conditions: str) -> Row:
+    """Fail unless ``flights`` are the staged records under gapless ids; return the checks."""
     return verify(
         "flights",
-        audits.flights_build_checks(staging, mart.flights.read()),
+        audits.flights_build_checks(staging, flights),
         "row_count_difference = 0",
         "distinct_flight_ids = total_flights",
         "unused_flight_ids = 0",
         *(f"{fault} = 0" for fault in audits.DERIVATION_FAULTS),
+        *conditions,
     )
 
 
@@ -116,19 +144,23 @@ def build_commercial(
     mart: Mart, flights: DataFrame, scope: CommercialScope = STANDARD_SCOPE
 ) -> list[Row]:
     """Replace the commercial subset; return its coverage in all (month 0) and per month."""
-    mart.commercial.replace(commercial_flights(flights, scope))
-    written = {"commercial_flights": mart.commercial.read()}
-    unique_ids = {"commercial_flights": Constraints(primary_key=["flight_id"])}
-    coverage, _ = together(
-        mart.spark,
-        lambda: sorted(audits.commercial_coverage(written["commercial_flights"]).collect()),
-        lambda: verify_constraints(audit_constraints(written, unique_ids)),
-    )
+    with mart.commercial.replacing(commercial_flights(flights, scope)) as draft:
+        coverage, _ = together(
+            mart.spark,
+            lambda: sorted(audits.commercial_coverage(draft.rows).collect()),
+            lambda: verify_commercial(draft),
+        )
     for month in coverage:
         log.info("commercial_flights: %s", month.asDict())
     return coverage
 
 
+def verify_commercial(draft: Draft) -> Row:
+    """Fail unless the subset has all rows that were written, each with an id of its own."""
+    counts = draft.rows.selectExpr("count(*) AS total", "count(DISTINCT flight_id) AS ids")
+    return verify("commercial_flights", counts, f"total = {draft.written}", "ids = total")
+
+
 def load_sales(mart: Mart, sales: DataFrame, commercial: DataFrame) -> dict[str, int]:
     """Replace the sales table with the rows that keep every rule, and quarantine the others.
 
@@ -140,8 +172,7 @@ def load_sales(mart: Mart, sales: DataFrame, commercial: DataFrame) -> dict[str,
     observed = judged.observe(
         counts, *named(accepted="count_if(accepted)", rejected="count_if(NOT accepted)")
     )
-    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("accepted").parquet(mart.sales_import.path)
+    mart.sales_import.replace(observed)
     mart.sales.create()
     log.info("flight_fare_sales: %s", counts.get)
     return counts.get
@@ -151,9 +182,18 @@ def build_economics(
     mart: Mart, commercial: DataFrame, sales: DataFrame, costs: CostModel = STANDARD_COSTS
 ) -> Row:
     """Replace the economics table; return its checks and control totals."""
-    mart.economics.replace(flight_economics(commercial, sales, costs))
-    checks = audits.economics_checks(mart.economics.read())
-    return verify("flight_economics", checks, "distinct_flight_ids = total_flights")
+    return publish_economics(mart, flight_economics(commercial, sales, costs))
+
+
+def publish_economics(mart: Mart, economics: DataFrame) -> Row:
+    """Make these rows the economics table, if each flight has one; return the checks."""
+    with mart.economics.replacing(economics) as draft:
+        return verify(
+            "flight_economics",
+            audits.economics_checks(draft.rows),
+            f"total_flights = {draft.written}",
+            "distinct_flight_ids = total_flights",
+        )
 
 
 def publish_dashboard(
@@ -191,11 +231,13 @@ def rebuild_mart(
     seed: int = DEFAULT_SEED,
     database: str | None = None,
     resume: bool = True,
+    spellings: Spellings = STANDARD_SPELLINGS,
 ) -> DataFrame:
     """Build every table from the archives, publish the views and return the mart's summary.
 
     Each table is checked before the next is built. After a stop, calling this again continues with
-    the first unfinished stage; after a finished run, it rebuilds everything.
+    the first unfinished stage. After a finished run, or with other archives or settings, it
+    rebuilds everything.
     """
 
     def estimate_sales() -> None:
@@ -205,7 +247,7 @@ def rebuild_mart(
         verify_constraints(audit_constraints(written, {"flight_fare_sales": rules.FARE_SALES}))
 
     stages = {
-        "staging": lambda: load_archives(mart, archives),
+        "staging": lambda: load_archives(mart, archives, spellings),
         "flights": lambda: build_flights(mart),
         "commercial": lambda: build_commercial(
             mart, mart.flights.read_between(scope.start, scope.end), scope
@@ -215,7 +257,7 @@ def rebuild_mart(
             mart, mart.commercial.read(), mart.sales.read(), costs
         ),
     }
-    run_stages(mart.root, stages, settings=(scope, costs, seed), resume=resume)
+    run_stages(mart.root, stages, (fingerprint(archives), spellings, scope, costs, seed), resume)
     publish_dashboard(mart, database)
     return mart_summary(mart)
 

@@ -4,11 +4,18 @@ import hashlib
 import logging
 from collections.abc import Callable, Mapping
 
+from pyspark.sql import DataFrame
+
 from skyledger.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
 
+def fingerprint(rows: DataFrame) -> tuple:
+    """A digest of an input in any order; for a folder, of its files' names, sizes and times."""
+    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28,0)))").first())
+
+
 def run_stages(
     root: Location,
     stages: Mapping[str, Callable[[], object]],
@@ -18,7 +25,8 @@ def run_stages(
     """Run the stages, leaving a marker under ``root`` for each one that finishes.
 
     If the latest run stopped early and had the same ``settings``, it is continued from its first
-    unfinished stage, unless ``resume`` is off. Every stage must be safe to repeat.
+    unfinished stage, unless ``resume`` is off. The settings should hold a ``fingerprint`` of each
+    input. Every stage must be safe to repeat.
     """
     runs = root / "_runs"
     started = f"started-{hashlib.sha256(repr(settings).encode()).hexdigest()[:16]}"

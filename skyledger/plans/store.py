@@ -2,7 +2,7 @@
 
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.dimensions import ticket_class_dimension
@@ -21,7 +21,8 @@ class Store:
     """The tables of one booking store, in the folder ``path``.
 
     A flight that came from a monthly file has that ``file_name``, and an aircraft whose seats were
-    estimated has its ``haul``. ``files`` lists every monthly file seen, loaded or rejected.
+    estimated has its ``haul``. ``files`` lists what became of every monthly file; one that was
+    rejected and loaded later has both rows.
     """
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
@@ -34,7 +35,13 @@ class Store:
         )
         self.ticket_classes = Table(root, "ticket_classes", schemas.TICKET_CLASSES)
         self.customers = Table(root, "customers", schemas.CUSTOMERS)
-        self.bookings = AppendTable(root, "bookings", schemas.BOOKINGS)
+        self.bookings = AppendTable(
+            root,
+            "bookings",
+            schemas.BOOKINGS,
+            sort_by=["class_id", "flight_id"],
+            looked_up_by=["customer_id"],
+        )
         self.staging = AppendTable(root, "staging_flights", schemas.STAGED_FLIGHTS)
         self.files = AppendTable(root, "flight_files", _FILES)
         self.quarantined_records = AppendTable(root, "quarantined_records", _QUARANTINED_RECORDS)
@@ -52,6 +59,16 @@ class Store:
             "bookings": self.bookings,
         }
 
+    def loaded_files(self) -> DataFrame:
+        """The rows of ``files`` for files that gave records, and so are never read again."""
+        return self.files.read().where("loaded_rows + quarantined_rows > 0")
+
+    def rejected_files(self) -> DataFrame:
+        """The rows of ``files`` for files that were rejected and have not been accepted since."""
+        files = self.files.read()
+        accepted = files.where("NOT is_rejected")
+        return files.where("is_rejected").join(accepted, "file_name", "left_anti")
+
     def create(self) -> None:
         """Create the main tables that are missing, with the three ticket classes."""
         if self.ticket_classes.read().isEmpty():

@@ -1,21 +1,29 @@
 """The jobs that build the mart, each run on its own from the tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.functions.expressions import derive, quoted
-from skyledger.operators import audits
+from skyledger.functions.parsing import DATE_FORMATS
+from skyledger.operators import archives, audits
 from skyledger.operators.archives import EXTRACT_HEADERS, archive_inventory
-from skyledger.operators.cleaning import clean_extracts
+from skyledger.operators.cleaning import Spellings, clean_extracts
 from skyledger.operators.fare_sales import ACCEPTED
 from skyledger.operators.flights import key_flights, preview_flights
-from skyledger.plans import exports
+from skyledger.plans import exports, mart_refresh, selective_tables
 from skyledger.plans import mart as jobs
 from skyledger.plans.mart import Mart
+from skyledger.plans.store import Store
 from skyledger.queries.inputs import read_commercial, read_economics, read_extracts, read_sales
 from skyledger.sources.csv_files import read_csv, read_csv_by_position
-from skyledger.sources.datasets import read_table, table_path
-from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.datasets import read_table, read_tables, table_path
+from skyledger.sources.scratch import materialize, scratch_folder
+
+log = logging.getLogger(__name__)
+
+_LATER_SPELLINGS = Spellings(("NA", "NULL"), (*DATE_FORMATS, "yyyy/MM/dd"))
 
 
 def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +68,8 @@ def flights_build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the first 25 flights, once all raw extracts are keyed."""
-    return preview_flights(key_flights(_staged_mart(spark, data_dir).staging.read()))
+    """The main columns of the first 25 flights, under the ids that a build would give them."""
+    return preview_flights(clean_extracts(read_extracts(spark, data_dir)))
 
 
 def build_commercial_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +115,54 @@ def rebuild_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rebuild_mart(mart, read_table(spark, data_dir, "flight_archives"))
 
 
+def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which later archives are new, repaired, unchanged, restated or without records."""
+    deliveries = read_tables(spark, data_dir, "flight_archives", "later_archives")
+    compared = materialize(archives.compare_deliveries(*deliveries))
+    reasons = compared.where("reason IS NOT NULL").groupBy("reason").count()
+    log.info("archives without records: %s", dict(reasons.collect()))
+    return compared.drop("reason")
+
+
+def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight of a mart after adding the later archives, with what that changed for it."""
+    mart = Mart(spark, scratch_folder(spark).path)
+    jobs.rebuild_mart(mart, read_table(spark, data_dir, "flight_archives"))
+    stored_flights = mart.flights.read().count()
+    before = materialize(
+        _commercial_revenue(mart).selectExpr(
+            "flight_id", "is_commercial AS was_commercial", "ticket_revenue AS previous_revenue"
+        )
+    )
+    mart_refresh.refresh_mart(mart, read_table(spark, data_dir, "later_archives"), _LATER_SPELLINGS)
+    return (
+        derive(mart.flights.read(), is_new=f"flight_id > {stored_flights}")
+        .join(before, "flight_id", "left")
+        .join(_commercial_revenue(mart), "flight_id", "left")
+        .fillna(False, ["was_commercial", "is_commercial"])
+        .select(
+            *("flight_id", "is_new", "flight_date", "carrier_code", "tail_number", "flight_number"),
+            *("origin_airport", "destination_airport", "scheduled_departure_time", "arrival_delay"),
+            *("cancelled", "cancellation_code", "diverted", "distance"),
+            *("was_commercial", "is_commercial", "previous_revenue"),
+            *("seat_capacity", "passengers", "ticket_revenue", "estimated_profit"),
+        )
+    )
+
+
+def publish_selective_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals per filter value of the three tables that dashboards read selectively."""
+    inputs = read_tables(spark, data_dir, "flights", "flight_fare_sales", "bookings")
+    store = Store(spark, scratch_folder(spark).path)
+    return selective_tables.publish_selective_tables(_new_mart(spark), store, *inputs)
+
+
+def _commercial_revenue(mart: Mart) -> DataFrame:
+    figures = ["seat_capacity", "passengers", "ticket_revenue", "estimated_profit"]
+    commercial = mart.commercial.read().selectExpr("flight_id", "true AS is_commercial")
+    return commercial.join(mart.economics.read().select("flight_id", *figures), "flight_id", "left")
+
+
 def _new_mart(spark: SparkSession) -> Mart:
     return Mart(spark, scratch_folder(spark).path, flight_schema=schemas.FLIGHTS)
 

@@ -6,6 +6,7 @@ from skyledger import schemas
 
 INPUT_SCHEMAS = {
     "flight_archives": schemas.ARCHIVES,
+    "later_archives": schemas.ARCHIVES,
     "flight_extracts": schemas.EXTRACTS,
     "flights": schemas.FLIGHTS,
     "flight_fare_sales": schemas.FARE_SALES,

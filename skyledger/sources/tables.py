@@ -5,9 +5,11 @@ Spark's own output committer and stream checkpoints, relies on the file system t
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from io import BytesIO
+from typing import NamedTuple
 
 import pyarrow.parquet
 from pyspark.sql import DataFrame, Observation
@@ -25,6 +27,15 @@ from skyledger.sources.scratch import materialize, scratch_scope
 MONTH = "month"
 LOAD = "load"
 
+_REPLACEMENT = "replacement"
+
+
+class Draft(NamedTuple):
+    """A table's next content, stored but not yet published, and the number of rows written."""
+
+    rows: DataFrame
+    written: int
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """Count rows while they are written: the frame to write, and a function to ask afterwards."""
@@ -44,7 +55,8 @@ class Table:
     """A table that is replaced as a whole or, if it is stored by month, month by month.
 
     ``monthly_by`` names the date column whose month partitions the files. ``sort_by`` orders the
-    rows within a file, so that Parquet statistics can skip them the way an index would.
+    rows within a file, so that Parquet statistics can skip them the way an index would. Columns in
+    ``looked_up_by`` get Bloom filters, for filters on values that the order does not help to find.
     """
 
     def __init__(
@@ -54,12 +66,14 @@ class Table:
         schema: StructType,
         monthly_by: str | None = None,
         sort_by: Sequence[str] = (),
+        looked_up_by: Sequence[str] = (),
     ):
         self.spark = root.spark
         self.folder = root / name
         self.schema = schema
         self.monthly_by = monthly_by
         self.sort_by = sort_by
+        self.looked_up_by = looked_up_by
         self._changes = root / "_changes" / name
 
     @property
@@ -107,15 +121,25 @@ class Table:
         months = rows.selectExpr(month_of(self.monthly_by)).distinct()
         return [month for (month,) in months.collect()]
 
-    def replace(self, rows: DataFrame, in_date_order: bool = False) -> int:
-        """Make ``rows`` the table's content and return their number.
+    @contextmanager
+    def replacing(self, rows: DataFrame, in_date_order: bool = False) -> Iterator[Draft]:
+        """Write ``rows`` aside, and make them the table's content if the block raises no error.
 
-        Rows that come ``in_date_order`` are not shuffled again to bring each month together.
+        Until then readers see the earlier content, which afterwards stays under ``_changes`` for
+        its owner to restore or delete. Rows that come ``in_date_order`` are not shuffled again to
+        bring each month together.
         """
         self.recover()
-        written = self._write(self._arranged(rows, in_date_order), self.folder)
+        with self._staging(unique_name(_REPLACEMENT)) as staged:
+            written = self._write(self._arranged(rows, in_date_order), staged)
+            stored = self.spark.read.schema(self._stored_schema).parquet(staged.path)
+            yield Draft(stored.drop(*self._partitions), written)
         self.create()
-        return written
+
+    def replace(self, rows: DataFrame, in_date_order: bool = False) -> int:
+        """Like ``replacing``, without a check. Returns the number of rows."""
+        with self.replacing(rows, in_date_order) as draft:
+            return draft.written
 
     def clear(self) -> None:
         """Leave the table in place without any rows."""
@@ -169,13 +193,21 @@ class Table:
             changed = materialize(rows)
             stored = self.scan(month=self.months_of(changed)).drop(MONTH)
             rows = merge(stored, changed.select(*stored.columns))
-        with (self._changes / "staged").temporary_folder(change, keep_on_error=True) as staged:
+        with self._staging(change) as staged:
             self._write(self._arranged(rows), staged)
+
+    @contextmanager
+    def _staging(self, change: str) -> Iterator[Location]:
+        """Lend a folder for a change, which takes effect if the block succeeds."""
+        with (self._changes / "staged").temporary_folder(change, keep_on_error=True) as staged:
+            yield staged
             (self._changes / "ready" / staged.name).write()
             self._apply(staged)
 
     def _apply(self, staged: Location) -> None:
-        """Put staged months in place, and note the change that their folder is named after."""
+        """Put staged rows in place, and note the change that their folder is named after."""
+        if staged.name.startswith(_REPLACEMENT) and staged.exists() and self.folder.exists():
+            self.folder.move_to(self._changes / "replaced" / staged.name)
         if not self.folder.exists():
             staged.move_to(self.folder)
         elif staged.exists():
@@ -191,7 +223,9 @@ class Table:
 
     def _arranged(self, rows: DataFrame, in_date_order: bool = False) -> DataFrame:
         """The stored columns of ``rows``, with each month's rows brought together."""
-        columns = self.schema.names + [name for name in rows.columns if name == LOAD]
+        columns = self.schema.names + [
+            name for name in self._partitions if name in rows.columns and name != MONTH
+        ]
         if not self.monthly_by:
             return rows.selectExpr(*columns)
         rows = rows.selectExpr(*columns, f"{month_of(self.monthly_by)} AS {MONTH}")
@@ -204,6 +238,8 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        for column in self.looked_up_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         writer.partitionBy(*partitions).parquet(folder.path)
         return count()
 
@@ -239,8 +275,10 @@ class AppendTable(Table):
             note.write(json.dumps([highest, seen + newer]).encode())
         return highest
 
-    def replace(self, rows: DataFrame, in_date_order: bool = False) -> int:
-        return super().replace(rows.withColumn(LOAD, F.lit(unique_name(LOAD))), in_date_order)
+    def replacing(
+        self, rows: DataFrame, in_date_order: bool = False
+    ) -> AbstractContextManager[Draft]:
+        return super().replacing(rows.withColumn(LOAD, F.lit(unique_name(LOAD))), in_date_order)
 
     def append(self, rows: DataFrame, load: str | None = None) -> int:
         """Add ``rows`` as one load and return their number. A named load is stored only once."""
@@ -262,6 +300,6 @@ class AppendTable(Table):
             return rows
         return without_keys(rows, self.read() if loads is None else self.read(load=loads), keys)
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def append_absent(self, rows: DataFrame, keys: Sequence[str], load: str | None = None) -> int:
         """Append the rows whose keys are new. Stored rows win, so a repeat changes nothing."""
-        return self.append(self.absent(rows, keys))
+        return self.append(self.absent(rows, keys), load)

@@ -8,7 +8,7 @@ from skyledger.plans import flight_loads
 from skyledger.plans.store import Store
 from skyledger.queries import store_loads
 from skyledger.sources.datasets import read_table
-from skyledger.sources.deliveries import read_monthly_folder
+from skyledger.sources.deliveries import file_blocks, read_monthly_folder
 from skyledger.sources.locations import Location
 from skyledger.sources.tables import Table
 from tests import by_hand
@@ -81,6 +81,38 @@ def test_a_folder_is_loaded_file_by_file(spark, store, tmp_path):
     assert (quarantined.line_number, json.loads(quarantined.delivered)["flightdate"]) == (4, "soon")
 
 
+def test_rejected_files_are_reported_until_they_are_repaired_and_load_once(spark, store, tmp_path):
+    record, folder = "2024-01-07,AA,A,B,0,0\n", tmp_path / "raw"
+    folder.mkdir()
+
+    def load(**texts):
+        for name, text in texts.items():
+            (folder / f"{name}.csv").write_text(text)
+        report = flight_loads.load_monthly_files(store, read_monthly_folder(spark, str(folder)))
+        return rows_of(report.files)
+
+    rejected = [("feb.csv", True, 0, 0), ("jan.csv", True, 0, 0)]
+    assert load(jan="", feb=HEADER + record + '2024-02-01,"AA,A,B,0,0\n' + record * 9) == rejected
+    assert load() == rejected
+    assert load(jan=HEADER + record * 100) == [rejected[0], ("jan.csv", False, 100, 0)]
+    assert load() == rows_of(store.rejected_files()) == rejected[:1]
+    assert store.flights.read().count() == 100
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_file_without_line_breaks_in_values_is_read_by_many_tasks(spark, store, tmp_path, ending):
+    lines = [HEADER.strip(), *(f'2024-01-07,"A,{n}",A,B,0,0' for n in range(3000)), "", "x,,,,0,0"]
+    (tmp_path / "year.csv").write_bytes(ending.join(lines).encode())
+    files = read_monthly_folder(spark, str(tmp_path), multiline=False, part_bytes=1000)
+
+    flight_loads.load_monthly_files(store, files)
+
+    assert file_blocks(files).selectExpr("spark_partition_id()").distinct().count() == 8
+    loaded = rows_of(store.flights.read(), "reporting_airline")
+    assert loaded == in_any_order([f"A,{n}"] for n in range(3000))
+    assert rows_of(store.quarantined_records.read(), "line_number") == [(3003,)]
+
+
 @pytest.mark.parametrize("completed_writes", [1, 2])
 def test_a_stopped_file_load_is_completed_by_the_next(spark, store, completed_writes):
     text = HEADER + "2024-01-07,AA,A,B,0,0\n,,,,0,0\n"

@@ -1,7 +1,9 @@
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyarrow.parquet import ParquetFile
 
@@ -15,10 +17,14 @@ from skyledger.operators.flights import CommercialScope, commercial_flights, top
 from skyledger.plans import mart as jobs
 from skyledger.plans.gates import DataQualityError
 from skyledger.plans.mart import Mart
+from skyledger.plans.selective_tables import publish_bookings
+from skyledger.plans.store import Store
 from skyledger.queries import mart_builds
 from skyledger.sources.datasets import read_table
+from skyledger.sources.deliveries import read_archive_folder
+from skyledger.sources.scratch import shared_folder
 from tests import by_hand
-from tests.support import rows_of, stopping_at, stored_rows, table
+from tests.support import rows_of, stopping_at, stored_rows, table, zipped
 
 
 def flights(spark, rows):
@@ -112,14 +118,84 @@ def test_scope_is_a_parameter_and_a_null_airport_takes_a_place(spark):
     assert rows_of(commercial_flights(flights(spark, rows), scope), "flight_id") == [(1,)]
 
 
-def test_repeated_flight_ids_stop_the_build(spark, tmp_path, worked_example):
+def test_revenue_efficiency_ranks_by_the_rounded_figure_with_nulls_first(spark):
+    # Routes B and A both round to 0.5000, so A comes first although B earns a little more.
+    revenues = {"B": 5000.40, "A": 4999.60, **{f"R{n:02}": 100 - n for n in range(20)}}
+    rows = [{"route": route, "ticket_revenue": revenue} for route, revenue in revenues.items()]
+    rows = [*rows, {"route": "Z", "ticket_revenue": 1, "distance": None}] * 2
+    rows.append({"route": "quiet", "ticket_revenue": 9999})
+    economics = table(spark, schemas.FLIGHT_ECONOMICS, rows, seat_capacity=100, distance=100)
+
+    ranked = profitability.route_revenue_efficiency(economics, min_flights=2).collect()
+
+    assert [row.route for row in ranked] == ["Z", "A", "B", *(f"R{n:02}" for n in range(17))]
+    assert tuple(row.route_rasm for row in ranked[:4]) == figures("null 0.5 0.5 0.01")
+
+
+def test_break_even_and_slices_of_the_worked_example(worked_example):
+    economics = flight_economics(*worked_example)
+    (route,) = profitability.route_break_even(economics).collect()
+    # 380 passengers in 500 seats cost 8,360, which leaves 73,430 towards fixed costs of 99,000.
+    assert route[-2:] == pytest.approx((0.76, 0.76 * 99_000 / 73_430))
+
+    slices = rows_of(profitability.dashboard_slices(economics))
+    assert [row[:3] for row in slices] == list(product(["AA", "ALL"], [0, 1], ["ALL", "ATL-BOS"]))
+    assert {row[3:] for row in slices} == {figures("4 380 81790 -25570 -31.26 76.00 50.00")}
+
+
+def test_repeated_ids_stop_the_build_and_leave_tables_and_views(spark, tmp_path, worked_example):
     mart = Mart(spark, tmp_path, schemas.FLIGHTS)
+    mart.sales.create()
+    jobs.build_commercial(mart, worked_example[0])
+    jobs.build_economics(mart, *worked_example)
+    jobs.publish_dashboard(mart)
+
     repeated = flights(spark, [{"flight_id": 1}, {"flight_id": 1}])
     with pytest.raises(DataQualityError, match="commercial_flights"):
         jobs.build_commercial(mart, repeated)
     with pytest.raises(DataQualityError, match="flight_economics"):
         jobs.build_economics(mart, repeated, worked_example[1])
 
+    assert rows_of(mart.commercial.read()) == rows_of(worked_example[0])
+    assert spark.table("vw_executive_summary").first().total_flights == 4
+
+
+def test_a_date_filter_opens_only_its_months(spark, tmp_path, worked_example):
+    mart = Mart(spark, tmp_path, schemas.FLIGHTS)
+    jobs.build_commercial(mart, flights(spark, [{}, {"flight_date": "2024-02-01"}]))
+    jobs.build_economics(mart, mart.commercial.read(), worked_example[1])
+    february = list(tmp_path.glob("*/month=2024-02-01/*.parquet"))
+    for part in february:
+        # Corrupted on purpose: opening this month would fail.
+        part.write_bytes(b"not parquet")
+
+    assert len(february) == 2
+    for stored in (mart.commercial, mart.economics):
+        january = stored.read_between(date(2024, 1, 1), date(2024, 1, 31))
+        assert rows_of(january, "flight_id") == [(1,)]
+
+
+def test_bookings_are_published_for_selective_reads_if_ids_are_unique(spark, tmp_path, data_dir):
+    store, bookings = Store(spark, tmp_path), read_table(spark, data_dir, "bookings")
+    publish_bookings(store, bookings)
+    with pytest.raises(DataQualityError, match="bookings"):
+        publish_bookings(store, bookings.union(bookings.limit(1)))
+
+    assert store.bookings.read().count() == bookings.count()
+    for part in tmp_path.glob("bookings/*/*.parquet"):
+        keys = duckdb.sql(f"SELECT class_id, flight_id FROM '{part}'").fetchall()
+        assert keys == sorted(keys)
+        customers = ParquetFile(part).metadata.row_group(0).column(2)
+        filters = f"FROM parquet_metadata('{part}') WHERE bloom_filter_offset IS NOT NULL"
+        # Parquet leaves the Bloom filter out where a dictionary lists every value.
+        assert customers.has_dictionary_page or duckdb.sql(filters).fetchall()
+
+
+def test_the_preview_writes_nothing(spark, small_data_dir):
+    before = shared_folder(spark).names()
+    assert mart_builds.flights_preview(spark, small_data_dir).count() == 25
+    assert shared_folder(spark).names() == before
+
 
 def test_build_checks_find_planted_faults(spark):
     sound = dict(
@@ -219,5 +295,18 @@ def test_rebuild_resumes_and_reruns_to_the_same_result(spark, data_dir, tmp_path
     assert 69 <= rerun.weighted_load_factor_pct <= 91
 
 
+def test_a_resume_with_more_archives_starts_afresh(spark, tmp_path):
+    mart, archive = Mart(spark, tmp_path / "mart"), zipped({"a.csv": "ORIGIN\n" + "AAA\n" * 10})
+    (tmp_path / "jan.zip").write_bytes(archive)
+    with stopping_at(jobs, "build_flights"):
+        jobs.rebuild_mart(mart, read_archive_folder(spark, str(tmp_path)))
+    for name in ("feb.zip", "mar.zip"):
+        (tmp_path / name).write_bytes(archive)
+
+    summary = jobs.rebuild_mart(mart, read_archive_folder(spark, str(tmp_path))).first()
+
+    assert summary.merged_rows == summary.flight_rows == 30
+
+
 def test_rebuild_without_any_record(spark, empty_data_dir):
     assert rows_of(mart_builds.rebuild_mart(spark, empty_data_dir)) == [(0,) * 5 + (None,) * 6]

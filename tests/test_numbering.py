@@ -15,6 +15,14 @@ def test_rows_are_numbered_across_ranges_with_nulls_last(spark):
     assert [row.position for row in in_order] == list(range(1, 3001))
 
 
+def test_the_plan_does_not_grow_with_the_number_of_ranges(spark, capsys):
+    sizes = []
+    for ranges in (2, 200):
+        number_rows(spark.range(1000), ["id"], "position", ranges).explain()
+        sizes.append(len(capsys.readouterr().out))
+    assert sizes[1] < sizes[0] + 100
+
+
 def test_totals_run_across_ranges(spark):
     rows = spark.range(0, 1000, 1, 5).selectExpr("id", "id % 7 AS amount")
     with settings(spark, MANY_RANGES):

@@ -9,7 +9,7 @@ from skyledger.sources import scratch
 from skyledger.sources.csv_files import read_csv, read_csv_by_position, write_csv
 from skyledger.sources.locations import Location
 from skyledger.sources.tables import AppendTable, Table
-from tests.support import rows_of, stopping_at, table
+from tests.support import Stopped, rows_of, stopping_at, table
 
 TOTALS = schema(day=DATE, total=BIGINT)
 JAN_1, JAN_2, FEB_1 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1)
@@ -46,6 +46,26 @@ def test_a_date_range_reads_only_its_months(monthly, totals, tmp_path):
     assert rows_of(monthly.read_between(JAN_2, date(2024, 1, 31))) == [(JAN_2, 2)]
 
 
+def test_a_failed_write_or_check_leaves_the_earlier_rows(spark, monthly, totals):
+    monthly.replace(totals((JAN_1, 1)))
+    failing = spark.range(1).selectExpr("current_date() AS day", "bigint(raise_error('bad')) total")
+    with pytest.raises(Exception, match="bad"):
+        monthly.replace(failing)
+    with pytest.raises(Stopped), monthly.replacing(totals((FEB_1, 2))) as draft:
+        assert rows_of(draft.rows) == [(FEB_1, 2)]
+        raise Stopped
+    monthly.recover()
+    assert rows_of(monthly.read()) == [(JAN_1, 1)]
+
+
+def test_a_replacement_stopped_between_its_renames_is_completed(monthly, totals):
+    monthly.replace(totals((JAN_1, 1)))
+    with stopping_at(Location, "move_to", call=2):
+        monthly.replace(totals((FEB_1, 2)))
+    monthly.recover()
+    assert rows_of(monthly.read()) == [(FEB_1, 2)]
+
+
 def test_a_load_is_stored_whole_and_once(growing, totals):
     rows = totals((JAN_1, 1), (FEB_1, 2))
     with stopping_at(Location, "move_to"):
