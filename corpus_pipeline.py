@@ -14,6 +14,7 @@ from skyledger.llm.jaccard_join import jaccard_join
 from skyledger.llm.language_id import keep_identified, learn_languages
 from skyledger.llm.packing import pack_documents, tokenizer_file
 from skyledger.llm.paragraph_dedup import dedup_paragraphs
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.sources.scratch import materialize, materialized
 
 
@@ -26,8 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies. Texts without words all stay."""
     docs = _documents(docs)
-    copies = jaccard_join(docs, count_links=False).where("doc_id <> component_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return _without(docs, jaccard_join(docs, count_links=False).where("doc_id <> component_id"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents of which a twentieth or more quotes the data folder's benchmark."""
     docs = _documents(docs)
     found = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated"), "doc_id", "left_anti")
+    return _without(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +74,9 @@ def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, DOCUMENT_COLUMNS[1:])
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Texts are shuffled only if the dropped ids are too many to be sent to them."""
+    ids = broadcast_if_small(dropped.select("doc_id"), dropped.count())
+    return docs.join(ids, "doc_id", "left_anti")
