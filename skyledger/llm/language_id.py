@@ -191,12 +191,14 @@ class _Phrases:
     def select(self, settings: MixtureSettings) -> np.ndarray:
         """Each text's proportions under its best set of languages by penalised likelihood.
 
-        The sets tried are the one, two, three... largest languages of the unrestricted mixture.
+        The first set tried is the likeliest single language. Others join it in the order of their
+        proportions in the unrestricted mixture.
         """
         languages = len(self._logs)
         even = np.full((languages, len(self.counts)), 1 / languages, np.float32)
         unrestricted = self._fit(even, settings.iterations)
-        rank = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
+        likeliest = np.arange(languages)[:, None] == self._per_text(self._logs).argmax(axis=0)
+        rank = np.argsort(np.argsort(-unrestricted - likeliest, axis=0, kind="stable"), axis=0)
         # A single phrase, such as a name or a quotation, must not be enough to add a language.
         cost = np.maximum(settings.penalty * np.log1p(self.counts), _MAX_EVIDENCE)
         best, best_value = unrestricted, -np.inf

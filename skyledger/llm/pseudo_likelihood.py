@@ -133,8 +133,9 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Tokens are runs of letters and digits, or of other marks, with A to Z lower-cased.
     ``pseudo_log_likelihood`` sums the natural logarithm of every token's probability given its
     neighbours. The ``n_rare`` words outside the vocabulary share their ending's probability evenly.
-    ``pseudo_perplexity`` is the inverse geometric mean, and is higher for less typical text. A null
-    or empty text has no tokens, likelihood 0 and a null perplexity. Equal texts score the same.
+    ``pseudo_perplexity`` is the inverse geometric mean. Both its tails deserve a look: garbled text
+    scores high, and formulaic or repetitive text low. A null or empty text has no tokens,
+    likelihood 0 and a null perplexity. Equal texts score the same.
     """
     shared = Shared(docs.sparkSession, model)
     scored = map_texts(
