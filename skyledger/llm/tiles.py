@@ -21,6 +21,7 @@ from skyledger.functions.expressions import derive, named
 from skyledger.llm.arrays import from_lists
 from skyledger.llm.tasks import Batches, Columns, map_batches, whole_groups
 from skyledger.operators.joins import join_on
+from skyledger.parallel import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 # A part holds about so many shingles, where each set counts some more, which bounds their number.
@@ -83,9 +84,10 @@ def link_in_tiles(
         sets = materialize(_settle_with_leaders(sets, min_percent, part_shingles))
     sets = derive(sets, group="struct(xxhash64(leader) AS rank, open)")
     seats = _tile_seats(materialize(_group_seats(sets)), part_shingles)
+    # Near copies compress so well that partitions sized by bytes would heap their tiles together.
     tiles = (
         seats.join(sets.select("id", "copies", "keys", "shingles"), "id")
-        .repartition("tile")
+        .repartition(shuffle_partitions(sets.sparkSession), "tile")
         .sortWithinPartitions("tile", "guest", "id")
     )
     found = map_batches(tiles, partial(_link, compare), "a long, b long, links long")
