@@ -5,8 +5,8 @@ more repeats itself, and text that shrinks much less is encoded data or noise. R
 find such stretches inside a document whose overall ratio looks ordinary.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.expressions import named
 from skyledger.llm.arrays import GOLDEN, occurs_again, offsets_of, owners_of, sums
 from skyledger.llm.tasks import Columns, map_texts
 from skyledger.llm.words import WHITE_SPACE, Words, window_hashes
@@ -21,6 +22,8 @@ from skyledger.llm.words import WHITE_SPACE, Words, window_hashes
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _REPEAT_WIDTH = 3
+# Enough factors of √2 for the longest text that Spark can hold.
+_LENGTH_STEPS = 63
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     compression_ratio double, min_ratio double, max_ratio double,
@@ -39,7 +42,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: tuple[tuple[float, float, float], ...] = (
         (64, 0.55, 1.25),
         (256, 0.42, 0.91),
         (1024, 0.33, 0.74),
@@ -59,6 +62,51 @@ class QualityRules:
         return np.interp(at, knots, lowest), np.interp(at, knots, highest)
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    spread: float = 1.5,
+    min_margin: float = 0.1,
+    min_documents: int = 100,
+) -> QualityRules:
+    """The rules with bands fitted to a corpus, whose script and style decide what is usual.
+
+    The distinct texts with enough words are grouped by length, in steps of a factor of √2. A band
+    ends ``spread`` interquartile ranges beyond the group's quartiles, and at least ``min_margin``
+    of the lower one. An upper limit is only ever raised, since rarer languages lie on that side.
+    Lengths with fewer than ``min_documents`` keep their limits, so an empty corpus changes none.
+    """
+
+    def measure(texts: list[bytes]) -> Columns:
+        enough = [len(text.split(None, rules.min_words)) >= rules.min_words for text in texts]
+        return {"enough": enough, "size": list(map(len, texts)), "ratio": _ratios(rules, texts)}
+
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    # Rounded ratios are so few that an exact percentile keeps only a small histogram.
+    quartiles = dict(
+        map_texts(hashed, measure, "enough boolean, size long, ratio double", ["digest"])
+        .where("enough AND size > 0")
+        .select("digest", *named(step="int(round(2 * log2(size)))", ratio="round(ratio, 3)"))
+        .distinct()
+        .groupBy("step")
+        .agg(*named(quartiles="percentile(ratio, array(0.25, 0.75))", texts="count(*)"))
+        .where(F.col("texts") >= min_documents)
+        .drop("texts")
+        .collect()
+    )
+
+    def band(step: int) -> tuple[float, float, float]:
+        length = 2 ** (step / 2)
+        lowest, highest = map(float, rules.limits(length))
+        if step not in quartiles:
+            return length, lowest, highest
+        lower, upper = quartiles[step]
+        margin = max(spread * (upper - lower), min_margin * lower)
+        return length, lower - margin, max(upper + margin, highest)
+
+    return replace(rules, bands=tuple(map(band, range(_LENGTH_STEPS))))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of ``docs``, repeated rows and null ids included, without a shuffle.
 
@@ -115,17 +163,21 @@ def _repeated_words(words: Words) -> np.ndarray:
     return sums(covered, words.offsets)
 
 
-def _compression(rules: QualityRules, texts: Sequence[bytes]) -> Columns:
+def _ratios(rules: QualityRules, texts: Iterable[bytes]) -> list[float | None]:
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
+    return [len(compress(text)) / len(text) if text else None for text in texts]
+
+
+def _compression(rules: QualityRules, texts: Sequence[bytes]) -> Columns:
     size = rules.chunk_bytes
     starts = [_chunk_starts(len(text), size) for text in texts]
     chunks = (text[at : at + size] for text, own in zip(texts, starts) for at in own)
-    ratios = np.array([len(compress(chunk)) / size for chunk in chunks])
+    ratios = np.array(_ratios(rules, chunks))
     offsets = offsets_of(list(map(len, starts)))
     lowest, highest = rules.limits(list(map(len, texts)))
     chunk_lowest, chunk_highest = rules.limits(size)
     return {
-        "compression_ratio": [len(compress(text)) / len(text) if text else None for text in texts],
+        "compression_ratio": _ratios(rules, texts),
         "min_ratio": lowest,
         "max_ratio": highest,
         "n_chunks": np.diff(offsets),

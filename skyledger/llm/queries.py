@@ -11,7 +11,7 @@ from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.packing import pack_documents, tokenizer_file
 from skyledger.llm.paragraph_dedup import dedup_paragraphs
 from skyledger.llm.pseudo_likelihood import score_documents, train_masked_model
-from skyledger.llm.quality import judge_quality
+from skyledger.llm.quality import fit_bands, judge_quality
 from skyledger.llm.suffix_index import remove_repeats
 
 # A third of the documents, whose labels are kept from training to measure its accuracy.
@@ -44,8 +44,9 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics and compression ratios, and whether it is kept."""
-    judged = judge_quality(_documents(spark, data_dir))
+    """Each document's word statistics and compression ratios, judged against the corpus."""
+    docs = _documents(spark, data_dir)
+    judged = judge_quality(docs, fit_bands(docs))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     leading = ["doc_id", *counts, "base_failed", "kept"]
     return judged.select(*leading, *judged.drop(*leading).columns)

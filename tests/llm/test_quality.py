@@ -2,9 +2,11 @@ import base64
 import random
 from collections import Counter
 
+import pytest
+
 from skyledger.llm import queries
-from skyledger.llm.quality import QualityRules, judge_quality
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_odd_ids
+from skyledger.llm.quality import QualityRules, fit_bands, judge_quality
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_odd_ids
 from tests.support import in_any_order, rows_of, stored_rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -61,9 +63,23 @@ def test_limits_fall_with_length():
     assert all(lowest[1:] < lowest[:-1]) and all(highest[1:] < highest[:-1])
 
 
+def test_fitted_bands_follow_the_corpus_but_not_its_copies(spark):
+    texts = [prose(n, 300) for n in range(150)]
+    decorated = prose("junk", 160).replace(" ", "****** ")
+    docs = documents(spark, with_odd_ids([*texts, *[decorated] * 400, *ODD_TEXTS])[0])
+
+    found = by_id(judge_quality(docs, fit_bands(docs)).where("doc_id BETWEEN 0 AND 150"))
+
+    assert [found[doc].reason for doc in range(151)] == [None] * 150 + ["repetitive"]
+    unfitted = fit_bands(documents(spark, []))
+    assert unfitted.limits(3000) == pytest.approx(QualityRules().limits(3000))
+
+
 def test_query_keeps_documents_labelled_good(spark, data_dir):
     found = by_id(queries.quality(spark, data_dir))
     for row in stored_rows(data_dir, "documents"):
         assert tuple(found[row["doc_id"]])[1:7] == by_hand(row["text"])
     good = [found[row["doc_id"]] for row in stored_rows(data_dir, "labels") if row["quality"]]
     assert all(row.kept for row in good if not row.base_failed)
+    junk = [found[row["doc_id"]] for row in stored_rows(data_dir, "labels") if not row["quality"]]
+    assert any(row.reason == "repetitive" for row in junk)
