@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from skyledger.llm.suffixes import repeated_windows, sample_suffixes
 from skyledger.llm.tasks import (
     Batches,
     Columns,
+    columns_of,
     map_batches,
     text_slices,
     utf8_texts,
@@ -35,6 +37,7 @@ from skyledger.sources.scratch import lean_scope, materialize, materialized, scr
 
 _SUFFIXES = "head binary, doc_id long, start long, lead int, windows int, repeats long"
 _STRETCHES = "doc_id long, start long, lead int, windows int, repeats long, stretch binary"
+_STRETCHES_AT_ONCE = 4096
 
 
 class SuffixIndex:
@@ -179,13 +182,14 @@ def _sample(length: int, depth: int, batches: Batches) -> Iterator[Columns]:
 
 def _cut_stretches(length: int, batches: Batches) -> Iterator[Columns]:
     for rows, texts in text_slices(batches):
-        parts = rows["parts"].flatten()
-        columns = {field.name: parts.field(field.name).to_numpy() for field in parts.type}
-        doc = np.repeat(np.arange(len(texts)), rows["parts"].value_lengths())
-        ends = columns["start"] + columns["windows"] + length - 1
-        places = zip(doc.tolist(), columns["start"].tolist(), ends.tolist())
-        stretches = [texts[number][start:end] for number, start, end in places]
-        yield columns | {"doc_id": rows["doc_id"].take(doc), "stretch": stretches}
+        owners = np.repeat(np.arange(len(texts)), rows["parts"].value_lengths())
+        parts = pa.table(rows["parts"].flatten()).append_column("doc", [owners])
+        for some in parts.to_batches(_STRETCHES_AT_ONCE):
+            places = zip(*(some[name].to_pylist() for name in ("doc", "start", "windows")))
+            yield columns_of(some) | {
+                "doc_id": rows["doc_id"].take(some["doc"]),
+                "stretch": [texts[doc][at : at + count + length - 1] for doc, at, count in places],
+            }
 
 
 def _compare(length: int, batches: Batches) -> Iterator[Columns]:

@@ -14,7 +14,6 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from skyledger.llm.arrays import GOLDEN, as_blobs, occurs_again, offsets_of, run_offsets
-from skyledger.llm.words import eight_bytes
 
 _PLACE_BITS = 20
 _WINDOWS_AT_ONCE = 1 << 15
@@ -92,13 +91,16 @@ class _SortedTexts:
 
 def _anchor_changes(data: np.ndarray, length: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor is not that of the window before, and their anchors."""
-    eights, choices, windows = eight_bytes(data), length - depth + 1, len(data) - length + 1
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    choices, windows = length - depth + 1, len(data) - length + 1
     places = np.arange(_WINDOWS_AT_ONCE + choices, dtype=np.uint64)
     changes, anchors = [], []
     for first in range(0, windows, _WINDOWS_AT_ONCE):
         count = min(_WINDOWS_AT_ONCE, windows - first) + choices - 1
-        ranks = (eights[first : first + count] + GOLDEN) * GOLDEN
-        ranks = ranks >> _PLACE_BITS << _PLACE_BITS | places[:count]
+        values = eights[first : first + count]
+        # Eight equal bytes get the largest hash, or each byte of a ruled line could be an anchor.
+        hashes = ~((values - (values << 8 | values >> 56)) * GOLDEN)
+        ranks = hashes >> _PLACE_BITS << _PLACE_BITS | places[:count]
         covered = 1
         while covered < choices:
             step = min(covered, choices - covered)

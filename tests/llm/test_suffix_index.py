@@ -65,6 +65,12 @@ def test_sampled_suffixes_account_for_every_repeated_window(parts):
     assert found == {place for place, window in windows.items() if uses[window] > 1}
 
 
+@pytest.mark.parametrize("filler", "-= *#.")
+def test_ruled_lines_and_periodic_text_give_few_suffixes(filler):
+    for period in (filler, f"a{filler}", f"a{filler}b ", f"{filler * 60}\n"):
+        assert len(sample_suffixes([period.encode() * 5000], 400, 32)["start"]) < 10
+
+
 def test_repeats_of_400_bytes_go_wherever_they_are(spark):
     passage, short = prose("passage", 200)[:400], prose("short", 200)[:399]
     rows, known = with_odd_ids(
