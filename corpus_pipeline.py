@@ -15,7 +15,7 @@ from skyledger.llm.language_id import keep_identified, learn_languages
 from skyledger.llm.packing import pack_documents, tokenizer_file
 from skyledger.llm.paragraph_dedup import dedup_paragraphs
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.sources.scratch import materialize, materialized
+from skyledger.sources.scratch import lean_scope, materialize, superseding
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,15 +61,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; only the last result stays in scratch."""
-    return _through_stages(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
-
-
-@materialized
-def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
-    return last(docs.sparkSession, docs, sf_dir)
+    with superseding() as store:
+        for _, stage in earlier:
+            with lean_scope(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
