@@ -183,7 +183,7 @@ def _sample(length: int, depth: int, batches: Batches) -> Iterator[Columns]:
 def _cut_stretches(length: int, batches: Batches) -> Iterator[Columns]:
     for rows, texts in text_slices(batches):
         owners = np.repeat(np.arange(len(texts)), rows["parts"].value_lengths())
-        parts = pa.table(rows["parts"].flatten()).append_column("doc", [owners])
+        parts = pa.Table.from_struct_array(rows["parts"].flatten()).append_column("doc", [owners])
         for some in parts.to_batches(_STRETCHES_AT_ONCE):
             places = zip(*(some[name].to_pylist() for name in ("doc", "start", "windows")))
             yield columns_of(some) | {

@@ -11,6 +11,7 @@ from skyledger.llm import queries
 from skyledger.llm.spans import without_spans
 from skyledger.llm.suffix_index import SuffixIndex, remove_repeats
 from skyledger.llm.suffixes import repeated_windows, sample_suffixes
+from skyledger.session import overriding
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_odd_ids
 from tests.support import stopping_at, stored_rows
 
@@ -92,6 +93,13 @@ def test_repeats_of_400_bytes_go_wherever_they_are(spark):
     assert cuts(remove_repeats(documents(spark, rows))) == by_every_window(known, 400)
 
 
+def test_long_copies_that_fill_several_slices_of_a_task(spark):
+    texts = [f"{n}{prose(n % 2, 80_000)}{n}" for n in range(6)]
+    with overriding(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = cuts(remove_repeats(documents(spark, texts, partitions=1), batches=1))
+    assert found == {n: ([(1, len(text) - 1)], b"%d%d" % (n, n)) for n, text in enumerate(texts)}
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_a_stop(spark, tmp_path):
     texts = dict(enumerate(edited(prose(n % 4, 60), n, 6) for n in range(36)))
     docs, sizes = documents(spark, texts.items()), []
