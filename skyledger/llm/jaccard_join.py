@@ -2,8 +2,9 @@
 
 1. Documents with equal sets become one, so a group of copies costs no more than one of them.
 2. A set that has too many shingles of its own cannot be similar to any other, and is set aside.
-3. Similar sets share one of their rarest shingles, which routes them to a common tile.
-4. Each tile indexes its hosts, and searches them for each guest with DivideSkip.
+3. Many sets that differ only in shingles of their own, say by a time stamp, get one stand-in.
+4. Similar sets share one of their rarest shingles, which routes them to a common tile.
+5. Each tile indexes its hosts, and searches them for each guest with DivideSkip.
 
 None of the steps can lose a link. Shingles are compared by 64-bit hashes.
 """
@@ -29,6 +30,7 @@ from skyledger.sources.scratch import materialize, materialized
 
 _DIGEST = ["digest_a", "digest_b"]
 _SCREENED_BYTES = 1 << 21
+_CROWD = 8
 
 
 @materialized
@@ -54,13 +56,17 @@ def jaccard_join(
     docs = one_per_id(docs)
     copies = materialize(_group_copies(docs, shingle_words))
     sets = materialize(_promising_sets(docs, copies, shingle_words, min_percent))
-    routed = with_leaders(materialize(_rarest_shingles(sets, min_percent))).join(sets, "id")
+    profiles = materialize(_with_stand_ins(materialize(_profiles(sets, min_percent))))
+    searched = profiles.where("id = stand_in")
+    routed = (
+        with_leaders(searched.selectExpr("id", "explode(prefix) AS key"))
+        .join(searched.selectExpr("id", "crowd AS copies"), "id")
+        .join(sets.drop("copies"), "id")
+    )
     search = partial(_search, min_percent)
     edges = materialize(link_in_tiles(routed, search, min_percent, count_links, part_shingles))
 
-    found = connected_components(edges).join(
-        edges.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")), "id", "left"
-    )
+    found = _outcomes(profiles, edges)
     columns = {"component_id": "coalesce(component, id)"}
     if count_links:
         columns["n_links"] = "copies - 1 + coalesce(links, 0)"
@@ -108,22 +114,50 @@ def _promising_sets(docs: DataFrame, copies: DataFrame, width: int, min_percent:
     return sets.withColumnRenamed("doc_id", "id")
 
 
-def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Each set's prefix: its shingles by rising frequency, but for the last ``required - 1``.
+def _profiles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """What the shingles that a set shares with others say about it.
 
-    Shingles that no other set has come first in that order and need not be listed.
+    ``prefix`` lists them by rising frequency, but for one fewer than a link requires. Sets of one
+    ``look`` have the same size and the same shared shingles, so they are equally similar to any
+    third set. ``mutual`` says whether they are linked with each other.
     """
-    required = _required_overlap("size(shingles)", min_percent)
-    postings = sets.selectExpr("id", f"{required} AS required", "shingles").selectExpr(
-        "id", "required", "explode(shingles) AS key"
+    postings = derive(sets, size="size(shingles)").selectExpr(
+        "id", "copies", "size", "explode(shingles) AS key"
     )
     frequencies = postings.groupBy("key").count().where("count > 1")
+    spare = f"size(shared) - {_required_overlap('size', min_percent)}"
+    described = named(
+        prefix=f"slice(shared, 1, greatest(0, {spare} + 1))",
+        look="struct(xxhash64(size, shared) AS a, xxhash64(-size, shared) AS b)",
+        mutual=f"100L * size(shared) >= {min_percent} * (2L * size - size(shared))",
+    )
     return (
         join_on(postings, frequencies, ["key"], "inner")
-        .groupBy("id", "required")
+        .groupBy("id", "copies", "size")
         .agg(*named(shared="sort_array(collect_list(struct(count, key))).key"))
-        .selectExpr("id", "explode(slice(shared, 1, greatest(0, size(shared) - required + 1))) key")
+        .select("id", "copies", *described)
+    )
+
+
+def _with_stand_ins(profiles: DataFrame) -> DataFrame:
+    """Add the ``stand_in`` that is searched for a set, and the ``crowd`` of documents behind it."""
+    crowds = profiles.groupBy("look").agg(
+        *named(stand_in="min(id)", crowd="sum(copies)", sets="count(*)")
+    )
+    joined = join_on(profiles, crowds.where(f"sets >= {_CROWD}"), ["look"], "left")
+    return derive(joined, stand_in="coalesce(stand_in, id)", crowd="coalesce(crowd, copies)")
+
+
+def _outcomes(profiles: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each set's ``component`` and its ``links`` with other sets, from those of its stand-in."""
+    links = edges.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    found = connected_components(edges).join(links, "id", "left")
+    outcome = named(
+        component="coalesce(component, IF(mutual, stand_in, id))",
+        links="coalesce(links, 0) + IF(mutual, crowd - copies, 0)",
     )
+    joined = join_on(profiles, found.withColumnRenamed("id", "stand_in"), ["stand_in"], "left")
+    return joined.select("id", *outcome)
 
 
 def _search(min_percent: int, tile: Tile) -> Iterator[tuple[int, np.ndarray]]:

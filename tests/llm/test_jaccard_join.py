@@ -42,6 +42,10 @@ def near_copies() -> list[str]:
         *chain,
         *(f"{prose('passage', 60)} {prose(n, 2 + n)}" for n in range(30)),
         base.upper(),
+        # Stamped copies that link with each other, only with their original, or not at all.
+        *(f"{prose('stamped', 50)} stamp{n % 12}" for n in range(15)),
+        *(f"{prose('original', 54)} {prose(('tail', n), 12 * (n > 0))}" for n in range(12)),
+        *(f"{prose('orphaned', 54)} {prose(('end', n), 12)}" for n in range(12)),
     ]
 
 
