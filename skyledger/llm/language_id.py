@@ -21,6 +21,7 @@ from skyledger.llm.tasks import (
     Columns,
     Shared,
     map_batches,
+    map_in_arrow,
     map_texts,
     text_slices,
     utf8_texts,
@@ -122,7 +123,7 @@ def keep_identified(
             found = _identify(texts, shared.value, settings)
             yield rows.filter(np.isin(found["lang_pred"], accepted) & (found["score"] >= min_score))
 
-    return docs.mapInArrow(task, docs.schema)
+    return map_in_arrow(docs, task, docs.schema)
 
 
 def _has_letter(text: bytes) -> bool:

@@ -20,6 +20,8 @@ Columns = Mapping[str, Sequence]
 # Arrays derived from a slice take some thirty times its size, and small ones stay in the cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 
 class Shared:
     """A broadcast for objects of this package, which a plain broadcast could not unpickle.
@@ -38,13 +40,27 @@ class Shared:
         return slot["value"]
 
 
+def map_in_arrow(
+    frame: DataFrame, task: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    """``mapInArrow``, which also lowers the session's size of batches unless that has been set.
+
+    Texts fill Spark's default of 64 MB, and the JVM and Python each hold several copies of a batch.
+    The setting is read when the plan runs, so it cannot be restored here.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return frame.mapInArrow(task, schema)
+
+
 def map_batches(
     frame: DataFrame,
     task: Callable[[Batches], Iterable[Columns]],
     schema: str,
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Like ``mapInArrow``, for a task that yields its columns by name, in any array type.
+    """Like ``map_in_arrow``, for a task that yields its columns by name, in any array type.
 
     The result has the columns in ``schema`` and then the ``carried`` ones, typed as in ``frame``.
     """
@@ -56,7 +72,7 @@ def map_batches(
             arrays = [_typed(columns[field.name], field.type) for field in fields]
             yield pa.record_batch(arrays, schema=fields)
 
-    return frame.mapInArrow(run, result)
+    return map_in_arrow(frame, run, result)
 
 
 def utf8_texts(docs: DataFrame, *others: str) -> DataFrame:
