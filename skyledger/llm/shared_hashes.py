@@ -11,9 +11,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import as_blobs, occurs_again
+from skyledger.llm.arrays import as_blobs, mixed, occurs_again, run_offsets
 from skyledger.llm.tasks import Batches, Columns, map_batches
 
 # For slices of the input: the items' ids, their distinct 64-bit hashes, and each item's offsets.
@@ -34,9 +33,9 @@ def count_shared(
     return (
         map_batches(rows, partial(_deal, hasher, buckets), _BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(_count_bucket, "id long, shared long")
-        .groupBy("id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda blocks: _find_holders(blocks, buckets), "bucket long, ids binary")
+        .groupBy("bucket")
+        .applyInArrow(_count_holders, "id long, shared long")
     )
 
 
@@ -67,12 +66,21 @@ def _deal(hasher: Hasher, buckets: int, batches: Batches) -> Iterator[Columns]:
         yield block
 
 
-def _count_bucket(blocks: pa.Table) -> pa.Table:
-    def joined(name: str, dtype) -> np.ndarray:
-        return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
+def _find_holders(blocks: pa.Table, buckets: int) -> pa.Table:
+    """An id for each shared hash in a bucket, again in packed blocks, now dealt by id."""
+    lone, common = _joined(blocks, "lone", np.uint32), _joined(blocks, "common", np.uint32)
+    again = occurs_again(np.concatenate([lone, common]))[: len(lone)]
+    ids = np.concatenate([_joined(blocks, "lone_ids")[again], _joined(blocks, "common_ids")])
+    dealt = (mixed(ids.view(np.uint64)) % buckets).view(np.int64)
+    order = np.argsort(dealt, kind="stable")
+    bounds = run_offsets(dealt[order])
+    return pa.table({"bucket": dealt[order[bounds[:-1]]], "ids": as_blobs(ids[order], bounds)})
+
 
-    lone = joined("lone", np.uint32)
-    again = occurs_again(np.concatenate([lone, joined("common", np.uint32)]))[: len(lone)]
-    holders = np.concatenate([joined("lone_ids", np.int64)[again], joined("common_ids", np.int64)])
-    ids, counts = np.unique(holders, return_counts=True)
+def _count_holders(blocks: pa.Table) -> pa.Table:
+    ids, counts = np.unique(_joined(blocks, "ids"), return_counts=True)
     return pa.table({"id": ids, "shared": counts})
+
+
+def _joined(blocks: pa.Table, column: str, dtype=np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks[column].to_pylist()), dtype)
