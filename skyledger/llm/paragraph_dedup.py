@@ -128,7 +128,7 @@ def _colliding_paragraphs(docs: DataFrame, width: int, banding: Banding) -> Data
     signed = map_batches(utf8_texts(docs), partial(_sign, width, banding), _PARAGRAPHS)
     paragraphs = materialize(signed.withColumn("paragraph", F.monotonically_increasing_id()))
     total = paragraphs.count() * banding.bands
-    shared = count_shared(paragraphs.select("paragraph", "bands"), hasher, total)
+    shared = materialize(count_shared(paragraphs.select("paragraph", "bands"), hasher, total))
     suspects = materialize(paragraphs.join(shared, F.expr("paragraph = id"), "left_semi"))
     copies = suspects.groupBy(*_DIGEST).agg(F.min("paragraph").alias("id"))
     return join_on(suspects, copies, _DIGEST, "inner")
