@@ -6,28 +6,61 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import as_blobs, offsets_of, ranges
+from skyledger.llm.words import span_hashes
 
 # The first bytes of characters that are certainly not white space, in ASCII or beyond.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _WORDS_PER_CALL = 256
+_BYTES_PER_SLOT = 4
+
+
+class _Lists:
+    """Numbered lists of values, in arrays that double as more lists are added."""
+
+    def __init__(self, dtype):
+        self.count = 0
+        self._values, self._offsets = np.zeros(0, dtype), np.zeros(1, np.uint32)
+
+    @property
+    def size(self) -> int:
+        return self._offsets[self.count]
+
+    def add(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        used = self.size
+        self._values = _written(self._values, used, values)
+        self._offsets = _written(self._offsets, self.count, used + offsets)
+        self.count += len(offsets) - 1
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._offsets[numbers].astype(np.int64)
+        lengths = self._offsets[numbers + 1] - starts
+        return self._values[ranges(starts, lengths)], offsets_of(lengths)
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Byte-level BPE never merges across the white space before a word. For such a tokenizer the
-    encoder cuts texts there and remembers the ids of up to ``max_words`` words, which is several
+    encoder cuts texts there and remembers the ids of ``max_bytes`` of words, which is several
     times faster. Other tokenizers get whole texts. As a ``Shared`` object, an encoder keeps
     its words from one task to the next.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_500_000):
-        self._definition = definition
-        self._max_words = max_words
-        self._tokenizer = None
+    def __init__(self, definition: str, max_bytes: int = 20_000_000):
+        self._definition, self._max_bytes, self._tokenizer = definition, max_bytes, None
+        parsed = json.loads(definition)
+        self._by_word = _is_byte_level_bpe(parsed)
+        if self._by_word:
+            added = {token["content"].encode(): token["id"] for token in parsed["added_tokens"]}
+            tokens = parsed["model"]["vocab"] | added
+            self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+            self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+            self._opens_word = np.isin(np.arange(256), _VISIBLE)
+            self._opens_word[[content[0] for content in added]] = False
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, as unsigned 32-bit numbers, and each text's offsets."""
@@ -35,7 +68,7 @@ class TokenEncoder:
             self._load()
         if not self._by_word:
             return self._encode_each(texts)
-        if len(self._words) > self._max_words:
+        if self._words.size > self._max_bytes:
             self._forget()
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_offsets = offsets_of([len(text) for text in texts])
@@ -44,33 +77,24 @@ class TokenEncoder:
         cut[text_offsets[1:] - 1] = False
         cut[text_offsets] = True
         word_offsets = np.flatnonzero(cut)
-        numbers = self._numbers(as_blobs(data, word_offsets))
-        starts = self._offsets[numbers]
-        lengths = self._offsets[numbers + 1] - starts
-        offsets = offsets_of(lengths)[np.searchsorted(word_offsets, text_offsets)]
-        return self._ids[ranges(starts, lengths)], offsets
+        words = as_blobs(data, word_offsets).dictionary_encode()
+        ids, offsets = self._ids.take(self._numbers(words.dictionary)[words.indices])
+        return ids.astype("<u4"), offsets[np.searchsorted(word_offsets, text_offsets)]
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        definition = json.loads(self._definition)
-        self._by_word = _is_byte_level_bpe(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._opens_word = np.zeros(256, bool)
-        self._opens_word[_VISIBLE] = True
-        for token in definition["added_tokens"]:
-            content = token["content"].encode()
-            self._token_bytes[token["id"]] = len(content)
-            self._opens_word[content[0]] = False
-        self._forget()
+        if self._by_word:
+            self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = np.zeros(0, "<u4")
-        self._offsets = np.zeros(1, np.int64)
+        """Keep only the empty word, number 0, to which every slot of the hash table points."""
+        self._slots = np.zeros(self._max_bytes // _BYTES_PER_SLOT, np.int32)
+        self._words = _Lists(np.uint8)
+        self._ids = _Lists(np.min_scalar_type(len(self._token_bytes)))
+        for lists in (self._words, self._ids):
+            lists.add(np.zeros(0), offsets_of([0]))
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each position and the end, whether a space or line feed there precedes a word."""
@@ -80,28 +104,26 @@ class TokenEncoder:
         return starts
 
     def _numbers(self, words: pa.BinaryArray) -> np.ndarray:
-        """Each word's place among the remembered ones, to which the new ones are added."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        if len(self._words) > known:
-            self._learn(known)
-        return coded.indices.to_numpy()[known:]
-
-    def _learn(self, known: int) -> None:
-        """Encode the words from ``known`` on, many to a call, and part their ids again."""
-        _, bounds, content = self._words.buffers()
-        bounds = np.frombuffer(bounds, np.int32)[known : len(self._words) + 1]
-        data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
-        joinable = self._word_starts(data)[bounds]
-        joinable[:-1] &= np.diff(bounds) > 1
+        """The numbers of distinct words. One that is not the word in its slot takes that over."""
+        data, offsets = _unpacked(words)
+        slots = span_hashes(np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)) % len(self._slots)
+        numbers = self._slots[slots]
+        new = pc.indices_nonzero(pc.not_equal(as_blobs(*self._words.take(numbers)), words))
+        if len(new):
+            first = self._words.count
+            self._learn(*_unpacked(words.take(new)))
+            numbers[new] = self._slots[slots[new]] = first + np.arange(len(new))
+        return numbers
+
+    def _learn(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        """Encode new words, many to a call, and part their ids again by the tokens' lengths."""
+        joinable = self._word_starts(data)[offsets]
+        joinable[:-1] &= np.diff(offsets) > 1
         joinable[::_WORDS_PER_CALL] = False
-        calls = bounds[~joinable].tolist()
+        calls = offsets[~joinable].tolist()
         ids, _ = self._encode_each([data[a:b].tobytes() for a, b in zip(calls, calls[1:])])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds[1:])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids.add(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        self._words.add(data, offsets)
 
     def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = (text.decode(errors="replace") for text in texts)
@@ -109,10 +131,26 @@ class TokenEncoder:
         return np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(list(map(len, lists)))
 
 
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(array):
+        array, earlier = np.empty(2 * (start + len(values)), array.dtype), array
+        array[:start] = earlier[:start]
+    array[start : start + len(values)] = values
+    return array
+
+
+def _unpacked(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of a newly made Arrow array."""
+    _, offsets, content = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[: len(words) + 1].astype(np.int64)
+    return np.frombuffer(content, np.uint8)[: offsets[-1]], offsets
+
+
 def _is_byte_level_bpe(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
+        and "merges" in definition["model"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]

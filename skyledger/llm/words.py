@@ -43,18 +43,8 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken over all its bytes, eight at a time."""
-        eights = eight_bytes(self.data)
-        lengths = self.ends - self.starts
-        hashes = mixed(eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        parts = eights[self.starts[word] + skipped]
-        parts &= _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        parts += skipped.view(np.uint64) * GOLDEN
-        hashes[long] += sums(mixed(parts), offsets_of(further), np.uint64)
-        return hashes + lengths.view(np.uint64)
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends - self.starts)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words, in text order, and each text's offsets.
@@ -70,9 +60,18 @@ class Words:
         return hashes, offsets_of(sizes)
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """A view that reads the eight bytes from each position as one number."""
-    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each span, read eight at a time, so ``data`` needs eight to spare."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = mixed(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
+    parts = eights[starts[span] + skipped]
+    parts &= _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    parts += skipped.view(np.uint64) * GOLDEN
+    hashes[long] += sums(mixed(parts), offsets_of(further), np.uint64)
+    return hashes + lengths.view(np.uint64)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -24,7 +24,7 @@ def tokenizer() -> Tokenizer:
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request) -> tuple[Tokenizer, TokenEncoder]:
     definition = tokenizer_file(request.param).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), TokenEncoder(definition, max_words=200)
+    return Tokenizer.from_str(definition), TokenEncoder(definition, max_bytes=800)
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
