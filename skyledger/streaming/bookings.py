@@ -64,14 +64,19 @@ class RouteRevenue:
     def start(self, bookings: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         return [for_each_batch(bookings, self._write, self.root, "route_weeks", every)]
 
+    @scratch_scope()
     def _write(self, bookings: DataFrame, batch: str) -> None:
-        unmatched = bookings.join(self.routes, "flight_id", "left_anti")
-        keys = ["week_start", "origin", "dest"]
         monday = "date_sub(booking_date, weekday(booking_date))"
+        sold = materialize(
+            bookings.groupBy("flight_id", *named(week_start=monday)).agg(
+                *named(bookings="count(*)", revenue="sum(ticket_price)")
+            )
+        )
+        routes = materialize(_flights_of(sold, self.routes))
+        unmatched = bookings.join(routes, "flight_id", "left_anti")
+        keys = ["week_start", "origin", "dest"]
         added = (
-            bookings.groupBy("flight_id", *named(week_start=monday))
-            .agg(*named(bookings="count(*)", revenue="sum(ticket_price)"))
-            .join(self.routes, "flight_id")
+            sold.join(routes, "flight_id")
             .groupBy(*keys)
             .agg(*named(total_bookings="sum(bookings)", total_revenue=money("sum(revenue)")))
         )
@@ -125,8 +130,7 @@ class FlightFill:
     @scratch_scope()
     def _write(self, changed: DataFrame, batch: str) -> None:
         changed = materialize(changed)
-        ids = broadcast_if_small(changed.select("flight_id"), changed.count())
-        flights = with_aircraft(self.flights.join(ids, "flight_id", "left_semi"), self.aircraft)
+        flights = with_aircraft(_flights_of(changed, self.flights), self.aircraft)
         daily_sales = changed.join(flights, "flight_id").selectExpr(
             "flight_id", "flight_date", "seats", "inline(arrays_zip(days, sold))"
         )
@@ -134,6 +138,12 @@ class FlightFill:
         self.result.append(flight_fill(dated, self.nearly_full), batch)
 
 
+def _flights_of(stored: DataFrame, flights: DataFrame) -> DataFrame:
+    """The flights that a batch names. Unless it is huge, its ids go to them, not the reverse."""
+    ids = broadcast_if_small(stored.select("flight_id"), stored.count())
+    return flights.join(ids, "flight_id", "left_semi")
+
+
 def _count_by_day(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partial count within each task, since no streaming aggregate may precede custom state."""
     for batch in batches:
