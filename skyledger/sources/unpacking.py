@@ -40,6 +40,20 @@ _DAMAGE = (
 _QUOTES_CLOSED = re.compile(r'(?:[^"]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+')
 
 
+class StorageError(Exception):
+    """The storage did not deliver a file. That fails the task, and says nothing about the file."""
+
+
+class StoredFile(io.BufferedReader):
+    """Keeps a failed read, such as a lost connection, from passing for a damaged archive."""
+
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+
 class Records:
     """The records of UTF-8 CSV, each with the number of the line it ends on.
 
@@ -162,4 +176,4 @@ def _open(path: str | None, content: bytes | None) -> BinaryIO:
     if path is None:
         return io.BytesIO(content or b"")
     files, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-    return io.BufferedReader(files.open_input_file(name), 1 << 20)
+    return StoredFile(files.open_input_file(name), 1 << 20)

@@ -9,7 +9,7 @@ from skyledger import schemas
 from skyledger.operators.archives import EXTRACT_HEADERS, archive_inventory, merge_archives
 from skyledger.plans.exports import MergeReport, export_merged_archives
 from skyledger.queries import mart_builds
-from skyledger.sources import deliveries
+from skyledger.sources import deliveries, unpacking
 from skyledger.sources.csv_files import read_csv
 from skyledger.sources.deliveries import read_archive_folder
 from tests import by_hand
@@ -105,6 +105,16 @@ def test_an_archive_above_two_gigabytes_is_streamed(spark, tmp_path):
     assert rows_of(merged.records, "archive_name", "ORIGIN") == [("large.zip", "AAA")]
 
 
+def test_a_failure_of_the_storage_does_not_pass_for_a_bad_archive():
+    class Unreachable(io.BytesIO):
+        def readinto(self, _):
+            raise OSError("connection lost")
+
+    content = unpacking.StoredFile(Unreachable(zipped({"a.csv": "ORIGIN\nAAA\n"})))
+    with pytest.raises(unpacking.StorageError):
+        list(unpacking.archive_blocks(10, content))
+
+
 def test_folder_of_archives(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="not found"):
         read_archive_folder(spark, str(tmp_path / "missing"))
