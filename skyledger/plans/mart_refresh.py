@@ -25,6 +25,7 @@ from skyledger.operators.flights import (
 from skyledger.operators.joins import stacked
 from skyledger.plans import mart as jobs
 from skyledger.plans.mart import Mart
+from skyledger.plans.runs import require_finished
 from skyledger.sources.scratch import materialize, materialized, scratch_scope
 from skyledger.sources.unpacking import OK
 
@@ -44,10 +45,12 @@ def refresh_mart(
 
     New flights continue the ids in schedule order, and only their months are rewritten. The routes
     are ranked anew: flights that enter the commercial subset get estimated sales and economics,
-    those that leave lose them, and the others keep their rows.
+    those that leave lose them, and the others keep their rows. Pass the ``scope``, ``costs`` and
+    ``seed`` that the mart was built with.
 
     Returns each archive with its ``outcome``: ``added``, ``skipped``, ``empty`` or ``unreadable``.
     """
+    require_finished(mart.root)
     _complete_pending(mart, scope, costs, seed)
     report = _accept(archives, mart, spellings)
     _complete_pending(mart, scope, costs, seed)

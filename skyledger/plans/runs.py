@@ -10,6 +10,8 @@ from skyledger.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
+_RUNS = "_runs"
+
 
 def fingerprint(rows: DataFrame) -> tuple:
     """A digest of an input in any order; for a folder, of its files' names, sizes and times."""
@@ -28,12 +30,10 @@ def run_stages(
     unfinished stage, unless ``resume`` is off. The settings should hold a ``fingerprint`` of each
     input. Every stage must be safe to repeat.
     """
-    runs = root / "_runs"
     started = f"started-{hashlib.sha256(repr(settings).encode()).hexdigest()[:16]}"
-    latest = max(map(int, runs.names()), default=0)
-    run = runs / str(latest)
+    run = _latest_run(root)
     if not (resume and (run / started).exists()) or (run / "finished").exists():
-        run = runs / str(latest + 1)
+        run = root / _RUNS / str(int(run.name) + 1)
         (run / started).write()
     for name, stage in stages.items():
         if (run / name).exists():
@@ -43,3 +43,14 @@ def run_stages(
             stage()
             (run / name).write()
     (run / "finished").write()
+
+
+def require_finished(root: Location) -> None:
+    """Fail if a run under ``root`` stopped half way, so that its tables do not fit together."""
+    run = _latest_run(root)
+    if run.exists() and not (run / "finished").exists():
+        raise RuntimeError(f"the rebuild of {root} is unfinished; run it again first")
+
+
+def _latest_run(root: Location) -> Location:
+    return root / _RUNS / max((root / _RUNS).names(), key=int, default="0")

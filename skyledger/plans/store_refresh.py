@@ -10,6 +10,7 @@ from skyledger.operators.joins import stacked
 from skyledger.plans import booking_store
 from skyledger.plans.flight_loads import load_monthly_files
 from skyledger.plans.gates import verify_unique
+from skyledger.plans.runs import require_finished
 from skyledger.plans.store import Store
 from skyledger.sources.locations import unique_name
 from skyledger.sources.tables import LOAD
@@ -26,6 +27,7 @@ def refresh_booking_store(
     call finds the flights that still lack theirs, and none is booked twice. Publishes the views and
     returns the ``refresh_summary``.
     """
+    require_finished(store.root)
     store.create()
     name = unique_name(_REFRESH)
     load_monthly_files(store, monthly_files, name)

@@ -17,6 +17,7 @@ from skyledger.operators.flights import CommercialScope, commercial_flights, top
 from skyledger.plans import mart as jobs
 from skyledger.plans.gates import DataQualityError
 from skyledger.plans.mart import Mart
+from skyledger.plans.mart_refresh import refresh_mart
 from skyledger.plans.selective_tables import publish_bookings
 from skyledger.plans.store import Store
 from skyledger.queries import mart_builds
@@ -302,6 +303,8 @@ def test_a_resume_with_more_archives_starts_afresh(spark, tmp_path):
         jobs.rebuild_mart(mart, read_archive_folder(spark, str(tmp_path)))
     for name in ("feb.zip", "mar.zip"):
         (tmp_path / name).write_bytes(archive)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        refresh_mart(mart, read_archive_folder(spark, str(tmp_path)))
 
     summary = jobs.rebuild_mart(mart, read_archive_folder(spark, str(tmp_path))).first()
 
