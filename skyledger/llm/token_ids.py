@@ -50,7 +50,7 @@ class TokenEncoder:
     its words from one task to the next.
     """
 
-    def __init__(self, definition: str, max_bytes: int = 20_000_000):
+    def __init__(self, definition: str, max_bytes: int = 12_000_000):
         self._definition, self._max_bytes, self._tokenizer = definition, max_bytes, None
         parsed = json.loads(definition)
         self._by_word = _is_byte_level_bpe(parsed)
