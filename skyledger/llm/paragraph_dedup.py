@@ -76,7 +76,8 @@ def dedup_paragraphs(docs: DataFrame, carried: Sequence[str] = (), **options) ->
     ``carried`` columns of ``docs`` are passed on.
     """
     docs = one_per_id(docs, ["text", *carried])
-    cut = without_spans(docs, repeated_passages(docs, **options), carried)
+    passages = repeated_passages(docs, **options)
+    cut = without_spans(docs, passages, carried, passages.count())
     text = F.col("kept").cast("string").alias("text")
     return cut.select("doc_id", text, "n_bytes", "n_removed", "spans", *carried)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.tasks import Batches, Columns, columns_of, map_batches, text_slices, utf8_texts
+from skyledger.operators.joins import broadcast_if_small
 
 _RESULT = """
     doc_id long, n_bytes long, n_removed long,
@@ -13,23 +14,33 @@ _RESULT = """
 """
 
 
-def with_parts(docs: DataFrame, parts: DataFrame, how: str = "inner") -> DataFrame:
+def with_parts(
+    docs: DataFrame, parts: DataFrame, how: str = "inner", count: int | None = None
+) -> DataFrame:
     """Add to each document ``parts``: its rows of that table, sorted, as one array.
 
     Tasks then cut the parts from the text. A row per part would carry the whole text each time.
+    If the ``count`` of the parts is given and small, they go to the texts, which are not shuffled.
     """
     fields = [column for column in parts.columns if column != "doc_id"]
     listed = F.sort_array(F.collect_list(F.struct(*fields))).alias("parts")
-    return docs.join(parts.groupBy("doc_id").agg(listed), "doc_id", how)
+    grouped = parts.groupBy("doc_id").agg(listed)
+    if count is not None:
+        grouped = broadcast_if_small(grouped, count * len(fields))
+    return docs.join(grouped, "doc_id", how)
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def without_spans(
+    docs: DataFrame, spans: DataFrame, carried: Sequence[str] = (), count: int | None = None
+) -> DataFrame:
     """Remove ranges (``doc_id``, ``start``, ``end``) from the documents' UTF-8 bytes.
 
     Each document gets its ``spans``, with those that touch or overlap merged, and the bytes that
-    are ``kept``. A null text has no bytes and keeps null. ``carried`` columns follow.
+    are ``kept``. A null text has no bytes and keeps null. ``carried`` columns follow, and
+    ``count`` is the number of ranges, if it is known.
     """
-    located = with_parts(utf8_texts(docs, *carried), spans.select("doc_id", "start", "end"), "left")
+    ranges = spans.select("doc_id", "start", "end")
+    located = with_parts(utf8_texts(docs, *carried), ranges, "left", count)
     return map_batches(located, _cut, _RESULT, carried)
 
 
