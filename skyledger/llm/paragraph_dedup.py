@@ -1,7 +1,8 @@
 """Removing passages that repeat, exactly or nearly, by MinHash banding over paragraphs.
 
 Paragraphs that agree in a band of their MinHash signature are compared by exact Jaccard similarity.
-Those that links connect are a cluster, of which only the first occurrence is original.
+Those that links connect are a cluster, of which only the first occurrence is original. Copies that
+ignore the bounds of paragraphs are found by ``embedded_passages``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from skyledger.functions.expressions import named
 from skyledger.llm.arrays import GOLDEN, as_lists, from_lists, mixed, offsets_of, owners_of
 from skyledger.llm.components import connected_components
 from skyledger.llm.documents import one_per_id
+from skyledger.llm.embedded_passages import embedded_passages
 from skyledger.llm.shared_hashes import count_shared
 from skyledger.llm.spans import with_parts, without_spans
 from skyledger.llm.tasks import Batches, Columns, map_batches, text_slices, utf8_texts
@@ -68,15 +70,21 @@ class Banding:
         return mixed(keys).T.view(np.int64)
 
 
-def dedup_paragraphs(docs: DataFrame, carried: Sequence[str] = (), **options) -> DataFrame:
+def dedup_paragraphs(
+    docs: DataFrame, carried: Sequence[str] = (), window_words: int = 50, **options
+) -> DataFrame:
     """One row per document with its ``text`` after ``repeated_passages`` have been removed.
 
+    Any ``window_words`` words in a row that a document with a smaller id has too are removed as
+    well, wherever they begin and end. The white space around them stays.
+
     ``spans`` are the removed ranges and ``n_removed`` their size, in UTF-8 bytes of the input.
     Documents without a repeated passage, null and empty ones too, come back unchanged. The
     ``carried`` columns of ``docs`` are passed on.
     """
     docs = one_per_id(docs, ["text", *carried])
-    passages = repeated_passages(docs, **options)
+    paragraphs = repeated_passages(docs, **options).drop("n_words")
+    passages = paragraphs.unionByName(embedded_passages(docs, window_words))
     cut = without_spans(docs, passages, carried, passages.count())
     text = F.col("kept").cast("string").alias("text")
     return cut.select("doc_id", text, "n_bytes", "n_removed", "spans", *carried)

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -80,6 +81,20 @@ def similar_pairs(sets: dict, percent: int = 80) -> list[tuple]:
     ]
 
 
+def copied_ranges(texts: dict, width: int) -> list[tuple]:
+    """(id, start, end) of the bytes in runs of ``width`` words that a smaller id has too."""
+    holders, found = {}, []
+    for doc in sorted(texts):
+        words = list(re.finditer(rb"\S+", (texts[doc] or "").encode().lower()))
+        for at in range(len(words) - width + 1):
+            window = words[at : at + width]
+            if holders.setdefault(b" ".join(word[0] for word in window), doc) < doc:
+                overlaps = found and found[-1][0] == doc and found[-1][2] >= window[0].start()
+                start = found.pop()[1] if overlaps else window[0].start()
+                found.append((doc, start, window[-1].end()))
+    return found
+
+
 def smallest_reachable(ids: Iterable, edges: Iterable[tuple]) -> dict:
     parent = {name: name for name in ids}
 

@@ -7,6 +7,7 @@ from skyledger.llm.paragraph_dedup import Banding, dedup_paragraphs
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
+    copied_ranges,
     documents,
     edited,
     prose,
@@ -31,11 +32,15 @@ def by_all_pairs(texts: dict, min_words: int = 30) -> dict:
         places = list(run)
         if repeats and sum(len(lines[place].encode().split()) for place in places) >= min_words:
             removed |= {(doc, number) for number in range(places[0][1], places[-1][1] + 1)}
+    copied = {(doc, at) for doc, start, end in copied_ranges(texts, 50) for at in range(start, end)}
 
     def rest(doc: int, text: str) -> str:
-        *whole, last = text.split("\n")
-        ended = [*(f"{line}\n" for line in whole), last]
-        return "".join(line for number, line in enumerate(ended) if (doc, number) not in removed)
+        kept, number = bytearray(), 0
+        for at, byte in enumerate(text.encode()):
+            if (doc, number) not in removed and (doc, at) not in copied:
+                kept.append(byte)
+            number += byte == ord("\n")
+        return kept.decode()
 
     return {doc: text and rest(doc, text) for doc, text in texts.items()}
 
@@ -69,6 +74,13 @@ def test_only_later_passages_go(spark):
     assert found[2].text == edited(passage, 2, 12)
 
 
+def test_a_passage_goes_from_the_middle_of_a_paragraph(spark):
+    passage, before, after = prose("passage", 51), prose("before", 200), prose("after", 200)
+    texts = [f"{prose(0, 90)} one {passage} two {prose(1, 90)}", f"{before} {passage} {after}"]
+    found = texts_of(dedup_paragraphs(documents(spark, texts)))
+    assert found == {0: texts[0], 1: f"{before}  {after}"}
+
+
 def test_crowded_buckets_and_odd_rows_match_all_pairs(spark):
     common = prose("common", 110)
     texts = [f"{prose(n, 35)}\n{edited(common, n, n % 4)}\n{prose(n % 7, 31)}" for n in range(150)]
