@@ -3,6 +3,7 @@
 The vocabulary is counted over the whole corpus, and every document takes part in training. In each
 round, replicas of the network train on their own random groups of documents, and Spark averages
 their weights. Only the vocabulary and one vector of weights ever reach the coordinating process.
+The counts of the rarer words stay in a table, which is joined with the documents that are scored.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import GOLDEN, as_blobs, mixed, offsets_of, ranges, sums
+from skyledger.llm.arrays import GOLDEN, as_blobs, as_lists, mixed, offsets_of, ranges, sums
 from skyledger.llm.tasks import (
     Batches,
     Columns,
@@ -24,24 +25,34 @@ from skyledger.llm.tasks import (
     map_texts,
     text_slices,
     utf8_texts,
+    whole_groups,
 )
 from skyledger.llm.window_network import Adam, WindowNetwork
 from skyledger.llm.words import WORDS_AND_MARKS, Words
-from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.scratch import lean_scope, materialize, materialized
 
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 1 << 17
 # Weight changes are summed as integers, so that the order of summing cannot change the model.
 _FIXED_POINT = 2.0**48
+# So are the logarithms of the rare words' counts, for equal texts to score the same.
+_LOG_FIXED_POINT = 2**24
+# A task sums the changes of its replicas, and sends them on in parts.
+_REPLICAS_PER_TASK = 8
+_WEIGHTS_PER_PART = 1 << 14
+_CHANGES = "part long, changes binary"
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
     """The size of the model, and how it is trained.
 
-    There are ``classes`` squared tokens. ``endings`` of them stand for the rarer words, by their
-    last two bytes. The network sees ``context`` tokens on each side. ``masked_share`` of the
-    positions in each document are training targets. Each document belongs to one of the ``rounds``,
-    in which a replica takes about ``replica_examples`` targets in ``steps`` batches.
+    The vocabulary takes the commonest words until they make up ``coverage`` of the corpus, or have
+    fewer than ``min_uses`` to learn from. ``endings`` more tokens stand for the rarer words, by
+    their last two bytes. Further words fill the tokens up to a square, of ``classes`` at least.
+
+    The network sees ``context`` tokens on each side. ``masked_share`` of the positions in each
+    document are training targets. Each document belongs to one of the ``rounds``, in which a
+    replica takes about ``replica_examples`` targets in ``steps`` batches.
     """
 
     classes: int = 48
@@ -55,10 +66,14 @@ class TrainingPlan:
     steps: int = 128
     learning_rate: float = 0.01
     seed: int = 0
+    coverage: float = 0.9
+    min_uses: int = 5
 
     def __post_init__(self):
-        if not self.endings < self.classes**2 < 2**16:
-            raise ValueError("classes squared must lie between endings and 65,536")
+        if not 0 < self.endings < 2**16:
+            raise ValueError("endings must lie between 0 and 65,536")
+        if not 0 <= self.coverage <= 1:
+            raise ValueError("coverage must lie between 0 and 1")
 
 
 @dataclass(frozen=True)
@@ -74,77 +89,75 @@ class Vocabulary:
     def first_ending(self) -> int:
         return len(self.counts) - len(self.rare_words)
 
+    def tokens_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's own token, or else that of its ending."""
+        at = np.searchsorted(self.hashes[:-1], hashes)
+        endings = np.uint32(self.first_ending) + hashes.astype(np.uint16)
+        return np.where(self.hashes[at] == hashes, self.tokens[at], endings).astype(np.uint32)
+
     def encode(self, texts: list[bytes], context: int) -> tuple[np.ndarray, np.ndarray]:
         """For each token a row with its neighbours and then itself, and each text's offsets."""
         words, hashes = _hashed_words(texts, len(self.rare_words))
-        at = np.searchsorted(self.hashes[:-1], hashes)
-        endings = self.first_ending + hashes.astype(np.uint16)
-        tokens = np.where(self.hashes[at] == hashes, self.tokens[at], endings)
-        places = ranges(words.offsets[:-1] + context * np.arange(1, len(texts) + 1), words.counts)
-        spaced = np.full(len(tokens) + context * (len(texts) + 1), len(self.counts), np.uint16)
-        spaced[places] = tokens
-        shifts = [*range(-context, 0), *range(1, context + 1), 0]
-        return np.stack([spaced[places + shift] for shift in shifts], axis=1), words.offsets
+        rows = _windows(self.tokens_of(hashes), words.counts, context, len(self.counts))
+        return rows, words.offsets
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its vocabulary."""
+    """A trained network with its vocabulary, and the ``uses`` of every ``word`` of its corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
     context: int
+    words: DataFrame
 
 
-@scratch_scope()
 def train_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> MaskedModel:
     """Train on all rows; repeated ones count each time. Without text, all tokens stay alike.
 
-    The model depends on the rows and ``plan`` alone, not on how the rows are partitioned.
+    The model depends on the rows and ``plan`` alone, not on how the rows are partitioned. Its table
+    of words lasts until the enclosing ``scratch_scope``, or the application, ends.
     """
-    spark = docs.sparkSession
-    vocabulary = _count_vocabulary(docs, plan)
-    network = WindowNetwork.untrained(
-        vocabulary.counts, 2 * plan.context, plan.embedding, plan.hidden, plan.seed
-    )
-    masking = partial(_mask, Shared(spark, vocabulary), plan)
-    examples = materialize(map_batches(utf8_texts(docs), masking, "lot long, examples binary"))
-    expected = max(1.0, plan.masked_share * vocabulary.counts.sum())
-    replicas = math.ceil(expected / plan.rounds / plan.replica_examples)
-    for number in range(plan.rounds):
-        train = partial(_train_replica, Shared(spark, network), plan, expected)
-        changes = (
-            examples.where(f"lot % {plan.rounds} = {number}")
-            .groupBy(F.expr(f"lot DIV {plan.rounds} % {replicas}"))
-            .applyInArrow(lambda rows: train(rows), "weight long, change long")
-            .groupBy("weight")
-            .agg(F.sum("change").alias("change"))
-            .toArrow()
-        )
-        if changes.num_rows:
-            summed = changes.sort_by("weight")["change"].to_numpy()
-            network = network.with_flat(network.flat() + summed[:-1] / summed[-1])
-    return MaskedModel(vocabulary, network, plan.context)
+    words = _count_words(docs, plan.endings)
+    with lean_scope(docs.sparkSession):
+        vocabulary = _choose_vocabulary(words, plan)
+        return MaskedModel(vocabulary, _train(docs, vocabulary, plan), plan.context, words)
 
 
+@materialized
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """One row per row of ``docs``, repeated rows and null ids included, without a shuffle.
+    """One row per row of ``docs``, repeated rows and null ids included. Texts are not shuffled.
 
     Tokens are runs of letters and digits, or of other marks, with A to Z lower-cased.
     ``pseudo_log_likelihood`` sums the natural logarithm of every token's probability given its
-    neighbours. The ``n_rare`` words outside the vocabulary share their ending's probability evenly.
+    neighbours. The ``n_rare`` words outside the vocabulary share their ending's probability by
+    their own counts in the model's corpus, plus a half, which is all that an unseen word has.
     ``pseudo_perplexity`` is the inverse geometric mean. Both its tails deserve a look: garbled text
     scores high, and formulaic or repetitive text low. A null or empty text has no tokens,
     likelihood 0 and a null perplexity. Equal texts score the same.
     """
-    shared = Shared(docs.sparkSession, model)
-    scored = map_texts(
-        docs,
-        lambda texts: _score(texts, shared.value),
-        "n_tokens long, n_rare long, pseudo_log_likelihood double",
+    shared = Shared(docs.sparkSession, (model.vocabulary, model.network, model.context))
+    scored = materialize(
+        map_texts(
+            docs,
+            lambda texts: _score(texts, *shared.value),
+            "n_tokens long, n_rare long, if_unseen double, rare array<long>",
+        ).withColumn("row", F.monotonically_increasing_id())
+    )
+    gains = (
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(model.words, "word")
+        .groupBy("row")
+        .agg(F.expr(f"sum(bigint(ln(2 * uses + 1) * {_LOG_FIXED_POINT})) AS gain"))
     )
+    likelihood = f"if_unseen + coalesce(gain, 0) / {_LOG_FIXED_POINT} AS pseudo_log_likelihood"
     perplexity = F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))")
-    return scored.withColumn("pseudo_perplexity", perplexity)
+    return (
+        scored.join(gains, "row", "left")
+        .orderBy("row")
+        .selectExpr("doc_id", "n_tokens", "n_rare", likelihood)
+        .withColumn("pseudo_perplexity", perplexity)
+    )
 
 
 def _hashed_words(texts: list[bytes], endings: int) -> tuple[Words, np.ndarray]:
@@ -154,20 +167,44 @@ def _hashed_words(texts: list[bytes], endings: int) -> tuple[Words, np.ndarray]:
     return words, words.hashes() << 16 | (before * np.uint32(31) + last) % np.uint32(endings)
 
 
-@scratch_scope()
-def _count_vocabulary(docs: DataFrame, plan: TrainingPlan) -> Vocabulary:
+def _windows(tokens: np.ndarray, counts: np.ndarray, context: int, blank: int) -> np.ndarray:
+    """Each token after its neighbours, in texts of ``counts`` tokens with ``blank`` around them."""
+    places = ranges(offsets_of(counts + context)[:-1] + context, counts)
+    spaced = np.full(len(tokens) + context * (len(counts) + 1), blank, np.uint32)
+    spaced[places] = tokens
+    shifts = [*range(-context, 0), *range(1, context + 1), 0]
+    return np.stack([spaced[places + shift] for shift in shifts], axis=1)
+
+
+@materialized
+def _count_words(docs: DataFrame, endings: int) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
         for _, texts in text_slices(batches, 1 << 22):
-            words, counts = np.unique(_hashed_words(texts, plan.endings)[1], return_counts=True)
+            words, counts = np.unique(_hashed_words(texts, endings)[1], return_counts=True)
             yield {"word": words.view(np.int64), "uses": counts}
 
-    words = materialize(
+    return (
         map_batches(utf8_texts(docs), count, "word long, uses long")
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .withColumn("ending", F.expr("word & 65535"))
     )
-    size = plan.classes**2
+
+
+def _words_needed(words: DataFrame, plan: TrainingPlan) -> int:
+    """How many of the commonest words reach the coverage, or have enough uses if they do not."""
+    levels = sorted(words.groupBy("uses").count().collect(), reverse=True)
+    needed, missing = 0, plan.coverage * sum(uses * distinct for uses, distinct in levels)
+    for uses, distinct in levels:
+        if missing <= 0 or uses < plan.min_uses:
+            break
+        needed += min(distinct, math.ceil(missing / uses))
+        missing -= uses * distinct
+    return needed
+
+
+def _choose_vocabulary(words: DataFrame, plan: TrainingPlan) -> Vocabulary:
+    size = max(plan.classes, math.isqrt(_words_needed(words, plan) + plan.endings) + 1) ** 2
     frequent = words.orderBy(F.desc("uses"), "word").limit(size - plan.endings).collect()
     counts, rare_words = np.zeros(size), np.zeros(plan.endings)
     by_ending = words.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect()
@@ -182,6 +219,37 @@ def _count_vocabulary(docs: DataFrame, plan: TrainingPlan) -> Vocabulary:
     return Vocabulary(hashes[order], order, counts, rare_words)
 
 
+def _train(docs: DataFrame, vocabulary: Vocabulary, plan: TrainingPlan) -> WindowNetwork:
+    spark = docs.sparkSession
+    network = WindowNetwork.untrained(
+        vocabulary.counts, 2 * plan.context, plan.embedding, plan.hidden, plan.seed
+    )
+    masking = partial(_mask, Shared(spark, vocabulary), plan)
+    examples = materialize(map_batches(utf8_texts(docs), masking, "lot long, examples binary"))
+    expected = max(1.0, plan.masked_share * vocabulary.counts.sum())
+    replicas = math.ceil(expected / plan.rounds / plan.replica_examples)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(replicas, cores * math.ceil(replicas / cores / _REPLICAS_PER_TASK))
+    for number in range(plan.rounds):
+        dealt = (
+            examples.where(f"lot % {plan.rounds} = {number}")
+            .withColumn("replica", F.expr(f"int(lot DIV {plan.rounds} % {replicas})"))
+            .repartitionById(tasks, "replica")
+            .sortWithinPartitions("replica")
+        )
+        train = partial(_train_replicas, Shared(spark, network), plan, expected)
+        parts = (
+            map_batches(dealt, train, _CHANGES)
+            .groupBy("part")
+            .applyInArrow(_sum_changes, _CHANGES)
+            .toArrow()
+        )
+        if parts.num_rows:
+            summed = _joined(parts.sort_by("part")["changes"], np.int64)
+            network = network.with_flat(network.flat() + summed[:-1] / summed[-1])
+    return network
+
+
 def _mask(vocabulary: Shared, plan: TrainingPlan, batches: Batches) -> Iterator[Columns]:
     """Draw each document's targets, and the ``lot`` that decides its round and replica."""
     for rows, texts in text_slices(batches):
@@ -195,31 +263,62 @@ def _mask(vocabulary: Shared, plan: TrainingPlan, batches: Batches) -> Iterator[
         yield {"lot": lots >> 1, "examples": as_blobs(examples[masked].ravel(), chosen)}
 
 
-def _train_replica(start: Shared, plan: TrainingPlan, expected: float, rows: pa.Table) -> pa.Table:
+def _train_replicas(
+    start: Shared, plan: TrainingPlan, expected: float, batches: Batches
+) -> Iterator[Columns]:
+    summed = sum(
+        _train_replica(start.value, plan, expected, rows[first:last])
+        for rows, offsets in whole_groups(batches, "replica")
+        for first, last in zip(offsets, offsets[1:])
+    )
+    if np.any(summed):
+        cuts = np.append(np.arange(0, len(summed), _WEIGHTS_PER_PART), len(summed))
+        yield {"part": cuts[:-1], "changes": as_blobs(summed, cuts)}
+
+
+def _train_replica(
+    start: WindowNetwork, plan: TrainingPlan, expected: float, rows: pa.RecordBatch
+) -> np.ndarray:
     """The replica's weight changes times its share of the examples, followed by that share."""
-    blobs = rows.sort_by([("lot", "ascending"), ("examples", "ascending")])["examples"].to_pylist()
-    examples = np.frombuffer(b"".join(blobs), np.uint16).reshape(-1, 2 * plan.context + 1)
-    before = start.value.flat()
-    network = start.value.with_flat(before)
+    blobs = rows.sort_by([("lot", "ascending"), ("examples", "ascending")])["examples"]
+    examples = _joined(blobs, np.uint32).reshape(-1, 2 * plan.context + 1)
+    before = start.flat()
+    network = start.with_flat(before)
     optimiser = Adam(network, plan.learning_rate)
     shuffled = examples[np.random.default_rng(plan.seed).permutation(len(examples))]
     for batch in filter(len, np.array_split(shuffled, plan.steps)):
         optimiser.step(network.gradients(batch[:, :-1], batch[:, -1]))
     change = np.append(network.flat() - before, 1.0) * (_FIXED_POINT * len(examples) / expected)
-    size = len(change) if len(examples) else 0
-    return pa.table({"weight": np.arange(size), "change": change[:size].astype(np.int64)})
+    return change.astype(np.int64)
+
+
+def _sum_changes(rows: pa.Table) -> pa.Table:
+    summed = _joined(rows["changes"], np.int64).reshape(rows.num_rows, -1).sum(axis=0)
+    return pa.table({"part": rows["part"][:1], "changes": [summed.tobytes()]})
+
+
+def _joined(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs.to_pylist()), dtype)
 
 
-def _score(texts: list[bytes], model: MaskedModel) -> Columns:
-    vocabulary = model.vocabulary
-    examples, offsets = vocabulary.encode(texts, model.context)
-    targets = examples[:, -1]
-    logs = np.append(np.zeros(vocabulary.first_ending), -np.log1p(vocabulary.rare_words))[targets]
+def _score(
+    texts: list[bytes], vocabulary: Vocabulary, network: WindowNetwork, context: int
+) -> Columns:
+    """Each text's rare words, and its log-likelihood if the corpus had none of these."""
+    words, hashes = _hashed_words(texts, len(vocabulary.rare_words))
+    examples = _windows(vocabulary.tokens_of(hashes), words.counts, context, len(vocabulary.counts))
+    targets, first_ending = examples[:, -1], vocabulary.first_ending
+    # Counted in halves, a word weighs twice its uses and one, and an unseen word one.
+    halves = 2 * vocabulary.counts[first_ending:] + vocabulary.rare_words + 1
+    logs = np.append(np.zeros(first_ending), -np.log(halves))[targets]
     for start in range(0, len(examples), _SCORED_AT_ONCE):
         part = slice(start, start + _SCORED_AT_ONCE)
-        logs[part] += model.network.log_probabilities(examples[part, :-1], targets[part])
+        logs[part] += network.log_probabilities(examples[part, :-1], targets[part])
+    rare = targets >= first_ending
+    n_rare = sums(rare, words.offsets)
     return {
-        "n_tokens": np.diff(offsets),
-        "n_rare": sums(targets >= vocabulary.first_ending, offsets),
-        "pseudo_log_likelihood": sums(logs, offsets, np.float64),
+        "n_tokens": words.counts,
+        "n_rare": n_rare,
+        "if_unseen": sums(logs, words.offsets, np.float64),
+        "rare": as_lists(hashes[rare].view(np.int64), offsets_of(n_rare)),
     }

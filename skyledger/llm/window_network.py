@@ -8,6 +8,7 @@ twice the square root of the vocabulary and still is an exact probability.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -16,6 +17,9 @@ from skyledger.llm.arrays import run_offsets
 Weights = dict[str, np.ndarray]
 
 _ADAM_DECAYS = 0.9, 0.999
+# Work is done in blocks that stay in the processor's cache, also with a large vocabulary.
+_BLOCK_EXAMPLES = 512
+_BLOCK_WEIGHTS = 1 << 15
 
 
 class WindowNetwork:
@@ -56,14 +60,25 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target given its row of neighbours."""
-        run = _Pass(self, contexts, targets)
         result = np.empty(len(targets), np.float32)
-        result[run.order] = run.log_probabilities
+        for rows, run in self._passes(contexts, targets):
+            result[rows] = run.log_probabilities
         return result
 
     def gradients(self, contexts: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the targets' mean negative log-probability."""
-        return _Pass(self, contexts, targets).backward()
+        slopes = {name: np.zeros_like(values) for name, values in self.weights.items()}
+        for _, run in self._passes(contexts, targets):
+            run.backward(slopes, len(targets))
+        return slopes
+
+    def _passes(
+        self, contexts: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, _Pass]]:
+        order = np.argsort(targets, kind="stable")
+        for start in range(0, len(order), _BLOCK_EXAMPLES):
+            rows = order[start : start + _BLOCK_EXAMPLES]
+            yield rows, _Pass(self, contexts[rows], targets[rows])
 
 
 class Adam:
@@ -79,69 +94,71 @@ class Adam:
         first, second = _ADAM_DECAYS
         rate = self._rate * math.sqrt(1 - second**self._steps) / (1 - first**self._steps)
         for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - first) * (gradient - mean)
-            square += (1 - second) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-4)
+            arrays = gradient, self._means[name], self._squares[name], self._weights[name]
+            vectors = [values.reshape(-1) for values in arrays]
+            for start in range(0, gradient.size, _BLOCK_WEIGHTS):
+                slope, mean, square, own = (v[start : start + _BLOCK_WEIGHTS] for v in vectors)
+                mean += (1 - first) * (slope - mean)
+                square += (1 - second) * (slope * slope - square)
+                own -= rate * mean / (np.sqrt(square) + 1e-4)
 
 
 class _Pass:
-    """A forward pass. Examples are the columns of every matrix, sorted by the target's class."""
+    """A forward pass. Examples are the rows of every matrix, and come sorted by their target."""
 
     def __init__(self, network: WindowNetwork, contexts: np.ndarray, targets: np.ndarray):
         self._weights = weights = network.weights
-        self.order = np.argsort(targets, kind="stable")
-        self._contexts = contexts.take(self.order, axis=0)
-        self._class, self._token = np.divmod(targets[self.order], network.classes)
-        bounds = run_offsets(self._class).tolist()
-        self._runs = [(self._class[a], slice(a, b)) for a, b in zip(bounds, bounds[1:])]
-
-        self._inputs = weights["embedding"].take(self._contexts, axis=0).reshape(len(targets), -1)
-        self._hidden = np.maximum(weights["hidden"] @ self._inputs.T + weights["hidden_bias"], 0)
-        class_logits = weights["class"] @ self._hidden + weights["class_bias"]
+        self._contexts = contexts
+        classes, tokens = np.divmod(targets, network.classes)
+        bounds = run_offsets(classes).tolist()
+        self._runs = [(int(classes[a]), slice(a, b)) for a, b in zip(bounds, bounds[1:])]
+
+        self._inputs = weights["embedding"].take(contexts, axis=0).reshape(len(targets), -1)
+        self._hidden = np.maximum(self._inputs @ weights["hidden"].T + weights["hidden_bias"].T, 0)
+        class_logits = self._hidden @ weights["class"].T
+        class_logits += weights["class_bias"].T
+        self._by_class = _Softmax(class_logits, classes)
         token_logits = np.empty_like(class_logits)
         for number, run in self._runs:
-            product = weights["token"][number] @ self._hidden[:, run]
-            np.add(product, weights["token_bias"][number], out=token_logits[:, run])
-        self._by_class = _Softmax(class_logits, self._class)
-        self._by_token = _Softmax(token_logits, self._token)
+            np.dot(self._hidden[run], weights["token"][number].T, out=token_logits[run])
+        token_logits += weights["token_bias"][classes, :, 0]
+        self._by_token = _Softmax(token_logits, tokens)
         self.log_probabilities = self._by_class.of_targets + self._by_token.of_targets
 
-    def backward(self) -> Weights:
+    def backward(self, slopes: Weights, count: int) -> None:
+        """Add to ``slopes`` these examples' part of the gradient over ``count`` examples."""
         weights, hidden = self._weights, self._hidden
-        class_errors, token_errors = self._by_class.errors(), self._by_token.errors()
-        slopes = {name: np.zeros_like(weights[name]) for name in ("token", "token_bias")}
-        errors = weights["class"].T @ class_errors
+        class_errors, token_errors = self._by_class.errors(count), self._by_token.errors(count)
+        errors = class_errors @ weights["class"]
         for number, run in self._runs:
-            slopes["token"][number] = token_errors[:, run] @ hidden[:, run].T
-            slopes["token_bias"][number] = token_errors[:, run].sum(axis=1, keepdims=True)
-            errors[:, run] += weights["token"][number].T @ token_errors[:, run]
+            own = token_errors[run]
+            slopes["token"][number] += np.dot(own.T, hidden[run])
+            slopes["token_bias"][number, :, 0] += own.sum(axis=0)
+            errors[run] += np.dot(own, weights["token"][number])
         errors *= hidden > 0
-        table = weights["embedding"]
+        slopes["class"] += class_errors.T @ hidden
+        slopes["class_bias"][:, 0] += class_errors.sum(axis=0)
+        slopes["hidden"] += errors.T @ self._inputs
+        slopes["hidden_bias"][:, 0] += errors.sum(axis=0)
+        table = slopes["embedding"]
         cells = self._contexts.reshape(-1, 1) * np.intp(table.shape[1]) + np.arange(table.shape[1])
-        embedding = np.bincount(cells.ravel(), (errors.T @ weights["hidden"]).ravel(), table.size)
-        return slopes | {
-            "class": class_errors @ hidden.T,
-            "class_bias": class_errors.sum(axis=1, keepdims=True),
-            "hidden": errors @ self._inputs,
-            "hidden_bias": errors.sum(axis=1, keepdims=True),
-            "embedding": embedding.reshape(table.shape).astype(table.dtype),
-        }
+        np.add.at(table.reshape(-1), cells.ravel(), (errors @ weights["hidden"]).ravel())
 
 
 class _Softmax:
-    """The softmax of each column, computed in place."""
+    """The softmax of each row, computed in place."""
 
     def __init__(self, logits: np.ndarray, targets: np.ndarray):
-        self._targets = targets, np.arange(len(targets))
-        logits -= logits.max(axis=0)
+        self._targets = np.arange(len(targets)), targets
+        logits -= logits.max(axis=1, keepdims=True)
         chosen = logits[self._targets]
         self._odds = np.exp(logits, out=logits)
-        self._totals = self._odds.sum(axis=0)
+        self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
         self.of_targets = chosen - np.log(self._totals)
 
-    def errors(self) -> np.ndarray:
-        count = len(self._totals)
-        errors = self._odds * (1 / (count * self._totals))
+    def errors(self, count: int) -> np.ndarray:
+        """The slopes of the logits, which take the place of the odds."""
+        errors = self._odds
+        errors *= 1 / (count * self._totals[:, None])
         errors[self._targets] -= 1 / count
         return errors

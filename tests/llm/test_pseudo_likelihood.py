@@ -75,6 +75,34 @@ def test_the_model_does_not_depend_on_partitioning(spark, training_rows, model):
     assert np.array_equal(again.network.flat(), model.network.flat())
 
 
+@pytest.mark.parametrize("distinct", [500, 80_000])
+def test_the_vocabulary_grows_with_the_corpus(spark, distinct):
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(distinct))] * 5)
+    trained = train_masked_model(docs, TrainingPlan(classes=8, endings=8, rounds=1))
+    row = score_documents(docs, trained).first()
+    assert row.n_tokens == distinct and row.n_rare <= 0.1 * distinct
+    assert row.pseudo_perplexity < 2 * distinct
+
+
+def test_rare_words_share_their_ending_by_their_own_counts(spark):
+    # Made-up words with one ending, each too rare for the vocabulary.
+    uses = {"blorting": 4, "snarfing": 1, "xqzzng": 0}
+    common = " ".join(f"w{n}" for n in range(56))
+    corpus = [common] * 10 + [word for word, count in uses.items() for _ in range(count)]
+    trained = train_masked_model(documents(spark, corpus), SMALL)
+
+    def beyond_the_network(text: str) -> list[float]:
+        rows, _ = trained.vocabulary.encode([text.encode()], trained.context)
+        tokens = trained.network.log_probabilities(rows[:, :-1], rows[:, -1]).sum()
+        scored = score_documents(documents(spark, [(None, text), (1, text), (1, text)]), trained)
+        return [math.exp(row.pseudo_log_likelihood - tokens) for row in scored.collect()]
+
+    shares = {word: (count + 0.5) / 6.5 for word, count in uses.items()}
+    for text in [*uses, "w1 blorting blorting w2 snarfing xqzzng"]:
+        expected = math.prod(shares.get(word, 1) for word in text.split())
+        assert beyond_the_network(text) == pytest.approx([expected] * 3, rel=1e-4)
+
+
 @pytest.mark.parametrize("training", [[], [None], with_odd_ids(ODD_TEXTS)[0]], ids=len)
 def test_odd_rows_train_and_score(spark, training):
     rows, known = with_odd_ids(ODD_TEXTS)
