@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +51,9 @@ class TrainingPlan:
     fewer than ``min_uses`` to learn from. ``endings`` more tokens stand for the rarer words, by
     their last two bytes. Further words fill the tokens up to a square, of ``classes`` at least.
 
-    The network sees ``context`` tokens on each side. ``masked_share`` of the positions in each
-    document are training targets. Each document belongs to one of the ``rounds``, in which a
-    replica takes about ``replica_examples`` targets in ``steps`` batches.
+    The network sees ``context`` tokens on each side. Every position is a training target once. Each
+    document belongs to one of the ``rounds``, in which a replica takes about ``replica_examples``
+    targets in ``steps`` batches.
     """
 
     classes: int = 48
@@ -60,7 +61,6 @@ class TrainingPlan:
     context: int = 2
     embedding: int = 16
     hidden: int = 32
-    masked_share: float = 0.15
     rounds: int = 4
     replica_examples: int = 500_000
     steps: int = 128
@@ -224,15 +224,15 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, plan: TrainingPlan) -> Windo
     network = WindowNetwork.untrained(
         vocabulary.counts, 2 * plan.context, plan.embedding, plan.hidden, plan.seed
     )
-    masking = partial(_mask, Shared(spark, vocabulary), plan)
-    examples = materialize(map_batches(utf8_texts(docs), masking, "lot long, examples binary"))
-    expected = max(1.0, plan.masked_share * vocabulary.counts.sum())
+    encoding = partial(_tokenise, Shared(spark, vocabulary), plan)
+    encoded = materialize(map_batches(utf8_texts(docs), encoding, "lot long, tokens binary"))
+    expected = max(1.0, vocabulary.counts.sum())
     replicas = math.ceil(expected / plan.rounds / plan.replica_examples)
     cores = spark.sparkContext.defaultParallelism
     tasks = min(replicas, cores * math.ceil(replicas / cores / _REPLICAS_PER_TASK))
     for number in range(plan.rounds):
         dealt = (
-            examples.where(f"lot % {plan.rounds} = {number}")
+            encoded.where(f"lot % {plan.rounds} = {number}")
             .withColumn("replica", F.expr(f"int(lot DIV {plan.rounds} % {replicas})"))
             .repartitionById(tasks, "replica")
             .sortWithinPartitions("replica")
@@ -250,17 +250,14 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, plan: TrainingPlan) -> Windo
     return network
 
 
-def _mask(vocabulary: Shared, plan: TrainingPlan, batches: Batches) -> Iterator[Columns]:
-    """Draw each document's targets, and the ``lot`` that decides its round and replica."""
+def _tokenise(vocabulary: Shared, plan: TrainingPlan, batches: Batches) -> Iterator[Columns]:
+    """Each document's tokens, and the ``lot`` that decides when and by which replica it is read."""
     for rows, texts in text_slices(batches):
-        examples, offsets = vocabulary.value.encode(texts, plan.context)
-        counts = np.diff(offsets)
+        words, hashes = _hashed_words(texts, plan.endings)
+        tokens = vocabulary.value.tokens_of(hashes)
         ids = rows["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-        lots = mixed(ids * GOLDEN + mixed(sums(examples[:, -1], offsets, np.uint64) + plan.seed))
-        places = ranges(np.ones_like(counts), counts).view(np.uint64)
-        masked = mixed(np.repeat(lots, counts) + places) >> 11 < plan.masked_share * 2**53
-        chosen = offsets_of(sums(masked, offsets)) * examples.shape[1]
-        yield {"lot": lots >> 1, "examples": as_blobs(examples[masked].ravel(), chosen)}
+        lots = mixed(ids * GOLDEN + mixed(sums(tokens, words.offsets, np.uint64) + plan.seed))
+        yield {"lot": lots >> 1, "tokens": as_blobs(tokens, words.offsets)}
 
 
 def _train_replicas(
@@ -280,8 +277,10 @@ def _train_replica(
     start: WindowNetwork, plan: TrainingPlan, expected: float, rows: pa.RecordBatch
 ) -> np.ndarray:
     """The replica's weight changes times its share of the examples, followed by that share."""
-    blobs = rows.sort_by([("lot", "ascending"), ("examples", "ascending")])["examples"]
-    examples = _joined(blobs, np.uint32).reshape(-1, 2 * plan.context + 1)
+    blobs = rows.sort_by([("lot", "ascending"), ("tokens", "ascending")])["tokens"]
+    tokens = _joined(blobs, np.uint32)
+    counts = pc.binary_length(blobs).to_numpy() // tokens.itemsize
+    examples = _windows(tokens, counts, plan.context, start.classes**2)
     before = start.flat()
     network = start.with_flat(before)
     optimiser = Adam(network, plan.learning_rate)

@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.pseudo_likelihood import TrainingPlan, score_documents, train_masked_model
-from skyledger.llm.window_network import WindowNetwork
+from skyledger.llm.window_network import Adam, WindowNetwork
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_odd_ids
 from tests.support import stored_rows
 
@@ -103,6 +103,19 @@ def test_rare_words_share_their_ending_by_their_own_counts(spark):
         assert beyond_the_network(text) == pytest.approx([expected] * 3, rel=1e-4)
 
 
+def test_every_position_is_a_training_target(spark):
+    texts = [" ".join(f"d{doc}w{n}" for n in range(doc)) for doc in range(10)]
+    plan = TrainingPlan(classes=8, endings=8, rounds=1, steps=1)
+    trained = train_masked_model(documents(spark, texts), plan)
+    rows, _ = trained.vocabulary.encode([text.encode() for text in texts], plan.context)
+    expected = WindowNetwork.untrained(
+        trained.vocabulary.counts, 2 * plan.context, plan.embedding, plan.hidden, plan.seed
+    )
+    Adam(expected, plan.learning_rate).step(expected.gradients(rows[:, :-1], rows[:, -1]))
+    assert len(rows) == 45
+    assert np.allclose(trained.network.flat(), expected.flat(), atol=1e-5)
+
+
 @pytest.mark.parametrize("training", [[], [None], with_odd_ids(ODD_TEXTS)[0]], ids=len)
 def test_odd_rows_train_and_score(spark, training):
     rows, known = with_odd_ids(ODD_TEXTS)
