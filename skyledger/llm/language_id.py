@@ -55,7 +55,6 @@ class LanguageProfiles:
 class MixtureSettings:
     """Each language of a document costs ``penalty`` times the log of its number of phrases."""
 
-    max_languages: int = 3
     penalty: float = 3.0
     iterations: int = 6
 
@@ -193,7 +192,7 @@ class _Phrases:
         """Each text's proportions under its best set of languages by penalised likelihood.
 
         The first set tried is the likeliest single language. Others join it in the order of their
-        proportions in the unrestricted mixture.
+        proportions in the unrestricted mixture, up to all that were learned.
         """
         languages = len(self._logs)
         even = np.full((languages, len(self.counts)), 1 / languages, np.float32)
@@ -203,7 +202,10 @@ class _Phrases:
         # A single phrase, such as a name or a quotation, must not be enough to add a language.
         cost = np.maximum(settings.penalty * np.log1p(self.counts), _MAX_EVIDENCE)
         best, best_value = unrestricted, -np.inf
-        for size in range(1, min(languages, settings.max_languages) + 1):
+        for size in range(1, languages + 1):
+            # No log-likelihood here is above 0, so from now on the cost alone rules every set out.
+            if np.all(best_value >= -size * cost):
+                break
             shares = self._fit(unrestricted * (rank < size), settings.iterations if size > 1 else 1)
             value = self._per_text(np.log(self._joint(shares).sum(axis=0))) - size * cost
             best = np.where(value > best_value, shares, best)

@@ -34,6 +34,24 @@ def test_proportions_are_estimated_and_a_stray_word_is_no_language(spark, profil
     assert (found[0].lang_pred, found[0].score) == ("fr", pytest.approx(0.7, abs=0.02))
 
 
+def test_a_text_may_hold_every_learned_language(spark):
+    # Made-up languages of one word each.
+    words = {lang: f"{lang * 5} " for lang in "abcdef"}
+    labelled = [(None, word * 50, lang) for lang, word in words.items()]
+    learned = learn_languages(spark.createDataFrame(labelled, LABELLED))
+    mixtures = [
+        {"a": 0.45, "b": 0.2, "c": 0.2, "d": 0.15},
+        {"a": 0.25, "b": 0.2, "c": 0.2, "d": 0.15, "e": 0.1, "f": 0.1},
+        {"f": 1.0},
+    ]
+    texts = ["".join(words[lang] * round(400 * mix[lang]) for lang in mix) for mix in mixtures]
+    docs = documents(spark, texts)
+    found = by_id(identify_languages(docs, learned))
+    for doc, shares in enumerate(mixtures):
+        assert dict(found[doc].languages) == pytest.approx(shares, abs=0.01)
+    assert rows_of(keep_identified(docs, learned), "doc_id") == [(2,)]
+
+
 def test_odd_rows_get_the_same_answers_however_they_are_split(spark, profiles):
     rows, known = with_odd_ids([*ODD_TEXTS, "€ — 😀", "漢字"])
     first = identify_languages(documents(spark, rows, 1), profiles)
