@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import derive, named, one_of, quoted
 from skyledger.operators.joins import stacked
+from skyledger.sizing import in_bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -62,18 +63,20 @@ def audit_constraints(
     """One row per rule: ``table_name``, ``rule``, ``column_name`` and its count of ``violations``.
 
     ``tables`` holds the constrained tables and the parents of their foreign keys. Each pass over a
-    table yields only what is wrong with it, and a single aggregate counts all of that.
+    table yields only what is wrong with it, and a single aggregate counts all of that. Large tables
+    are audited at once, in as many tasks as their rows call for.
     """
     findings = [
         derive(found, table_name=quoted(name))
         for name, rules in constraints.items()
         for found in _findings(tables[name], rules, tables)
     ]
-    return (
+    violations = (
         stacked(findings)
         .groupBy("table_name", "label.rule", "label.column_name")
         .agg(*named(violations="sum(violations)"))
     )
+    return in_bounded_tasks(violations, *tables.values())
 
 
 def _findings(

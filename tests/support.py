@@ -2,8 +2,9 @@
 
 import io
 import math
+import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -107,6 +108,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def most_tasks(spark: SparkSession, action: Callable) -> tuple[object, int]:
+    """What an action returns, and the number of tasks in the widest stage that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return result, max(stage.numCompletedTasks for stage in stages if stage)
+
+
 @contextmanager
 def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
     """Make the given call of a function fail, and expect the block to fail through it."""
