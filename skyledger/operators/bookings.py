@@ -11,7 +11,7 @@ from skyledger.functions.draws import DEFAULT_SEED, Draws, in_cents
 from skyledger.functions.expressions import derive, first_match
 from skyledger.functions.flights import OPERATED
 from skyledger.operators.dimensions import TICKET_CLASSES, with_aircraft
-from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.joins import look_up
 from skyledger.operators.numbering import number_rows, total_before
 from skyledger.parallel import cores, together
 
@@ -58,7 +58,7 @@ def generate_bookings(
     customer for every seat, a seat draws a tier and then a position among its members, which an
     even equi-join turns into a customer. Fails if no customer is in a known tier.
     """
-    (roster, tier_sizes), seats = together(
+    (roster, tier_sizes), (seats, tasks) = together(
         flights.sparkSession,
         lambda: _roster(customers),
         lambda: _sold_seats(with_aircraft(flights.where(OPERATED), aircraft), seed),
@@ -71,8 +71,9 @@ def generate_bookings(
         ticket_price=_ticket_price(draws),
         booking_date=f"date_sub(flight_date, CAST({lead_days} AS int))",
     )
-    roster = broadcast_if_small(roster, at_most=sum(tier_sizes.values()))
-    return booked.join(roster, "position").select(*schemas.BOOKINGS.names)
+    members = sum(tier_sizes.values())
+    tasks += members // _BOOKINGS_PER_TASK
+    return look_up(booked, roster, "position", members, tasks).select(*schemas.BOOKINGS.names)
 
 
 def _roster(customers: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -86,10 +87,11 @@ def _roster(customers: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return roster, tier_sizes
 
 
-def _sold_seats(flights: DataFrame, seed: int) -> DataFrame:
+def _sold_seats(flights: DataFrame, seed: int) -> tuple[DataFrame, int]:
     """One row per ``seat`` sold, counted from 0, with the seats ``sold_before`` on other flights.
 
     The rows multiply over a hundredfold, so flights are first spread by what they will grow into.
+    Also returns the number of tasks that this takes.
     """
     load = Draws(seed, "flight_id").beta("load", *LOAD_SHAPE)
     filled = flights.selectExpr(
@@ -104,7 +106,7 @@ def _sold_seats(flights: DataFrame, seed: int) -> DataFrame:
     blocks = derive(placed, block=f"explode(sequence(0, sold - 1, {_SEATS_PER_BLOCK}))")
     spread = blocks.repartition(tasks, "flight_id", "block")
     block_end = f"least(block + {_SEATS_PER_BLOCK}, sold)"
-    return derive(spread, seat=f"explode(sequence(block, {block_end} - 1))")
+    return derive(spread, seat=f"explode(sequence(block, {block_end} - 1))"), tasks
 
 
 def _with_buyer(seats: DataFrame, draws: Draws, tier_sizes: dict[str, int]) -> DataFrame:

@@ -25,6 +25,7 @@ from skyledger.plans.flight_loads import load_monthly_files
 from skyledger.plans.gates import verify_constraints
 from skyledger.plans.runs import fingerprint, run_stages
 from skyledger.plans.store import Store
+from skyledger.sizing import in_bounded_tasks, sized_for
 from skyledger.sources.csv_files import read_csv_by_position
 from skyledger.sources.scratch import scratch_scope
 
@@ -80,7 +81,8 @@ def book_flights(
     """Append bookings for the flights that have none yet; return how many were written."""
     unbooked = store.bookings.absent(flights, ["flight_id"])
     first_id = store.bookings.highest("booking_id") + 1
-    bookings = generate_bookings(unbooked, aircraft, members, seed, first_id)
+    with sized_for(flights, members, store.bookings.read()):
+        bookings = generate_bookings(unbooked, aircraft, members, seed, first_id)
     written = store.bookings.append(bookings, load)
     log.info("wrote %d bookings", written)
     return written
@@ -209,4 +211,5 @@ def store_summary(store: Store, database: str | None = None) -> DataFrame:
         by_customer.selectExpr(total("total_spend", "customer_view_spend")),
     )
     sizes = ["flight_rows", "aircraft_rows", "customer_rows"]
-    return summary.select(*sizes, *(name for name in summary.columns if name not in sizes))
+    summary = summary.select(*sizes, *(name for name in summary.columns if name not in sizes))
+    return in_bounded_tasks(summary, flights, parents["customer_id"], store.bookings.read())

@@ -100,6 +100,16 @@ def test_too_many_customers_to_broadcast_give_the_same_bookings(spark, fleet, me
         assert rows_of(generate_bookings(flights(spark, 3), fleet, members)) == broadcast
 
 
+def test_bookings_stay_spread_when_they_are_shuffled_to_their_customers(
+    spark, fleet, members, monkeypatch
+):
+    monkeypatch.setattr("skyledger.operators.joins.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("skyledger.operators.bookings._BOOKINGS_PER_TASK", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        bookings = generate_bookings(flights(spark, 25), fleet, members)
+        assert bookings.rdd.getNumPartitions() >= bookings.count() // 100 > 20
+
+
 def test_without_a_customer_to_draw_nothing_is_booked(spark, fleet, members):
     with pytest.raises(ValueError, match="no customer"):
         generate_bookings(flights(spark, 1), fleet, members.where("loyalty_tier = 'Staff'"))

@@ -2,9 +2,12 @@
 
 import pytest
 
+from skyledger import schemas
 from skyledger.operators.constraints import Constraints, ForeignKey, audit_constraints
+from skyledger.plans.booking_store import publish_dashboard, store_summary
+from skyledger.plans.store import Store
 from skyledger.sizing import sized_for
-from tests.support import Stopped, most_tasks, rows_of
+from tests.support import Stopped, most_tasks, rows_of, table
 
 
 @pytest.fixture(autouse=True)
@@ -12,6 +15,20 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("skyledger.sizing.ROWS_PER_TASK", 100)
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store in which one customer holds 3,000 bookings at 10 each on one flight."""
+    store = Store(spark, tmp_path)
+    store.create()
+    flight = {"flight_id": 1, "flight_date": "2024-01-07"}
+    store.flights.append(table(spark, store.flights.schema, [flight]))
+    store.customers.replace(table(spark, schemas.CUSTOMERS, [{"customer_id": 1}]))
+    sold = {"flight_id": 1, "customer_id": 1, "class_id": 1, "ticket_price": 10}
+    ids = [{"booking_id": number} for number in range(3000)]
+    store.bookings.append(table(spark, schemas.BOOKINGS, ids, **sold))
+    return store
+
+
 @pytest.mark.parametrize("count", [2000, 4000])
 def test_an_audit_spreads_more_keys_over_more_tasks(spark, count):
     tables = {
@@ -26,6 +43,13 @@ def test_an_audit_spreads_more_keys_over_more_tasks(spark, count):
     assert tasks >= 2 * count / 100
 
 
+def test_the_store_summary_is_spread_by_the_number_of_bookings(spark, store):
+    publish_dashboard(store)
+    found, tasks = most_tasks(spark, lambda: rows_of(store_summary(store)))
+    assert found == [(1, 0, 1, 1, 1, 0, 3000, 30_000, 30_000, 30_000)]
+    assert tasks >= 30
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(Stopped), sized_for(spark.range(5000)):
