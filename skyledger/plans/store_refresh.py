@@ -12,6 +12,7 @@ from skyledger.plans.flight_loads import load_monthly_files
 from skyledger.plans.gates import verify_unique
 from skyledger.plans.runs import require_finished
 from skyledger.plans.store import Store
+from skyledger.sizing import in_bounded_tasks
 from skyledger.sources.locations import unique_name
 from skyledger.sources.tables import LOAD
 
@@ -73,4 +74,5 @@ def refresh_summary(store: Store) -> DataFrame:
     )
     totals = {name: f"coalesce(sum({name}), 0)" for name in parts.columns[1:]}
     totals |= {name: money(total) for name, total in totals.items() if name.endswith("revenue")}
-    return parts.groupBy("month_start").agg(*named(**totals))
+    summary = parts.groupBy("month_start").agg(*named(**totals))
+    return in_bounded_tasks(summary, flights, bookings, aircraft)

@@ -6,6 +6,7 @@ from skyledger import schemas
 from skyledger.operators.constraints import Constraints, ForeignKey, audit_constraints
 from skyledger.plans.booking_store import publish_dashboard, store_summary
 from skyledger.plans.store import Store
+from skyledger.plans.store_refresh import refresh_summary
 from skyledger.sizing import sized_for
 from tests.support import Stopped, most_tasks, rows_of, table
 
@@ -50,6 +51,12 @@ def test_the_store_summary_is_spread_by_the_number_of_bookings(spark, store):
     assert tasks >= 30
 
 
+def test_the_refresh_summary_is_spread_by_the_number_of_bookings(spark, store):
+    (january,), tasks = most_tasks(spark, lambda: rows_of(refresh_summary(store)))
+    assert january[1:] == (1, 0, 0, 3000, 30_000, 0, 0)
+    assert tasks >= 30
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(Stopped), sized_for(spark.range(5000)):
