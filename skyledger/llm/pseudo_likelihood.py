@@ -9,9 +9,10 @@ The counts of the rarer words stay in a table, which is joined with the document
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -89,11 +90,15 @@ class Vocabulary:
     def first_ending(self) -> int:
         return len(self.counts) - len(self.rare_words)
 
+    @cached_property
+    def _places(self) -> pd.Index:
+        return pd.Index(self.hashes)
+
     def tokens_of(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's own token, or else that of its ending."""
-        at = np.searchsorted(self.hashes[:-1], hashes)
+        at = self._places.get_indexer(hashes)
         endings = np.uint32(self.first_ending) + hashes.astype(np.uint16)
-        return np.where(self.hashes[at] == hashes, self.tokens[at], endings).astype(np.uint32)
+        return np.where(at >= 0, self.tokens[at], endings).astype(np.uint32)
 
     def encode(self, texts: list[bytes], context: int) -> tuple[np.ndarray, np.ndarray]:
         """For each token a row with its neighbours and then itself, and each text's offsets."""
@@ -284,7 +289,7 @@ def _train_replica(
     before = start.flat()
     network = start.with_flat(before)
     optimiser = Adam(network, plan.learning_rate)
-    shuffled = examples[np.random.default_rng(plan.seed).permutation(len(examples))]
+    shuffled = examples.take(np.random.default_rng(plan.seed).permutation(len(examples)), axis=0)
     for batch in filter(len, np.array_split(shuffled, plan.steps)):
         optimiser.step(network.gradients(batch[:, :-1], batch[:, -1]))
     change = np.append(network.flat() - before, 1.0) * (_FIXED_POINT * len(examples) / expected)
